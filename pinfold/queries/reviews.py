@@ -1,0 +1,79 @@
+"""Queries for readers: reports, exports and checks on positions and ids."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pinfold.operators import duplicates, matching, positions, reports
+from pinfold.plans.analyze import analyze
+from pinfold.queries.inputs import read_tables
+from pinfold.schemas import HISTORY, LOOKUP, VALID
+from pinfold.sources.csv_lists import read_lists, write_lists
+from pinfold.sources.storage import Folder
+from pinfold.sources.tables import Warehouse, read_table
+
+
+def analyze_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's number of lines in the two reports that the analysis run writes."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    return analyze(warehouse, (warehouse.root / "analysis").location)
+
+
+def unpromoted_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history rows whose place and list never reached ``valid_places``."""
+    return reports.unpromoted_report(*read_tables(spark, data_dir, HISTORY, VALID))
+
+
+def multi_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that stand on more than one list within an archive, as numbered lines."""
+    return reports.multi_list_report(read_table(spark, data_dir, HISTORY))
+
+
+def valid_places_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's published places, numbered in name order."""
+    return reports.by_name(read_table(spark, data_dir, VALID)).select(*VALID.columns, "line_no")
+
+
+def export_lists_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the three CSV lists hold after ``valid_places`` has been exported."""
+    output = Folder.scratch(spark).location
+    write_lists(read_table(spark, data_dir, VALID), output)
+    return read_lists(spark, output)
+
+
+def coordinate_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place ids to look up by hand, with the number of owners that each lookup would help."""
+    return positions.coordinate_worklist(*read_tables(spark, data_dir, HISTORY, LOOKUP))
+
+
+def shared_coordinate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions for unlocated places, proposed from the exports of other owners."""
+    return positions.shared_candidates(*read_tables(spark, data_dir, HISTORY, LOOKUP))
+
+
+def lookup_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lookup rows promotion still needs."""
+    return positions.lookup_usage(*read_tables(spark, data_dir, LOOKUP, HISTORY))
+
+
+def lookup_axis_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lookup rows were typed with straight axes, so that promotion would flip them."""
+    return positions.lookup_axis_audit(*read_tables(spark, data_dir, LOOKUP, HISTORY))
+
+
+def suspect_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published places whose position is impossible, zero, flipped or far off."""
+    return positions.suspect_positions(*read_tables(spark, data_dir, VALID, HISTORY))
+
+
+def saved_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The favourites and wishes that their owner has not also saved."""
+    return positions.saved_list_gaps(read_table(spark, data_dir, HISTORY))
+
+
+def malformed_cids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place ids that link parsing has spoiled, with the id that was meant."""
+    return matching.malformed_cids(read_table(spark, data_dir, HISTORY))
+
+
+def duplicate_place_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published place ids, grouped by the venue they denote."""
+    return duplicates.duplicate_clusters(read_table(spark, data_dir, VALID))
