@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions.binding import let
-from pinfold.functions.documents import csv_rows, geojson_features, json_numbers, json_text
+from pinfold.functions.documents import csv_rows, geojson_features
 from pinfold.functions.identifiers import CID_URL_MARKER, cid_from_hex_url, cid_from_query_url
 from pinfold.functions.lists import list_type
 
@@ -55,13 +55,6 @@ def place_record(
 def geojson_records(text: Column, url_marker: str = CID_URL_MARKER) -> Column:
     """GeoJSON features as records. An accepted feature that is no point spoils the document."""
 
-    def fields(feature: Column) -> Column:
-        return F.struct(
-            json_text(feature, "$.properties.google_maps_url").alias("url"),
-            json_text(feature, "$.properties.location.name").alias("name"),
-            json_numbers(feature, "$.geometry.coordinates").alias("point"),
-        )
-
     def is_broken(feature: Column) -> Column:
         url = feature["url"]
         return feature["point"].isNull() & url.isNotNull() & url.contains(url_marker)
@@ -72,7 +65,7 @@ def geojson_records(text: Column, url_marker: str = CID_URL_MARKER) -> Column:
         return place_record(cid, feature["name"], url, F.get(point, 1), F.get(point, 0))
 
     return let(
-        F.transform(geojson_features(text), fields),
+        geojson_features(text),
         lambda features: F.when(~F.exists(features, is_broken), F.transform(features, record)),
     )
 

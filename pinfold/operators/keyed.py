@@ -14,7 +14,9 @@ def descending(number: str) -> Column:
     return F.bitwise_not(number).alias(f"{number}_descending")
 
 
-def first_by(order: Sequence[Column | str], *values: Column | str, where: Column | None = None):
+def first_by(
+    order: Sequence[Column | str], *values: Column | str, where: Column | None = None
+) -> Column:
     """Aggregate: the ``order`` and ``values`` fields of a group's first row, as one struct.
 
     Unlike ranking with a window, this reduces each group before the shuffle.
@@ -44,11 +46,15 @@ def join_summary(
 def prune_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Thin out a large table, during its scan, before it is joined with a batch on ``key``.
 
-    Every row that shares a key with the batch is kept, and others may be. The key digests are
-    broadcast if they are few enough; a batch with more of them leaves the table as it is.
+    Every row that shares a key with the batch is kept, and others may be. The range of the first
+    key column lets the scan skip whole row groups. The keys' digests are broadcast if there are
+    few enough of them; otherwise the later join does all of the matching.
     """
+    keys = batch.select(*key).dropna().distinct()
+    size, low, high = keys.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+    in_range = table.where(F.col(key[0]).between(low, high))
+    if size > MAX_BROADCAST_KEYS:
+        return in_range
     digest = F.xxhash64(*key)
-    digests = batch.select(digest.alias("key_digest")).distinct()
-    if digests.count() > MAX_BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(digests), digest == F.col("key_digest"), "left_semi")
+    digests = F.broadcast(keys.select(digest.alias("key_digest")))
+    return in_range.join(digests, digest == F.col("key_digest"), "left_semi")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions.geo import nan_to_null
@@ -24,23 +24,30 @@ def unseen_rows(
 
 
 def unseen_places(
-    places: DataFrame, history: DataFrame, order: Sequence[str] = ("seq",)
+    places: DataFrame,
+    history: DataFrame,
+    order: Sequence[str] = ("seq",),
+    origins: DataFrame | None = None,
 ) -> DataFrame:
     """The history rows that a batch adds, with NaN coordinates as null.
 
-    Only the stored rows of the batch's own archives are shuffled to meet it.
+    Only the stored rows of the batch's own archives are shuffled to meet it. ``origins`` may give
+    a smaller frame that names all of those archives.
     """
-    comparable = prune_to_keys(history, places, ["archive_id"])
+    comparable = prune_to_keys(history, places if origins is None else origins, ["archive_id"])
     unseen = unseen_rows(places, comparable, HISTORY, order)
     return unseen.withColumns({axis: nan_to_null(axis) for axis in AXES})
 
 
+def _fault(incomplete: Column) -> Column:
+    reason = F.when(incomplete, MISSING_VALUE).when(~F.col("registered"), UNREGISTERED_ARCHIVE)
+    return reason.alias("reason")
+
+
 def with_row_faults(staged: DataFrame, archives: DataFrame) -> DataFrame:
     """Add the ``reason`` why a staged row cannot be loaded; null if it can."""
-    reason = F.when(is_incomplete(HISTORY), MISSING_VALUE).when(
-        ~F.col("registered"), UNREGISTERED_ARCHIVE
-    )
-    return with_registration(staged, archives).select(*staged.columns, reason.alias("reason"))
+    checked = with_registration(staged, archives)
+    return checked.select(*staged.columns, _fault(is_incomplete(HISTORY)))
 
 
 def archive_verdicts(staged: DataFrame, archives: DataFrame) -> DataFrame:
@@ -48,12 +55,8 @@ def archive_verdicts(staged: DataFrame, archives: DataFrame) -> DataFrame:
     groups = staged.groupBy("archive_id").agg(
         F.count("*").alias("received"), F.bool_or(is_incomplete(HISTORY)).alias("incomplete")
     )
-    reason = F.when(F.col("incomplete"), MISSING_VALUE).when(
-        ~F.col("registered"), UNREGISTERED_ARCHIVE
-    )
-    return with_registration(groups, archives).select(
-        "archive_id", "received", reason.alias("reason")
-    )
+    checked = with_registration(groups, archives)
+    return checked.select("archive_id", "received", _fault(F.col("incomplete")))
 
 
 def accepted_rows(staged: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _MAX_SLICES = 4096
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
-_SLICE = "_slice"
+_GROUP, _SLICE = "_group", "_slice"
 
 
 @dataclass(frozen=True)
@@ -104,38 +104,51 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[Column | str],
+        sample_from: DataFrame | None = None,
     ) -> "OrderedGroups":
-        """Find and cut the large groups. This reads ``rows``, so pass a table or a checkpoint."""
-        order_key = F.struct(*order)
-        key = F.struct(F.struct(*group).alias("group"), order_key.alias("order"))
-        cuts, cut_count = _choose_cuts(rows, key)
+        """Find and cut the large groups.
+
+        This counts and samples ``rows``. If they are costly to compute, pass as ``sample_from``
+        the table that they come from.
+        """
+        key = F.struct(F.struct(*group).alias("group"), F.struct(*order).alias("order"))
+        cuts, cut_count = _choose_cuts(rows if sample_from is None else sample_from, key)
         if not cut_count:
             return cls(rows, group, order, None)
-        cut_groups = rows.sparkSession.range(1).select(F.inline(F.array_distinct(cuts["group"])))
+        each_group = F.explode(F.array_distinct(cuts["group"])).alias(_GROUP)
+        cut_groups = rows.sparkSession.range(1, numPartitions=1).select(each_group)
         sliced = rows.withColumn(_SLICE, _cuts_passed(key, cuts, cut_count))
         return cls(sliced, group, order, cut_groups)
 
+    @property
+    def _partition(self) -> list[str]:
+        return [*self.group] if self.cut_groups is None else [*self.group, _SLICE]
+
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan."""
-        partition = [*self.group] if self.cut_groups is None else [*self.group, _SLICE]
-        window = Window.partitionBy(*partition).orderBy(*self.order)
+        window = Window.partitionBy(*self._partition).orderBy(*self.order)
         rows = self.rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
         if self.cut_groups is None:
             return replace(self, rows=rows)
         combined = {
             name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
         }
-        rows = rows.join(F.broadcast(self._carried(scans)), partition, "left")
-        return replace(self, rows=rows.withColumns(combined).drop("_carried"))
+        # Joining on a struct also matches the groups that have a null in their key.
+        keyed = rows.withColumn(_GROUP, F.struct(*self.group))
+        carrying = keyed.join(F.broadcast(self._carried(scans)), [_GROUP, _SLICE], "left")
+        return replace(self, rows=carrying.withColumns(combined).select(*rows.columns))
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows; later scans see only these."""
         return replace(self, rows=self.rows.where(condition))
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        """Add columns between scans. ``change`` must keep the columns that are there."""
-        return replace(self, rows=change(self.rows))
+    def derive(self, add_columns: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        """Add columns for later scans. They are computed after the shuffle, not sent through it."""
+        return replace(self, rows=add_columns(self.rows.repartition(*self._partition)))
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE)
@@ -144,13 +157,14 @@ class OrderedGroups:
         """One row per slice of a cut group, so at most twice as many rows as there are cuts."""
         key = F.struct(*self.order)
         summaries = (
-            self.rows.join(F.broadcast(self.cut_groups), list(self.group), "left_semi")
-            .groupBy(*self.group, _SLICE)
+            self.rows.withColumn(_GROUP, F.struct(*self.group))
+            .join(F.broadcast(self.cut_groups), _GROUP, "left_semi")
+            .groupBy(_GROUP, _SLICE)
             .agg(*[scan.summary(key).alias(name) for name, scan in scans.items()])
         )
-        slices = Window.partitionBy(*self.group).orderBy(_SLICE)
+        slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
         carried = [scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()]
-        return summaries.select(*self.group, _SLICE, F.struct(*carried).alias("_carried"))
+        return summaries.select(_GROUP, _SLICE, F.struct(*carried).alias("_carried"))
 
 
 def _choose_cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:

@@ -115,7 +115,17 @@ def lookup_axis_audit(lookup: DataFrame, history: DataFrame) -> DataFrame:
     )
     seen = [F.col(f"seen.{axis}").alias(f"seen_{axis}") for axis in AXES]
     compared = lookup.join(_evidence(history, ["cid"]), "cid", "left")
-    return compared.select("cid", *seen, verdict.alias("verdict"))
+    return compared.select(*lookup.columns, *seen, verdict.alias("verdict"))
+
+
+def with_swapped_axes(lookup: DataFrame, history: DataFrame) -> DataFrame:
+    """The lookup with the rows that only fit straight swapped like the rest, as ``repaired``."""
+    repaired = F.col("verdict") == "straight"
+    axes = [
+        F.when(repaired, F.col(opposite)).otherwise(F.col(axis)).alias(axis)
+        for axis, opposite in zip(AXES, reversed(AXES))
+    ]
+    return lookup_axis_audit(lookup, history).select("cid", *axes, repaired.alias("repaired"))
 
 
 def suspect_positions(valid: DataFrame, history: DataFrame, far_m: float = FAR_M) -> DataFrame:

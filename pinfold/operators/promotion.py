@@ -186,7 +186,7 @@ def rank_rows(history: DataFrame, settings: PromotionSettings = DEFAULT_PROMOTIO
     """Add each row's ``type_rank`` and ``coordinates_rank`` in its place; rank 1 gets promoted."""
     by_list = OrderedGroups.of(history, PLACE, settings.winner_order())
     ranked = by_list.scan(type_rank=row_number()).to_frame()
-    by_position = OrderedGroups.of(ranked, PLACE, settings.position_order())
+    by_position = OrderedGroups.of(ranked, PLACE, settings.position_order(), sample_from=history)
     return by_position.scan(coordinates_rank=row_number()).to_frame()
 
 

@@ -32,38 +32,38 @@ def archive_diff(history: DataFrame) -> DataFrame:
         .to_frame()
     )
 
-    def side(later_id: str, earlier_id: str, is_later: bool) -> Column:
-        return F.struct(
-            F.col(later_id).alias("archive_id"),
-            F.col(earlier_id).alias("previous_archive_id"),
-            F.lit(is_later).alias("is_later"),
-        )
-
-    # Every row takes part in two comparisons: with the archive before and with the one after.
-    sides = F.array(side("archive_id", "previous_id", True), side("next_id", "archive_id", False))
     position = F.struct(*[nan_to_null(axis).alias(axis) for axis in AXES]).alias("position")
-    comparison = ["owner_id", "archive_id", "previous_archive_id", "cid", "type"]
-    compared = (
-        history.join(neighbours, ["owner_id", "archive_id"])
-        .withColumn("values", F.struct("name", position))
-        .select(*LISTED_PLACE, "values", F.inline(sides))
-        .dropna(subset=["archive_id", "previous_archive_id"])
-        .groupBy(*comparison)
-        .agg(
-            F.min(F.when(~F.col("is_later"), F.col("values"))).alias("earlier"),
-            F.min(F.when(F.col("is_later"), F.col("values"))).alias("later"),
+    state = F.struct("archive_id", "name", position)
+    sightings = (
+        OrderedGroups.of(
+            history.join(neighbours, ["owner_id", "archive_id"]),
+            LISTED_PLACE,
+            ["exported_at", "archive_id"],
+            sample_from=history.withColumnRenamed("created_at", "exported_at"),
         )
+        .derive(lambda rows: rows.withColumn("now", state))
+        .scan(before=previous("now"), seen_next_in=following("archive_id"))
+        .to_frame()
     )
-    renamed = _differ("earlier.name", "later.name")
-    moved = _differ("earlier.position", "later.position")
-    change = (
-        F.when(F.col("earlier").isNull(), "added")
-        .when(F.col("later").isNull(), "removed")
+    renamed, moved = _differ("before.name", "now.name"), _differ("before.position", "now.position")
+    on_arrival = (
+        F.when(_differ("before.archive_id", "previous_id"), "added")
         .when(renamed & moved, "renamed_and_moved")
         .when(renamed, "renamed")
         .when(moved, "moved")
     )
-    return compared.select(*comparison, change.alias("change")).dropna(subset=["change"])
+    on_leaving = F.when(_differ("seen_next_in", "next_id"), "removed")
+
+    def comparison(later_id: str, earlier_id: str, change: Column) -> Column:
+        ids = [F.col(later_id).alias("archive_id"), F.col(earlier_id).alias("previous_archive_id")]
+        return F.struct(*ids, "cid", "type", change.alias("change"))
+
+    comparisons = F.array(
+        comparison("archive_id", "previous_id", on_arrival),
+        comparison("next_id", "archive_id", on_leaving),
+    )
+    changes = sightings.select("owner_id", F.inline(comparisons))
+    return changes.dropna(subset=["previous_archive_id", "change"])
 
 
 def membership_spells(history: DataFrame) -> DataFrame:
@@ -74,9 +74,9 @@ def membership_spells(history: DataFrame) -> DataFrame:
         .scan(snapshot_no=row_number(), next_at=following("created_at"))
         .to_frame()
     )
+    numbered = history.join(snapshots, ["owner_id", "created_at"])
     sightings = (
-        OrderedGroups.of(history, LISTED_PLACE, ["created_at", "archive_id"])
-        .transform(lambda rows: rows.join(snapshots, ["owner_id", "created_at"]))
+        OrderedGroups.of(numbered, LISTED_PLACE, ["created_at", "archive_id"], sample_from=history)
         .scan(previous_at=previous("created_at"))
         .where(_differ("previous_at", "created_at"))
         .scan(sighting_no=row_number())
@@ -141,14 +141,14 @@ def place_versions(
     record = F.struct("winner.type", "winner.name", *axes)
     versions = (
         OrderedGroups.of(history, PLACE, ["created_at", "archive_id", "type"])
-        .transform(lambda rows: as_contenders(rows, settings))
+        .derive(lambda rows: as_contenders(rows, settings))
         .scan(
             winner=running_min("winner"),
             position=running_min("position"),
             next_at=following("created_at"),
         )
         .where(_differ("next_at", "created_at"))
-        .transform(lambda rows: rows.withColumn("record", record))
+        .derive(lambda rows: rows.withColumn("record", record))
         .scan(previous_record=previous("record"))
         .where(_differ("previous_record", "record"))
         .scan(valid_to=following("created_at"))
@@ -167,7 +167,7 @@ def replay_promotions(
     """
     steps = (
         OrderedGroups.of(history, PLACE, ["archive_id", "type"])
-        .transform(lambda rows: as_contenders(rows, settings))
+        .derive(lambda rows: as_contenders(rows, settings))
         .scan(
             winner=running_min("winner"),
             position=running_min("position"),

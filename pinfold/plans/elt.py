@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pinfold.operators import extraction
 from pinfold.operators.converters import OK, all_records
 from pinfold.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
+from pinfold.operators.keyed import prune_to_keys
 from pinfold.operators.loading import unseen_places
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings
 from pinfold.operators.registry import FILE_ORDER, new_archives, stamp
@@ -20,7 +21,7 @@ from pinfold.schemas import HISTORY
 from pinfold.session import concurrently
 from pinfold.sources.csv_lists import write_lists
 from pinfold.sources.files import read_inbox
-from pinfold.sources.storage import checkpoint
+from pinfold.sources.storage import checkpoint, stage
 from pinfold.sources.tables import Warehouse
 
 _RECORD_ORDER = [*FILE_ORDER, "member_no", "record_no"]
@@ -43,20 +44,25 @@ def register(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def _load(warehouse: Warehouse, stamped: DataFrame) -> DataFrame:
     """Append what the history lacks of inspected, registered files; return the rows added."""
     places = extraction.extracted_places(stamped).select(*_RECORD_ORDER, *HISTORY.columns)
-    unseen = unseen_places(places, warehouse.history.read(), _RECORD_ORDER)
+    unseen = unseen_places(places, warehouse.history.read(), _RECORD_ORDER, origins=stamped)
     return warehouse.history.append(unseen.select(*HISTORY.columns))
 
 
-def ingest(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
-    """Register and load inspected files, quarantine the faulty ones, and return the rows added.
-
-    ``inspected`` is read several times, so pass a checkpoint or a table.
-    """
+def admit(warehouse: Warehouse, inspected: DataFrame) -> None:
+    """Register the dated ones of inspected files, sound or not, and quarantine the faulty ones."""
     concurrently(
         warehouse.spark,
         lambda: warehouse.archives.append(new_archives(inspected, warehouse.archives.read())),
         lambda: warehouse.quarantine(FAULTY_ARCHIVES, extraction.faulty_files(inspected)),
     )
+
+
+def ingest(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
+    """Admit inspected files, load their places and return the rows added.
+
+    ``inspected`` is read several times, so pass a checkpoint or a table.
+    """
+    admit(warehouse, inspected)
     return _load(warehouse, stamp(inspected, warehouse.archives.read(), "hash"))
 
 
@@ -71,7 +77,7 @@ def run(
 
     The run's counts go to the report ``elt``. With ``export_to``, the CSV lists are written too.
     """
-    inspected = checkpoint(extraction.inspect(read_inbox(warehouse.spark, inbox), extracting))
+    inspected = stage(extraction.inspect(read_inbox(warehouse.spark, inbox), extracting))
     added = ingest(warehouse, inspected)
     counts = run_counts(all_records(extraction.member_lists(inspected)), added)
     valid, _ = concurrently(
@@ -95,7 +101,11 @@ def resume(
     Unregistered files are left alone, and so is the registry.
     """
     history, archives = warehouse.history.read(), warehouse.archives.read()
-    registered = checkpoint(extraction.inspect(files, extracting).join(archives, "hash", "semi"))
+    # Hashing is far cheaper than parsing, so a first pass finds the files worth opening.
+    known = extraction.identify(files).join(archives, "hash", "left_semi").select("file_id")
+    worth_opening = prune_to_keys(files, checkpoint(known), ["file_id"])
+    inspected = extraction.inspect(worth_opening, extracting)
+    registered = stage(inspected.join(archives, "hash", "left_semi"))
     stamped = stamp(registered, archives, "hash")
     added, _ = concurrently(
         warehouse.spark,

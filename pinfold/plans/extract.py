@@ -72,6 +72,7 @@ def load_documents(
         "status", F.when(orphaned, UNREGISTERED_ARCHIVE).otherwise(F.col("status"))
     )
     order = ["member_id", "file_name", "record_no"]
-    places = converters.accepted_records(_set_aside_unusable(warehouse, stamped))
-    unseen = unseen_places(places.select(*order, *HISTORY.columns), warehouse.history.read(), order)
+    usable = _set_aside_unusable(warehouse, stamped)
+    places = converters.accepted_records(usable).select(*order, *HISTORY.columns)
+    unseen = unseen_places(places, warehouse.history.read(), order, origins=usable)
     return warehouse.history.append(unseen.select(*HISTORY.columns))

@@ -20,10 +20,10 @@ REFUSED_MANUAL_PLACES = "manual_places"
 def _screen_places(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Quarantine and count a batch, and return the rows that the history lacks."""
     verdicts = checkpoint(loading.archive_verdicts(staged, warehouse.archives.read()))
-    accepted = loading.accepted_rows(staged, verdicts)
+    accepted, history = loading.accepted_rows(staged, verdicts), warehouse.history.read()
     unseen, _ = concurrently(
         warehouse.spark,
-        lambda: checkpoint(loading.unseen_places(accepted, warehouse.history.read())),
+        lambda: checkpoint(loading.unseen_places(accepted, history, origins=verdicts)),
         lambda: warehouse.quarantine(REJECTED_PLACES, loading.rejected_rows(staged, verdicts)),
     )
     warehouse.report("load_places").replace(loading.load_counts(verdicts, unseen))

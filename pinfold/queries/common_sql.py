@@ -1,8 +1,14 @@
 """DuckDB fragments that several of the SQL statements share."""
 
+
+def is_nan(number: str) -> str:
+    """Like ``isnan``, which DuckDB may skip when Parquet statistics do not mention NaN."""
+    return f"({number}::VARCHAR LIKE '%nan')"
+
+
 PRIORITY = "CASE type WHEN 'favourite' THEN 1 WHEN 'wishlist' THEN 2 WHEN 'saved' THEN 3 ELSE 4 END"
 PLACE_URL = "'https://maps.example.com/?cid=' || cid"
-LOCATED = "coalesce(NOT isnan(latitude) AND NOT isnan(longitude), false)"
+LOCATED = f"coalesce(NOT {is_nan('latitude')} AND NOT {is_nan('longitude')}, false)"
 USABLE = f"({LOCATED} AND latitude <> 0 AND longitude <> 0)"
 SOUND = f"({USABLE} AND abs(latitude) <= 90 AND abs(longitude) <= 180)"
 NEWEST_FIRST = "created_at DESC, archive_id DESC, type"
@@ -15,8 +21,8 @@ def without_nan(table: str) -> str:
     """The rows of ``table`` with NaN coordinates as null."""
     return f"""(
     SELECT * REPLACE (
-        if(isnan(latitude), NULL, latitude) AS latitude,
-        if(isnan(longitude), NULL, longitude) AS longitude)
+        if({is_nan("latitude")}, NULL, latitude) AS latitude,
+        if({is_nan("longitude")}, NULL, longitude) AS longitude)
     FROM {table})"""
 
 

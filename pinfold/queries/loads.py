@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinfold.operators import constraints, loading, reports
+from pinfold.operators import audits, constraints, loading, reports
+from pinfold.operators.keyed import prune_to_keys
+from pinfold.operators.promotion import promote
 from pinfold.plans import load
 from pinfold.queries.inputs import read_tables
 from pinfold.schemas import (
@@ -71,6 +73,24 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
+def overruled_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows that lose to a stored or earlier row with other values."""
+    staged, history = read_tables(spark, data_dir, STAGED, HISTORY)
+    return audits.overruled_rows(staged, prune_to_keys(history, staged, ["archive_id"]), HISTORY)
+
+
+def overruled_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinate entries, such as corrections, that lose to another position of their cid."""
+    return audits.overruled_rows(*read_tables(spark, data_dir, COORDINATE_ENTRIES, LOOKUP), LOOKUP)
+
+
+def overwritten_manual_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated places that would be inserted, only for the next promotion to change them."""
+    inserted = loading.unseen_rows(*read_tables(spark, data_dir, MANUAL, VALID), VALID)
+    records = promote(*read_tables(spark, data_dir, HISTORY, LOOKUP))
+    return audits.overwritten_entries(inserted, records)
+
+
 def completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged archive's rows, and how many lack a name or a usable position."""
     return reports.completeness_profile(read_table(spark, data_dir, STAGED))

@@ -7,7 +7,11 @@ from pinfold.queries.common_sql import (
     LOCATED,
     PLACE_URL,
     USABLE,
+    best_records,
+    is_nan,
+    without_nan,
 )
+from pinfold.schemas import AXES
 
 LOAD_PLACES = f"""
 SELECT *, false AS is_new FROM extracted_places
@@ -54,10 +58,8 @@ FROM batches LEFT JOIN added USING (archive_id)
 
 def _violations(batch: str, target: str, key: list[str], required: list[str]) -> str:
     same_key = " AND ".join(f"o.{name} = b.{name}" for name in key)
-    rules = {
-        f"not_null:{name}": f"{name} IS NULL" + (f" OR isnan({name})" if "itude" in name else "")
-        for name in required
-    }
+    rules = {f"not_null:{name}": f"{name} IS NULL" for name in required}
+    rules |= {f"not_null:{name}": f"{is_nan(name)} IS NOT FALSE" for name in AXES if name in required}
     rules["unique"] = f"""EXISTS (FROM {target} o WHERE {same_key})
         OR EXISTS (FROM {batch} o WHERE {same_key} AND o.seq < b.seq)"""
     return "\nUNION\n".join(
@@ -67,19 +69,59 @@ def _violations(batch: str, target: str, key: list[str], required: list[str]) ->
 
 
 _STAGED_KEY, _MANUAL_KEY = ["cid", "type", "archive_id"], ["owner_id", "cid", "type"]
-_AXES = ["latitude", "longitude"]
 
 CONSTRAINT_CHECK = f"""
 {_violations("staged_places", "extracted_places", _STAGED_KEY, [*_STAGED_KEY, "created_at"])}
 UNION
-{_violations("coordinate_entries", "scraped_coordinates", ["cid"], ["cid", *_AXES])}
+{_violations("coordinate_entries", "scraped_coordinates", ["cid"], ["cid", *AXES])}
 UNION
-{_violations("manual_places", "valid_places", _MANUAL_KEY, ["cid", "type", "name", *_AXES])}
+{_violations("manual_places", "valid_places", _MANUAL_KEY, ["cid", "type", "name", *AXES])}
 UNION
 SELECT 'staged_places', seq, 'foreign_key' FROM staged_places
 WHERE archive_id IS NOT NULL AND archive_id NOT IN (SELECT id FROM archives)
 """
 
+
+def _differs_in(columns: list[str]) -> str:
+    names = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in columns)
+    return f"concat_ws(',', {names}) AS differs_in"
+
+
+def _overruled(batch: str, target: str, key: str, values: list[str], complete: str) -> str:
+    return f"""
+    WITH offered AS (SELECT DISTINCT * FROM {without_nan(batch)} WHERE {complete}
+    ), kept AS (
+        SELECT NULL::BIGINT AS seq, * FROM {without_nan(target)}
+        UNION ALL
+        SELECT * FROM offered ANTI JOIN {target} USING ({key})
+        QUALIFY seq = min(seq) OVER (PARTITION BY {key})
+    )
+    SELECT a.seq, {key}, b.seq AS kept_seq, {_differs_in(values)}
+    FROM offered a JOIN kept b USING ({key}) WHERE differs_in <> ''
+    """
+
+
+OVERRULED_PLACES = _overruled(
+    "staged_places",
+    "extracted_places",
+    key="cid, type, archive_id",
+    values=["owner_id", "name", *AXES, "created_at"],
+    complete="created_at IS NOT NULL",
+)
+
+OVERRULED_COORDINATES = _overruled(
+    "coordinate_entries", "scraped_coordinates", key="cid", values=AXES, complete=LOCATED
+)
+
+OVERWRITTEN_MANUAL_PLACES = f"""
+SELECT DISTINCT seq, owner_id, cid, type, {_differs_in(["name", *AXES])},
+    b.name AS new_name, b.latitude AS new_latitude, b.longitude AS new_longitude
+FROM manual_places a
+JOIN (FROM {best_records()} WHERE {LOCATED} AND name IS NOT NULL) b USING (owner_id, cid, type)
+WHERE differs_in <> ''
+    AND seq IN (SELECT seq FROM ({INSERT_MANUAL_PLACES}) WHERE outcome = 'inserted')
+"""
+
 COMPLETENESS_PROFILE = f"""
 SELECT archive_id, count(*) AS extracted,
     count(*) FILTER (coalesce(name, '') = '') AS without_name,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.operators import duplicates, matching, positions, reports
+from pinfold.plans import maintain
 from pinfold.plans.analyze import analyze
 from pinfold.queries.inputs import read_tables
-from pinfold.schemas import HISTORY, LOOKUP, VALID
+from pinfold.schemas import AXES, HISTORY, LOOKUP, VALID
 from pinfold.sources.csv_lists import read_lists, write_lists
 from pinfold.sources.storage import Folder
 from pinfold.sources.tables import Warehouse, read_table
@@ -56,7 +57,12 @@ def lookup_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_axis_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lookup rows were typed with straight axes, so that promotion would flip them."""
-    return positions.lookup_axis_audit(*read_tables(spark, data_dir, LOOKUP, HISTORY))
+    return positions.lookup_axis_audit(*read_tables(spark, data_dir, LOOKUP, HISTORY)).drop(*AXES)
+
+
+def repair_lookup_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup after the rows that were typed straight have been swapped."""
+    return maintain.repair_lookup_axes(Warehouse.trial(spark, data_dir))
 
 
 def suspect_positions(spark: SparkSession, data_dir: str) -> DataFrame:

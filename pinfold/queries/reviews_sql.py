@@ -42,6 +42,11 @@ SELECT owner_id,
 FROM (SELECT DISTINCT owner_id FROM extracted_places) o
 """
 
+VALID_PLACES_BY_NAME = """
+SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY name, cid, type) AS line_no
+FROM valid_places
+"""
+
 EXPORT_LISTS_CSV = """
 SELECT if(type = 'favourite', 'favourites', type) AS list_name, cid,
     latitude AS lat, longitude AS lon, name, owner_id
@@ -89,6 +94,12 @@ FROM (
 )
 """
 
+REPAIR_LOOKUP_AXES = f"""
+SELECT cid, if(verdict = 'straight', l.longitude, l.latitude) AS latitude,
+    if(verdict = 'straight', l.latitude, l.longitude) AS longitude, verdict = 'straight' AS repaired
+FROM scraped_coordinates l JOIN ({LOOKUP_AXIS_AUDIT}) USING (cid)
+"""
+
 SUSPECT_POSITIONS = f"""
 SELECT owner_id, cid, type,
     if(abs(latitude) <= 90 AND abs(longitude) <= 180, 'zero', 'out_of_range') AS reason,

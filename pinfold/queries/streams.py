@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinfold.plans.publish import publish
 from pinfold.queries.inputs import read_file_table
 from pinfold.schemas import ARCHIVE_FILES, COORDINATE_ENTRIES, HISTORY, STAGED, VALID
 from pinfold.sources.files import write_inbox
@@ -17,7 +18,8 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that archives add as they arrive in the inbox, by archive hash."""
     warehouse = Warehouse.trial(spark, data_dir)
     files = read_file_table(spark, data_dir, ARCHIVE_FILES)
-    replay(files, "file_id", partial(loads.ingest_archives, warehouse), deliver=write_inbox)
+    replay(files, "file_id", partial(loads.load_archives, warehouse), deliver=write_inbox)
+    publish(warehouse)
     hashes = warehouse.archives.read().select(F.col("id").alias("archive_id"), "hash")
     added = warehouse.history.read_added().join(hashes, "archive_id")
     return added.select("hash", *VALID.columns, "created_at")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinfold.operators import statistics, timeline
+from pinfold.operators import audits, statistics, timeline
 from pinfold.schemas import HISTORY, VALID
 from pinfold.sources.tables import Warehouse, read_table
 
@@ -12,6 +12,11 @@ def archive_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.archive_diff(read_table(spark, data_dir, HISTORY))
 
 
+def short_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists that lose half of their places in one archive and have them back in the next."""
+    return audits.short_exports(read_table(spark, data_dir, HISTORY))
+
+
 def list_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods for which each place stood on each list."""
     return timeline.membership_spells(read_table(spark, data_dir, HISTORY))

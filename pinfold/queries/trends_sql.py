@@ -23,6 +23,21 @@ SELECT owner_id, later_id AS archive_id, earlier_id AS previous_archive_id, cid,
 FROM compared WHERE change IS NOT NULL
 """
 
+SHORT_EXPORTS = """
+WITH archives_by_list AS (
+    SELECT owner_id, archive_id, min(created_at) AS exported_at,
+        count(*) FILTER (type = 'saved') AS saved,
+        count(*) FILTER (type = 'favourite') AS favourite,
+        count(*) FILTER (type = 'wishlist') AS wishlist
+    FROM extracted_places GROUP BY owner_id, archive_id
+)
+SELECT owner_id, archive_id, type, places,
+    lag(places) OVER in_time AS places_before, lead(places) OVER in_time AS places_after
+FROM archives_by_list UNPIVOT (places FOR type IN (saved, favourite, wishlist))
+WINDOW in_time AS (PARTITION BY owner_id, type ORDER BY exported_at, archive_id)
+QUALIFY places_before >= greatest(4, 2 * places) AND places_after >= greatest(4, 2 * places)
+"""
+
 LIST_MEMBERSHIP_SPELLS = """
 WITH snapshots AS (
     SELECT owner_id, created_at, row_number() OVER in_time AS snapshot_no,

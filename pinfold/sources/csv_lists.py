@@ -18,6 +18,7 @@ _SCHEMA = "cid string, lat double, lon double, name string, owner_id bigint"
 _RFC_4180 = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

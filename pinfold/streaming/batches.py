@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from pinfold.schemas import TableSpec
 from pinfold.sources.storage import Folder
+from pinfold.sources.tables import empty_frame
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -63,25 +64,31 @@ def each_update(totals: DataFrame, progress: Folder, handle: BatchHandler | None
     value is their result: ``min``, ``max``, ``count`` and the ``sum`` of integers.
     """
 
-    def committed() -> list[int]:
-        commits = (progress / "checkpoint" / "commits").children() if handle else []
-        return [int(commit.name) for commit in commits if commit.name.isdigit()]
-
     def hand_over(batch: int) -> None:
-        changes = {"readChangeFeed": True, "changeStartBatchId": batch, "changeEndBatchId": batch}
-        handle(read_totals(totals, progress, **changes), str(batch))
+        if handle is not None:
+            span = {"changeStartBatchId": batch, "changeEndBatchId": batch}
+            handle(read_totals(totals, progress, readChangeFeed=True, **span), str(batch))
 
-    _catch_up(totals.writeStream.format("noop").outputMode("update"), progress, committed, hand_over)
+    writer = totals.writeStream.format("noop").outputMode("update")
+    _catch_up(writer, progress, lambda: _committed_batches(progress), hand_over)
 
 
 def read_totals(totals: DataFrame, progress: Folder, **options: bool | int) -> DataFrame:
     """The result of a streaming aggregation so far, read from its saved state."""
-    reader = totals.sparkSession.read.format("statestore").options(**options)
+    if not _committed_batches(progress):
+        return empty_frame(progress.spark, totals.schema)
+    reader = progress.spark.read.format("statestore").options(**options)
     state = reader.load((progress / "checkpoint").location)
     fields = totals.schema.toNullable().fields
     width = len(state.schema["key"].dataType)
     key, value = StructType(fields[:width]), StructType(fields[width:])
-    return state.select(F.col("key").cast(key), F.col("value").cast(value)).select("key.*", "value.*")
+    named = state.select(F.col("key").cast(key), F.col("value").cast(value))
+    return named.select("key.*", "value.*")
+
+
+def _committed_batches(progress: Folder) -> list[int]:
+    commits = (progress / "checkpoint" / "commits").children()
+    return [int(commit.name) for commit in commits if commit.name.isdigit()]
 
 
 def _catch_up(

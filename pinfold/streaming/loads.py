@@ -10,35 +10,40 @@ from pyspark.sql import functions as F
 from pinfold.operators import loading
 from pinfold.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings, inspect
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings, release
-from pinfold.plans.elt import ingest
+from pinfold.plans.elt import admit, ingest
 from pinfold.plans.load import REJECTED_PLACES
-from pinfold.plans.publish import publish
 from pinfold.schemas import COORDINATE_ENTRIES, LONG, LOOKUP, STAGED, VALID
-from pinfold.session import concurrently
+from pinfold.session import concurrently, configured
 from pinfold.sources.files import empty_files, stream_inbox
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Table, Warehouse
 from pinfold.streaming.batches import each_batch, read_feed, source_options
 
 
-def ingest_archives(
+def load_archives(
     warehouse: Warehouse,
     inbox: str,
     files_per_batch: int | None = None,
-    extracting: ExtractionSettings = DEFAULT_EXTRACTION,
-    promoting: PromotionSettings = DEFAULT_PROMOTION,
-) -> DataFrame:
-    """Register and load the archives that are new in ``inbox``, then publish ``valid_places``."""
-    files = stream_inbox(warehouse.spark, inbox, **source_options(files_per_batch))
-    each_batch(
-        inspect(files, extracting),
-        warehouse.progress("ingest_archives"),
-        lambda inspected, _: ingest(warehouse, inspected),
-    )
-    passed_over = empty_files(warehouse.spark, inbox)
+    settings: ExtractionSettings = DEFAULT_EXTRACTION,
+) -> None:
+    """Register and load the archives that are new in ``inbox``. Publishing is a separate step."""
+    spark = warehouse.spark
+    # Left to its defaults, Spark lists each small file in a task of its own and packs few per task.
+    small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+        "spark.sql.files.openCostInBytes": "32k",
+    }
+    with configured(spark, small_files):
+        each_batch(
+            inspect(stream_inbox(spark, inbox, **source_options(files_per_batch)), settings),
+            warehouse.progress("load_archives"),
+            lambda inspected, _: ingest(warehouse, inspected),
+        )
+    passed_over = empty_files(spark, inbox)
     if not passed_over.isEmpty():
-        ingest(warehouse, checkpoint(inspect(passed_over, extracting)))
-    return publish(warehouse, promoting)
+        admit(warehouse, checkpoint(inspect(passed_over, settings)))
 
 
 def load_places(warehouse: Warehouse, feed: str, files_per_batch: int | None = None) -> None:

@@ -3,9 +3,9 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pinfold import schemas
 from pinfold.schemas import TableSpec
+from pinfold.sources.tables import Table
 
 NAN = float("nan")
 ALL_TABLES = [spec for spec in vars(schemas).values() if isinstance(spec, TableSpec)]
@@ -79,17 +80,17 @@ def assert_same_rows(actual, expected, digits: int | None = None) -> None:
     )
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stopping_before_write(table: Table):
+    """A context in which a job stops as it is about to write to ``table``."""
+    write = Table._write
+
+    def write_or_stop(self, *arguments):
+        if self.folder == table.folder:
+            raise Stop
+        return write(self, *arguments)
+
+    return mock.patch.object(Table, "_write", write_or_stop)
