@@ -10,14 +10,14 @@ from pinfold.functions.lists import LIST_MEMBERS, LIST_PRIORITY
 from pinfold.functions.text import DEFAULT_LINKS, Links
 from pinfold.operators.converters import PINS_CSV
 from pinfold.operators.extraction import ExtractionSettings
-from pinfold.operators.extractors import TGZ
+from pinfold.operators.extractors import TGZ, ZIP
 from pinfold.operators.promotion import PromotionSettings
 from pinfold.plans import elt, extract, load, maintain, publish
 from pinfold.plans.analyze import analyze
+from pinfold.plans.export import export_lists
 from pinfold.queries.catalog import all_queries
 from pinfold.schemas import COORDINATE_ENTRIES, MANUAL, STAGED, TableSpec
 from pinfold.session import build_session
-from pinfold.sources.csv_lists import write_lists
 from pinfold.sources.files import read_documents, read_inbox
 from pinfold.sources.tables import Warehouse
 from pinfold.streaming.loads import load_archives
@@ -26,14 +26,14 @@ Arguments = argparse.Namespace
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, args.seed, dict(args.table))
+    return Warehouse(build_session(), args.warehouse, args.seed, locations=dict(args.table))
 
 
 def _extraction(args: Arguments) -> ExtractionSettings:
     return ExtractionSettings(
         members=args.members,
         url_marker=args.url_marker,
-        extractors=[TGZ] if args.tgz else [],
+        extractors=[ZIP, TGZ] if args.tgz else [ZIP],
         converters=[PINS_CSV] if args.pins else [],
     )
 
@@ -102,7 +102,7 @@ def _analyze(args: Arguments) -> DataFrame:
 
 def _export(args: Arguments) -> str:
     """Write the published places as one CSV output per list."""
-    return write_lists(_warehouse(args).valid.read(), args.output)
+    return export_lists(_warehouse(args), args.output)
 
 
 def _repair_lookup(args: Arguments) -> DataFrame:

@@ -14,7 +14,7 @@ DISPLAY_WIDTH = 30
 
 def strip_bom(text: Column) -> Column:
     """Text without its leading byte-order mark, if it has one."""
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def is_blank(text: Column | str) -> Column:

@@ -6,7 +6,6 @@ become known. So nothing dated at or after the cutoff can reach a score.
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,10 +21,10 @@ from pinfold.sources.storage import checkpoint
 
 HORIZON_DAYS = 365
 
-_WORD_BUCKETS = 1 << 14
+_WORD_BUCKETS = 1 << 12
 _PRIOR_RATE, _PRIOR_WISHES = 0.1, 5
 _PENALTY = 2.0
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 15
 # Training sums in no fixed order, so later digits would differ from run to run.
 _SCORE_DIGITS = 6
 
@@ -35,28 +34,21 @@ def score_wishes(history: DataFrame, cutoff: date, horizon_days: int = HORIZON_D
     now = start_of_day(cutoff)
     then = now - horizon_days * MILLIS_PER_DAY
     known = history.where(F.col("created_at") < now)
-    examples = checkpoint(with_outcome(_open_wishes(known, then), known, then))
-    wishes = _open_wishes(known, now)
+    examples = checkpoint(with_outcome(_encode(_open_wishes(known, then)), known, then))
+    wishes = _encode(_open_wishes(known, now))
 
     total, converted = examples.agg(F.count("*"), F.count_if("became_favourite")).first()
     if converted in (0, total):
         base_rate = _smoothed_rate(F.lit(converted), F.lit(total))
         return wishes.select(*PLACE, base_rate.alias("score"))
 
-    numbers = [name for name in wishes.columns if name not in (*PLACE, "words")]
-    encode = PipelineModel(
-        [
-            HashingTF(inputCol="words", outputCol="hashed", numFeatures=_WORD_BUCKETS, binary=True),
-            VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-        ]
-    ).transform
     # Unscaled features make the penalty hold back rare words more than common ones.
     regression = LogisticRegression(
         regParam=_PENALTY / total, standardization=False, maxIter=_MAX_ITERATIONS
     )
-    model = regression.fit(encode(examples).withColumn("label", F.expr("double(became_favourite)")))
+    model = regression.fit(examples.withColumn("label", F.col("became_favourite").cast("double")))
     score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
-    return model.transform(encode(wishes)).select(*PLACE, score.alias("score"))
+    return model.transform(wishes).select(*PLACE, score.alias("score"))
 
 
 def with_outcome(places: DataFrame, history: DataFrame, since: int) -> DataFrame:
@@ -70,6 +62,16 @@ def _smoothed_rate(converted: Column, wished: Column) -> Column:
     return (converted + _PRIOR_RATE * _PRIOR_WISHES) / (wished + _PRIOR_WISHES)
 
 
+def _encode(wishes: DataFrame) -> DataFrame:
+    """Pack each wish's numbers and the hashed words of its name into one ``features`` vector."""
+    numbers = [name for name in wishes.columns if name not in (*PLACE, "words")]
+    hasher = HashingTF(inputCol="words", outputCol="hashed", numFeatures=_WORD_BUCKETS, binary=True)
+    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
+    encoded = assembler.transform(hasher.transform(wishes)).select(*PLACE, "features")
+    # The assembler names every bucket in the metadata, which each task would then carry along.
+    return encoded.withMetadata("features", {})
+
+
 def _open_wishes(history: DataFrame, moment: int) -> DataFrame:
     """The features of each place that was wished, but never a favourite, before ``moment``."""
 

@@ -13,7 +13,7 @@ from pinfold.sources.storage import checkpoint
 
 
 def _differences(rows: DataFrame, columns: list[str], other: str) -> DataFrame:
-    """Keep the rows that differ from their struct ``other``, naming the columns in ``differs_in``."""
+    """The rows that differ from their struct ``other``, with the columns in ``differs_in``."""
     names = [F.when(~F.col(name).eqNullSafe(F.col(other)[name]), name) for name in columns]
     return rows.withColumn("differs_in", F.concat_ws(",", *names)).where(F.col("differs_in") != "")
 

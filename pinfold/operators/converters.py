@@ -106,7 +106,9 @@ DEFAULT_CONVERTERS = (GEOJSON, LIST_CSV)
 LIST_CSV_FIELDS = Converter("csv", ".csv", partial(csv_rows, columns=LIST_CSV_COLUMNS))
 
 
-def convert(documents: DataFrame, converters: Sequence[Converter] = DEFAULT_CONVERTERS) -> DataFrame:
+def convert(
+    documents: DataFrame, converters: Sequence[Converter] = DEFAULT_CONVERTERS
+) -> DataFrame:
     """Replace each document's ``content`` by its ``converter``, ``records`` and ``status``.
 
     The first converter that accepts the ``file_name`` reads the document. There is no shuffle.

@@ -132,8 +132,8 @@ def _judge(pairs: DataFrame) -> DataFrame:
         lambda axis: F.greatest(offset("low", "high", axis), -offset("high", "low", axis), F.lit(0))
     )
     probe = length(lambda axis: offset("point", "point", axis))
-    linked = probe <= _RADIUS + _ROUNDING_SLACK
-    return pairs.where(nearest <= _RADIUS).select(*_LINK, "cube", "other_cube", linked.alias("linked"))
+    linked = (probe <= _RADIUS + _ROUNDING_SLACK).alias("linked")
+    return pairs.where(nearest <= _RADIUS).select(*_LINK, "cube", "other_cube", linked)
 
 
 def _divide(undecided: DataFrame, points: DataFrame, fineness: int) -> DataFrame:

@@ -36,13 +36,13 @@ class ExtractionSettings:
     Attributes:
         members: The file names that every archive must hold. Each must contain a list title.
         url_marker: The text that makes a GeoJSON feature's link a place link.
-        extractors: Further archive formats, tried in order after ZIP.
+        extractors: The archive formats, tried in order.
         converters: Further file formats, tried in order ahead of GeoJSON and CSV.
     """
 
     members: Sequence[str] = LIST_MEMBERS
     url_marker: str = CID_URL_MARKER
-    extractors: Sequence[Extractor] = ()
+    extractors: Sequence[Extractor] = DEFAULT_EXTRACTORS
     converters: Sequence[Converter] = ()
 
     def __post_init__(self) -> None:
@@ -52,9 +52,6 @@ class ExtractionSettings:
             self.list_of(member)
             self.converter_of(member)
 
-    def all_extractors(self) -> list[Extractor]:
-        return [*DEFAULT_EXTRACTORS, *self.extractors]
-
     def all_converters(self) -> list[Converter]:
         return [*self.converters, geojson_converter(self.url_marker), LIST_CSV]
 
@@ -88,7 +85,7 @@ def _opening_fault() -> Column:
 def open_archives(
     files: DataFrame, names: Sequence[str], extractors: Sequence[Extractor] = DEFAULT_EXTRACTORS
 ) -> DataFrame:
-    """One row per file with a ``status`` and, if it is ``ok``, the text of the named ``members``."""
+    """Each file with a ``status`` and, if that is ``ok``, the text of the named ``members``."""
 
     def member(name: Column, entry: Column) -> Column:
         return F.struct(
@@ -136,7 +133,7 @@ def inspect(files: DataFrame, settings: ExtractionSettings = DEFAULT_EXTRACTION)
     status = F.col("status")
     at_fault = F.when(status == MISSING_MEMBER, missing).when(status == MALFORMED_MEMBER, malformed)
     return (
-        unpack(identify(files), settings.members, settings.all_extractors())
+        unpack(identify(files), settings.members, settings.extractors)
         .withColumn("lists", F.array(*[parsed(*member) for member in enumerate(settings.members)]))
         .withColumn("status", verdict)
         .withColumns({"member": at_fault, "lists": F.when(status == OK, F.col("lists"))})
@@ -166,9 +163,8 @@ def member_lists(inspected: DataFrame) -> DataFrame:
 def member_counts(inspected: DataFrame) -> DataFrame:
     """The parsed records, accepted records and distinct places of each member."""
     places = F.array_size(F.array_distinct(F.array_compact("records.cid"))).cast("long")
-    return member_lists(inspected).select(
-        "file_id", "extractor", "file_name", "type", *record_counts(), places.alias("distinct_places")
-    )
+    counts = [*record_counts(), places.alias("distinct_places")]
+    return member_lists(inspected).select("file_id", "extractor", "file_name", "type", *counts)
 
 
 def extracted_places(inspected: DataFrame) -> DataFrame:

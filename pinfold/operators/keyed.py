@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At eight bytes a key, the largest key set that is sent to every executor takes 32 MB.
-MAX_BROADCAST_KEYS = 4_000_000
+# Keys are broadcast as 64-bit digests, so their number bounds the size whatever the keys hold.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def descending(number: str) -> Column:

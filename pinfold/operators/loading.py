@@ -73,21 +73,18 @@ def rejected_rows(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
     return staged.join(rejected, same_archive).drop("rejected_id")
 
 
-def load_counts(verdicts: DataFrame, added: DataFrame) -> DataFrame:
+def load_counts(verdicts: DataFrame, unseen: DataFrame) -> DataFrame:
     """Split each archive's received rows into inserted, skipped and rejected."""
-    inserted = added.groupBy("archive_id").agg(F.count("*").alias("inserted"))
-    rejected = F.when(F.col("reason").isNull(), 0).otherwise(F.col("received"))
-    skipped = F.col("received") - F.col("inserted") - rejected
-    return (
-        verdicts.join(inserted, "archive_id", "left")
-        .fillna(0, ["inserted"])
-        .select(
-            "archive_id",
-            "received",
-            "inserted",
-            skipped.alias("skipped"),
-            rejected.alias("rejected"),
-        )
+    new_keys = unseen.groupBy("archive_id").agg(F.count("*").alias("new_keys"))
+    accepted = F.col("reason").isNull()
+    inserted = F.when(accepted, F.coalesce("new_keys", F.lit(0))).otherwise(0)
+    rejected = F.when(accepted, 0).otherwise(F.col("received"))
+    return verdicts.join(new_keys, "archive_id", "left").select(
+        "archive_id",
+        "received",
+        inserted.alias("inserted"),
+        (F.col("received") - inserted - rejected).alias("skipped"),
+        rejected.alias("rejected"),
     )
 
 

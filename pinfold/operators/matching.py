@@ -11,6 +11,8 @@ from pinfold.sources.storage import checkpoint
 
 MIN_NEAR_MATCH_LENGTH = 5
 
+_NAME_SECTIONS = 5
+
 
 def malformed_cids(history: DataFrame) -> DataFrame:
     """Each owner's spoiled ids, the id that was meant, and whether the owner also has that one."""
@@ -73,10 +75,10 @@ def near_matches(
     """Every known name that is one edit away from a record's name which itself is unknown."""
     long_enough = F.length("name") >= min_length
     known = checkpoint(
-        history.select("name", "cid")
+        history.select(fold_name("name").alias("name"), "cid")
         .distinct()
-        .groupBy(fold_name("name").alias("name"))
-        .agg(F.count_distinct("cid").alias("candidates"), F.min("cid").alias("cid"))
+        .groupBy("name")
+        .agg(F.count("*").alias("candidates"), F.min("cid").alias("cid"))
     ).where(long_enough)
     lost = checkpoint(
         records.select(fold_name("name").alias("name"))
@@ -84,12 +86,12 @@ def near_matches(
         .distinct()
         .join(known, "name", "left_anti")
     )
-    # Most known names share no half with a lost one, and are spared the key per character.
-    lost_halves = lost.select(F.explode(_half_keys([-1, 0, 1])).alias("half")).distinct()
+    # Most known names differ from every lost one in several sections, and need no finer keys.
+    lost_outlines = lost.select(_outlines(length_change=1)).distinct()
     plausible = (
-        known.withColumn("half", F.explode(_half_keys([0])))
-        .transform(join_summary, lost_halves, "half", "left_semi")
-        .drop("half")
+        known.select("*", _outlines(length_change=0))
+        .transform(join_summary, lost_outlines, "outline", "left_semi")
+        .drop("outline")
         .distinct()
     )
     lost_keys = lost.select(F.col("name").alias("lost_name"), _edit_keys("lost", "known"))
@@ -104,17 +106,22 @@ def near_matches(
     )
 
 
-def _half_keys(length_changes: list[int]) -> Column:
-    """Digests of the front and back half that ``name`` would have at each changed length.
+def _outlines(length_change: int) -> Column:
+    """One row per section of ``name``: a digest of all the text outside that section.
 
-    One edit leaves at least one half of a name as it was.
+    One edit touches one section, so it leaves one outline as it was. The sections are those of a
+    name that is up to ``length_change`` characters longer or shorter.
     """
-    keys = []
-    for change in length_changes:
-        length = F.length("name") + change
-        half = F.shiftright(length, 1)
-        keys += [F.xxhash64(length, end("name", half)) for end in (F.left, F.right)]
-    return F.array(*keys)
+
+    def at_length(length: Column) -> Column:
+        def without(section: Column) -> Column:
+            start, end = (F.floor(length * cut / _NAME_SECTIONS) for cut in (section, section + 1))
+            return F.xxhash64(length, F.left("name", start), F.right("name", length - end))
+
+        return F.transform(F.lit(list(range(_NAME_SECTIONS))), without)
+
+    lengths = F.sequence(F.length("name") - length_change, F.length("name") + length_change)
+    return F.explode(F.flatten(F.transform(lengths, at_length))).alias("outline")
 
 
 def _edit_keys(side: str, other_side: str) -> Column:

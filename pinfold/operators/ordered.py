@@ -9,21 +9,23 @@ how the work is divided: results are exact wherever the cuts fall.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from pinfold.functions.binding import let
 from pinfold.sources.storage import checkpoint
 
-MIN_SLICE_ROWS_SETTING = "spark.pinfold.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 20_000
+# A group is large if it fills half a shuffle partition and has at least this many rows.
+LARGE_GROUP_SETTING = "spark.pinfold.largeGroupRows"
+_DEFAULT_LARGE_GROUP_ROWS = 20_000
 
 # These bound the sample, the list of cuts and the broadcast summaries at any table size.
-_MAX_SLICES = 4096
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
+_MAX_LARGE_GROUPS = 4096
+_SAMPLES_PER_LARGE_GROUP = 128
+_SLICES_PER_LARGE_GROUP = 8
 
-_GROUP, _SLICE = "_group", "_slice"
+_GROUP, _SLICE, _CARRIED = "_group", "_slice", "_carried"
 
 
 @dataclass(frozen=True)
@@ -95,12 +97,15 @@ def following(value: Column | str) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups, each in an ascending order without ties. Chained scans share one shuffle."""
+    """Rows in groups, each in an ascending order without ties. Chained scans share one shuffle.
+
+    ``in_cut_group`` selects the rows of the groups that were cut, and is None if none was.
+    """
 
     rows: DataFrame
     group: Sequence[str]
     order: Sequence[Column | str]
-    cut_groups: DataFrame | None
+    in_cut_group: Column | None = None
 
     @classmethod
     def of(
@@ -115,31 +120,34 @@ class OrderedGroups:
         This counts and samples ``rows``. If they are costly to compute, pass as ``sample_from``
         the table that they come from.
         """
-        key = F.struct(F.struct(*group).alias("group"), F.struct(*order).alias("order"))
-        cuts, cut_count = _choose_cuts(rows if sample_from is None else sample_from, key)
-        if not cut_count:
-            return cls(rows, group, order, None)
-        each_group = F.explode(F.array_distinct(cuts["group"])).alias(_GROUP)
-        cut_groups = rows.sparkSession.range(1, numPartitions=1).select(each_group)
-        sliced = rows.withColumn(_SLICE, _cuts_passed(key, cuts, cut_count))
-        return cls(sliced, group, order, cut_groups)
+        digest = F.xxhash64(*group)
+        key = F.struct(digest.alias("group"), F.struct(*order).alias("order"))
+        sampled = rows if sample_from is None else sample_from
+        keys = sampled.select(key.alias("key")).select("key.*")
+        cuts = _choose_cuts(keys)
+        if not cuts:
+            return cls(rows, group, order)
+        in_cut_group = digest.isin({cut.group for cut in cuts})
+        passed = _cuts_passed(key, keys.schema, [cut.as_json for cut in cuts])
+        sliced = rows.withColumn(_SLICE, F.coalesce(F.when(in_cut_group, passed), F.lit(0)))
+        return cls(sliced, group, order, in_cut_group)
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.group] if self.cut_groups is None else [*self.group, _SLICE]
+        return [*self.group] if self.in_cut_group is None else [*self.group, _SLICE]
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan."""
         window = Window.partitionBy(*self._partition).orderBy(*self.order)
         rows = self.rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
-        if self.cut_groups is None:
+        if self.in_cut_group is None:
             return replace(self, rows=rows)
-        combined = {
-            name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
-        }
         # Joining on a struct also matches the groups that have a null in their key.
         keyed = rows.withColumn(_GROUP, F.struct(*self.group))
         carrying = keyed.join(F.broadcast(self._carried(scans)), [_GROUP, _SLICE], "left")
+        combined = {
+            name: scan.combine(F.col(name), F.col(_CARRIED)[name]) for name, scan in scans.items()
+        }
         return replace(self, rows=carrying.withColumns(combined).select(*rows.columns))
 
     def where(self, condition: Column) -> "OrderedGroups":
@@ -157,43 +165,51 @@ class OrderedGroups:
         """One row per slice of a cut group, so at most twice as many rows as there are cuts."""
         key = F.struct(*self.order)
         summaries = (
-            self.rows.withColumn(_GROUP, F.struct(*self.group))
-            .join(F.broadcast(self.cut_groups), _GROUP, "left_semi")
-            .groupBy(_GROUP, _SLICE)
+            self.rows.where(self.in_cut_group)
+            .groupBy(*self._partition)
             .agg(*[scan.summary(key).alias(name) for name, scan in scans.items()])
         )
-        slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
+        slices = Window.partitionBy(*self.group).orderBy(_SLICE)
         carried = [scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()]
-        return summaries.select(_GROUP, _SLICE, F.struct(*carried).alias("_carried"))
+        group = F.struct(*self.group).alias(_GROUP)
+        return summaries.select(group, _SLICE, F.struct(*carried).alias(_CARRIED))
 
 
-def _choose_cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """A constant sorted array of the keys at which large groups are cut, and its length."""
-    settings = rows.sparkSession.conf
+def _choose_cuts(keys: DataFrame) -> list[Row]:
+    """The keys at which large groups are cut: each one's ``group``, and all of it ``as_json``."""
+    settings = keys.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
-    slice_rows = max(smallest, total // slices + 1)
-    if total <= slice_rows:
-        return F.array(), 0
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(key.alias("key")).sample(fraction=step / slice_rows, seed=0)
-    position = F.row_number().over(Window.partitionBy("key.group").orderBy("key.order"))
-    chosen = sample.withColumn("position", position).where(F.col("position") % step == 0)
-    cuts = [row[0] for row in chosen.select(F.to_json("key")).collect()]
-    cuts_type = ArrayType(sample.schema["key"].dataType)
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type)), len(cuts)
-
-
-def _cuts_passed(key: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted cuts are at or below ``key``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    at_least = int(settings.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
+    total = keys.count()
+    large = max(at_least, total // min(2 * partitions, _MAX_LARGE_GROUPS))
+    if total < large:
+        return []
+    samples = min(_SAMPLES_PER_LARGE_GROUP, large)
+    step = max(1, samples // _SLICES_PER_LARGE_GROUP)
+    group = Window.partitionBy("group")
+    return (
+        keys.sample(fraction=samples / large, seed=0)
+        .withColumn("position", F.row_number().over(group.orderBy("order")))
+        .withColumn("sampled", F.count("*").over(group))
+        .where((F.col("sampled") >= samples) & (F.col("position") % step == 0))
+        .select("group", F.to_json(F.struct("group", "order")).alias("as_json"))
+        .collect()
+    )
+
+
+def _cuts_passed(key: Column, key_type: StructType, json_cuts: list[str]) -> Column:
+    """How many of the cuts are at or below ``key``, by binary search in a constant array."""
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(json_cuts)}]"), ArrayType(key_type)))
+    strides = F.lit([1 << bit for bit in reversed(range(len(json_cuts).bit_length()))])
+
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get(cuts, further - 1) <= sought, further).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    return let(key, search)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

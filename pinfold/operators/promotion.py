@@ -83,7 +83,7 @@ def _fallback_axes(settings: PromotionSettings) -> list[Column]:
 def with_fallback(
     rows: DataFrame, lookup: DataFrame, settings: PromotionSettings = DEFAULT_PROMOTION
 ) -> DataFrame:
-    """Add the lookup's position for each cid as ``fallback_latitude`` and ``fallback_longitude``."""
+    """Add each cid's lookup position as ``fallback_latitude`` and ``fallback_longitude``."""
     return rows.join(lookup.select("cid", *_fallback_axes(settings)), "cid", "left")
 
 

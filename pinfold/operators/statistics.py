@@ -22,6 +22,7 @@ def top_places(
     """The places that most owners keep on each list, under their most usual name."""
     usual_name = first_by([descending("owners"), "name"], where=F.col("name") != "")["name"]
     most_owners = Window.partitionBy("type").orderBy(F.desc("owners"), "cid")
+    rank = F.row_number().over(most_owners).alias("place_rank")
     # Spark applies a rank limit in every task before the shuffle, so few rows meet per list.
     return (
         valid.where(F.col("type").isin(list(lists)))
@@ -29,7 +30,7 @@ def top_places(
         .agg(F.count("*").alias("owners"))
         .groupBy("type", "cid")
         .agg(usual_name.alias("name"), F.sum("owners").alias("owners"))
-        .select("type", F.row_number().over(most_owners).alias("place_rank"), "cid", "name", "owners")
+        .select("type", rank, "cid", "name", "owners")
         .where(F.col("place_rank") <= limit)
     )
 
@@ -78,6 +79,7 @@ def frequent_places(history: DataFrame, share: float = 0.001) -> DataFrame:
     two steps, which keeps the last task small however many tasks there are.
     """
     counters = int(_SKETCH_COUNTERS_PER_SHARE / share)
+    # Spark cannot combine no sketches; grouping by a constant gives no row for an empty history.
     merged = (
         history.withColumn("merge_task", F.spark_partition_id() % _SKETCH_MERGE_TASKS)
         .groupBy("merge_task")
@@ -85,6 +87,7 @@ def frequent_places(history: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(cid, {counters})").alias("sketch"),
             F.count("*").alias("total_rows"),
         )
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("total_rows").alias("total_rows"),

@@ -15,11 +15,11 @@ from pinfold.operators.loading import unseen_places
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings
 from pinfold.operators.registry import FILE_ORDER, new_archives, stamp
 from pinfold.operators.reports import run_counts
+from pinfold.plans.export import export_lists
 from pinfold.plans.extract import FAULTY_ARCHIVES
 from pinfold.plans.publish import publish
 from pinfold.schemas import HISTORY
 from pinfold.session import concurrently
-from pinfold.sources.csv_lists import write_lists
 from pinfold.sources.files import read_inbox
 from pinfold.sources.storage import checkpoint, stage
 from pinfold.sources.tables import Warehouse
@@ -86,7 +86,7 @@ def run(
         lambda: warehouse.report("elt").replace(counts),
     )
     if export_to is not None:
-        write_lists(valid, export_to)
+        export_lists(warehouse, export_to)
     return valid
 
 

@@ -20,14 +20,14 @@ REFUSED_MANUAL_PLACES = "manual_places"
 def _screen_places(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Quarantine and count a batch, and return the rows that the history lacks."""
     verdicts = checkpoint(loading.archive_verdicts(staged, warehouse.archives.read()))
-    accepted, history = loading.accepted_rows(staged, verdicts), warehouse.history.read()
-    unseen, _ = concurrently(
+    unseen = loading.unseen_places(staged, warehouse.history.read(), origins=verdicts)
+    accepted, _ = concurrently(
         warehouse.spark,
-        lambda: checkpoint(loading.unseen_places(accepted, history, origins=verdicts)),
+        lambda: checkpoint(loading.accepted_rows(unseen, verdicts)),
         lambda: warehouse.quarantine(REJECTED_PLACES, loading.rejected_rows(staged, verdicts)),
     )
-    warehouse.report("load_places").replace(loading.load_counts(verdicts, unseen))
-    return unseen.select(*HISTORY.columns)
+    warehouse.report("load_places").replace(loading.load_counts(verdicts, accepted))
+    return accepted.select(*HISTORY.columns)
 
 
 def load_places(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pinfold.operators import extraction, registry
 from pinfold.operators.extraction import ExtractionSettings
-from pinfold.operators.extractors import TGZ
+from pinfold.operators.extractors import TGZ, ZIP
 from pinfold.plans import elt, extract
 from pinfold.queries.inputs import read_file_table, read_tables
 from pinfold.schemas import ARCHIVE_FILES, ARCHIVES, HISTORY, LOOKUP, VALID
@@ -32,8 +32,7 @@ def elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_first_run_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the CSV lists hold after the first run of an installation that has only the lookup."""
-    warehouse = Warehouse.trial(spark)
-    warehouse.lookup.append(read_table(spark, data_dir, LOOKUP))
+    warehouse = Warehouse.trial(spark, data_dir, seeded=[LOOKUP])
     output = (warehouse.root / "export").location
     elt.run(warehouse, _restore_inbox(warehouse, data_dir), export_to=output)
     return read_lists(spark, output)
@@ -83,7 +82,7 @@ def extract_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_extractor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of places per archive and list, with the gzipped tar extractor plugged in."""
-    settings = ExtractionSettings(extractors=[TGZ])
+    settings = ExtractionSettings(extractors=[ZIP, TGZ])
     inspected = extract.screen_archives(Warehouse.trial(spark), _files(spark, data_dir), settings)
     return extraction.member_counts(inspected).select(
         "file_id", "type", "extractor", F.col("valid_objects").alias("places"), "distinct_places"

@@ -32,7 +32,8 @@ FROM (
 ARCHIVE_LEDGER = """
 WITH registry AS (
     SELECT id AS archive_id, EXISTS (
-        FROM archives b WHERE b.owner_id = a.owner_id AND b.id < a.id AND b.created_at > a.created_at
+        FROM archives b
+        WHERE b.owner_id = a.owner_id AND b.id < a.id AND b.created_at > a.created_at
     ) AS is_late
     FROM archives a
 )

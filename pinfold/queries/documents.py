@@ -48,15 +48,15 @@ def csv_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_converter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of all files, with the converter for ``.pins.csv`` ahead of the built-in ones."""
-    readers = [converters.PINS_CSV, *DEFAULT_CONVERTERS]
-    converted = extract.screen_documents(Warehouse.trial(spark), _documents(spark, data_dir), readers)
-    return converters.accepted_records(converted).select(*_RECORD, "converter", "cid", "name", *AXES)
+    readers, documents = [converters.PINS_CSV, *DEFAULT_CONVERTERS], _documents(spark, data_dir)
+    converted = extract.screen_documents(Warehouse.trial(spark), documents, readers)
+    places = converters.accepted_records(converted)
+    return places.select(*_RECORD, "converter", "cid", "name", *AXES)
 
 
 def convert_member_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the unpacked files alone give, read as real files from a folder."""
-    warehouse = Warehouse.trial(spark)
-    warehouse.archives.append(read_table(spark, data_dir, ARCHIVES))
+    warehouse = Warehouse.trial(spark, data_dir, seeded=[ARCHIVES])
     stored, folder = _documents(spark, data_dir), (warehouse.root / "unpacked").location
     write_documents(stored, folder)
     # Files that could not be read have no bytes to lay out, but belong in the quarantine too.

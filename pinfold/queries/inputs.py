@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.schemas import TableSpec
-from pinfold.sources.tables import read_table
+from pinfold.sources.tables import read_table, table_folder
+
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
@@ -14,8 +16,9 @@ def read_file_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> Data
     """Read a table of whole files, spread over all cores.
 
     Parsing costs far more than the stored bytes suggest. Only a table that is too small to give
-    each core a partition is shuffled.
+    each core a row group of its own is shuffled.
     """
     files = read_table(spark, data_dir, spec)
     cores = spark.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, *spec.key)
+    is_small = table_folder(spark, data_dir, spec).size() < cores * _ROW_GROUP_BYTES
+    return files.repartition(cores, *spec.key) if is_small else files

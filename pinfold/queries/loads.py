@@ -54,15 +54,15 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows of each archive a load would insert, skip or reject."""
     staged, history, archives = read_tables(spark, data_dir, STAGED, HISTORY, ARCHIVES)
     verdicts = loading.archive_verdicts(staged, archives)
-    unseen = loading.unseen_places(staged, history)
-    return loading.load_counts(verdicts, loading.accepted_rows(unseen, verdicts))
+    return loading.load_counts(verdicts, loading.unseen_places(staged, history))
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that a row of the three waiting batches would break in its target table."""
 
     def check(batch: TableSpec, target: TableSpec, archives: DataFrame | None = None) -> DataFrame:
-        found = constraints.violations(*read_tables(spark, data_dir, batch, target), target, archives)
+        waiting, stored = read_tables(spark, data_dir, batch, target)
+        found = constraints.violations(waiting, stored, target, archives)
         return found.select(F.lit(batch.name).alias("batch"), "seq", "rule")
 
     checks = [

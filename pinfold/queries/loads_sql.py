@@ -45,7 +45,8 @@ FROM entries
 
 LOAD_COUNTS = f"""
 WITH batches AS (
-    SELECT archive_id, count(*) AS received, if(bool_or({FAULTY_STAGED_ROW}), count(*), 0) AS rejected
+    SELECT archive_id, count(*) AS received,
+        if(bool_or({FAULTY_STAGED_ROW}), count(*), 0) AS rejected
     FROM staged_places GROUP BY archive_id
 ), added AS (
     SELECT archive_id, count(*) AS n FROM {LOADED_PLACES} GROUP BY archive_id
@@ -58,8 +59,10 @@ FROM batches LEFT JOIN added USING (archive_id)
 
 def _violations(batch: str, target: str, key: list[str], required: list[str]) -> str:
     same_key = " AND ".join(f"o.{name} = b.{name}" for name in key)
-    rules = {f"not_null:{name}": f"{name} IS NULL" for name in required}
-    rules |= {f"not_null:{name}": f"{is_nan(name)} IS NOT FALSE" for name in AXES if name in required}
+    rules = {
+        f"not_null:{name}": f"{is_nan(name)} IS NOT FALSE" if name in AXES else f"{name} IS NULL"
+        for name in required
+    }
     rules["unique"] = f"""EXISTS (FROM {target} o WHERE {same_key})
         OR EXISTS (FROM {batch} o WHERE {same_key} AND o.seq < b.seq)"""
     return "\nUNION\n".join(

@@ -91,7 +91,8 @@ PROMOTION_CHANGESET = f"""
 SELECT r.*,
     CASE WHEN r.name IS NULL THEN 'refuse'
         WHEN v.cid IS NULL THEN 'insert'
-        WHEN r.name <> v.name OR r.latitude <> v.latitude OR r.longitude <> v.longitude THEN 'update'
+        WHEN r.name <> v.name OR r.latitude <> v.latitude OR r.longitude <> v.longitude
+            THEN 'update'
     END AS action,
     v.name AS old_name, v.latitude AS old_latitude, v.longitude AS old_longitude
 FROM ({PROMOTE_PLACES}) r LEFT JOIN valid_places v USING (owner_id, cid, type)

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pinfold.operators import duplicates, matching, positions, reports
 from pinfold.plans import maintain
 from pinfold.plans.analyze import analyze
+from pinfold.plans.export import export_lists
 from pinfold.queries.inputs import read_tables
 from pinfold.schemas import AXES, HISTORY, LOOKUP, VALID
-from pinfold.sources.csv_lists import read_lists, write_lists
+from pinfold.sources.csv_lists import read_lists
 from pinfold.sources.storage import Folder
 from pinfold.sources.tables import Warehouse, read_table
 
@@ -36,7 +37,7 @@ def valid_places_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_lists_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the three CSV lists hold after ``valid_places`` has been exported."""
     output = Folder.scratch(spark).location
-    write_lists(read_table(spark, data_dir, VALID), output)
+    export_lists(Warehouse.trial(spark, data_dir), output)
     return read_lists(spark, output)
 
 

@@ -110,7 +110,8 @@ SELECT owner_id, cid, type,
     if(abs(v.longitude - s.latitude) <= 0.01 AND abs(v.latitude - s.longitude) <= 0.01,
         'flipped', 'far'),
     {distance_m("v", "s")} AS distance_m
-FROM (FROM valid_places WHERE {SOUND}) v JOIN {_newest_sound("owner_id, cid")} s USING (owner_id, cid)
+FROM (FROM valid_places WHERE {SOUND}) v
+JOIN {_newest_sound("owner_id, cid")} s USING (owner_id, cid)
 WHERE distance_m > 1000
 """
 

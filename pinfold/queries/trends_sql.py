@@ -5,7 +5,8 @@ from pinfold.queries.common_sql import LOCATED, PRIORITY, best_records, without_
 ARCHIVE_DIFF = f"""
 WITH history AS {without_nan("extracted_places")}, pairs AS (
     SELECT owner_id, archive_id AS later_id,
-        lag(archive_id) OVER (PARTITION BY owner_id ORDER BY min(created_at), archive_id) AS earlier_id
+        lag(archive_id) OVER (PARTITION BY owner_id ORDER BY min(created_at), archive_id)
+            AS earlier_id
     FROM history GROUP BY owner_id, archive_id QUALIFY earlier_id IS NOT NULL
 ), later AS (FROM pairs JOIN history USING (owner_id) WHERE archive_id = later_id
 ), earlier AS (FROM pairs JOIN history USING (owner_id) WHERE archive_id = earlier_id
@@ -46,7 +47,8 @@ WITH snapshots AS (
     WINDOW in_time AS (PARTITION BY owner_id ORDER BY created_at)
 ), sightings AS (
     SELECT *,
-        snapshot_no - row_number() OVER (PARTITION BY owner_id, cid, type ORDER BY created_at) AS spell
+        snapshot_no - row_number() OVER (PARTITION BY owner_id, cid, type ORDER BY created_at)
+            AS spell
     FROM (SELECT DISTINCT owner_id, cid, type, created_at FROM extracted_places)
     JOIN snapshots USING (owner_id, created_at)
 )
@@ -76,7 +78,8 @@ PLACE_VERSIONS = f"""
 WITH so_far AS (
     SELECT valid_from, h.*
     FROM (SELECT DISTINCT owner_id, cid, created_at AS valid_from FROM extracted_places) t
-    JOIN extracted_places h ON h.owner_id = t.owner_id AND h.cid = t.cid AND created_at <= valid_from
+    JOIN extracted_places h
+        ON h.owner_id = t.owner_id AND h.cid = t.cid AND created_at <= valid_from
 ), records AS (
     SELECT owner_id, cid, valid_from, {{
         type: type, name: name,
@@ -85,7 +88,8 @@ WITH so_far AS (
     FROM {best_records("so_far", "(FROM scraped_coordinates LIMIT 0)", group="valid_from,")}
 ), versions AS (
     FROM records
-    QUALIFY record IS DISTINCT FROM lag(record) OVER (PARTITION BY owner_id, cid ORDER BY valid_from)
+    QUALIFY record IS DISTINCT FROM
+        lag(record) OVER (PARTITION BY owner_id, cid ORDER BY valid_from)
 )
 SELECT owner_id, cid, record.*, valid_from,
     lead(valid_from) OVER (PARTITION BY owner_id, cid ORDER BY valid_from) AS valid_to

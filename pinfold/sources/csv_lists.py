@@ -42,7 +42,8 @@ def write_lists(valid: DataFrame, folder: str) -> str:
     def write(name: str, kind: str) -> None:
         select_list(valid, kind).write.csv((export / name).location, **_RFC_4180)
 
-    concurrently(valid.sparkSession, *[partial(write, *output) for output in EXPORTED_LISTS.items()])
+    writes = [partial(write, name, kind) for name, kind in EXPORTED_LISTS.items()]
+    concurrently(valid.sparkSession, *writes)
     export.mark_complete()
     return export.location
 

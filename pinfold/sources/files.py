@@ -143,4 +143,5 @@ def _arrow_filesystem(qualified: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = qualified.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    arrow_scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(rest, safe='/:@')}")

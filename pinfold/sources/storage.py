@@ -41,6 +41,11 @@ class Folder:
         filesystem, path = self._hadoop()
         filesystem.mkdirs(path)
 
+    def size(self) -> int:
+        """The bytes in and below the location."""
+        filesystem, path = self._hadoop()
+        return filesystem.getContentSummary(path).getLength()
+
     def children(self) -> list["Folder"]:
         """The folder's entries, by name."""
         filesystem, path = self._hadoop()

@@ -6,7 +6,7 @@ is ever deleted. Each table must have one writer at a time.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,20 @@ from pyspark.sql.types import StructType
 from pinfold.schemas import ARCHIVES, HISTORY, LOOKUP, VALID, TableSpec
 from pinfold.sources.storage import Folder
 
+MAIN_TABLES = (ARCHIVES, HISTORY, VALID, LOOKUP)
+
 _VERSION_NUMBER = re.compile(r"[0-9]{8}(?=-|$)")
 _WHOLE, _ADDED = "whole", "added"
 
 
+def table_folder(spark: SparkSession, data_dir: str, spec: TableSpec) -> Folder:
+    """Where a folder of plain Parquet tables keeps one of them."""
+    return Folder(spark, data_dir) / f"{spec.name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet`` with the table's fixed schema."""
-    return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
+    """Read one of a folder's plain Parquet tables with its fixed schema."""
+    return spark.read.schema(spec.schema).parquet(table_folder(spark, data_dir, spec).location)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -34,6 +41,10 @@ def _numbered(folder: Folder) -> list[Folder]:
     return [child for child in folder.children() if _VERSION_NUMBER.match(child.name)]
 
 
+def _is(kind: str, version: Folder) -> bool:
+    return version.name.partition("-")[2].startswith(kind)
+
+
 def complete_versions(folder: Folder) -> list[Folder]:
     """The numbered subfolders that were written to the end, oldest first."""
     return [version for version in _numbered(folder) if version.is_complete()]
@@ -73,7 +84,7 @@ class Table:
 
     def read_added(self, schema: StructType | None = None) -> DataFrame:
         """Only the rows appended since the last whole version, or since the seed."""
-        added = [part for part in self._live_parts() if part.name.split("-")[1:2] == [_ADDED]]
+        added = [part for part in self._live_parts() if _is(_ADDED, part)]
         return self._scan(added, schema or self.schema)
 
     def exists(self) -> bool:
@@ -107,7 +118,7 @@ class Table:
         for version in reversed(_numbered(self.folder)):
             if version.is_complete():
                 parts.append(version)
-                if version.name.split("-")[1:2] == [_WHOLE]:
+                if _is(_WHOLE, version):
                     return parts
         return [*parts, self.seed] if self.seed and self.seed.exists() else parts
 
@@ -131,7 +142,7 @@ class Warehouse:
     """The four tables of an installation, with their quarantine and their run reports.
 
     Each table lives in ``<root>/<table name>`` unless ``locations`` names another folder for it.
-    With ``seed_dir``, the tables start from the ``<table name>.parquet`` files found there.
+    With ``seed_dir``, the ``seeded`` tables start from the ``<table name>.parquet`` found there.
     """
 
     def __init__(
@@ -139,6 +150,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         seed_dir: str | None = None,
+        seeded: Collection[TableSpec] = MAIN_TABLES,
         locations: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
@@ -147,7 +159,7 @@ class Warehouse:
         def table(spec: TableSpec) -> Table:
             location = (locations or {}).get(spec.name)
             folder = Folder(spark, location) if location else self.root / spec.name
-            seed = Folder(spark, seed_dir) / f"{spec.name}.parquet" if seed_dir else None
+            seed = table_folder(spark, seed_dir, spec) if seed_dir and spec in seeded else None
             return Table(folder, spec.schema, seed)
 
         self.archives = table(ARCHIVES)
@@ -156,9 +168,14 @@ class Warehouse:
         self.lookup = table(LOOKUP)
 
     @classmethod
-    def trial(cls, spark: SparkSession, seed_dir: str | None = None) -> "Warehouse":
+    def trial(
+        cls,
+        spark: SparkSession,
+        seed_dir: str | None = None,
+        seeded: Collection[TableSpec] = MAIN_TABLES,
+    ) -> "Warehouse":
         """A throwaway warehouse, for running a job without touching the tables it starts from."""
-        return cls(spark, Folder.scratch(spark).location, seed_dir)
+        return cls(spark, Folder.scratch(spark).location, seed_dir, seeded)
 
     def derived(self, name: str, schema: StructType | None = None) -> Table:
         """A table computed from the four main ones."""

@@ -55,10 +55,10 @@ def load_places(warehouse: Warehouse, feed: str, files_per_batch: int | None = N
 
     def load(rows: DataFrame, batch: str) -> None:
         faulty = F.col("reason").isNotNull()
-        sound = rows.where(~faulty).drop("reason")
+        sound, history = rows.where(~faulty).drop("reason"), warehouse.history
         concurrently(
             warehouse.spark,
-            lambda: warehouse.history.append(loading.unseen_places(sound, warehouse.history.read())),
+            lambda: history.append(loading.unseen_places(sound, history.read())),
             lambda: warehouse.quarantined(REJECTED_PLACES).append(rows.where(faulty), batch),
         )
 

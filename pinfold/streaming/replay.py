@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from itertools import pairwise
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.sources.storage import Folder
 
+Result = TypeVar("Result")
+
 _QUANTILE_ERROR = 0.01
 
 
@@ -17,14 +20,15 @@ def write_feed(rows: DataFrame, folder: str) -> None:
 
 
 def deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Divide all rows into ``count`` consecutive ranges of ``order``, of about equal size."""
+    """Divide all rows into ``count`` ranges of about equal size along the integer ``order``."""
     fractions = [cut / count for cut in range(1, count)]
-    cuts = rows.approxQuantile(order, fractions, _QUANTILE_ERROR)
-    bounds = pairwise([float("-inf"), *cuts, float("inf")])
-    return [rows.where((F.col(order) > low) & (F.col(order) <= high)) for low, high in bounds]
+    cuts = [int(cut) for cut in rows.approxQuantile(order, fractions, _QUANTILE_ERROR)]
+    position = F.col(order)
+    reached = [F.lit(False), *[position <= cut for cut in cuts], F.lit(True)]
+    return [rows.where(now & ~before) for before, now in pairwise(reached)]
 
 
-def replay[Result](
+def replay(
     rows: DataFrame,
     order: str,
     catch_up: Callable[[str], Result],

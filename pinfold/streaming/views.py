@@ -75,7 +75,8 @@ def monitor_inbox(warehouse: Warehouse, feed: str, files_per_batch: int | None =
         "undated_files": F.col("created_at").isNull().cast("int"),
         "late_files": F.when(F.col("arrived_at") > due, 1).otherwise(0),
     }
-    arrivals = files.groupBy("hash", utc_date(F.unix_millis("arrived_at")).alias("arrival_date")).agg(
+    day = utc_date(F.unix_millis("arrived_at")).alias("arrival_date")
+    arrivals = files.groupBy("hash", day).agg(
         *[F.sum(measure).alias(name) for name, measure in measures.items()]
     )
     each_update(arrivals, progress)

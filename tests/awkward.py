@@ -11,7 +11,7 @@ _OWNERS = [HOT_OWNER] * 4 + [-3, 0, 1, 2, 5, 2**62]
 _CIDS = [HOT_CID] * 12 + ["", "0", "007", "7", "12", "12&hl", "12 ", "x9", "1\n", "9" * 25]
 _CIDS += [str(number) for number in range(100, 130)]
 _TYPES = ["saved"] * 4 + ["favourite", "wishlist"] * 2 + ["Saved", "visited", ""]
-_NAMES = [None, "", " ", "NULL", "Café", "CAFÉ ", "Café", 'a,"b"\\\n', "￮", "🌿" * 31]
+_NAMES = [None, "", " ", "NULL", "Café", "CAFÉ ", "Cafe\u0301", 'a,"b"\\\n', "\uffee", "🌿" * 31]
 _LATITUDES = [None] * 6 + [NAN, 0.0, -0.0, 10.0, 10.0, 10.0005, 10.02, 20.0, -90.0, 95.0]
 _LONGITUDES = [None] * 4 + [NAN, 0.0, 10.0, 20.0, 20.0, 20.0008, 180.0, -180.0, 400.0]
 _NEW_YEAR_2024 = 1_704_067_200_000
@@ -19,7 +19,7 @@ _TIMES = [-5, *(_NEW_YEAR_2024 + days * 86_400_000 for days in (-600, -365, -9,
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for every table but ``member_files``, keeping only each table's key and required values."""
+    """Rows for every table but ``member_files``. They respect only keys and required values."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -47,8 +47,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def batch(rows, required, share):
         numbered = [
-            (seq * 5 - 50, *row[:required], *(seldom_null(value, share) for value in row[required:]))
-            for seq, row in enumerate(rows)
+            (seq * 5, *row[:required], *(seldom_null(value, share) for value in row[required:]))
+            for seq, row in enumerate(rows, start=-10)
         ]
         numbered += rng.sample(numbered, 10)
         return rng.sample(numbered, len(numbered))

@@ -12,6 +12,7 @@ import zlib
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+BOM = "\ufeff"
 LISTS = {
     "Saved Places.json": "saved",
     "Favourite places.csv": "favourite",
@@ -46,7 +47,7 @@ def csv_table(text: str | None) -> list[dict] | None:
     if text is None:
         return None
     try:
-        reader = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), strict=True)
+        reader = csv.reader(io.StringIO(text.removeprefix(BOM), newline=""), strict=True)
         header, *rows = [row for row in reader if row] or [[]]
     except csv.Error:
         return None
@@ -58,7 +59,8 @@ def csv_table(text: str | None) -> list[dict] | None:
 def csv_list(text: str | None) -> list[Record] | None:
     def record(number: int, row: dict) -> Record:
         match = re.search(r"0x[0-9a-f]+:0x([0-9a-f]+)\Z", row.get("URL", ""))
-        return Record(number, match and str(int(match[1], 16)), row.get("Title"), url=row.get("URL"))
+        cid = match and str(int(match[1], 16))
+        return Record(number, cid, row.get("Title"), url=row.get("URL"))
 
     rows = csv_table(text)
     return rows and [record(*numbered) for numbered in enumerate(rows, 1)]
@@ -84,7 +86,7 @@ def _find(value, kind: type, *path: str):
 
 def geojson_list(text: str | None) -> list[Record] | None:
     try:
-        document = json.loads((text or "").removeprefix("﻿"), parse_int=float, parse_constant=int)
+        document = json.loads((text or "").removeprefix(BOM), parse_int=float, parse_constant=int)
     except ValueError:
         return None
     if (features := _find(document, list, "features")) is None:
@@ -129,7 +131,9 @@ def entries_of(file: dict) -> dict[str, tuple[str, str]] | None:
             archive = zipfile.ZipFile(io.BytesIO(file["content"]))
             names, read = archive.namelist(), archive.read
         firsts = {wanted: name for name in names[::-1] for wanted in LISTS if name.endswith(wanted)}
-        return {wanted: (name, read(name).decode(errors="replace")) for wanted, name in firsts.items()}
+        return {
+            wanted: (name, read(name).decode(errors="replace")) for wanted, name in firsts.items()
+        }
     except (zipfile.BadZipFile, tarfile.TarError, zlib.error, EOFError, OSError):
         return None
 

@@ -18,7 +18,8 @@ ARRIVED = datetime(2025, 11, 1, tzinfo=UTC)
 
 
 def feature(cid, name="Spot", coordinates=(20.0, 10.0)) -> dict:
-    properties = {"google_maps_url": f"http://maps.example.com/?cid={cid}", "location": {"name": name}}
+    url = f"http://maps.example.com/?cid={cid}"
+    properties = {"google_maps_url": url, "location": {"name": name}}
     return {"geometry": {"coordinates": coordinates}, "properties": properties}
 
 
@@ -78,10 +79,12 @@ def exported_at(day: int) -> int:
 
 ODD_GEOJSON = [
     geojson(),
-    "﻿" + geojson(feature(1), feature(1, "Again", [0, 0])),
-    geojson(feature("12&hl=en"), feature(""), feature(2**70, 'é"\\\n🌿', [1e-7, -89.123456789012345])),
+    "\ufeff" + geojson(feature(1), feature(1, "Again", [0, 0])),
+    geojson(feature("12&hl=en"), feature("")),
+    geojson(feature(2**70, 'é"\\\n🌿', [1e-7, -89.123456789012345])),
     geojson(feature(3, None, []), feature(4, 5, [7]), feature(5, {"a": "b"}, [None, 2.5, 100])),
-    geojson(None, 1, "text", [feature(6)], json.dumps(feature(6)), {}, {"properties": 3}, feature(7)),
+    geojson(None, 1, "text", [feature(6)], json.dumps(feature(6)), feature(7)),
+    geojson({}, {"properties": 3}, feature(7)),
     geojson({"properties": {"google_maps_url": ["http://maps.example.com/?cid=1"]}}),
     geojson({"properties": {"google_maps_url": "", "location": {"name": "Spot"}}}),
     geojson({"properties": {"google_maps_url": "http://maps.example.com/?CID=1"}, "geometry": 4}),
@@ -112,7 +115,7 @@ ODD_CSV = [
     "",
     "\n\r\n",
     HEADER,
-    "﻿" + list_csv((255, "Spot"), (255, ""), (2**64 - 1, " sp "), (2**200 + 1, "x\\")),
+    "\ufeff" + list_csv((255, "Spot"), (255, ""), (2**64 - 1, " sp "), (2**200 + 1, "x\\")),
     list_csv((1, "Spot"), (2, "SPOT")).replace("\n", "\r\n\r\n").rstrip(),
     HEADER + f'"a,""b""\r\n\nc","{"long note " * 30_000}",0x1:0x{"0" * 20}ff,5" nail\n',
     HEADER + f'Quotes,"{chr(34) * 40_000}",0x0:0x0,\n',
@@ -151,9 +154,16 @@ def odd_member_files() -> list[tuple]:
 
 def odd_archive_files() -> list[tuple]:
     """``archive_files`` rows with each way in which a file can be sound or faulty."""
-    lists = members(geojson(None, feature(1), feature(1, "Twice"), feature(2, None)), list_csv((1, "F")))
+    saved = geojson(None, feature(1), feature(1, "Twice"), feature(2, None))
+    lists = members(saved, list_csv((1, "F")))
     sound = zipped(lists)
-    shadowed = {f"Old {WISHLIST_FILE}": list_csv((5, "Old")), **members(wishlist=list_csv((6, "New")))}
+    shadowed = {f"Old {WISHLIST_FILE}": list_csv((5, "Old"))}
+    shadowed |= members(wishlist=list_csv((6, "New")))
+    bad_bytes = list_csv((3, "?")).encode().replace(b"?,", b"\xff\xe2,")
+
+    def damage(content: bytes) -> bytes:
+        return content.replace(b"damaged", b"DAMAGED")
+
     files = [
         ("takeout-latest.zip", sound),
         (dated(2), sound),
@@ -161,15 +171,15 @@ def odd_archive_files() -> list[tuple]:
         (f"{dated(3, '')}/{dated(4)}", zipped(shadowed)),
         (f"takeout-20250230T120000Z/{dated(4)}", zipped(members())),
         ("_hidden/.a b:%+/" + "ü" * 200 + dated(5), zipped(members(geojson(feature(3))))),
-        (dated(6), zipped(members(favourite=list_csv((3, "?")).encode().replace(b"?,", b"\xff\xe2,")))),
+        (dated(6), zipped(members(favourite=bad_bytes))),
         (dated(7, ".ZIP"), zipped(members(geojson(feature(4))))),
         (dated(8), zipped(members(geojson(feature(4))))),
         (dated(9, ".tgz"), tarred(lists)),
         (dated(9, ".tgz"), tarred(lists)[:-4]),
         (dated(9), b""),
         (dated(9), sound[:-30]),
-        (dated(9), zipped(members(favourite=None, wishlist="damaged")).replace(b"damaged", b"DAMAGED")),
-        (dated(9), zipped({**members(), "other": "damaged"}).replace(b"damaged", b"DAMAGED")),
+        (dated(9), damage(zipped(members(favourite=None, wishlist="damaged")))),
+        (dated(9), damage(zipped({**members(), "other": "damaged"}))),
         (dated(9), zipped(members("{", favourite=None, wishlist=None))),
         (dated(9), zipped(members(geojson(feature(9)), '"open', '"open'))),
     ]

@@ -34,7 +34,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for spec in ALL_TABLES:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, ())), folder / f"{spec.name}.parquet")
+        table = arrow_table(spec, tables.get(spec.name, ()))
+        pq.write_table(table, folder / f"{spec.name}.parquet")
     return str(folder)
 
 
@@ -49,7 +50,8 @@ def run_sql(data_dir: str, sql: str, **replaced: pa.Table) -> pa.Table:
             if spec.name in replaced:
                 database.register(spec.name, replaced[spec.name])
             else:
-                database.execute(f"CREATE VIEW {spec.name} AS FROM '{data_dir}/{spec.name}.parquet'")
+                path = f"{data_dir}/{spec.name}.parquet"
+                database.execute(f"CREATE VIEW {spec.name} AS FROM '{path}'")
         return pa.table(database.sql(sql))
 
 

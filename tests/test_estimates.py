@@ -66,7 +66,8 @@ def test_search_links_read_back_as_the_same_position(spark, data_dir):
         for *row, link in tuples(loads.places_without_name(spark, data_dir))
     ]
     expected = []
-    for seq, owner, cid, kind, name, *position, _, _ in map(dict.values, stored_rows(data_dir, STAGED)):
+    for row in stored_rows(data_dir, STAGED):
+        seq, owner, cid, kind, name, *position, _, _ = row.values()
         located = all(axis is not None and not isnan(axis) for axis in position)
         link = None if cid is None else f"https://maps.example.com/?cid={cid}"
         if not name:

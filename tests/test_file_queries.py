@@ -85,15 +85,16 @@ def test_zip_member_extract(spark, data_dir, files):
         if file["path"].endswith(".zip") and (entries := brute.entries_of(file)) is not None:
             for wanted in brute.LISTS:
                 name, text = entries.get(wanted, (None, None))
-                expected.append((file["file_id"], wanted, name, text and text.removeprefix("﻿")))
+                content = text and text.removeprefix(brute.BOM)
+                expected.append((file["file_id"], wanted, name, content))
     assert_same_rows(archives.zip_member_extract(spark, data_dir), expected)
 
 
 def test_extract_places(spark, data_dir, files):
     expected = [
-        (file["file_id"], number, file["owner_id"], cid, kind, *values, brute.export_time(file["path"]))
-        for file in files
-        for kind, records in brute.judge(file).lists
+        (f["file_id"], number, f["owner_id"], cid, kind, *values, brute.export_time(f["path"]))
+        for f in files
+        for kind, records in brute.judge(f).lists
         for number, cid, *values, _ in records
     ]
     assert_same_rows(archives.extract_places(spark, data_dir), expected)
@@ -138,7 +139,8 @@ def test_elt_resume(spark, data_dir, files, registry, history, ingested):
 
 
 def test_stream_ingest_archives(spark, data_dir, ingested):
-    assert_same_rows(streams.stream_ingest_archives(spark, data_dir), [row[:-1] for row in ingested])
+    expected = [row[:-1] for row in ingested]
+    assert_same_rows(streams.stream_ingest_archives(spark, data_dir), expected)
 
 
 def test_geojson_places(spark, data_dir, members):
@@ -190,8 +192,8 @@ def test_convert_member_files(spark, data_dir, members, registry):
     expected = {}
     for member in sorted(members, key=lambda member: member["member_id"]):
         kind, archive = brute.list_of(member["file_name"]), registry.get(member["archive_id"])
-        records = brute.records_of(member["file_name"], member["content"]) if kind and archive else []
-        for _, cid, *values, _ in brute.accepted(records):
+        records = brute.records_of(member["file_name"], member["content"])
+        for _, cid, *values, _ in brute.accepted(records) if kind and archive else []:
             row = (archive["owner_id"], cid, kind, *values, archive["created_at"], archive["id"])
             expected.setdefault((archive["id"], cid, kind), row)
     assert_same_rows(documents.convert_member_files(spark, data_dir), expected.values())

@@ -104,4 +104,5 @@ def test_distances_cross_the_date_line(spark):
         return F.struct(F.lit(0.0).alias("latitude"), F.lit(longitude).alias("longitude"))
 
     distances = [geo.distance_m(at(179.5), at(other)) for other in (-179.5, -0.5)]
-    assert tuple(spark.range(1).select(distances).first()) == pytest.approx((111_194.93, 20_015_086.8))
+    one_degree, antipode = spark.range(1).select(distances).first()
+    assert (one_degree, antipode) == pytest.approx((111_194.93, 20_015_086.8))

@@ -124,7 +124,8 @@ def test_members_marker_and_converters_are_settings(spark):
     content = zipped({"Want to go.json": wishes, "Saved Places.txt": "3\n4"})
     files = frame(spark, ARCHIVE_FILES, [(1, 1, dated(1), ARRIVED, content)])
     places = extraction.extracted_places(extraction.inspect(files, settings))
-    assert_same_rows(places.select("cid", "type"), [("2", "wishlist"), ("3", "saved"), ("4", "saved")])
+    expected = [("2", "wishlist"), ("3", "saved"), ("4", "saved")]
+    assert_same_rows(places.select("cid", "type"), expected)
 
 
 @pytest.mark.parametrize("names", [[], ["Weekend.csv"], ["Want to go.kml"]])
@@ -137,7 +138,8 @@ def test_an_archive_that_unpacks_too_far_is_unreadable(spark, monkeypatch):
     monkeypatch.setattr(extractors, "MAX_UNPACKED_BYTES", 1000)
     monkeypatch.setattr(extractors, "_OUTPUT_BATCH_BYTES", 1)
     contents = [SECOND, zipped(members(wishlist="x" * 1000)), SECOND]
-    files = frame(spark, ARCHIVE_FILES, [(n, 1, dated(1), ARRIVED, c) for n, c in enumerate(contents)])
+    rows = [(number, 1, dated(1), ARRIVED, content) for number, content in enumerate(contents)]
+    files = frame(spark, ARCHIVE_FILES, rows)
     statuses = extraction.inspect(files.coalesce(1)).select("file_id", "status")
     assert_same_rows(statuses, [(0, "ok"), (1, "unreadable"), (2, "ok")])
 
@@ -153,7 +155,7 @@ def test_unpacked_files_are_quarantined_each_for_its_own_reason(spark, warehouse
     }
     folder = lay_out(tmp_path / "unpacked", dict.fromkeys(["4/Want to go.csv", *reasons], sound))
     added = extract.load_documents(warehouse, read_documents(spark, folder))
-    assert tuples(added) == [(8, "1", "wishlist", "Bad � byte", None, None, 100, 4)]
+    assert tuples(added) == [(8, "1", "wishlist", "Bad \ufffd byte", None, None, 100, 4)]
     set_aside = warehouse.quarantined(extract.FAULTY_DOCUMENTS).read()
     assert_same_rows(set_aside.select("file_name", "status"), reasons.items())
 
@@ -233,7 +235,8 @@ def test_the_analysis_writes_its_reports_for_a_reader(spark, warehouse, tmp_path
     warehouse.history.append(frame(spark, HISTORY, rows))
     assert tuples(analyze(warehouse, str(tmp_path))) == [(8, 80, 40)]
     unpromoted = Table(Folder(spark, str(tmp_path / "unpromoted"))).read()
-    assert tuples(unpromoted.select("name", "latitude", "longitude").distinct()) == [("n/a", "n/a", "2.5")]
+    shown = unpromoted.select("name", "latitude", "longitude").distinct()
+    assert tuples(shown) == [("n/a", "n/a", "2.5")]
     parts = sorted(Path(tmp_path, "multi_list").glob("*/*.parquet"))
     assert [line for part in parts for line in pd.read_parquet(part)["line_no"]] == [*range(1, 41)]
     assert not warehouse.valid.exists()

@@ -73,7 +73,8 @@ def test_two_crowds_are_compared_without_pairing_their_members(spark, gap_m, clu
     for side, number in itertools.product((0, 1), range(crowd)):
         along, across = number * 0.02, side * gap_m
         north, east = 0.6 * along + 0.8 * across, 0.8 * along - 0.6 * across
-        rows.append((1, f"{side}-{number}", "saved", "Kiosk", 0.01 + north * METRE, 1 + east * METRE))
+        position = (0.01 + north * METRE, 1 + east * METRE)
+        rows.append((1, f"{side}-{number}", "saved", "Kiosk", *position))
     links = tuples(venue_links(frame(spark, VALID, rows)))
     assert len(links) < 3 * crowd
     leaders = {leader for _, leader in links}

@@ -87,14 +87,15 @@ def test_suggestions_are_new_complete_and_better_than_the_most_popular(spark, da
 
 def unit_vectors(latitudes, longitudes) -> np.ndarray:
     north, east = np.radians(latitudes), np.radians(longitudes)
-    return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    return np.c_[np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
 
 
 def test_regions_are_tight_settled_and_nearest(spark, data_dir):
     rows = predictions.place_regions(spark, data_dir).toPandas()
+    published = map(dict.values, stored_rows(data_dir, VALID))
     positions = {
         (owner, cid, kind): (latitude, longitude)
-        for owner, cid, kind, _, latitude, longitude in map(dict.values, stored_rows(data_dir, VALID))
+        for owner, cid, kind, _, latitude, longitude in published
         if 0 < abs(latitude) <= 90 and 0 < abs(longitude) <= 180
     }
     keys = list(zip(rows.owner_id, rows.cid, rows.type))

@@ -35,7 +35,8 @@ def history(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return frame(spark, LOOKUP, [("lookup fills in", 36.0, 14.0), ("lookup never overrides", 1.0, 3.0)])
+    rows = [("lookup fills in", 36.0, 14.0), ("lookup never overrides", 1.0, 3.0)]
+    return frame(spark, LOOKUP, rows)
 
 
 def test_default_rules(history, lookup):
@@ -103,4 +104,5 @@ def test_only_refusals_remain_after_an_upsert(awkward):
     history, lookup, valid = awkward
     records = promotion.promote(history, lookup)
     merged = promotion.upsert(valid, records.where("name IS NOT NULL"))
-    assert tuples(explanations.changeset(records, merged).select("action").distinct()) == [("refuse",)]
+    actions = explanations.changeset(records, merged).select("action").distinct()
+    assert tuples(actions) == [("refuse",)]

@@ -6,7 +6,7 @@ import importlib.util
 import pyarrow as pa
 import pytest
 
-from pinfold.operators.ordered import MIN_SLICE_ROWS_SETTING
+from pinfold.operators.ordered import LARGE_GROUP_SETTING
 from pinfold.queries.catalog import all_queries
 from pinfold.session import configured
 from tests.awkward import awkward_tables
@@ -27,7 +27,8 @@ STATED = [name for name in all_queries() if statement_of(name)]
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    actual, expected = all_queries()[name](spark, data_dir).toArrow(), run_sql(data_dir, statement_of(name))
+    actual = all_queries()[name](spark, data_dir).toArrow()
+    expected = run_sql(data_dir, statement_of(name))
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema.types, expected.schema.types):
         assert got == wanted or pa.types.is_timestamp(got) and pa.types.is_timestamp(wanted)
@@ -47,5 +48,5 @@ def test_on_the_sample_tables(spark, data_root, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows_with_large_groups_cut(spark, awkward_dir, name):
-    with configured(spark, {MIN_SLICE_ROWS_SETTING: 1}):
+    with configured(spark, {LARGE_GROUP_SETTING: 1}):
         check(spark, name, awkward_dir)

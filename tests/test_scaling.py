@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinfold.operators import keyed, ordered
-from pinfold.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedGroups
+from pinfold.operators.ordered import LARGE_GROUP_SETTING, OrderedGroups
 from pinfold.queries import archives, documents, loads, promotions, trends
 from pinfold.session import configured
 from tests.helpers import assert_same_rows, tuples
@@ -33,8 +33,9 @@ def plan_of(capsys):
     return explain
 
 
-def test_scans_over_cut_groups_equal_plain_windows(spark, skewed):
-    with configured(spark, {MIN_SLICE_ROWS_SETTING: 500}):
+@pytest.mark.parametrize("partitions", [8, 2000])
+def test_scans_over_cut_groups_equal_plain_windows(spark, skewed, partitions):
+    with configured(spark, {LARGE_GROUP_SETTING: 50, "spark.sql.shuffle.partitions": partitions}):
         groups = OrderedGroups.of(skewed, ["key"], ["label", "id"])
     scanned = groups.scan(
         number=ordered.row_number(),
@@ -47,7 +48,7 @@ def test_scans_over_cut_groups_equal_plain_windows(spark, skewed):
     functions = [F.row_number(), *[f("value") for f in (F.min, F.max, F.lag, F.lead)]]
     assert_same_rows(scanned.to_frame(), skewed.select("*", *[f.over(window) for f in functions]))
     slices = groups.rows.groupBy(*set(groups.rows.columns) - {"id", "label", "value"}).count()
-    assert slices.agg(F.max("count")).first()[0] < ROWS / 15
+    assert slices.agg(F.max("count")).first()[0] < ROWS / 30
 
 
 def test_a_table_is_numbered_across_partitions(spark, skewed):

@@ -71,7 +71,10 @@ def test_rows_are_loaded_and_quarantined_once_across_a_stop(spark, warehouse, fe
 
 
 def test_a_place_is_released_once_even_if_the_job_stops_in_between(spark, warehouse, feed):
-    history = [(8, "a", "saved", "Half", 7.0, None, 5, 1), (9, "a", "saved", "Whole", 1.0, 1.0, 5, 2)]
+    history = [
+        (8, "a", "saved", "Half", 7.0, None, 5, 1),
+        (9, "a", "saved", "Whole", 1.0, 1.0, 5, 2),
+    ]
     warehouse.history.append(frame(spark, HISTORY, history))
     deliver(feed, COORDINATE_ENTRIES, (1, "a", NAN, 1.0), (2, "a", 20.0, 10.0))
     with stopping_before_write(loads.released_places(warehouse)), pytest.raises(Stop):
@@ -98,7 +101,8 @@ def test_each_batch_writes_only_the_records_it_touches(warehouse, feed):
     expected = [(8, "a", "wishlist", "Newest", 1.0, 2.0), (8, "b", "saved", "Other", 3.0, 4.0)]
     assert_same_rows(best, expected)
     updates = views.record_updates(warehouse).read().select("batch", "name", "latitude")
-    assert_same_rows(updates, [(0, "New", None), (0, "Other", 3.0), (1, "New", 1.0), (2, "Newest", 1.0)])
+    expected = [(0, "New", None), (0, "Other", 3.0), (1, "New", 1.0), (2, "Newest", 1.0)]
+    assert_same_rows(updates, expected)
 
 
 @pytest.mark.parametrize("view", [views.promote_places, views.multi_list, views.monitor_inbox])

@@ -84,7 +84,7 @@ def test_scratch_folders_lie_on_the_shared_storage(spark):
 
 def test_any_name_survives_the_export(spark, tmp_path):
     rng = random.Random(0)
-    pieces = [*'",\\\n\r\t #\'a\x00﻿ 🌿', "\r\n", '""', "NULL", "\\N"]
+    pieces = [*'",\\\n\r\t #\'a\x00\ufeff 🌿', "\r\n", '""', "NULL", "\\N"]
     names = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3000)] + ["x" * 99_999]
     rows = [(n, name, "saved", name, rng.random() * 1e-5, -n / 7) for n, name in enumerate(names)]
     export = write_lists(frame(spark, VALID, rows), str(tmp_path))
