@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.geo import is_sound
 from pinfold.functions.times import start_of_day
-from pinfold.operators.keyed import descending, first_by, join_summary
+from pinfold.operators.keyed import count_by, descending, first_by, join_summary
 from pinfold.operators.ordered import OrderedGroups, row_number
 from pinfold.schemas import AXES, PLACE
 from pinfold.sources.storage import checkpoint
@@ -86,21 +86,22 @@ def _communities(holdings: DataFrame) -> DataFrame:
 
 def _candidates(saves: DataFrame, count: int) -> DataFrame:
     """Scored places per owner, among which are their best ``count`` new ones."""
-    popularity = checkpoint(saves.groupBy("community", "cid").agg(F.count("*").alias("holders")))
+    popularity = checkpoint(count_by(saves, ["community", "cid"], "holders"))
     charts = OrderedGroups.of(popularity, ["community"], [descending("holders"), "cid"])
     totals = popularity.groupBy("community").agg(
         F.sum("holders").alias("saves"), F.count("*").alias("places")
     )
-    tastes = saves.groupBy("owner_id", "community").agg(F.count("*").alias("held"))
+    tastes = count_by(saves, ["owner_id", "community"], "held")
     depth = F.least(F.col("held") + count, F.col("places"))
     last_rank = F.least(F.col("first_rank") + _RANKS_PER_ROW - 1, depth)
     score = F.col("held") * (F.col("holders") / (F.col("saves") + _PRIOR_SAVES))
     # The ranks unfold in two steps, so that those of a very large owner spread over many tasks.
+    # Spark does not foresee how many they are, so it must not broadcast them.
     return (
         join_summary(tastes, totals, "community")
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .repartition("owner_id", "community", "first_rank")
         .withColumn("rank", F.explode(F.sequence("first_rank", last_rank)))
-        .join(charts.scan(rank=row_number()).to_frame(), ["community", "rank"])
+        .join(charts.scan(rank=row_number()).to_frame().hint("merge"), ["community", "rank"])
         .select(*PLACE, score.alias("score"))
     )

@@ -61,7 +61,7 @@ def venue_links(valid: DataFrame, radius_m: float = SAME_VENUE_M) -> DataFrame:
 
     pairs, fineness = _neighbours(cubes), 1
     while True:
-        in_reach = checkpoint(_judge(pairs))
+        in_reach = checkpoint(_compare(pairs))
         linked = in_reach.where(F.col("linked")).select(*_LINK).distinct()
         links.append(linked)
         undecided = in_reach.where(~F.col("linked")).join(linked, _LINK, "left_anti")
@@ -119,7 +119,7 @@ def _neighbours(cubes: DataFrame) -> DataFrame:
     )
 
 
-def _judge(pairs: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame) -> DataFrame:
     """Drop the pairs that are surely too far apart, and mark those that are surely ``linked``."""
 
     def length(side: Callable[[str], Column]) -> Column:

@@ -111,9 +111,9 @@ def stale_rows(
         .when(F.col("last_seen_at") < F.col("newest_at"), "removed")
         .when(F.col("winner_type") != F.col("type"), "changed_list")
     )
-    judged = valid.join(winners, PLACE, "left")
+    with_winners = valid.join(winners, PLACE, "left")
     return (
-        join_summary(judged, newest_exports(history), "owner_id", "left")
+        join_summary(with_winners, newest_exports(history), "owner_id", "left")
         .select(*LISTED_PLACE, reason.alias("reason"), "winner_type", "last_seen_at")
         .where(F.col("reason").isNotNull())
     )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys are broadcast as 64-bit digests, so their number bounds the size whatever the keys hold.
-MAX_BROADCAST_KEYS = 2_000_000
+# Only narrow rows of fixed width are broadcast, so their number bounds the size.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def descending(number: str) -> Column:
@@ -32,6 +32,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return firsts.select(*[name if name in key else f"first.{name}" for name in rows.columns])
 
 
+def count_by(rows: DataFrame, key: str | list[str], name: str) -> DataFrame:
+    """Each key with its number of rows, as ``name``."""
+    return rows.groupBy(key).agg(F.count("*").alias(name))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -43,6 +48,14 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a checkpoint of narrow rows for a broadcast join if they are few, else for a merge join.
+
+    Either way the other side is not broadcast, whose size Spark underrates if it holds arrays.
+    """
+    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
+
+
 def prune_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Thin out a large table, during its scan, before it is joined with a batch on ``key``.
 
@@ -53,7 +66,7 @@ def prune_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     keys = batch.select(*key).dropna().distinct()
     size, low, high = keys.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
     in_range = table.where(F.col(key[0]).between(low, high))
-    if size > MAX_BROADCAST_KEYS:
+    if size > MAX_BROADCAST_ROWS:
         return in_range
     digest = F.xxhash64(*key)
     digests = F.broadcast(keys.select(digest.alias("key_digest")))

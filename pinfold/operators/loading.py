@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.geo import nan_to_null
 from pinfold.operators.constraints import is_incomplete
-from pinfold.operators.keyed import first_per_key, prune_to_keys
+from pinfold.operators.keyed import count_by, first_per_key, prune_to_keys
 from pinfold.operators.registry import with_registration
 from pinfold.schemas import AXES, HISTORY, LISTED_PLACE, LOOKUP, VALID, TableSpec
 
@@ -75,7 +75,7 @@ def rejected_rows(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def load_counts(verdicts: DataFrame, unseen: DataFrame) -> DataFrame:
     """Split each archive's received rows into inserted, skipped and rejected."""
-    new_keys = unseen.groupBy("archive_id").agg(F.count("*").alias("new_keys"))
+    new_keys = count_by(unseen, "archive_id", "new_keys")
     accepted = F.col("reason").isNull()
     inserted = F.when(accepted, F.coalesce("new_keys", F.lit(0))).otherwise(0)
     rejected = F.when(accepted, 0).otherwise(F.col("received"))
@@ -89,7 +89,7 @@ def load_counts(verdicts: DataFrame, unseen: DataFrame) -> DataFrame:
 
 
 def entry_counts(batch: DataFrame, added: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row of received, inserted, skipped and rejected entries, each entry judged alone."""
+    """One row of received, inserted, skipped and rejected entries, each entry taken alone."""
     inserted = added.agg(F.count("*")).scalar()
     totals = batch.agg(
         F.count("*").alias("received"), F.count_if(is_incomplete(spec)).alias("rejected")

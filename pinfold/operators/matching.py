@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.identifiers import is_well_formed_cid, repaired_cid
 from pinfold.functions.text import fold_name
-from pinfold.operators.keyed import descending, first_by, join_summary
+from pinfold.operators.keyed import count_by, descending, first_by, join_summary
 from pinfold.schemas import PLACE
 from pinfold.sources.storage import checkpoint
 
@@ -39,15 +39,9 @@ def match_by_name(records: DataFrame, history: DataFrame) -> DataFrame:
     best is chosen once per name, and once per name and owner.
     """
     asked = checkpoint(records.withColumn("folded", fold_name("name")).where(F.col("folded") != ""))
-    holdings = checkpoint(
-        history.select("name", *PLACE)
-        .distinct()
-        .select(fold_name("name").alias("folded"), *PLACE)
-        .transform(join_summary, asked.select("folded").distinct(), "folded")
-        .repartition("folded", *PLACE)
-        .distinct()
-    )
-    support = holdings.groupBy("folded", "cid").agg(F.count("*").alias("owners"))
+    named_places = history.select(fold_name("name").alias("folded"), *PLACE).distinct()
+    holdings = checkpoint(join_summary(named_places, asked.select("folded").distinct(), "folded"))
+    support = count_by(holdings, ["folded", "cid"], "owners")
     best_cid = first_by([descending("owners"), "cid"])["cid"]
     best_overall = support.groupBy("folded").agg(
         best_cid.alias("overall_cid"), F.count("*").alias("candidates")
@@ -98,8 +92,9 @@ def near_matches(
     known_keys = plausible.select(
         F.col("name").alias("known_name"), "candidates", "cid", _edit_keys("known", "lost")
     )
+    # Spark sizes the keys by the few names they come from, and would broadcast them.
     return (
-        lost_keys.join(known_keys, "edit")
+        lost_keys.join(known_keys.hint("merge"), "edit")
         .drop("edit")
         .where(F.levenshtein("lost_name", "known_name", 1) == 1)
         .distinct()

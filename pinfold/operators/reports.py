@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.geo import is_usable, usable_axis
 from pinfold.functions.text import DEFAULT_LINKS, Links, display_name, is_blank
+from pinfold.operators.converters import OK
+from pinfold.operators.keyed import count_by
 from pinfold.operators.ordered import OrderedGroups, number_rows, row_number
 from pinfold.schemas import AXES, LISTED_PLACE
 
@@ -52,15 +54,11 @@ def multi_list_report(history: DataFrame, links: Links = DEFAULT_LINKS) -> DataF
 
 def headline_counts(history: DataFrame, unpromoted: DataFrame, multi_list: DataFrame) -> DataFrame:
     """Each owner's number of lines in the unpromoted and the multi-list report."""
-
-    def lines(report: DataFrame, name: str) -> DataFrame:
-        return report.groupBy("owner_id").agg(F.count("*").alias(name))
-
     return (
         history.select("owner_id")
         .distinct()
-        .join(lines(unpromoted, "unpromoted"), "owner_id", "left")
-        .join(lines(multi_list, "saved_many_times"), "owner_id", "left")
+        .join(count_by(unpromoted, "owner_id", "unpromoted"), "owner_id", "left")
+        .join(count_by(multi_list, "owner_id", "saved_many_times"), "owner_id", "left")
         .fillna(0)
     )
 
@@ -95,6 +93,23 @@ def run_counts(records: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
+def resume_outcomes(statuses: DataFrame, history: DataFrame, added: DataFrame) -> DataFrame:
+    """Per archive, the rows it had and gained, given the ``status`` of each of its files."""
+    outcome = (
+        F.when(~F.col("readable"), "failed")
+        .when(F.col("rows_added") == 0, "complete")
+        .otherwise("repaired")
+    )
+    return (
+        statuses.groupBy("archive_id")
+        .agg(F.bool_or(F.col("status") == OK).alias("readable"))
+        .join(count_by(history, "archive_id", "rows_before"), "archive_id", "left")
+        .join(count_by(added, "archive_id", "rows_added"), "archive_id", "left")
+        .fillna(0)
+        .select("archive_id", "rows_before", "rows_added", outcome.alias("outcome"))
+    )
+
+
 def without_name(staged: DataFrame, links: Links = DEFAULT_LINKS) -> DataFrame:
     """The rows with no name, with links to find the place by id or by position."""
     nameless = staged.where(F.col("name").isNull() | (F.col("name") == ""))

@@ -5,16 +5,15 @@ after any write is finished by starting it again.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pinfold.operators import extraction
-from pinfold.operators.converters import OK, all_records
+from pinfold.operators.converters import all_records
 from pinfold.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
-from pinfold.operators.keyed import prune_to_keys
+from pinfold.operators.keyed import broadcast_if_small, prune_to_keys
 from pinfold.operators.loading import unseen_places
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings
 from pinfold.operators.registry import FILE_ORDER, new_archives, stamp
-from pinfold.operators.reports import run_counts
+from pinfold.operators.reports import resume_outcomes, run_counts
 from pinfold.plans.export import export_lists
 from pinfold.plans.extract import FAULTY_ARCHIVES
 from pinfold.plans.publish import publish
@@ -41,10 +40,16 @@ def register(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return added
 
 
-def _load(warehouse: Warehouse, stamped: DataFrame) -> DataFrame:
-    """Append what the history lacks of inspected, registered files; return the rows added."""
+def _registered(archives: DataFrame, files: DataFrame) -> DataFrame:
+    """Each registered hash among the files, with its archive's id, owner and time."""
+    return checkpoint(stamp(files.select("hash").distinct(), archives, "hash"))
+
+
+def _load(warehouse: Warehouse, inspected: DataFrame, registered: DataFrame) -> DataFrame:
+    """Append what the history lacks of the ``registered`` archives, and return the rows added."""
+    stamped = stamp(inspected, broadcast_if_small(registered), "hash")
     places = extraction.extracted_places(stamped).select(*_RECORD_ORDER, *HISTORY.columns)
-    unseen = unseen_places(places, warehouse.history.read(), _RECORD_ORDER, origins=stamped)
+    unseen = unseen_places(places, warehouse.history.read(), _RECORD_ORDER, origins=registered)
     return warehouse.history.append(unseen.select(*HISTORY.columns))
 
 
@@ -63,7 +68,7 @@ def ingest(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
     ``inspected`` is read several times, so pass a checkpoint or a table.
     """
     admit(warehouse, inspected)
-    return _load(warehouse, stamp(inspected, warehouse.archives.read(), "hash"))
+    return _load(warehouse, inspected, _registered(warehouse.archives.read(), inspected))
 
 
 def run(
@@ -100,33 +105,18 @@ def resume(
 
     Unregistered files are left alone, and so is the registry.
     """
-    history, archives = warehouse.history.read(), warehouse.archives.read()
+    history = warehouse.history.read()
     # Hashing is far cheaper than parsing, so a first pass finds the files worth opening.
-    known = extraction.identify(files).join(archives, "hash", "left_semi").select("file_id")
-    worth_opening = prune_to_keys(files, checkpoint(known), ["file_id"])
-    inspected = extraction.inspect(worth_opening, extracting)
-    registered = stage(inspected.join(archives, "hash", "left_semi"))
-    stamped = stamp(registered, archives, "hash")
+    hashes = checkpoint(extraction.identify(files).select("file_id", "hash"))
+    registered = _registered(warehouse.archives.read(), hashes)
+    worth_opening = prune_to_keys(files, hashes.join(registered, "hash"), ["file_id"])
+    opened = extraction.inspect(worth_opening, extracting)
+    inspected = stage(opened.join(registered, "hash", "left_semi"))
     added, _ = concurrently(
         warehouse.spark,
-        lambda: _load(warehouse, stamped),
-        lambda: warehouse.quarantine(FAULTY_ARCHIVES, extraction.faulty_files(registered)),
+        lambda: _load(warehouse, inspected, registered),
+        lambda: warehouse.quarantine(FAULTY_ARCHIVES, extraction.faulty_files(inspected)),
     )
     publish(warehouse, promoting)
-
-    def rows_per_archive(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("archive_id").agg(F.count("*").alias(name))
-
-    outcome = (
-        F.when(~F.col("readable"), "failed")
-        .when(F.col("rows_added") == 0, "complete")
-        .otherwise("repaired")
-    )
-    return (
-        stamped.groupBy("archive_id")
-        .agg(F.bool_or(F.col("status") == OK).alias("readable"))
-        .join(rows_per_archive(history, "rows_before"), "archive_id", "left")
-        .join(rows_per_archive(added, "rows_added"), "archive_id", "left")
-        .fillna(0)
-        .select("archive_id", "rows_before", "rows_added", outcome.alias("outcome"))
-    )
+    statuses = stamp(inspected.select("hash", "status").distinct(), registered, "hash")
+    return resume_outcomes(statuses, history, added)

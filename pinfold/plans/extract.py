@@ -64,7 +64,7 @@ def load_documents(
 ) -> DataFrame:
     """Append the places of unpacked exports to the history, and return the rows added.
 
-    Each document is judged alone, and takes its owner and time from its registered archive.
+    Each document stands or falls alone, and takes its owner and time from its registered archive.
     """
     typed = converters.with_list_type(converters.convert(documents, readers))
     orphaned = (F.col("status") == OK) & F.col("created_at").isNull()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.operators.constraints import is_incomplete
+from pinfold.operators.keyed import count_by
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings, promote, upsert
 from pinfold.schemas import VALID
 from pinfold.session import concurrently
@@ -63,7 +64,7 @@ def publish_per_owner(
         .select("owner_id")
         .distinct()
         .join(owners, "owner_id", "left")
-        .join(written.groupBy("owner_id").agg(F.count("*").alias("rows_after")), "owner_id", "full")
+        .join(count_by(written, "owner_id", "rows_after"), "owner_id", "full")
         .fillna(0)
         .select("owner_id", "located", "nameless", outcome.alias("outcome"), "rows_after")
     )

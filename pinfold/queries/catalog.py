@@ -11,14 +11,14 @@ from pinfold.queries import (
     loads,
     predictions,
     promotions,
-    reviews,
+    quality,
     streams,
     trends,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (archives, documents, loads, promotions, reviews, trends, streams, predictions)
+_MODULES = (archives, documents, loads, promotions, quality, trends, streams, predictions)
 
 
 def all_queries() -> dict[str, Query]:

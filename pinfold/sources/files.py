@@ -47,7 +47,7 @@ def stream_inbox(spark: SparkSession, folder: str, **options: str | int) -> Data
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The inbox files without a single byte, which Spark's file sources pass over."""
     inbox = Folder(spark, folder)
-    return _describe(_survey(inbox)[1], inbox).toDF(*ARCHIVE_FILES.columns)
+    return _describe(_list_folder(inbox)[1], inbox).toDF(*ARCHIVE_FILES.columns)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,14 +71,14 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
 def _read_files(folder: Folder) -> DataFrame:
     spark = folder.spark
-    total_bytes, empty = _survey(folder)
+    total_bytes, empty = _list_folder(folder)
     scanned = spark.read.format("binaryFile").load(folder.location, recursiveFileLookup=True)
     # Spark reckons megabytes for each file it opens, which makes tasks of small files tiny.
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
     return _describe(scanned.unionByName(empty).coalesce(tasks), folder)
 
 
-def _survey(folder: Folder) -> tuple[int, DataFrame]:
+def _list_folder(folder: Folder) -> tuple[int, DataFrame]:
     """The size of a folder, and its empty files in the shape of a ``binaryFile`` scan."""
     location = folder.qualified()
     filesystem, root = _arrow_filesystem(location)

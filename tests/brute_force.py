@@ -144,7 +144,7 @@ class Verdict(NamedTuple):
     lists: tuple[tuple[str, list[Record]], ...] = ()
 
 
-def judge(file: dict, suffixes: tuple[str, ...] = (".zip",)) -> Verdict:
+def assess(file: dict, suffixes: tuple[str, ...] = (".zip",)) -> Verdict:
     if export_time(file["path"]) is None:
         return Verdict("undated")
     if not file["path"].endswith(suffixes):
@@ -174,7 +174,7 @@ def ingest(files: list[dict], archives: list[dict], history: list[dict]) -> list
         if time is not None and digest not in registry:
             last_id += 1
             registry[digest] = (last_id, file["owner_id"], time)
-        for kind, records in judge(file).lists:
+        for kind, records in assess(file).lists:
             archive_id, owner, created_at = registry[digest]
             for _, cid, *values, _ in records:
                 if (cid, kind, archive_id) not in taken:

@@ -15,6 +15,7 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         }

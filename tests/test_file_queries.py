@@ -6,7 +6,7 @@ import pytest
 
 from pinfold.queries import archives, documents, streams
 from pinfold.queries.promotions_sql import UPSERT_VALID_PLACES
-from pinfold.queries.reviews_sql import EXPORT_LISTS_CSV
+from pinfold.queries.quality_sql import EXPORT_LISTS_CSV
 from pinfold.schemas import ARCHIVE_FILES, ARCHIVES, HISTORY, MEMBER_FILES, VALID
 from tests import brute_force as brute
 from tests.exports import odd_archive_files, odd_member_files
@@ -75,7 +75,7 @@ def with_suffix(members: list[dict], suffix: str) -> list[tuple[int, str]]:
 
 
 def test_validate_archives(spark, data_dir, files):
-    expected = [(f["file_id"], *brute.judge(f)[:2], brute.export_time(f["path"])) for f in files]
+    expected = [(f["file_id"], *brute.assess(f)[:2], brute.export_time(f["path"])) for f in files]
     assert_same_rows(archives.validate_archives(spark, data_dir), expected)
 
 
@@ -94,7 +94,7 @@ def test_extract_places(spark, data_dir, files):
     expected = [
         (f["file_id"], number, f["owner_id"], cid, kind, *values, brute.export_time(f["path"]))
         for f in files
-        for kind, records in brute.judge(f).lists
+        for kind, records in brute.assess(f).lists
         for number, cid, *values, _ in records
     ]
     assert_same_rows(archives.extract_places(spark, data_dir), expected)
@@ -104,7 +104,7 @@ def test_custom_extractor(spark, data_dir, files):
     expected = [
         (file["file_id"], kind, file["path"][-3:], len(records), len({r.cid for r in records}))
         for file in files
-        for kind, records in brute.judge(file, (".zip", ".tgz")).lists
+        for kind, records in brute.assess(file, (".zip", ".tgz")).lists
     ]
     assert any(row[2] == "tgz" for row in expected)
     assert_same_rows(archives.custom_extractor(spark, data_dir), expected)
@@ -127,7 +127,7 @@ def test_elt_first_run_to_csv(spark, data_dir, files):
 def test_elt_resume(spark, data_dir, files, registry, history, ingested):
     statuses = defaultdict(set)
     for file in files:
-        statuses[brute.hash_of(file)].add(brute.judge(file).status)
+        statuses[brute.hash_of(file)].add(brute.assess(file).status)
     before = Counter(row["archive_id"] for row in history)
     added = Counter(row[-1] for row in ingested)
     expected = []

@@ -74,7 +74,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed, plan
 
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_pruning_broadcasts_only_few_keys_and_loses_no_match(spark, plan_of, monkeypatch, limit):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", limit)
     wanted = random.Random(0).sample(range(100, 900), 20)
     table = spark.range(1000)
     pruned = keyed.prune_to_keys(table, table.where(F.col("id").isin(wanted)), ["id"])

@@ -96,7 +96,7 @@ def test_any_name_survives_the_export(spark, tmp_path):
         with part.open(newline="", encoding="utf-8") as lines:
             header, *records = csv.reader(lines, strict=True)
         assert header == ["cid", "lat", "lon", "name", "owner_id"]
-        parsed += [(cid, float(lat), float(lon), name, int(n)) for cid, lat, lon, name, n in records]
+        parsed += [(cid, float(y), float(x), name, int(n)) for cid, y, x, name, n in records]
     assert_same_rows(parsed, expected)
 
 
