@@ -12,7 +12,7 @@ from pinfold.operators.converters import PINS_CSV
 from pinfold.operators.extraction import ExtractionSettings
 from pinfold.operators.extractors import TGZ, ZIP
 from pinfold.operators.promotion import PromotionSettings
-from pinfold.plans import elt, extract, load, maintain, publish
+from pinfold.plans import derive, elt, extract, load, maintain, publish
 from pinfold.plans.analyze import analyze
 from pinfold.plans.export import export_lists
 from pinfold.queries.catalog import all_queries
@@ -20,10 +20,23 @@ from pinfold.schemas import COORDINATE_ENTRIES, MANUAL, STAGED, TableSpec
 from pinfold.session import build_session
 from pinfold.sources.files import read_documents, read_inbox
 from pinfold.sources.tables import Warehouse
-from pinfold.streaming.loads import load_archives
+from pinfold.streaming import loads, views
 
 Arguments = argparse.Namespace
 
+_DERIVED_TABLES = {
+    "compact_history": derive.compact_history,
+    "place_versions": derive.place_versions,
+    "replayed_places": derive.replayed_places,
+}
+_FEED_STREAMS = {
+    "load_places": loads.load_places,
+    "locate_places": loads.locate_places,
+    "promote_places": views.promote_places,
+    "multi_list": views.multi_list,
+    "monitor_inbox": views.monitor_inbox,
+}
+
 
 def _warehouse(args: Arguments) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.seed, locations=dict(args.table))
@@ -56,10 +69,15 @@ def _run(args: Arguments) -> DataFrame:
 def _catch_up(args: Arguments) -> DataFrame:
     """Like run, but open only the archives that have arrived since the last call."""
     warehouse = _warehouse(args)
-    load_archives(warehouse, args.inbox, args.files_per_batch, _extraction(args))
+    loads.load_archives(warehouse, args.inbox, args.files_per_batch, _extraction(args))
     return publish.publish(warehouse, _promotion(args))
 
 
+def _stream(args: Arguments) -> DataFrame | None:
+    """Take in the Parquet files that have appeared in a feed folder since the last call."""
+    return _FEED_STREAMS[args.name](_warehouse(args), args.feed, args.files_per_batch)
+
+
 def _resume(args: Arguments) -> DataFrame:
     """Finish the archives that are registered but not wholly loaded."""
     warehouse = _warehouse(args)
@@ -105,6 +123,11 @@ def _export(args: Arguments) -> str:
     return export_lists(_warehouse(args), args.output)
 
 
+def _derive(args: Arguments) -> DataFrame:
+    """Write a further table from the history."""
+    return _DERIVED_TABLES[args.name](_warehouse(args), _promotion(args))
+
+
 def _repair_lookup(args: Arguments) -> DataFrame:
     """Swap the lookup rows that were typed with straight axes."""
     return maintain.repair_lookup_axes(_warehouse(args)).where("repaired")
@@ -116,7 +139,7 @@ def _consolidate(args: Arguments) -> str:
 
 
 def _query(args: Arguments) -> DataFrame | str:
-    """Run a named query on a folder of Parquet tables, which stays unchanged."""
+    """Run a named query on a warehouse or a folder of Parquet tables, which stays unchanged."""
     result = all_queries()[args.name](build_session(), args.data_dir)
     if args.output is None:
         return result
@@ -163,7 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, [tables, reading, promoting], "inbox")
     run.add_argument("--export-to", help="also write the CSV lists to this folder")
     catch_up = add(_catch_up, [tables, reading, promoting], "inbox")
-    catch_up.add_argument("--files-per-batch", type=int, help="save progress this often")
+    stream = add(_stream, [tables], "feed")
+    stream.add_argument("name", choices=_FEED_STREAMS)
+    for streaming in (catch_up, stream):
+        streaming.add_argument("--files-per-batch", type=int, help="save progress this often")
     add(_resume, [tables, reading, promoting], "inbox")
     add(_load_unpacked, [tables, reading], "folder")
     add(_load_places, [tables, promoting], "batch")
@@ -174,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     analysis = add(_analyze, [tables], "output")
     analysis.add_argument("--place-url", default=DEFAULT_LINKS.place_prefix, help="link prefix")
     add(_export, [tables], "output")
+    add(_derive, [tables, promoting]).add_argument("name", choices=_DERIVED_TABLES)
     add(_repair_lookup, [tables])
     add(_consolidate, [tables])
     query = add(_query, [])
@@ -189,5 +216,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     outcome = args.job(args)
     if isinstance(outcome, DataFrame):
         outcome.show(truncate=60)
-    else:
+    elif outcome:
         print(outcome)

@@ -1,6 +1,6 @@
 """Named queries, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds one ``<table>.parquet`` per table and is never written to: a query that
-runs a job does so in a trial warehouse under the session's checkpoint folder. The ``*_sql``
-modules state the same results in DuckDB SQL, and the tests compare the two.
+``data_dir`` is a warehouse, or holds one ``<table>.parquet`` per table. It is never written to: a
+query that runs a job does so in a trial warehouse under the session's checkpoint folder. The
+``*_sql`` modules state the same results in DuckDB SQL, and the tests compare the two.
 """

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.schemas import TableSpec
-from pinfold.sources.tables import read_table, table_folder
+from pinfold.sources.tables import find_table, read_table
 
 _ROW_GROUP_BYTES = 128 << 20
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    """Read several tables of ``data_dir``, in the order given."""
     return [read_table(spark, data_dir, spec) for spec in specs]
 
 
@@ -18,7 +19,6 @@ def read_file_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> Data
     Parsing costs far more than the stored bytes suggest. Only a table that is too small to give
     each core a row group of its own is shuffled.
     """
-    files = read_table(spark, data_dir, spec)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = table_folder(spark, data_dir, spec).size() < cores * _ROW_GROUP_BYTES
-    return files.repartition(cores, *spec.key) if is_small else files
+    table, cores = find_table(spark, data_dir, spec), spark.sparkContext.defaultParallelism
+    is_small = sum(part.size() for part in table.parts()) < cores * _ROW_GROUP_BYTES
+    return table.read().repartition(cores, *spec.key) if is_small else table.read()

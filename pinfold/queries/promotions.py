@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.functions.lists import FAVOURITE, SAVED
-from pinfold.operators import explanations, promotion, timeline
+from pinfold.operators import explanations, promotion
 from pinfold.operators.promotion import PromotionSettings
-from pinfold.plans import load, publish
+from pinfold.plans import derive, load, publish
 from pinfold.queries.inputs import read_tables
 from pinfold.schemas import HISTORY, LISTED_PLACE, LOOKUP, STAGED, VALID
 from pinfold.sources.tables import Warehouse, read_table
@@ -49,14 +49,12 @@ def promote_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """``valid_places`` rebuilt as if promotion had run after every archive."""
-    rebuilt = timeline.replay_promotions(*read_tables(spark, data_dir, HISTORY, LOOKUP))
-    return Warehouse.trial(spark).derived("replayed_places").replace(rebuilt)
+    return derive.replayed_places(Warehouse.trial(spark, data_dir))
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new history table with only the rows that promotion can still use."""
-    compacted = promotion.compact(read_table(spark, data_dir, HISTORY))
-    return Warehouse.trial(spark).derived("compact_history").replace(compacted)
+    return derive.compact_history(Warehouse.trial(spark, data_dir))
 
 
 def place_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

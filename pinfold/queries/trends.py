@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.operators import audits, statistics, timeline
+from pinfold.plans import derive
 from pinfold.schemas import HISTORY, VALID
 from pinfold.sources.tables import Warehouse, read_table
 
@@ -29,8 +30,7 @@ def list_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each place's best record over time, with the period of each version."""
-    versions = timeline.place_versions(read_table(spark, data_dir, HISTORY))
-    return Warehouse.trial(spark).derived("place_versions").replace(versions)
+    return derive.place_versions(Warehouse.trial(spark, data_dir))
 
 
 def top_places_per_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ is ever deleted. Each table must have one writer at a time.
 """
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,53 +18,40 @@ from pinfold.sources.storage import Folder
 
 MAIN_TABLES = (ARCHIVES, HISTORY, VALID, LOOKUP)
 
-_VERSION_NUMBER = re.compile(r"[0-9]{8}(?=-|$)")
+_VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})(?:-(?P<kind>[a-z]+)(?:-(?P<batch>.+))?)?")
 _WHOLE, _ADDED = "whole", "added"
 
 
-def table_folder(spark: SparkSession, data_dir: str, spec: TableSpec) -> Folder:
-    """Where a folder of plain Parquet tables keeps one of them."""
-    return Folder(spark, data_dir) / f"{spec.name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read one of a folder's plain Parquet tables with its fixed schema."""
-    return spark.read.schema(spec.schema).parquet(table_folder(spark, data_dir, spec).location)
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimiser knows to be empty, so joins with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
-def _numbered(folder: Folder) -> list[Folder]:
-    return [child for child in folder.children() if _VERSION_NUMBER.match(child.name)]
-
+def _versions(folder: Folder) -> list[Folder]:
+    """The numbered subfolders, newest first, including those that a stopped write left."""
+    return [child for child in reversed(folder.children()) if _VERSION_NAME.fullmatch(child.name)]
 
-def _is(kind: str, version: Folder) -> bool:
-    return version.name.partition("-")[2].startswith(kind)
 
-
-def complete_versions(folder: Folder) -> list[Folder]:
-    """The numbered subfolders that were written to the end, oldest first."""
-    return [version for version in _numbered(folder) if version.is_complete()]
+def _label(version: Folder, part: str) -> str | None:
+    return _VERSION_NAME.fullmatch(version.name)[part]
 
 
 def latest_version(folder: Folder) -> Folder:
     """The newest numbered subfolder that was written to the end."""
-    versions = complete_versions(folder)
-    if not versions:
-        raise FileNotFoundError(f"nothing has been written to {folder.location}")
-    return versions[-1]
+    for version in _versions(folder):
+        if version.is_complete():
+            return version
+    raise FileNotFoundError(f"nothing has been written to {folder.location}")
 
 
 def next_version(folder: Folder, *labels: str) -> Folder:
-    """A subfolder numbered above all others, including those that a stopped write left."""
-    last = max((int(version.name.split("-")[0]) for version in _numbered(folder)), default=0)
+    """A subfolder that is numbered above all others."""
+    last = max((int(_label(version, "number")) for version in _versions(folder)), default=0)
     return folder / "-".join([f"{last + 1:08d}", *labels])
 
 
+@dataclass(frozen=True)
 class Table:
     """The newest whole version in a folder, plus the rows added since.
 
@@ -71,31 +59,34 @@ class Table:
     A table with a ``schema`` reads as empty before its first write.
     """
 
-    def __init__(
-        self, folder: Folder, schema: StructType | None = None, seed: Folder | None = None
-    ) -> None:
-        self.folder = folder
-        self.schema = schema
-        self.seed = seed
+    folder: Folder
+    schema: StructType | None = None
+    seed: Sequence[Folder] = ()
+
+    def parts(self) -> list[Folder]:
+        """The Parquet locations that hold the table's rows now."""
+        written = self._live_versions()
+        has_whole = any(_label(version, "kind") == _WHOLE for version in written)
+        return written if has_whole else [*written, *self.seed]
+
+    def exists(self) -> bool:
+        return bool(self.parts())
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned frame."""
-        return self._scan(self._live_parts(), self.schema)
+        return self._scan(self.parts(), self.schema)
 
     def read_added(self, schema: StructType | None = None) -> DataFrame:
         """Only the rows appended since the last whole version, or since the seed."""
-        added = [part for part in self._live_parts() if _is(_ADDED, part)]
+        added = [version for version in self._live_versions() if _label(version, "kind") == _ADDED]
         return self._scan(added, schema or self.schema)
 
-    def exists(self) -> bool:
-        return bool(self._live_parts())
-
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows and return them as written. A named ``batch`` is added at most once."""
         if batch is None:
             return self._write(rows, _ADDED)
-        for version in complete_versions(self.folder):
-            if version.name.endswith(f"-{_ADDED}-{batch}"):
+        for version in _versions(self.folder):
+            if _label(version, "batch") == batch and version.is_complete():
                 return self._scan([version], rows.schema)
         return self._write(rows, _ADDED, batch)
 
@@ -105,22 +96,18 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Locations that no reader needs any more, for whoever applies a retention policy."""
-        live = self._live_parts()
-        newest = max((part.name for part in live if part != self.seed), default="")
-        return [
-            version.location
-            for version in _numbered(self.folder)
-            if version not in live and version.name < newest
-        ]
-
-    def _live_parts(self) -> list[Folder]:
-        parts = []
-        for version in reversed(_numbered(self.folder)):
-            if version.is_complete():
-                parts.append(version)
-                if _is(_WHOLE, version):
-                    return parts
-        return [*parts, self.seed] if self.seed and self.seed.exists() else parts
+        live = self._live_versions()
+        newest = live[0].name if live else ""
+        older = [version for version in _versions(self.folder) if version.name < newest]
+        return [version.location for version in older if version not in live]
+
+    def _live_versions(self) -> list[Folder]:
+        live = []
+        for version in filter(Folder.is_complete, _versions(self.folder)):
+            live.append(version)
+            if _label(version, "kind") == _WHOLE:
+                break
+        return live
 
     def _write(self, rows: DataFrame, *labels: str) -> DataFrame:
         version = next_version(self.folder, *labels)
@@ -138,11 +125,29 @@ class Table:
         return empty_frame(spark, schema)
 
 
+def find_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> Table:
+    """A table of ``data_dir``, which holds plain ``<table>.parquet`` data or is a warehouse.
+
+    A table that the folder lacks is empty.
+    """
+    root = Folder(spark, data_dir)
+    plain = root / f"{spec.name}.parquet"
+    seed = [plain] if plain.exists() else []
+    if not seed and not root.exists():
+        raise FileNotFoundError(data_dir)
+    return Table(root / spec.name, spec.schema, seed)
+
+
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Read a table of ``data_dir`` with its fixed schema."""
+    return find_table(spark, data_dir, spec).read()
+
+
 class Warehouse:
     """The four tables of an installation, with their quarantine and their run reports.
 
     Each table lives in ``<root>/<table name>`` unless ``locations`` names another folder for it.
-    With ``seed_dir``, the ``seeded`` tables start from the ``<table name>.parquet`` found there.
+    With ``seed_dir``, the ``seeded`` tables start from those found there, which are only read.
     """
 
     def __init__(
@@ -159,7 +164,7 @@ class Warehouse:
         def table(spec: TableSpec) -> Table:
             location = (locations or {}).get(spec.name)
             folder = Folder(spark, location) if location else self.root / spec.name
-            seed = table_folder(spark, seed_dir, spec) if seed_dir and spec in seeded else None
+            seed = find_table(spark, seed_dir, spec).parts() if seed_dir and spec in seeded else ()
             return Table(folder, spec.schema, seed)
 
         self.archives = table(ARCHIVES)

@@ -8,13 +8,12 @@ from pinfold.operators.extraction import identify
 from pinfold.operators.promotion import (
     DEFAULT_PROMOTION,
     PromotionSettings,
-    as_contenders,
+    best_rows,
     keep_located,
-    lowest_bids,
     resolve,
 )
 from pinfold.operators.reports import ARCHIVED_PLACE, multi_list_places
-from pinfold.schemas import ARCHIVE_FILES, HISTORY, LONG, PLACE, STAGED, VALID
+from pinfold.schemas import ARCHIVE_FILES, HISTORY, LONG, STAGED, VALID
 from pinfold.sources.tables import Table, Warehouse
 from pinfold.streaming.batches import each_update, read_feed, read_totals
 
@@ -36,19 +35,18 @@ def promote_places(
 
     The state is two rows per place, however long its history grows.
     """
-    updates = record_updates(warehouse)
+    progress, lookup = warehouse.progress("promote_places"), warehouse.lookup.read()
 
-    def write_records(best: DataFrame, batch: str) -> None:
-        records = resolve(best, warehouse.lookup.read(), settings).select(*VALID.columns)
-        updates.append(records.withColumn("batch", F.lit(batch).cast("long")), batch)
+    def records(best: DataFrame) -> DataFrame:
+        return resolve(best, lookup, settings).select(*VALID.columns)
 
-    history = read_feed(warehouse.spark, feed, HISTORY, files_per_batch)
-    best = as_contenders(history, settings).groupBy(*PLACE).agg(*lowest_bids())
-    each_update(best, warehouse.progress("promote_places"), write_records)
+    def write_records(updated: DataFrame, batch: str) -> None:
+        numbered = records(updated).withColumn("batch", F.lit(batch).cast("long"))
+        record_updates(warehouse).append(numbered, batch)
 
-    values = F.struct(*[name for name in VALID.columns if name not in PLACE])
-    latest = updates.read().groupBy(*PLACE).agg(F.max_by(values, "batch").alias("latest"))
-    return keep_located(latest.select(*PLACE, "latest.*"), settings)
+    best = best_rows(read_feed(warehouse.spark, feed, HISTORY, files_per_batch), settings)
+    each_update(best, progress, write_records)
+    return keep_located(records(read_totals(best, progress)), settings)
 
 
 def multi_list(warehouse: Warehouse, feed: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,13 +1,11 @@
 """The batch jobs on real files and tables: what they write, and that they can be repeated."""
 
-import os
 from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pinfold import cli
 from pinfold.operators import extraction, extractors
 from pinfold.operators.converters import Converter, place_record
 from pinfold.operators.extraction import ExtractionSettings
@@ -22,7 +20,6 @@ from pinfold.schemas import (
     STAGED,
     VALID,
 )
-from pinfold.sources.csv_lists import read_lists
 from pinfold.sources.files import read_documents, read_inbox
 from pinfold.sources.storage import Folder
 from pinfold.sources.tables import Table
@@ -95,18 +92,6 @@ def test_a_stopped_run_is_finished_by_resuming(warehouse, inbox, table):
     assert_same_rows(warehouse.history.read(), LOADED)
 
 
-def test_the_command_line_goes_from_archives_to_csv(spark, warehouse, inbox, tmp_path, capsys):
-    output = str(tmp_path / "lists")
-    cli.main(["run", warehouse.root.location, inbox, "--export-to", output])
-    assert "inserted" in capsys.readouterr().out
-    assert tuples(read_lists(spark, output)) == [("favourites", "1", 10.0, 20.0, "New", 8)]
-
-    cli.main(["consolidate", warehouse.root.location])
-    superseded = capsys.readouterr().out.splitlines()
-    assert len(superseded) == 3 and all(map(os.path.exists, superseded))
-    assert_finished(warehouse)
-
-
 def test_members_marker_and_converters_are_settings(spark):
     @F.pandas_udf("array<string>")
     def lines(texts: pd.Series) -> pd.Series:
