@@ -39,7 +39,7 @@ _FEED_STREAMS = {
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, args.seed, locations=dict(args.table))
+    return Warehouse(args.spark, args.warehouse, args.seed, locations=dict(args.table))
 
 
 def _extraction(args: Arguments) -> ExtractionSettings:
@@ -56,7 +56,7 @@ def _promotion(args: Arguments) -> PromotionSettings:
 
 
 def _batch(args: Arguments, spec: TableSpec) -> DataFrame:
-    return build_session().read.schema(spec.schema).parquet(args.batch)
+    return args.spark.read.schema(spec.schema).parquet(args.batch)
 
 
 def _run(args: Arguments) -> DataFrame:
@@ -140,7 +140,7 @@ def _consolidate(args: Arguments) -> str:
 
 def _query(args: Arguments) -> DataFrame | str:
     """Run a named query on a warehouse or a folder of Parquet tables, which stays unchanged."""
-    result = all_queries()[args.name](build_session(), args.data_dir)
+    result = all_queries()[args.name](args.spark, args.data_dir)
     if args.output is None:
         return result
     result.write.parquet(args.output)
@@ -172,6 +172,14 @@ def _shared_options() -> list[argparse.ArgumentParser]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pinfold")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a Spark setting that takes precedence over the recommended ones",
+    )
     jobs = parser.add_subparsers(required=True, metavar="job")
     tables, reading, promoting = _shared_options()
 
@@ -213,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print its outcome, or the first rows of it."""
     args = _parser().parse_args(argv)
+    args.spark = build_session(dict(args.conf))
     outcome = args.job(args)
     if isinstance(outcome, DataFrame):
         outcome.show(truncate=60)

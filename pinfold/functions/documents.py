@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pinfold.functions.binding import let
 from pinfold.functions.text import strip_bom
 
-# RFC 4180 as patterns. Possessive quantifiers keep matching linear for fields of any length.
-_FIELD = r'(?:(?:"[^"]*+")++|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+# RFC 4180 as patterns. Possessive groups keep matching linear for fields of any length.
+_FIELD = r'(?:(?:"[^"]*")++|(?!")(?:[^,\r\n]+|\r(?!\n))*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"\r?\n|\z"
 _RECORD_OR_REST = rf"(?!{_LINE_END})(?:{_RECORD}(?={_LINE_END})|(?s:.++))"
@@ -37,20 +37,17 @@ def csv_rows(text: Column, columns: Mapping[str, str]) -> Column:
     name or a record longer than the header makes the document malformed. (``from_csv`` reads
     one record only, and forgives all of these.)
     """
-
-    def bind(table: Column) -> Column:
-        records = F.slice(table, 2, F.size(table))
-        header = F.transform(F.coalesce(F.get(table, 0), F.array()), _unquote)
-        return let(header, lambda names: _bind_to_header(names, records, columns))
-
-    return let(_split_csv(strip_bom(text)), bind)
+    return let(_split_csv(strip_bom(text)), lambda table: _bind_to_header(table, columns))
 
 
 def _split_csv(text: Column) -> Column:
-    """One array of still quoted fields per record; null if the quoting is broken."""
+    """One array of fields per record, the header included; null if the quoting is broken."""
 
     def fields(line: Column) -> Column:
-        return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+        quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+        return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(
+            F.split(line, ",")
+        )
 
     def split(lines: Column) -> Column:
         # The first broken record swallows the rest of the text, so only the last can be broken.
@@ -66,20 +63,24 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
-def _bind_to_header(header: Column, records: Column, columns: Mapping[str, str]) -> Column:
-    def value(record: Column, header_name: str) -> Column:
-        position = F.array_position(header, header_name).cast("int")
-        field = F.coalesce(F.get(record, position - 1), F.lit(""))
-        return F.when(position > 0, field)
+def _bind_to_header(table: Column, columns: Mapping[str, str]) -> Column:
+    header, records = F.coalesce(F.get(table, 0), F.array()), F.slice(table, 2, F.size(table))
+    width = F.size(header)
 
-    def row(record: Column) -> Column:
-        return F.struct(*[value(record, title).alias(name) for name, title in columns.items()])
+    def rows(positions: Column) -> Column:
+        def value(record: Column, position: Column) -> Column:
+            return F.when(position > 0, F.coalesce(F.get(record, position - 1), F.lit("")))
 
-    width = F.size(header)
+        def row(record: Column) -> Column:
+            numbered = enumerate(columns)
+            return F.struct(*[value(record, positions[n]).alias(name) for n, name in numbered])
+
+        return F.transform(records, row)
+
+    found = F.array(*[F.array_position(header, title).cast("int") for title in columns.values()])
     distinct_names = F.size(F.array_distinct(header)) == width
-    all_fit = F.forall(records, lambda record: F.size(record) <= width)
-    unquoted = F.transform(records, lambda record: F.transform(record, _unquote))
-    return F.when(distinct_names & all_fit, F.transform(unquoted, row))
+    all_fit = F.forall(table, lambda record: F.size(record) <= width)
+    return F.when(distinct_names & all_fit, let(found, rows))
 
 
 def geojson_features(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # The two link shapes that carry a place id: a query parameter, and a closing pair of hex numbers.
 CID_URL_MARKER = "://maps.example.com/?cid="
-HEX_PAIR_PATTERN = r"0x[0-9a-f]++:0x([0-9a-f]++)\z"
+HEX_PAIR_PATTERN = r"0x[0-9a-f]+:0x([0-9a-f]+)\z"
 
 _HEX_DIGITS_IN_64_BITS = 16
 
@@ -24,7 +24,11 @@ def cid_from_query_url(url: Column, marker: str = CID_URL_MARKER) -> Column:
 
 
 def cid_from_hex_url(url: Column) -> Column:
-    """The second number of a link ending like ``0x1a:0xff``, in decimal, else null."""
+    """The second number of a link ending like ``0x1a:0xff``, in decimal, else null.
+
+    Spark takes its call into the JVM for nondeterministic, so select the id before you join or
+    aggregate on it.
+    """
     matches = F.regexp_extract_all(url, F.lit(HEX_PAIR_PATTERN), 1)
     return F.get(F.transform(matches, _hex_to_decimal), 0)
 

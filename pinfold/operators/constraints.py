@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions.geo import nan_to_null
+from pinfold.operators.keyed import prune_to_keys
 from pinfold.operators.registry import with_registration
 from pinfold.schemas import DOUBLE, TableSpec
 
@@ -50,9 +51,10 @@ def violations(
 ) -> DataFrame:
     """Each distinct ``seq`` and ``rule`` that adding the batch to the target would break.
 
-    Pass ``archives`` for a batch whose ``archive_id`` refers to the registry.
+    Pass ``archives`` if the key includes an ``archive_id``, which must then be registered.
     """
-    found = missing_values(batch, spec).unionByName(taken_keys(batch, target, spec))
+    found = missing_values(batch, spec)
     if archives is not None:
         found = found.unionByName(unregistered_archives(batch, archives))
-    return found.distinct()
+        target = prune_to_keys(target, batch, ["archive_id"])
+    return found.unionByName(taken_keys(batch, target, spec)).distinct()

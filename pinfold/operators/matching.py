@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.identifiers import is_well_formed_cid, repaired_cid
 from pinfold.functions.text import fold_name
-from pinfold.operators.keyed import count_by, descending, first_by, join_summary
+from pinfold.operators.keyed import descending, first_by, join_summary
 from pinfold.schemas import PLACE
 from pinfold.sources.storage import checkpoint
 
@@ -31,6 +31,12 @@ def malformed_cids(history: DataFrame) -> DataFrame:
     )
 
 
+def _folded_names(history: DataFrame, *columns: str) -> DataFrame:
+    """The ``folded`` name and the ``columns``, once per spelling rather than once per archive."""
+    spellings = history.select("name", *columns).distinct()
+    return spellings.select(fold_name("name").alias("folded"), *columns)
+
+
 def match_by_name(records: DataFrame, history: DataFrame) -> DataFrame:
     """Suggest a ``cid`` for each record (``owner_id``, ``name``) that shares a name with a place.
 
@@ -39,9 +45,9 @@ def match_by_name(records: DataFrame, history: DataFrame) -> DataFrame:
     best is chosen once per name, and once per name and owner.
     """
     asked = checkpoint(records.withColumn("folded", fold_name("name")).where(F.col("folded") != ""))
-    named_places = history.select(fold_name("name").alias("folded"), *PLACE).distinct()
-    holdings = checkpoint(join_summary(named_places, asked.select("folded").distinct(), "folded"))
-    support = count_by(holdings, ["folded", "cid"], "owners")
+    wanted = asked.select("folded").distinct()
+    holdings = checkpoint(join_summary(_folded_names(history, *PLACE), wanted, "folded"))
+    support = holdings.groupBy("folded", "cid").agg(F.count_distinct("owner_id").alias("owners"))
     best_cid = first_by([descending("owners"), "cid"])["cid"]
     best_overall = support.groupBy("folded").agg(
         best_cid.alias("overall_cid"), F.count("*").alias("candidates")
@@ -68,25 +74,20 @@ def near_matches(
 ) -> DataFrame:
     """Every known name that is one edit away from a record's name which itself is unknown."""
     long_enough = F.length("name") >= min_length
-    known = checkpoint(
-        history.select(fold_name("name").alias("name"), "cid")
-        .distinct()
-        .groupBy("name")
-        .agg(F.count("*").alias("candidates"), F.min("cid").alias("cid"))
-    ).where(long_enough)
+    folded = checkpoint(_folded_names(history, "cid"))
+    known = folded.withColumnRenamed("folded", "name").where(long_enough)
     lost = checkpoint(
         records.select(fold_name("name").alias("name"))
         .where(long_enough)
-        .distinct()
-        .join(known, "name", "left_anti")
+        .subtract(known.select("name").distinct())
     )
     # Most known names differ from every lost one in several sections, and need no finer keys.
     lost_outlines = lost.select(_outlines(length_change=1)).distinct()
     plausible = (
         known.select("*", _outlines(length_change=0))
         .transform(join_summary, lost_outlines, "outline", "left_semi")
-        .drop("outline")
-        .distinct()
+        .groupBy("name")
+        .agg(F.count_distinct("cid").alias("candidates"), F.min("cid").alias("cid"))
     )
     lost_keys = lost.select(F.col("name").alias("lost_name"), _edit_keys("lost", "known"))
     known_keys = plausible.select(

@@ -112,6 +112,7 @@ class Table:
     def _write(self, rows: DataFrame, *labels: str) -> DataFrame:
         version = next_version(self.folder, *labels)
         rows.write.parquet(version.location)
+        # Spark has left the marker already, unless the cluster turns it off.
         version.mark_complete()
         return self._scan([version], rows.schema)
 

@@ -1,12 +1,17 @@
 """Column functions on their edge cases."""
 
+import random
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pinfold.functions import geo, identifiers, lists, text, times
 from pinfold.functions.documents import csv_rows
+from pinfold.operators.converters import geojson_records
+from tests import brute_force
+from tests.exports import feature, geojson
 from tests.helpers import NAN
 
 
@@ -106,3 +111,38 @@ def test_distances_cross_the_date_line(spark):
     distances = [geo.distance_m(at(179.5), at(other)) for other in (-179.5, -0.5)]
     one_degree, antipode = spark.range(1).select(distances).first()
     assert (one_degree, antipode) == pytest.approx((111_194.93, 20_015_086.8))
+
+
+def parsed(spark, function, documents: list[str]) -> list:
+    rows = spark.createDataFrame(pa.table({"text": documents}))
+    return rows.select(function(F.col("text")).alias("parsed")).toArrow()["parsed"].to_pylist()
+
+
+def test_random_csv_text_is_read_as_the_standard_library_reads_it(spark):
+    rng = random.Random(0)
+    pieces = ["A", "B", ",", ",", '"', '"', '""', "\n", "\r\n", " ", "\\", "🌿"]
+    documents = [
+        rng.choice(["", "A,B\n", 'B,"A",C\r\n']) + "".join(rng.choices(pieces, k=rng.randrange(12)))
+        for _ in range(20_000)
+    ]
+    expected = [
+        rows and [{"a": row.get("A"), "b": row.get("B")} for row in rows]
+        for rows in map(brute_force.csv_table, documents)
+    ]
+    assert parsed(spark, lambda csv: csv_rows(csv, {"a": "A", "b": "B"}), documents) == expected
+
+
+def test_randomly_damaged_geojson_is_read_as_the_standard_library_reads_it(spark):
+    rng = random.Random(0)
+    whole = geojson(feature(1, "A"), None, feature(22, None, [3, None]))
+    # Made-up damage: a few characters give way to a stray token.
+    tokens = ["", "", *'{}[]",: 0-.e', "null", "true", "[]", "{}", '"x"']
+    documents = [
+        whole[:start] + rng.choice(tokens) + whole[start + rng.randrange(5) :]
+        for start in rng.choices(range(len(whole) + 1), k=5000)
+    ]
+    for document, records in zip(documents, parsed(spark, geojson_records, documents)):
+        expected = brute_force.geojson_list(document)
+        assert (records and len(records)) == (expected and len(expected)), document
+        actual = [brute_force.Record(n, **record) for n, record in enumerate(records or [], 1)]
+        assert brute_force.accepted(actual) == brute_force.accepted(expected), document

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pinfold.schemas import LOOKUP, VALID
+from pinfold.schemas import ARCHIVE_FILES, LOOKUP, VALID
 from pinfold.sources.csv_lists import read_lists, write_lists
+from pinfold.sources.files import read_inbox, write_inbox
 from pinfold.sources.storage import Folder
 from pinfold.sources.tables import Warehouse
+from tests.exports import odd_archive_files
 from tests.helpers import assert_same_rows, frame, tuples, write_tables
 
 
@@ -82,6 +84,13 @@ def test_scratch_folders_lie_on_the_shared_storage(spark):
     assert scratch.exists() and scratch.qualified().startswith(shared)
 
 
+def test_an_inbox_written_twice_as_after_a_lost_task_reads_back_once(spark, tmp_path):
+    files = frame(spark, ARCHIVE_FILES, odd_archive_files())
+    for _ in range(2):
+        write_inbox(files, str(tmp_path))
+    assert_same_rows(read_inbox(spark, str(tmp_path)).drop("arrived_at"), files.drop("arrived_at"))
+
+
 def test_any_name_survives_the_export(spark, tmp_path):
     rng = random.Random(0)
     pieces = [*'",\\\n\r\t #\'a\x00\ufeff 🌿', "\r\n", '""', "NULL", "\\N"]
