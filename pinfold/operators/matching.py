@@ -81,13 +81,9 @@ def near_matches(
         .where(long_enough)
         .subtract(known.select("name").distinct())
     )
-    # Most known names differ from every lost one in several sections, and need no finer keys.
-    lost_outlines = lost.select(_outlines(length_change=1)).distinct()
-    plausible = (
-        known.select("*", _outlines(length_change=0))
-        .transform(join_summary, lost_outlines, "outline", "left_semi")
-        .groupBy("name")
-        .agg(F.count_distinct("cid").alias("candidates"), F.min("cid").alias("cid"))
+    lost, known = _sharing_an_outline(lost, known)
+    plausible = known.groupBy("name").agg(
+        F.count_distinct("cid").alias("candidates"), F.min("cid").alias("cid")
     )
     lost_keys = lost.select(F.col("name").alias("lost_name"), _edit_keys("lost", "known"))
     known_keys = plausible.select(
@@ -102,6 +98,17 @@ def near_matches(
     )
 
 
+def _sharing_an_outline(lost: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spare the keys per character for the names that resemble none on the other side."""
+
+    def met_by(outlined: DataFrame, other: DataFrame) -> DataFrame:
+        return join_summary(outlined, other.select("outline").distinct(), "outline", "left_semi")
+
+    lost = lost.select("*", _outlines(length_change=1))
+    known = checkpoint(met_by(known.select("*", _outlines(length_change=0)), lost))
+    return met_by(lost, known).drop("outline").distinct(), known.drop("outline")
+
+
 def _outlines(length_change: int) -> Column:
     """One row per section of ``name``: a digest of all the text outside that section.
 

@@ -21,6 +21,7 @@ from pinfold.sources.tables import empty_frame
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+_CHECKPOINT, _OUTBOX, _RECEIPTS = "checkpoint", "outbox", "receipts"
 _POLL_SECONDS = 1
 
 
@@ -40,7 +41,7 @@ def read_feed(
 
 def each_batch(rows: DataFrame, progress: Folder, handle: BatchHandler) -> None:
     """Catch up with a stream of rows, handing over each batch that has any."""
-    spark, outbox = rows.sparkSession, (progress / "outbox").location
+    spark, outbox = rows.sparkSession, (progress / _OUTBOX).location
     # In a stream the current time is that of the batch, and stays the same if the batch is rerun.
     labelled = rows.withColumn("batch", F.unix_millis(F.current_timestamp()))
 
@@ -65,9 +66,14 @@ def each_update(totals: DataFrame, progress: Folder, handle: BatchHandler | None
     """
 
     def hand_over(batch: int) -> None:
-        if handle is not None:
+        if handle is None:
+            return
+        if batch == 0 or (progress / _RECEIPTS / str(batch - 1)).exists():
             span = {"changeStartBatchId": batch, "changeEndBatchId": batch}
             handle(read_totals(totals, progress, readChangeFeed=True, **span), str(batch))
+        else:
+            # Spark has dropped batches that were never handed over, so any group may have changed.
+            handle(read_totals(totals, progress, batchId=batch), str(batch))
 
     writer = totals.writeStream.format("noop").outputMode("update")
     _catch_up(writer, progress, lambda: _committed_batches(progress), hand_over)
@@ -78,7 +84,7 @@ def read_totals(totals: DataFrame, progress: Folder, **options: bool | int) -> D
     if not _committed_batches(progress):
         return empty_frame(progress.spark, totals.schema)
     reader = progress.spark.read.format("statestore").options(**options)
-    state = reader.load((progress / "checkpoint").location)
+    state = reader.load((progress / _CHECKPOINT).location)
     fields = totals.schema.toNullable().fields
     width = len(state.schema["key"].dataType)
     key, value = StructType(fields[:width]), StructType(fields[width:])
@@ -87,7 +93,7 @@ def read_totals(totals: DataFrame, progress: Folder, **options: bool | int) -> D
 
 
 def _committed_batches(progress: Folder) -> list[int]:
-    commits = (progress / "checkpoint" / "commits").children()
+    commits = (progress / _CHECKPOINT / "commits").children()
     return [int(commit.name) for commit in commits if commit.name.isdigit()]
 
 
@@ -97,9 +103,9 @@ def _catch_up(
     committed: Callable[[], Iterable[int]],
     hand_over: Callable[[int], None],
 ) -> None:
-    receipts = progress / "receipts"
+    receipts = progress / _RECEIPTS
     handled = {int(receipt.name) for receipt in receipts.children()}
-    checkpoint = (progress / "checkpoint").location
+    checkpoint = (progress / _CHECKPOINT).location
     query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         finished = False

@@ -1,7 +1,7 @@
 """Streams that add to the tables.
 
 The tables themselves remember what has been loaded. So a repeat is dropped however late it comes,
-and the streams keep no state that grows.
+without a state store.
 """
 
 from pyspark.sql import DataFrame

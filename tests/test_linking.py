@@ -86,6 +86,8 @@ def test_every_name_one_edit_away_is_found(spark):
     rng = random.Random(0)
     names = {"".join(rng.choices("ab🌿", k=rng.randrange(4, 8))) for _ in range(700)}
     known = set(rng.sample(sorted(names), 300))
+    known |= {"ab" * 1000, "b" * 200_000}
+    names |= {"ab" * 500 + "b" + "ab" * 500, "a" * 200_000}
     history = frame(spark, HISTORY, [(1, name, "saved", name, None, None, 1, 1) for name in known])
     records = spark.createDataFrame([(name.upper(),) for name in names] + [(None,)], "name string")
     expected = [

@@ -1,6 +1,7 @@
 """The streams across batch cuts, restarts and stops."""
 
 import os
+from itertools import chain
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,9 @@ import pytest
 from pinfold.plans.extract import FAULTY_ARCHIVES
 from pinfold.plans.load import REJECTED_PLACES
 from pinfold.schemas import ARCHIVES, COORDINATE_ENTRIES, HISTORY, STAGED, TableSpec
+from pinfold.session import configured
 from pinfold.streaming import loads, views
+from pinfold.streaming.batches import each_update, read_feed
 from tests.exports import dated, feature, geojson, lay_out, members, zipped
 from tests.helpers import (
     NAN,
@@ -105,6 +108,19 @@ def test_each_batch_writes_only_the_records_it_touches(warehouse, feed):
     assert_same_rows(updates, expected)
 
 
+def test_no_update_is_lost_when_writing_falls_behind_what_spark_retains(spark, warehouse, feed):
+    for cid in "abcd":
+        deliver(feed, HISTORY, (8, cid, "saved", "Spot", 1.0, 2.0, 9, 1))
+    totals = read_feed(spark, feed, HISTORY, files_per_batch=1).groupBy("cid").count()
+    progress, handed_over = warehouse.progress("counts"), []
+    with configured(spark, {"spark.sql.streaming.minBatchesToRetain": 1}):
+        ahead = totals.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
+        ahead.start(checkpointLocation=(progress / "checkpoint").location).awaitTermination()
+    each_update(totals, progress, lambda rows, _: handed_over.append(tuples(rows)))
+    assert len(handed_over) < 4
+    assert_same_rows(chain(*handed_over), [(cid, 1) for cid in "abcd"])
+
+
 @pytest.mark.parametrize("view", [views.promote_places, views.multi_list, views.monitor_inbox])
 def test_a_feed_without_files_gives_no_rows(warehouse, feed, view):
     assert view(warehouse, feed).isEmpty()

@@ -3,6 +3,7 @@
 import csv
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -84,6 +85,13 @@ def test_scratch_folders_lie_on_the_shared_storage(spark):
     assert scratch.exists() and scratch.qualified().startswith(shared)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Folder.scratch(cluster)
+
+
 def test_an_inbox_written_twice_as_after_a_lost_task_reads_back_once(spark, tmp_path):
     files = frame(spark, ARCHIVE_FILES, odd_archive_files())
     for _ in range(2):
