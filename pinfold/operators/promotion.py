@@ -83,7 +83,11 @@ def _fallback_axes(settings: PromotionSettings) -> list[Column]:
 def with_fallback(
     rows: DataFrame, lookup: DataFrame, settings: PromotionSettings = DEFAULT_PROMOTION
 ) -> DataFrame:
-    """Add each cid's lookup position as ``fallback_latitude`` and ``fallback_longitude``."""
+    """Add each cid's lookup position as ``fallback_latitude`` and ``fallback_longitude``.
+
+    The lookup grows with the data, so Spark decides by its size whether to broadcast it. If not,
+    both sides come straight from a shuffle, and adaptive execution splits a popular cid.
+    """
     return rows.join(lookup.select("cid", *_fallback_axes(settings)), "cid", "left")
 
 

@@ -63,8 +63,16 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return (number, pick(_OWNERS), f"takeout-{stamp}.zip", arrived, b"x" * rng.randrange(9))
 
     history = [place(pick(archives[:55])) for _ in range(900)]
+    # One owner exports so often that a single place of theirs is a third of the history.
+    frequent = [
+        (1000 + number, HOT_OWNER, "path", f"frequent{number}", pick(_TIMES) + rng.randrange(12))
+        for number in range(200)
+    ]
+    for archive in rng.choices(frequent, k=550):
+        owner, _, *values = place(archive)
+        history.append((owner, HOT_CID, *values))
     return {
-        "archives": archives[2:-2],
+        "archives": archives[2:-2] + frequent,
         "extracted_places": list({(*row[1:3], row[7]): row for row in history}.values()),
         "valid_places": list({row[:3]: row for row in (published() for _ in range(400))}.values()),
         "scraped_coordinates": list({row[0]: row for row in (entry() for _ in range(25))}.values()),

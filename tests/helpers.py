@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pinfold import schemas
+from pinfold.queries.catalog import all_queries
 from pinfold.schemas import TableSpec
 from pinfold.sources.tables import Table
 
@@ -55,6 +58,20 @@ def run_sql(data_dir: str, sql: str, **replaced: pa.Table) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+@contextmanager
+def running_queries(
+    spark: SparkSession, data_dir: str, names: Iterable[str]
+) -> Iterator[dict[str, Future]]:
+    """Run queries a few at a time, as one alone leaves most cores idle on tables this small."""
+
+    def run(name: str) -> pa.Table:
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)
+
+
 def tuples(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()

@@ -4,13 +4,19 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pinfold.queries import archives, documents, streams
 from pinfold.queries.promotions_sql import UPSERT_VALID_PLACES
 from pinfold.queries.quality_sql import EXPORT_LISTS_CSV
 from pinfold.schemas import ARCHIVE_FILES, ARCHIVES, HISTORY, MEMBER_FILES, VALID
 from tests import brute_force as brute
 from tests.exports import odd_archive_files, odd_member_files
-from tests.helpers import arrow_table, assert_same_rows, run_sql, stored_rows, write_tables
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    run_sql,
+    running_queries,
+    stored_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -35,6 +41,23 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), tables)
 
 
+def query_of(test: pytest.Function) -> str:
+    return test.originalname.removeprefix("test_")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    selected = [test for test in request.session.items if test.module is request.module]
+    with running_queries(spark, data_dir, map(query_of, selected)) as running:
+        yield running
+
+
+@pytest.fixture
+def result(request, results):
+    """The rows of the query that the test is named after."""
+    return results[query_of(request.node)].result()
+
+
 @pytest.fixture(scope="module")
 def files(data_dir) -> list[dict]:
     return stored_rows(data_dir, ARCHIVE_FILES)
@@ -74,12 +97,12 @@ def with_suffix(members: list[dict], suffix: str) -> list[tuple[int, str]]:
     return [(m["member_id"], m["content"]) for m in members if m["file_name"].endswith(suffix)]
 
 
-def test_validate_archives(spark, data_dir, files):
+def test_validate_archives(result, files):
     expected = [(f["file_id"], *brute.assess(f)[:2], brute.export_time(f["path"])) for f in files]
-    assert_same_rows(archives.validate_archives(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_zip_member_extract(spark, data_dir, files):
+def test_zip_member_extract(result, files):
     expected = []
     for file in files:
         if file["path"].endswith(".zip") and (entries := brute.entries_of(file)) is not None:
@@ -87,44 +110,44 @@ def test_zip_member_extract(spark, data_dir, files):
                 name, text = entries.get(wanted, (None, None))
                 content = text and text.removeprefix(brute.BOM)
                 expected.append((file["file_id"], wanted, name, content))
-    assert_same_rows(archives.zip_member_extract(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_extract_places(spark, data_dir, files):
+def test_extract_places(result, files):
     expected = [
         (f["file_id"], number, f["owner_id"], cid, kind, *values, brute.export_time(f["path"]))
         for f in files
         for kind, records in brute.assess(f).lists
         for number, cid, *values, _ in records
     ]
-    assert_same_rows(archives.extract_places(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_custom_extractor(spark, data_dir, files):
+def test_custom_extractor(result, files):
     expected = [
         (file["file_id"], kind, file["path"][-3:], len(records), len({r.cid for r in records}))
         for file in files
         for kind, records in brute.assess(file, (".zip", ".tgz")).lists
     ]
     assert any(row[2] == "tgz" for row in expected)
-    assert_same_rows(archives.custom_extractor(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_elt_run(spark, data_dir, history, ingested):
+def test_elt_run(result, data_dir, history, ingested):
     rows = [tuple(row.values()) for row in history] + [row[1:] for row in ingested]
     expected = run_sql(data_dir, UPSERT_VALID_PLACES, extracted_places=arrow_table(HISTORY, rows))
-    assert_same_rows(archives.elt_run(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_elt_first_run_to_csv(spark, data_dir, files):
+def test_elt_first_run_to_csv(result, data_dir, files):
     history = arrow_table(HISTORY, [row[1:] for row in brute.ingest(files, [], [])])
     start = {"extracted_places": history, "valid_places": arrow_table(VALID, [])}
     valid = run_sql(data_dir, UPSERT_VALID_PLACES, **start)
     expected = run_sql(data_dir, EXPORT_LISTS_CSV, valid_places=valid)
-    assert_same_rows(archives.elt_first_run_to_csv(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_elt_resume(spark, data_dir, files, registry, history, ingested):
+def test_elt_resume(result, files, registry, history, ingested):
     statuses = defaultdict(set)
     for file in files:
         statuses[brute.hash_of(file)].add(brute.assess(file).status)
@@ -135,42 +158,42 @@ def test_elt_resume(spark, data_dir, files, registry, history, ingested):
         if seen := statuses.get(archive["hash"]):
             outcome = "failed" if "ok" not in seen else "repaired" if added[number] else "complete"
             expected.append((number, before[number], added[number], outcome))
-    assert_same_rows(archives.elt_resume(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_ingest_archives(spark, data_dir, ingested):
+def test_stream_ingest_archives(result, ingested):
     expected = [row[:-1] for row in ingested]
-    assert_same_rows(streams.stream_ingest_archives(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_geojson_places(spark, data_dir, members):
+def test_geojson_places(result, members):
     expected = [
         (number, *record[:5])
         for number, text in with_suffix(members, ".json")
         for record in brute.accepted(brute.geojson_list(text))
     ]
-    assert_same_rows(documents.geojson_places(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_csv_records(spark, data_dir, members):
+def test_csv_records(result, members):
     expected = [
         (number, record_no, *map(row.get, ["Title", "Note", "URL", "Comment"]))
         for number, text in with_suffix(members, ".csv")
         for record_no, row in enumerate(brute.csv_table(text) or [], 1)
     ]
-    assert_same_rows(documents.csv_records(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_csv_places(spark, data_dir, members):
+def test_csv_places(result, members):
     expected = [
         (number, *record[:3])
         for number, text in with_suffix(members, ".csv")
         for record in brute.accepted(brute.csv_list(text))
     ]
-    assert_same_rows(documents.csv_places(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_custom_converter(spark, data_dir, members):
+def test_custom_converter(result, members):
     readers = [
         ("pins", ".pins.csv", brute.pins_list),
         ("geojson", ".json", brute.geojson_list),
@@ -185,10 +208,10 @@ def test_custom_converter(spark, data_dir, members):
         for number, (name, records) in handled.items()
         for record in records
     ]
-    assert_same_rows(documents.custom_converter(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_convert_member_files(spark, data_dir, members, registry):
+def test_convert_member_files(result, members, registry):
     expected = {}
     for member in sorted(members, key=lambda member: member["member_id"]):
         kind, archive = brute.list_of(member["file_name"]), registry.get(member["archive_id"])
@@ -196,10 +219,10 @@ def test_convert_member_files(spark, data_dir, members, registry):
         for _, cid, *values, _ in brute.accepted(records) if kind and archive else []:
             row = (archive["owner_id"], cid, kind, *values, archive["created_at"], archive["id"])
             expected.setdefault((archive["id"], cid, kind), row)
-    assert_same_rows(documents.convert_member_files(spark, data_dir), expected.values())
+    assert_same_rows(result, expected.values())
 
 
-def test_source_validity_counts(spark, data_dir, members):
+def test_source_validity_counts(result, members):
     expected = []
     for number, archive_id, name, text in (member.values() for member in members):
         form = next((form for form in ("json", "csv") if name.endswith(f".{form}")), None)
@@ -209,18 +232,18 @@ def test_source_validity_counts(spark, data_dir, members):
         else:
             outcome = ("ok" if kind else "unknown_list", len(records), len(brute.accepted(records)))
         expected.append((number, archive_id, form, kind, *outcome))
-    assert_same_rows(documents.source_validity_counts(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_rejected_records(spark, data_dir, rejected):
+def test_rejected_records(result, rejected):
     expected = [
         (member["member_id"], r.number, r.name, r.url, "no_id" if r.url else "no_url")
         for member, r in rejected
     ]
-    assert_same_rows(documents.rejected_records(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_match_rejected_records(spark, data_dir, rejected, registry, history):
+def test_match_rejected_records(result, rejected, registry, history):
     holders = defaultdict(lambda: defaultdict(set))
     for row in history:
         holders[brute.fold(row["name"])][row["cid"]].add(row["owner_id"])
@@ -233,10 +256,10 @@ def test_match_rejected_records(spark, data_dir, rejected, registry, history):
             foreign, _, cid = min(ranking)
             expected.append((member["member_id"], record.number, cid, len(ranking), not foreign))
     assert expected
-    assert_same_rows(documents.match_rejected_records(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_near_match_rejected_names(spark, data_dir, rejected, history):
+def test_near_match_rejected_names(result, rejected, history):
     known = defaultdict(set)
     for row in history:
         known[brute.fold(row["name"])].add(row["cid"])
@@ -247,4 +270,4 @@ def test_near_match_rejected_names(spark, data_dir, rejected, history):
         if min(len(lost), len(name)) >= 5 and brute.one_edit_apart(lost, name)
     ]
     assert expected
-    assert_same_rows(documents.near_match_rejected_names(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -10,7 +10,7 @@ from pinfold.operators.ordered import LARGE_GROUP_SETTING
 from pinfold.queries.catalog import all_queries
 from pinfold.session import configured
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, run_sql, write_tables
+from tests.helpers import assert_same_rows, run_sql, running_queries, write_tables
 
 # These compute with floating point; all other results must agree exactly.
 COMPUTED_DIGITS = {"list_transitions": 10, "suspect_positions": 8}
@@ -26,27 +26,29 @@ def statement_of(name: str) -> str | None:
 STATED = [name for name in all_queries() if statement_of(name)]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    actual = all_queries()[name](spark, data_dir).toArrow()
-    expected = run_sql(data_dir, statement_of(name))
-    assert actual.column_names == expected.column_names
-    for got, wanted in zip(actual.schema.types, expected.schema.types):
-        assert got == wanted or pa.types.is_timestamp(got) and pa.types.is_timestamp(wanted)
-    assert actual.num_rows > 0
-    assert_same_rows(actual, expected, COMPUTED_DIGITS.get(name))
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request, spark, data_root, tmp_path_factory):
+    """The sample tables as they are, or awkward ones whose larger groups get cut into slices."""
+    if request.param == "sample":
+        yield str(data_root / "sf0.01")
+    else:
+        with configured(spark, {LARGE_GROUP_SETTING: 1}):
+            yield write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+def results(request, spark, data_dir):
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in selected]
+    with running_queries(spark, data_dir, names) as running:
+        yield running
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.01"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_large_groups_cut(spark, awkward_dir, name):
-    with configured(spark, {LARGE_GROUP_SETTING: 1}):
-        check(spark, name, awkward_dir)
+def test_query_equals_its_statement(data_dir, results, name):
+    expected, actual = run_sql(data_dir, statement_of(name)), results[name].result()
+    assert actual.column_names == expected.column_names
+    for got, wanted in zip(actual.schema.types, expected.schema.types):
+        assert got == wanted or (pa.types.is_timestamp(got) and pa.types.is_timestamp(wanted))
+    assert actual.num_rows > 0
+    assert_same_rows(actual, expected, COMPUTED_DIGITS.get(name))

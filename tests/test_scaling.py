@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pinfold.operators import keyed, ordered
 from pinfold.operators.ordered import LARGE_GROUP_SETTING, OrderedGroups
 from pinfold.queries import archives, documents, loads, promotions, trends
+from pinfold.schemas import HISTORY, LISTED_PLACE, PLACE
 from pinfold.session import configured
-from tests.helpers import assert_same_rows, tuples
+from tests.awkward import awkward_tables
+from tests.helpers import assert_same_rows, frame, tuples
 
 ROWS = 30_000
 
@@ -51,6 +53,13 @@ def test_scans_over_cut_groups_equal_plain_windows(spark, skewed, partitions):
     assert slices.agg(F.max("count")).first()[0] < ROWS / 30
 
 
+@pytest.mark.parametrize("group", [PLACE, LISTED_PLACE])
+def test_the_awkward_history_has_groups_that_get_cut(spark, group):
+    history = frame(spark, HISTORY, awkward_tables(seed=1)[HISTORY.name])
+    with configured(spark, {LARGE_GROUP_SETTING: 1}):
+        assert OrderedGroups.of(history, group, ["archive_id", "type"]).in_cut_group is not None
+
+
 def test_a_table_is_numbered_across_partitions(spark, skewed):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = ordered.number_rows(skewed, [F.desc("id")], "line")
