@@ -19,6 +19,7 @@ from pinfold.functions.times import start_of_day
 from pinfold.operators.keyed import count_by, descending, first_by, join_summary
 from pinfold.operators.ordered import OrderedGroups, row_number
 from pinfold.schemas import AXES, PLACE
+from pinfold.session import shuffle_partitions
 from pinfold.sources.storage import checkpoint
 
 AREA_DEGREES = 0.25
@@ -100,7 +101,7 @@ def _candidates(saves: DataFrame, count: int) -> DataFrame:
     return (
         join_summary(tastes, totals, "community")
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition("owner_id", "community", "first_rank")
+        .repartition(shuffle_partitions(saves.sparkSession), "owner_id", "community", "first_rank")
         .withColumn("rank", F.explode(F.sequence("first_rank", last_rank)))
         .join(charts.scan(rank=row_number()).to_frame().hint("merge"), ["community", "rank"])
         .select(*PLACE, score.alias("score"))

@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A Spark row holds at most 2 GiB. An archive whose requested members unpack to more than this
 # is reported as unreadable, which also keeps a decompression bomb from taking an executor down.
 MAX_UNPACKED_BYTES = 512 << 20
+
+_READ_BYTES = 1 << 20
 _OUTPUT_BATCH_BYTES = 32 << 20
 
 Entry = tuple[str, Callable[[], BinaryIO]]
@@ -113,10 +115,8 @@ def _unpack_file(
             wanted = [name for name in names if name not in found and entry_name.endswith(name)]
             if wanted:
                 with open_entry() as stream:
-                    data = stream.read(MAX_UNPACKED_BYTES - size + 1)
+                    data = _read_whole(stream, MAX_UNPACKED_BYTES - size)
                 size += len(data)
-                if size > MAX_UNPACKED_BYTES:
-                    raise OverflowError(f"members unpack to over {MAX_UNPACKED_BYTES} bytes")
                 entry = {"entry_name": entry_name, "text": data.decode("utf-8", "replace")}
                 found.update(dict.fromkeys(wanted, entry))
     except MemoryError:
@@ -125,3 +125,12 @@ def _unpack_file(
         # Codecs report damage through many unrelated exception types.
         return {"error": ascii(error)}, 0
     return {"entries": [found.get(name) for name in names]}, size
+
+
+def _read_whole(stream: BinaryIO, room: int) -> bytearray:
+    data = bytearray()
+    while chunk := stream.read(_READ_BYTES):
+        data += chunk
+        if len(data) > room:
+            raise OverflowError(f"the members unpack to over {MAX_UNPACKED_BYTES} bytes")
+    return data

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from pinfold.functions.binding import let
+from pinfold.session import shuffle_partitions
 from pinfold.sources.storage import checkpoint
 
 # A group is large if it fills half a shuffle partition and has at least this many rows.
@@ -176,12 +177,14 @@ class OrderedGroups:
 
 
 def _choose_cuts(keys: DataFrame) -> list[Row]:
-    """The keys at which large groups are cut: each one's ``group``, and all of it ``as_json``."""
-    settings = keys.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    at_least = int(settings.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
+    """The keys at which large groups are cut: each one's ``group``, and all of it ``as_json``.
+
+    The sampling rate falls as the table grows, so the number of cuts has a fixed bound.
+    """
+    spark = keys.sparkSession
+    at_least = int(spark.conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
     total = keys.count()
-    large = max(at_least, total // min(2 * partitions, _MAX_LARGE_GROUPS))
+    large = max(at_least, total // min(2 * shuffle_partitions(spark), _MAX_LARGE_GROUPS))
     if total < large:
         return []
     samples = min(_SAMPLES_PER_LARGE_GROUP, large)

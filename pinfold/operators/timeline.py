@@ -187,6 +187,7 @@ def replay_promotions(
         )
         .select(*PLACE, "first_id", "last.*")
     )
+    # Without a shuffle of its own, the last step would keep a popular cid's owners in one task.
     return (
         resolve(stretches, lookup, settings)
         .where(is_located())

@@ -30,6 +30,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("pinfold").config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change session settings for the length of a block."""
