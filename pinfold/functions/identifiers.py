@@ -20,7 +20,8 @@ def content_hash(content: Column | str) -> Column:
 
 def cid_from_query_url(url: Column, marker: str = CID_URL_MARKER) -> Column:
     """The text between the first and second ``=`` of a link containing ``marker``, else null."""
-    return F.when(url.contains(marker), F.split_part(url, F.lit("="), F.lit(2)))
+    up_to_second = F.substring_index(url, "=", 2)
+    return F.when(url.contains(marker), F.substring_index(up_to_second, "=", -1))
 
 
 def cid_from_hex_url(url: Column) -> Column:

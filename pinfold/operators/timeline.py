@@ -21,22 +21,30 @@ def _differ(first: str, second: str) -> Column:
     return ~F.col(first).eqNullSafe(F.col(second))
 
 
-def archive_diff(history: DataFrame) -> DataFrame:
-    """The places added, removed, renamed or moved from each of an owner's archives to the next."""
+def _archive_neighbours(history: DataFrame) -> DataFrame:
+    """Each archive's ``exported_at``, and its owner's ``previous_id`` and ``next_id``."""
     archives = checkpoint(
         history.groupBy("owner_id", "archive_id").agg(F.min("created_at").alias("exported_at"))
     )
-    neighbours = (
+    return (
         OrderedGroups.of(archives, ["owner_id"], ["exported_at", "archive_id"])
         .scan(previous_id=previous("archive_id"), next_id=following("archive_id"))
         .to_frame()
     )
 
+
+def archive_diff(history: DataFrame) -> DataFrame:
+    """The places added, removed, renamed or moved from each of an owner's archives to the next.
+
+    Instead of joining archives, each row looks at its neighbours in its place and list. It is an
+    addition if the row before is not from the owner's previous archive, and it is followed by a
+    removal if the row after is not from their next.
+    """
     position = F.struct(*[nan_to_null(axis).alias(axis) for axis in AXES]).alias("position")
     state = F.struct("archive_id", "name", position)
     sightings = (
         OrderedGroups.of(
-            history.join(neighbours, ["owner_id", "archive_id"]),
+            history.join(_archive_neighbours(history), ["owner_id", "archive_id"]),
             LISTED_PLACE,
             ["exported_at", "archive_id"],
             sample_from=history.withColumnRenamed("created_at", "exported_at"),
@@ -99,6 +107,7 @@ def membership_spells(history: DataFrame) -> DataFrame:
 def list_moves(history: DataFrame, settings: PromotionSettings = DEFAULT_PROMOTION) -> DataFrame:
     """Each change of a place's best list, with how long it had been on the list before."""
     rank = list_priority(F.col("type"), settings.priority).alias("priority")
+    # Keep the best row of each time, and then only the times at which the list changes.
     run_starts = (
         OrderedGroups.of(history, PLACE, ["created_at", rank, "type", "archive_id"])
         .scan(previous_at=previous("created_at"))
@@ -139,6 +148,7 @@ def place_versions(
     located = ~F.col("position.unlocated")
     axes = [F.when(located, F.col(f"position.{axis}")).alias(axis) for axis in AXES]
     record = F.struct("winner.type", "winner.name", *axes)
+    # Keep the state after the last row of each time, and then only the times at which it changes.
     versions = (
         OrderedGroups.of(history, PLACE, ["created_at", "archive_id", "type"])
         .derive(lambda rows: as_contenders(rows, settings))

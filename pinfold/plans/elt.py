@@ -19,7 +19,7 @@ from pinfold.plans.extract import FAULTY_ARCHIVES
 from pinfold.plans.publish import publish
 from pinfold.schemas import HISTORY
 from pinfold.session import concurrently
-from pinfold.sources.files import read_inbox
+from pinfold.sources.files import packing_small_files, read_inbox
 from pinfold.sources.storage import checkpoint, stage
 from pinfold.sources.tables import Warehouse
 
@@ -82,7 +82,8 @@ def run(
 
     The run's counts go to the report ``elt``. With ``export_to``, the CSV lists are written too.
     """
-    inspected = stage(extraction.inspect(read_inbox(warehouse.spark, inbox), extracting))
+    with packing_small_files(warehouse.spark):
+        inspected = stage(extraction.inspect(read_inbox(warehouse.spark, inbox), extracting))
     added = ingest(warehouse, inspected)
     counts = run_counts(all_records(extraction.member_lists(inspected)), added)
     valid, _ = concurrently(
@@ -106,12 +107,13 @@ def resume(
     Unregistered files are left alone, and so is the registry.
     """
     history = warehouse.history.read()
-    # Hashing is far cheaper than parsing, so a first pass finds the files worth opening.
-    hashes = checkpoint(extraction.identify(files).select("file_id", "hash"))
-    registered = _registered(warehouse.archives.read(), hashes)
-    worth_opening = prune_to_keys(files, hashes.join(registered, "hash"), ["file_id"])
-    opened = extraction.inspect(worth_opening, extracting)
-    inspected = stage(opened.join(registered, "hash", "left_semi"))
+    with packing_small_files(warehouse.spark):
+        # Hashing is far cheaper than parsing, so a first pass finds the files worth opening.
+        hashes = checkpoint(extraction.identify(files).select("file_id", "hash"))
+        registered = _registered(warehouse.archives.read(), hashes)
+        worth_opening = prune_to_keys(files, hashes.join(registered, "hash"), ["file_id"])
+        opened = extraction.inspect(worth_opening, extracting)
+        inspected = stage(opened.join(registered, "hash", "left_semi"))
     added, _ = concurrently(
         warehouse.spark,
         lambda: _load(warehouse, inspected, registered),

@@ -13,6 +13,7 @@ from pinfold.operators.loading import UNREGISTERED_ARCHIVE, unseen_places
 from pinfold.operators.registry import stamp
 from pinfold.schemas import HISTORY
 from pinfold.session import concurrently
+from pinfold.sources.files import packing_small_files
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Warehouse
 
@@ -72,7 +73,8 @@ def load_documents(
         "status", F.when(orphaned, UNREGISTERED_ARCHIVE).otherwise(F.col("status"))
     )
     order = ["member_id", "file_name", "record_no"]
-    usable = _set_aside_unusable(warehouse, stamped)
+    with packing_small_files(warehouse.spark):
+        usable = _set_aside_unusable(warehouse, stamped)
     places = converters.accepted_records(usable).select(*order, *HISTORY.columns)
     unseen = unseen_places(places, warehouse.history.read(), order, origins=usable)
     return warehouse.history.append(unseen.select(*HISTORY.columns))

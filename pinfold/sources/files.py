@@ -9,6 +9,7 @@ belongs to the parent that its top folder names (0 if that is no number), and ke
 import re
 import sys
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinfold.schemas import ARCHIVE_FILES, MEMBER_FILES
+from pinfold.session import configured
 from pinfold.sources.storage import Folder
 
 # Sent to the executors with the job, so that they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTES_PER_TASK = 32 << 20
 
 _LABELLED_NAME = r"(?:\A|/)(-?[0-9]+)~(-?[0-9]+)~([^/]*)\z"
 _NUMBERED_FOLDER = r"\A([0-9]+)/"
@@ -32,6 +33,21 @@ _NUMBERED_FOLDER = r"\A([0-9]+)/"
 _NAME_PIECE, _NAME_BREAK = r".{1,200}", "~/~"
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which scans give each task many small files, about equal in bytes.
+
+    By default Spark lists each of a stream's files in a task of its own, and reckons megabytes
+    for every file that it opens.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "1k",
+        "spark.sql.files.maxPartitionBytes": "32m",
+    }
+    return configured(spark, settings)
+
+
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """The files in and below ``folder``, with the columns of ``archive_files``."""
     return _read_files(Folder(spark, folder)).toDF(*ARCHIVE_FILES.columns)
@@ -47,7 +63,7 @@ def stream_inbox(spark: SparkSession, folder: str, **options: str | int) -> Data
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The inbox files without a single byte, which Spark's file sources pass over."""
     inbox = Folder(spark, folder)
-    return _describe(_list_folder(inbox)[1], inbox).toDF(*ARCHIVE_FILES.columns)
+    return _describe(_list_empty(inbox), inbox).toDF(*ARCHIVE_FILES.columns)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,24 +86,20 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
 
 def _read_files(folder: Folder) -> DataFrame:
-    spark = folder.spark
-    total_bytes, empty = _list_folder(folder)
-    scanned = spark.read.format("binaryFile").load(folder.location, recursiveFileLookup=True)
-    # Spark reckons megabytes for each file it opens, which makes tasks of small files tiny.
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    return _describe(scanned.unionByName(empty).coalesce(tasks), folder)
+    reader = folder.spark.read.format("binaryFile")
+    scanned = reader.load(folder.location, recursiveFileLookup=True)
+    return _describe(scanned.unionByName(_list_empty(folder)), folder)
 
 
-def _list_folder(folder: Folder) -> tuple[int, DataFrame]:
-    """The size of a folder, and its empty files in the shape of a ``binaryFile`` scan."""
+def _list_empty(folder: Folder) -> DataFrame:
+    """A folder's empty files that are not hidden, in the shape of a ``binaryFile`` scan."""
     location = folder.qualified()
     filesystem, root = _arrow_filesystem(location)
     listed = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-    files = {info.path.removeprefix(root): info for info in listed if info.is_file}
     empty = {
-        location + path: info.mtime
-        for path, info in files.items()
-        if info.size == 0 and not re.search(r"/[._]", path)
+        location + info.path.removeprefix(root): info.mtime
+        for info in listed
+        if info.is_file and info.size == 0 and not re.search("/[._]", info.path.removeprefix(root))
     }
     columns = {
         "path": pa.array(list(empty), pa.string()),
@@ -95,8 +107,7 @@ def _list_folder(folder: Folder) -> tuple[int, DataFrame]:
         "length": pa.array([0] * len(empty), pa.int64()),
         "content": pa.array([b""] * len(empty), pa.binary()),
     }
-    size = sum(info.size for info in files.values())
-    return size, folder.spark.createDataFrame(pa.table(columns))
+    return folder.spark.createDataFrame(pa.table(columns))
 
 
 def _describe(scanned: DataFrame, folder: Folder) -> DataFrame:

@@ -22,7 +22,7 @@ from pinfold.sources.tables import empty_frame
 BatchHandler = Callable[[DataFrame, str], object]
 
 _CHECKPOINT, _OUTBOX, _RECEIPTS = "checkpoint", "outbox", "receipts"
-_POLL_SECONDS = 1
+_POLL_SECONDS = 10
 
 
 def source_options(files_per_batch: int | None) -> dict[str, str | int]:

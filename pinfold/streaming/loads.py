@@ -13,8 +13,8 @@ from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings, re
 from pinfold.plans.elt import admit, ingest
 from pinfold.plans.load import REJECTED_PLACES
 from pinfold.schemas import COORDINATE_ENTRIES, LONG, LOOKUP, STAGED, VALID
-from pinfold.session import concurrently, configured
-from pinfold.sources.files import empty_files, stream_inbox
+from pinfold.session import concurrently
+from pinfold.sources.files import empty_files, packing_small_files, stream_inbox
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Table, Warehouse
 from pinfold.streaming.batches import each_batch, read_feed, source_options
@@ -28,14 +28,7 @@ def load_archives(
 ) -> None:
     """Register and load the archives that are new in ``inbox``. Publishing is a separate step."""
     spark = warehouse.spark
-    # Left to its defaults, Spark lists each small file in a task of its own and packs few per task.
-    small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            spark.sparkContext.defaultParallelism
-        ),
-        "spark.sql.files.openCostInBytes": "32k",
-    }
-    with configured(spark, small_files):
+    with packing_small_files(spark):
         each_batch(
             inspect(stream_inbox(spark, inbox, **source_options(files_per_batch)), settings),
             warehouse.progress("load_archives"),

@@ -12,7 +12,7 @@ from pinfold.plans.load import REJECTED_PLACES
 from pinfold.schemas import ARCHIVES, COORDINATE_ENTRIES, HISTORY, STAGED, TableSpec
 from pinfold.session import configured
 from pinfold.streaming import loads, views
-from pinfold.streaming.batches import each_update, read_feed
+from pinfold.streaming.batches import each_batch, each_update, read_feed
 from tests.exports import dated, feature, geojson, lay_out, members, zipped
 from tests.helpers import (
     NAN,
@@ -73,6 +73,17 @@ def test_rows_are_loaded_and_quarantined_once_across_a_stop(spark, warehouse, fe
     assert tuples(rejected.select("seq", "reason")) == [(3, "missing_value")]
 
 
+def test_a_handled_batch_is_never_read_again(warehouse, feed):
+    progress, handed_over = warehouse.progress("entries"), []
+    for seq in (1, 2):
+        deliver(feed, COORDINATE_ENTRIES, (seq, "a", 1.0, 2.0))
+        entries = read_feed(warehouse.spark, feed, COORDINATE_ENTRIES).select("seq")
+        each_batch(entries, progress, lambda rows, _: handed_over.append(tuples(rows)))
+        for handled in Path(progress.location).glob("outbox/batch=*/*.parquet"):
+            handled.unlink()
+    assert handed_over == [[(1,)], [(2,)]]
+
+
 def test_a_place_is_released_once_even_if_the_job_stops_in_between(spark, warehouse, feed):
     history = [
         (8, "a", "saved", "Half", 7.0, None, 5, 1),
