@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.times import MILLIS_PER_HOUR, utc_date
 from pinfold.operators.extraction import identify
+from pinfold.operators.keyed import count_by
 from pinfold.operators.promotion import (
     DEFAULT_PROMOTION,
     PromotionSettings,
@@ -50,16 +51,20 @@ def promote_places(
 
 
 def multi_list(warehouse: Warehouse, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """Take in the staged rows that are new in ``feed``; return the places on several lists."""
+    """Take in the staged rows that are new in ``feed``, and write the places on several lists.
+
+    The state is one row per archive, place and list, so repeated rows count once.
+    """
     progress = warehouse.progress("multi_list")
     staged = read_feed(warehouse.spark, feed, STAGED, files_per_batch)
     sightings = staged.dropna(subset=HISTORY.key).groupBy(*ARCHIVED_PLACE, "type").count()
     each_update(sightings, progress)
-    return multi_list_places(read_totals(sightings, progress))
+    places = multi_list_places(read_totals(sightings, progress))
+    return warehouse.derived("multi_list_places").replace(places)
 
 
 def monitor_inbox(warehouse: Warehouse, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """Take in the ``archive_files`` rows that are new in ``feed``; return the counts per day.
+    """Take in the ``archive_files`` rows that are new in ``feed``, and write the counts per day.
 
     The state is one row per content and day, since a file that is reported late may turn out to
     be the first arrival of its content.
@@ -78,18 +83,16 @@ def monitor_inbox(warehouse: Warehouse, feed: str, files_per_batch: int | None =
         *[F.sum(measure).alias(name) for name, measure in measures.items()]
     )
     each_update(arrivals, progress)
+    days = _per_day(read_totals(arrivals, progress), list(measures))
+    return warehouse.derived("inbox_days").replace(days)
 
-    seen = read_totals(arrivals, progress)
-    first_arrivals = (
-        seen.groupBy("hash")
-        .agg(F.min("arrival_date").alias("arrival_date"))
-        .groupBy("arrival_date")
-        .agg(F.count("*").alias("new_contents"))
-    )
+
+def _per_day(arrivals: DataFrame, measures: list[str]) -> DataFrame:
+    first_arrivals = arrivals.groupBy("hash").agg(F.min("arrival_date").alias("arrival_date"))
     repeated = F.col("files") - F.coalesce("new_contents", F.lit(0))
     return (
-        seen.groupBy("arrival_date")
+        arrivals.groupBy("arrival_date")
         .agg(*[F.sum(name).alias(name) for name in measures])
-        .join(first_arrivals, "arrival_date", "left")
+        .join(count_by(first_arrivals, "arrival_date", "new_contents"), "arrival_date", "left")
         .select("arrival_date", *measures, repeated.alias("repeated_files"))
     )

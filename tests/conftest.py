@@ -11,7 +11,8 @@ from pinfold.sources.tables import Warehouse
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pinfold.operators import extraction, extractors
+from pinfold.operators import extraction, extractors, keyed
 from pinfold.operators.converters import Converter, place_record
 from pinfold.operators.extraction import ExtractionSettings
+from pinfold.operators.extractors import ZIP, Extractor
 from pinfold.plans import elt, extract, load, maintain, publish
 from pinfold.plans.analyze import analyze
 from pinfold.schemas import (
@@ -20,6 +22,7 @@ from pinfold.schemas import (
     STAGED,
     VALID,
 )
+from pinfold.session import configured
 from pinfold.sources.files import read_documents, read_inbox
 from pinfold.sources.storage import Folder
 from pinfold.sources.tables import Table
@@ -92,6 +95,25 @@ def test_a_stopped_run_is_finished_by_resuming(warehouse, inbox, table):
     assert_same_rows(warehouse.history.read(), LOADED)
 
 
+def test_a_run_too_large_for_any_broadcast_fills_the_same_tables(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
+    with configured(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for _ in range(2):
+            elt.run(warehouse, inbox)
+    assert_finished(warehouse)
+
+
+def test_a_task_that_runs_out_of_memory_is_retried_and_blames_no_file(warehouse, inbox):
+    def failing_at_first(content: bytes):
+        if TaskContext.get().attemptNumber() == 0:
+            raise MemoryError
+        return ZIP.entries(content)
+
+    flaky = Extractor("zip", ".zip", failing_at_first)
+    elt.run(warehouse, inbox, ExtractionSettings(extractors=[flaky]))
+    assert_finished(warehouse)
+
+
 def test_members_marker_and_converters_are_settings(spark):
     @F.pandas_udf("array<string>")
     def lines(texts: pd.Series) -> pd.Series:

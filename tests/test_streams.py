@@ -1,6 +1,7 @@
 """The streams across batch cuts, restarts and stops."""
 
 import os
+from datetime import UTC, datetime
 from itertools import chain
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 
 from pinfold.plans.extract import FAULTY_ARCHIVES
 from pinfold.plans.load import REJECTED_PLACES
-from pinfold.schemas import ARCHIVES, COORDINATE_ENTRIES, HISTORY, STAGED, TableSpec
+from pinfold.schemas import ARCHIVE_FILES, ARCHIVES, COORDINATE_ENTRIES, HISTORY, STAGED, TableSpec
 from pinfold.session import configured
 from pinfold.streaming import loads, views
 from pinfold.streaming.batches import each_batch, each_update, read_feed
@@ -119,6 +120,18 @@ def test_each_batch_writes_only_the_records_it_touches(warehouse, feed):
     assert_same_rows(updates, expected)
 
 
+def test_a_file_reported_late_can_turn_out_to_be_the_first_of_its_content(warehouse, feed):
+    def repeats_after_arrival_on(day: int) -> list[tuple]:
+        arrived = datetime(2025, 3, day, 23, tzinfo=UTC)
+        deliver(feed, ARCHIVE_FILES, (day, 8, dated(1), arrived, b"same bytes"))
+        views.monitor_inbox(warehouse, feed)
+        days = warehouse.derived("inbox_days").read()
+        return sorted(tuples(days.selectExpr("day(arrival_date)", "repeated_files")))
+
+    assert repeats_after_arrival_on(5) == [(5, 0)]
+    assert repeats_after_arrival_on(2) == [(2, 0), (5, 1)]
+
+
 def test_no_update_is_lost_when_writing_falls_behind_what_spark_retains(spark, warehouse, feed):
     for cid in "abcd":
         deliver(feed, HISTORY, (8, cid, "saved", "Spot", 1.0, 2.0, 9, 1))
