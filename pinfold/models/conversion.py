@@ -22,6 +22,7 @@ from pinfold.sources.storage import checkpoint
 HORIZON_DAYS = 365
 
 _WORD_BUCKETS = 1 << 12
+# An owner with few wishes is pulled towards this rate, as if they had this many more.
 _PRIOR_RATE, _PRIOR_WISHES = 0.1, 5
 _PENALTY = 2.0
 _MAX_ITERATIONS = 15

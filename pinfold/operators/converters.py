@@ -12,6 +12,7 @@ from pinfold.functions.documents import csv_rows, geojson_features
 from pinfold.functions.identifiers import CID_URL_MARKER, cid_from_hex_url, cid_from_query_url
 from pinfold.functions.lists import list_type
 
+# The statuses of a document.
 OK, UNSUPPORTED, MALFORMED, UNKNOWN_LIST = "ok", "unsupported", "malformed", "unknown_list"
 
 # The header names of the two CSV layouts, by the field name that each is read into.

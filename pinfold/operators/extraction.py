@@ -25,6 +25,7 @@ from pinfold.operators.converters import (
 )
 from pinfold.operators.extractors import DEFAULT_EXTRACTORS, Extractor, unpack
 
+# The statuses of an archive, besides "ok" and "unsupported".
 UNDATED, UNREADABLE = "undated", "unreadable"
 MISSING_MEMBER, MALFORMED_MEMBER = "missing_member", "malformed_member"
 
@@ -53,9 +54,11 @@ class ExtractionSettings:
             self.converter_of(member)
 
     def all_converters(self) -> list[Converter]:
+        """The caller's converters, followed by the built-in ones."""
         return [*self.converters, geojson_converter(self.url_marker), LIST_CSV]
 
     def converter_of(self, member: str) -> Converter:
+        """The first converter that accepts a member name."""
         for converter in self.all_converters():
             if member.endswith(converter.suffix):
                 return converter
@@ -63,6 +66,7 @@ class ExtractionSettings:
 
     @staticmethod
     def list_of(member: str) -> str:
+        """The list that a member name stands for."""
         for title, kind in LIST_TITLES.items():
             if title in member:
                 return kind

@@ -160,6 +160,7 @@ class OrderedGroups:
         return replace(self, rows=add_columns(self.rows.repartition(*self._partition)))
 
     def to_frame(self) -> DataFrame:
+        """The rows, with the columns that the scans have added."""
         return self.rows.drop(_SLICE)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:

@@ -11,7 +11,7 @@ from pinfold.operators.keyed import descending, first_by
 
 # 2**14 registers give a standard error of 0.8 percent.
 _HLL_LOG_REGISTERS = 14
-# A frequency sketch with k counters errs by at most 3.5 / k of all rows.
+# With 12 / share counters, a frequency sketch errs by less than a quarter of that share.
 _SKETCH_COUNTERS_PER_SHARE = 12
 _SKETCH_MERGE_TASKS = 256
 

@@ -17,6 +17,7 @@ from pinfold.sources.files import packing_small_files
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Warehouse
 
+# The quarantine tables of these jobs.
 FAULTY_ARCHIVES = "archive_files"
 FAULTY_DOCUMENTS = "member_files"
 

@@ -12,6 +12,7 @@ from pinfold.session import concurrently
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Warehouse
 
+# The quarantine tables of these jobs.
 REJECTED_PLACES = "staged_places"
 REJECTED_COORDINATES = "coordinate_entries"
 REFUSED_MANUAL_PLACES = "manual_places"

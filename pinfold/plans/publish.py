@@ -11,6 +11,7 @@ from pinfold.session import concurrently
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Warehouse
 
+# The quarantine table of these jobs.
 INCOMPLETE_RECORDS = "incomplete_records"
 
 

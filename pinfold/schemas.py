@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 
 LONG, TEXT, DOUBLE = LongType(), StringType(), DoubleType()
 
+# A cid is the same for everyone; a place is what one owner has recorded about it.
 PLACE = ["owner_id", "cid"]
 LISTED_PLACE = ["owner_id", "cid", "type"]
 AXES = ["latitude", "longitude"]
@@ -38,6 +39,7 @@ class TableSpec:
 
     @property
     def required(self) -> list[str]:
+        """The columns in which a stored row must have a value."""
         return [name for name in self.types if name not in self.optional]
 
     @property

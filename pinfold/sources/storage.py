@@ -38,6 +38,7 @@ class Folder:
         return filesystem.exists(path)
 
     def make(self) -> None:
+        """Create the folder and any missing parents."""
         filesystem, path = self._hadoop()
         filesystem.mkdirs(path)
 
@@ -57,6 +58,7 @@ class Folder:
         return (self / _SUCCESS_MARKER).exists()
 
     def mark_complete(self) -> None:
+        """Leave the marker that ``is_complete`` looks for."""
         filesystem, marker = (self / _SUCCESS_MARKER)._hadoop()
         filesystem.createNewFile(marker)
 

@@ -70,6 +70,7 @@ class Table:
         return written if has_whole else [*written, *self.seed]
 
     def exists(self) -> bool:
+        """Whether the table has a seed or a finished write."""
         return bool(self.parts())
 
     def read(self) -> DataFrame:
