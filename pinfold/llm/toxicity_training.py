@@ -6,7 +6,7 @@ happens to stand beside real abuse, as in a much copied text, ends up without st
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,8 @@ _ITERATIONS = 30
 _LEAST_STRENGTH = 0.05
 # The starting model weighs as much as this many mentions of each word, and of each cue.
 _TERM_PRIOR, _CUE_PRIOR = 1.0, 50.0
+# The misspellings of a learned term count half once it has been seen this often.
+_ESTABLISHED_MENTIONS = 10
 
 
 @dataclass(frozen=True)
@@ -125,7 +127,7 @@ def _fit(mentions: pd.DataFrame, total: int, toxic: int, start: ToxicityModel) -
     words = pd.Index(sorted({*named, *start.lexicon}))
     readings = 2 * words.get_indexer(named) + misspelled.to_numpy()
     given = [start.lexicon.get(word, Term(0.0, 0.0)) for word in words]
-    priors = np.array([term.strength for term in given])
+    priors, misspelled_priors = np.reshape([astuple(term) for term in given], (-1, 2)).T
     prior_factors = np.array([start.cue_factors[cue] for cue in CUE_FACTORS])
 
     document = mentions.groupby(["draw", "label"]).ngroup().to_numpy()
@@ -143,7 +145,9 @@ def _fit(mentions: pd.DataFrame, total: int, toxic: int, start: ToxicityModel) -
             for weights in (blame, exposure)
         )
         spelled = (blamed[:, 0] + _TERM_PRIOR * priors) / (exposed[:, 0] + _TERM_PRIOR)
-        expected = np.minimum(spelled, 1) * Term().misspelled_strength
+        established = exposed[:, 0] / (exposed[:, 0] + _ESTABLISHED_MENTIONS)
+        trust = np.maximum(misspelled_priors, established * Term().misspelled_strength)
+        expected = np.minimum(spelled, 1) * trust
         strengths = np.column_stack(
             [spelled, (blamed[:, 1] + _TERM_PRIOR * expected) / (exposed[:, 1] + _TERM_PRIOR)]
         )
