@@ -88,7 +88,8 @@ def count_copies(
         for value, mean in settings.means
     ]
     features = F.array(*centred).cast("array<double>")
-    cell, draw = F.xxhash64(group, features), F.xxhash64(row_digest(documents), F.lit(settings.seed))
+    cell = F.xxhash64(group, features)
+    draw = F.xxhash64(row_digest(documents), F.lit(settings.seed))
     drawn = keep_narrow(
         documents.select(cell, group, features, draw, _sound_size(size))
         .toDF("cell", "group", "features", "draw", "size")

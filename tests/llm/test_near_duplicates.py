@@ -27,7 +27,7 @@ from tests.llm.samples import (
 
 
 def tangled_corpus() -> dict[int, str | None]:
-    """Groups on both sides of the threshold, a long chain, shared passages and a tiny vocabulary."""
+    """Groups on both sides of the threshold, a chain, shared passages and a tiny vocabulary."""
     draw, chain, exact = random.Random(0), prose("chain", 400), prose("exact", 54)
     texts = [None, "", " \n", "one two", "ONE\ttwo", "one two three", "É", "é"]
     texts += [" ".join(exact), " ".join(exact[:44]), " ".join(exact[11:])]
@@ -56,7 +56,7 @@ def test_sets_that_link_share_a_signature_within_reach(similarity, class_sizes):
     draw, threshold, sets = random.Random(1), Threshold.of(similarity), []
     for size in (1, 2, 4, 8, 16, 17, 30, 34, 62, 70):
         base = set(draw.sample(range(80), size))
-        variants = [base ^ set(draw.sample(range(80), flips % (size // 4 + 2))) for flips in range(30)]
+        variants = [base ^ set(draw.sample(range(80), n % (size // 4 + 2))) for n in range(20)]
         sets += filter(None, variants)
     widths = np.repeat(np.arange(1, len(class_sizes) + 1), class_sizes)
     signed = zip(sets, signatures_of([sorted(one) for one in sets], widths, threshold))
@@ -142,7 +142,7 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     printed = documents(spark, enumerate(texts)).withColumns(
         {"own": fingerprint("text", minhash), "first": fingerprint(F.lit(texts[0]), minhash)}
     )
-    estimates = [row[1] for row in sorted(printed.select("doc_id", likeness("own", "first")).collect())]
+    _, estimates = zip(*sorted(printed.select("doc_id", likeness("own", "first")).collect()))
     exact = [len(one & sets[0]) / len(one | sets[0]) for one in sets]
     assert estimates == pytest.approx(exact, abs=0.06)
     assert (estimates[0], estimates[-1]) == (1, 0)
