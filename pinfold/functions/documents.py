@@ -1,6 +1,6 @@
-"""Whole CSV and GeoJSON documents, held in a column, as arrays of records.
+"""Whole CSV documents, held in a column, as arrays of records.
 
-Each function gives null for a malformed document, so one bad file never stops the others.
+A malformed document gives null, so one bad file never stops the others.
 """
 
 from collections.abc import Mapping
@@ -17,16 +17,6 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"\r?\n|\z"
 _RECORD_OR_REST = rf"(?!{_LINE_END})(?:{_RECORD}(?={_LINE_END})|(?s:.++))"
 
-# The parts of a GeoJSON feature that hold a place. As variants, the values keep their JSON type.
-_FEATURE = """struct<
-    geometry: struct<coordinates: variant>,
-    properties: struct<google_maps_url: variant, location: struct<name: variant>>>"""
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-_NUMBER_ARRAY_TYPE = r"\AARRAY<(?:VOID|BIGINT|DOUBLE|DECIMAL)"
 
 
 def csv_rows(text: Column, columns: Mapping[str, str]) -> Column:
@@ -81,48 +71,3 @@ def _bind_to_header(table: Column, columns: Mapping[str, str]) -> Column:
     distinct_names = F.size(F.array_distinct(header)) == width
     all_fit = F.forall(table, lambda record: F.size(record) <= width)
     return F.when(distinct_names & all_fit, let(found, rows))
-
-
-def geojson_features(text: Column) -> Column:
-    """The ``url``, ``name`` and ``point`` of each element of a GeoJSON document's ``features``.
-
-    Elements may have any shape. A link or name that is not text is null, and so are coordinates
-    that are not an array of numbers and nulls.
-    """
-    # ``from_json`` ignores whatever follows the first value. As the first half of a pair, the
-    # document only parses if nothing follows it.
-    wrapped = F.concat(F.lit('{"pair": ['), strip_bom(text), F.lit(", null]}"))
-
-    def parse(element_type: str) -> Column:
-        schema = f"pair array<struct<features: array<{element_type}>>>, unparsed string"
-        return let(F.from_json(wrapped, schema, _STRICT_JSON), _features_if_whole)
-
-    def fields(feature: Column) -> Column:
-        properties = feature["properties"]
-        return F.struct(
-            _json_text(properties["google_maps_url"]).alias("url"),
-            _json_text(properties["location"]["name"]).alias("name"),
-            _json_numbers(feature["geometry"]["coordinates"]).alias("point"),
-        )
-
-    # Each slower reading only runs where the one before fails: the first on an oddly shaped
-    # element, the second on a key that an object repeats.
-    features = F.coalesce(
-        parse(_FEATURE),
-        parse("variant").try_cast(f"array<{_FEATURE}>"),
-        F.transform(parse("string"), lambda element: F.from_json(element, _FEATURE)),
-    )
-    return F.transform(features, fields)
-
-
-def _features_if_whole(parsed: Column) -> Column:
-    whole = parsed["unparsed"].isNull() & (F.size(parsed["pair"]) == 2)
-    return F.when(whole, parsed["pair"][0]["features"])
-
-
-def _json_text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def _json_numbers(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(_NUMBER_ARRAY_TYPE), value.cast("array<double>"))

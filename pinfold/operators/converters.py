@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions.binding import let
-from pinfold.functions.documents import csv_rows, geojson_features
+from pinfold.functions.documents import csv_rows
+from pinfold.functions.geojson import geojson_features
 from pinfold.functions.identifiers import CID_URL_MARKER, cid_from_hex_url, cid_from_query_url
 from pinfold.functions.lists import list_type
 

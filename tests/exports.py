@@ -102,6 +102,15 @@ ODD_GEOJSON = [
     geojson(feature(11)) + " x",
     geojson(feature(11)) + "]",
     geojson(feature(11)) + "," + geojson(),
+    geojson(feature(11)) + ", null]} junk",
+    geojson(feature(11)) + ', null], "x": [1',
+    geojson(feature(11)) + ', {"seal": 0}]} junk',
+    geojson(feature(11)) + '], "three": [{}, ' + geojson(feature(11)),
+    geojson(json.dumps(feature(6)), feature(7)).replace('"location"', '"location": 1, "location"'),
+    geojson(1, feature(12, "_"), feature(13, 5, [1e400, None]), feature(14, ["_x"])).replace(
+        "Infinity", "1e400"
+    ),
+    geojson(1, feature(10, coordinates=["Infinity", 1])),
     "[" + geojson(feature(11)) + "]",
     geojson(feature(11)).replace('"', "'"),
     '{"features": {}}',

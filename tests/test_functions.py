@@ -146,3 +146,17 @@ def test_randomly_damaged_geojson_is_read_as_the_standard_library_reads_it(spark
         assert (records and len(records)) == (expected and len(expected)), document
         actual = [brute_force.Record(n, **record) for n, record in enumerate(records or [], 1)]
         assert brute_force.accepted(actual) == brute_force.accepted(expected), document
+
+
+def test_geojson_beyond_the_parser_s_limits_keeps_its_places(spark):
+    def beside(element: str) -> str:
+        return geojson("ELEMENT", feature(7)).replace('"ELEMENT"', element)
+
+    deep, long_key = '[{"a":' * 10_000 + '"]"' + "}]" * 10_000, f'{{"{"k" * 60_000}": 1}}'
+    valid = [beside(element) for element in ("9" * 1200, "[" * 1100 + "]" * 1100, deep, long_key)]
+    valid.append(beside(f'{{"geometry": {{"coordinates": {deep}}}, "other": {deep}}}'))
+    valid.append(geojson(None, feature(7, "n" * 21_000_000)))
+    # Made-up damage, in the very parts that the reading leaves out.
+    damaged = [beside(deep.replace('"]"', "tru")), beside(long_key.replace('k"', '\\x"'))]
+    cids = parsed(spark, lambda text: geojson_records(text)["cid"], valid + damaged)
+    assert cids == [[None, "7"]] * len(valid) + [None] * len(damaged)
