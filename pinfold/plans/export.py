@@ -7,6 +7,6 @@ from pinfold.sources.tables import Warehouse
 def export_lists(warehouse: Warehouse, output_folder: str) -> str:
     """Write ``valid_places`` as one CSV output per list, and return where the outputs are.
 
-    They take the place of any earlier export to ``output_folder``, which stays on disk.
+    They take the place of any earlier export to ``output_folder``; other files there stay.
     """
     return write_lists(warehouse.valid.read(), output_folder)

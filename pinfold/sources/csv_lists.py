@@ -1,5 +1,6 @@
 """The CSV export: one output per list, ready for import into another database."""
 
+from fnmatch import fnmatchcase
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from pinfold.functions.lists import FAVOURITE, SAVED, WISHLIST
 from pinfold.session import concurrently
 from pinfold.sources.storage import Folder
-from pinfold.sources.tables import latest_version, next_version
 
 # The name of each output, and the list it holds.
 EXPORTED_LISTS = {"favourites": FAVOURITE, "saved": SAVED, "wishlist": WISHLIST}
 
-_SCHEMA = "cid string, lat double, lon double, name string, owner_id bigint"
+_COLUMNS = {"cid": "string", "lat": "double", "lon": "double", "name": "string", "owner_id": "long"}
+_PART_NAMES = f"part-{'[0-9]' * 6}.csv"
 # By default Spark escapes quotes with a backslash and trims values; RFC 4180 does neither.
 _RFC_4180 = {
     "header": True,
@@ -32,28 +33,43 @@ def select_list(valid: DataFrame, kind: str) -> DataFrame:
 
 
 def write_lists(valid: DataFrame, folder: str) -> str:
-    """Export the lists to a new numbered folder under ``folder``, and return its location.
+    """Export each list to ``<folder>/<list>/part-<n>.csv``, and return the folder.
 
-    The export takes the place of earlier ones once all three outputs are written and its
-    ``_SUCCESS`` marker appears, so no reader sees lists of two different runs.
+    All three lists are written in full before they take the place of an earlier export's files.
+    Nothing is removed: a part that the new export does not need keeps only its header.
     """
-    export = next_version(Folder(valid.sparkSession, folder))
+    export = Folder(valid.sparkSession, folder)
+    with export.staging() as staging:
 
-    def write(name: str, kind: str) -> None:
-        select_list(valid, kind).write.csv((export / name).location, **_RFC_4180)
+        def write(name: str, kind: str) -> None:
+            select_list(valid, kind).write.csv((staging / name).location, **_RFC_4180)
 
-    writes = [partial(write, name, kind) for name, kind in EXPORTED_LISTS.items()]
-    concurrently(valid.sparkSession, *writes)
-    export.mark_complete()
-    return export.location
+        concurrently(export.spark, *[partial(write, *output) for output in EXPORTED_LISTS.items()])
+        swaps = [partial(_replace_parts, export / name, staging / name) for name in EXPORTED_LISTS]
+        concurrently(export.spark, *swaps)
+    return folder
+
+
+def _replace_parts(output: Folder, written: Folder) -> None:
+    output.make()
+    stale = {part for part in output.children() if fnmatchcase(part.name, _PART_NAMES)}
+    parts = [part for part in written.children() if part.name.startswith("part-")]
+    for number, part in enumerate(parts):
+        target = output / f"part-{number:06d}.csv"
+        part.move_file(target)
+        stale.discard(target)
+    for part in stale:
+        part.write_text(",".join(_COLUMNS) + "\n")
 
 
 def read_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the current export under ``folder``, with the ``list_name`` of each."""
-    export = latest_version(Folder(spark, folder))
+    """The rows of the export in ``folder``, with the ``list_name`` of each."""
+    export = Folder(spark, folder)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+    options = {**_RFC_4180, "multiLine": True, "pathGlobFilter": _PART_NAMES}
 
     def read(name: str) -> DataFrame:
-        rows = spark.read.csv((export / name).location, _SCHEMA, multiLine=True, **_RFC_4180)
+        rows = spark.read.csv((export / name).location, schema, **options)
         return rows.select(F.lit(name).alias("list_name"), "*")
 
     # Spark reads empty text as null, but no exported value is null.

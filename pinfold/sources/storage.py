@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,34 @@ class Folder:
         filesystem, path = self._hadoop()
         return filesystem.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the location names a file rather than a folder. It must exist."""
+        if not self.exists():
+            raise FileNotFoundError(self.location)
+        filesystem, path = self._hadoop()
+        return filesystem.getFileStatus(path).isFile()
+
+    def read_text(self) -> str:
+        """The content of the small file at the location."""
+        filesystem, path = self._hadoop()
+        with closing(filesystem.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make the location a small file with this content."""
+        filesystem, path = self._hadoop()
+        with closing(filesystem.create(path)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def move_file(self, target: "Folder") -> None:
+        """Give the file the name ``target`` in one step, in place of any file of that name."""
+        hadoop, (_, path) = self.spark._jvm.org.apache.hadoop.fs, self._hadoop()
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        filesystem, new_path = target._hadoop()
+        context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+        context.rename(filesystem.makeQualified(path), filesystem.makeQualified(new_path), options)
+
     def make(self) -> None:
         """Create the folder and any missing parents."""
         filesystem, path = self._hadoop()
@@ -65,12 +95,26 @@ class Folder:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Folder":
         """Make a new folder on shared storage, which lasts until the application ends."""
-        folder = cls(spark, _shared_location(spark)) / f"pinfold-{uuid.uuid4().hex}"
+        return cls(spark, _shared_location(spark))._until_exit()
+
+    def _until_exit(self) -> "Folder":
+        folder = self / f"pinfold-{uuid.uuid4().hex}"
         filesystem, path = folder._hadoop()
         filesystem.mkdirs(path)
         filesystem.deleteOnExit(path)
         return folder
 
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new hidden subfolder that lasts for the length of a block."""
+        folder = self / f"_staging-{uuid.uuid4().hex}"
+        filesystem, path = folder._hadoop()
+        filesystem.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            filesystem.delete(path, True)
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
@@ -92,7 +136,7 @@ def _shared_location(spark: SparkSession) -> str:
     if not location:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        location = tempfile.mkdtemp(prefix="pinfold-")
+        location = Folder(spark, tempfile.gettempdir())._until_exit().location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(location)
     return location

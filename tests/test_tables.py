@@ -96,7 +96,8 @@ def test_an_inbox_written_twice_as_after_a_lost_task_reads_back_once(spark, tmp_
     files = frame(spark, ARCHIVE_FILES, odd_archive_files())
     for _ in range(2):
         write_inbox(files, str(tmp_path))
-    assert_same_rows(read_inbox(spark, str(tmp_path)).drop("arrived_at"), files.drop("arrived_at"))
+    read_back = read_inbox(spark, str(tmp_path)).select(*files.columns)
+    assert_same_rows(read_back.drop("arrived_at"), files.drop("arrived_at"))
 
 
 def test_any_name_survives_the_export(spark, tmp_path):
@@ -118,9 +119,28 @@ def test_any_name_survives_the_export(spark, tmp_path):
 
 
 def test_a_new_export_takes_the_place_of_the_old(spark, tmp_path):
-    write_lists(frame(spark, VALID, [(1, "old", "wishlist", "A", 1.0, 2.0)]), str(tmp_path))
+    old = [(n, "old", kind, "A", 1.0, 2.0) for n in range(9) for kind in ("wishlist", "favourite")]
+    write_lists(frame(spark, VALID, old).repartition(3), str(tmp_path))
+    unrelated = [tmp_path / "notes.txt", tmp_path / "saved" / "notes.txt"]
+    for path in unrelated:
+        path.write_text("mine")
     rows = [(1, "new", "favourite", "B", 1.0, 2.0), (1, "new", "Saved", "B", 1.0, 2.0)]
-    export = write_lists(frame(spark, VALID, rows), str(tmp_path))
+    write_lists(frame(spark, VALID, rows), str(tmp_path))
+
     assert tuples(read_lists(spark, str(tmp_path))) == [("favourites", "new", 1.0, 2.0, "B", 1)]
-    emptied = [part.read_text() for part in Path(export, "wishlist").glob("*.csv")]
-    assert emptied == ["cid,lat,lon,name,owner_id\n"]
+    parts = {path: path.read_text().splitlines() for path in tmp_path.rglob("*.csv")}
+    assert {lines[0] for lines in parts.values()} == {"cid,lat,lon,name,owner_id"}
+    found = [(path.parent, line) for path, lines in parts.items() for line in lines[1:]]
+    assert found == [(tmp_path / "favourites", "new,1.0,2.0,B,1")]
+    outputs = {"favourites", "saved", "wishlist"}
+    assert {path.parent.name for path in parts} == outputs
+    assert {path.name for path in tmp_path.iterdir()} == {*outputs, "notes.txt"}
+    assert [path.read_text() for path in unrelated] == ["mine", "mine"]
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    valid = frame(spark, VALID, [(1, "old", "saved", "A", 1.0, 2.0)]).repartition(1)
+    write_lists(valid, str(tmp_path))
+    with pytest.raises(PySparkException):
+        write_lists(valid.withColumn("name", F.raise_error("stop").cast("string")), str(tmp_path))
+    assert cids(read_lists(spark, str(tmp_path))) == ["old"]
