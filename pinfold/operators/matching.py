@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.identifiers import is_well_formed_cid, repaired_cid
 from pinfold.functions.text import fold_name
-from pinfold.operators.keyed import descending, first_by, join_summary
-from pinfold.schemas import PLACE
+from pinfold.operators.keyed import descending, first_by, first_per_key, join_summary, prune_to_keys
+from pinfold.schemas import PLACE, TableSpec
 from pinfold.sources.storage import checkpoint
 
 MIN_NEAR_MATCH_LENGTH = 5
 
-_NAME_SECTIONS = 5
+# Names are cut into a few sections, and long sections into more, until none is longer than this.
+_FIRST_SECTIONS, _FURTHER_SECTIONS, _SHORT_SECTION = 5, 24, 64
 
 
 def malformed_cids(history: DataFrame) -> DataFrame:
@@ -31,6 +32,32 @@ def malformed_cids(history: DataFrame) -> DataFrame:
     )
 
 
+def with_spoiled_cids(rows: DataFrame) -> DataFrame:
+    """The rows whose id starts with a number but is not just that, as ``old_cid`` and ``cid``."""
+    renamed = {"old_cid": F.col("cid"), "cid": repaired_cid(F.col("cid"))}
+    return rows.where(_is_repairable()).withColumns(renamed)
+
+
+def merge_repaired(
+    rows: DataFrame, spoiled: DataFrame, spec: TableSpec
+) -> tuple[DataFrame, DataFrame]:
+    """A table with its ``spoiled`` rows repaired, and those rows that lose their key as they were.
+
+    Of rows with one key, that with a clean id stays, or else that with the smallest old one. Only
+    the clean rows that meet a repaired one are shuffled, as long as those are few.
+    """
+    clean, old_key = rows.where(~_is_repairable()), [*spec.key, "old_cid"]
+    taken = prune_to_keys(clean, spoiled, spec.key)
+    firsts = first_per_key(spoiled, spec.key, ["old_cid"])
+    winners = checkpoint(firsts.join(taken, spec.key, "left_anti"))
+    losers = spoiled.join(winners, old_key, "left_anti").withColumn("cid", F.col("old_cid"))
+    return clean.union(winners.select(*spec.columns)), losers.select(*spec.columns)
+
+
+def _is_repairable() -> Column:
+    return F.col("cid").rlike(r"\A[0-9]") & ~is_well_formed_cid(F.col("cid"))
+
+
 def _folded_names(history: DataFrame, *columns: str) -> DataFrame:
     """The ``folded`` name and the ``columns``, once per spelling rather than once per archive."""
     spellings = history.select("name", *columns).distinct()
@@ -72,7 +99,12 @@ def match_by_name(records: DataFrame, history: DataFrame) -> DataFrame:
 def near_matches(
     records: DataFrame, history: DataFrame, min_length: int = MIN_NEAR_MATCH_LENGTH
 ) -> DataFrame:
-    """Every known name that is one edit away from a record's name which itself is unknown."""
+    """Every known name that is one edit away from a record's name which itself is unknown.
+
+    One edit touches one ``section`` of a name and leaves its ``outline``, the text around it, as
+    it was. Both sides narrow the section down as long as the other side has the same outline, so
+    the work grows about linearly with the length of a name.
+    """
     long_enough = F.length("name") >= min_length
     folded = checkpoint(_folded_names(history, "cid"))
     known = folded.withColumnRenamed("folded", "name").where(long_enough)
@@ -81,66 +113,87 @@ def near_matches(
         .where(long_enough)
         .subtract(known.select("name").distinct())
     )
-    lost, known = _sharing_an_outline(lost, known)
-    plausible = known.groupBy("name").agg(
-        F.count_distinct("cid").alias("candidates"), F.min("cid").alias("cid")
-    )
-    lost_keys = lost.select(F.col("name").alias("lost_name"), _edit_keys("lost", "known"))
-    known_keys = plausible.select(
-        F.col("name").alias("known_name"), "candidates", "cid", _edit_keys("known", "lost")
-    )
+    lost_sections, known_sections = _whole_names(lost, [-1, 0, 1]), _whole_names(known, [0])
+    sections = _FIRST_SECTIONS
+    while True:
+        lost_sections, known_sections = _narrow(lost_sections, known_sections, sections)
+        if not known_sections.where(F.col("length") > _SHORT_SECTION).count():
+            break
+        sections = _FURTHER_SECTIONS
+
     # Spark sizes the keys by the few names they come from, and would broadcast them.
-    return (
-        lost_keys.join(known_keys.hint("merge"), "edit")
-        .drop("edit")
-        .where(F.levenshtein("lost_name", "known_name", 1) == 1)
+    pairs = checkpoint(
+        _edit_keys(lost_sections, "lost", "known")
+        .join(_edit_keys(known_sections, "known", "lost").hint("merge"), ["outline", "edit"])
+        .where(F.levenshtein("lost_section", "known_section") == 1)
+        .select("lost_id", "known_id")
         .distinct()
     )
+    lost_names = lost.select(F.md5("name").alias("lost_id"), F.col("name").alias("lost_name"))
+    known_names = known.select(F.md5("name").alias("known_id"), F.col("name"), "cid")
+    candidates = (
+        prune_to_keys(known_names, pairs, ["known_id"])
+        .groupBy("known_id", F.col("name").alias("known_name"))
+        .agg(F.count_distinct("cid").alias("candidates"), F.min("cid").alias("cid"))
+    )
+    named = join_summary(pairs.join(lost_names, "lost_id"), candidates, "known_id")
+    return named.select("lost_name", "known_name", "candidates", "cid")
+
+
+def _whole_names(names: DataFrame, length_changes: list[int]) -> DataFrame:
+    """Each name as its only section. ``length`` is always that of the known name's section."""
+    length = F.length("name") + F.col("change")
+    return names.withColumn("change", F.explode(F.lit(length_changes))).select(
+        F.md5("name").alias("id"),
+        length.cast("string").alias("outline"),
+        F.col("name").alias("section"),
+        length.cast("long").alias("length"),
+    )
 
 
-def _sharing_an_outline(lost: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spare the keys per character for the names that resemble none on the other side."""
-
-    def met_by(outlined: DataFrame, other: DataFrame) -> DataFrame:
-        return join_summary(outlined, other.select("outline").distinct(), "outline", "left_semi")
-
-    lost = lost.select("*", _outlines(length_change=1))
-    known = checkpoint(met_by(known.select("*", _outlines(length_change=0)), lost))
-    return met_by(lost, known).drop("outline").distinct(), known.drop("outline")
-
-
-def _outlines(length_change: int) -> Column:
-    """One row per section of ``name``: a digest of all the text outside that section.
-
-    One edit touches one section, so it leaves one outline as it was. The sections are those of a
-    name that is up to ``length_change`` characters longer or shorter.
-    """
-
-    def at_length(length: Column) -> Column:
-        def without(section: Column) -> Column:
-            start, end = (F.floor(length * cut / _NAME_SECTIONS) for cut in (section, section + 1))
-            return F.xxhash64(length, F.left("name", start), F.right("name", length - end))
+def _narrow(lost: DataFrame, known: DataFrame, sections: int) -> tuple[DataFrame, DataFrame]:
+    """Cut each section into smaller ones, and keep those whose outline both sides have."""
+
+    def cut(rows: DataFrame) -> DataFrame:
+        length, number = F.col("length"), F.col("number")
+        start, end = (F.floor(length * edge / sections) for edge in (number, number + 1))
+        before, after = F.left("section", start), F.right("section", length - end)
+        own_length = F.length("section") - start - (length - end)
+        return (
+            rows.withColumn("number", F.explode(F.lit(list(range(sections)))))
+            .where(end > start)
+            .select(
+                "id",
+                F.md5(F.concat_ws(",", "outline", number, before, after)).alias("outline"),
+                F.substr("section", start + 1, own_length).alias("section"),
+                (end - start).alias("length"),
+            )
+        )
 
-        return F.transform(F.lit(list(range(_NAME_SECTIONS))), without)
+    def met_by(rows: DataFrame, other: DataFrame) -> DataFrame:
+        met = join_summary(rows, other.select("outline").distinct(), "outline", "left_semi")
+        return checkpoint(met.distinct())
 
-    lengths = F.sequence(F.length("name") - length_change, F.length("name") + length_change)
-    return F.explode(F.flatten(F.transform(lengths, at_length))).alias("outline")
+    known = met_by(cut(known), cut(lost))
+    return met_by(cut(lost), known), known
 
 
-def _edit_keys(side: str, other_side: str) -> Column:
-    """One row per single edit of ``name``: a digest of its kind and of the text around it.
+def _edit_keys(sections: DataFrame, side: str, other_side: str) -> DataFrame:
+    """One row per single edit of a section: a digest of its kind and of the text around it.
 
-    Names of the two sides share a key only if they are one edit apart, so joining on the key
+    Sections of the two sides share a key only if they are one edit apart, so joining on the key
     makes no pair that is not part of the answer.
     """
-    name, length = F.col("name"), F.length("name")
+    text, length = F.col("section"), F.length("section")
 
     def keys_at(position: Column) -> Column:
         def key(kind: str, rest_from: Column) -> Column:
-            return F.xxhash64(F.lit(kind), F.left(name, position), F.substr(name, rest_from))
+            return F.xxhash64(F.lit(kind), F.left(text, position), F.substr(text, rest_from))
 
         gap = F.array(key(f"only in {other_side}", position + 1))
         character = F.array(key("replaced", position + 2), key(f"only in {side}", position + 2))
         return F.when(position < length, F.concat(gap, character)).otherwise(gap)
 
-    return F.explode(F.flatten(F.transform(F.sequence(F.lit(0), length), keys_at))).alias("edit")
+    edits = F.explode(F.flatten(F.transform(F.sequence(F.lit(0), length), keys_at)))
+    keyed = sections.select("id", "section", "outline", edits)
+    return keyed.toDF(f"{side}_id", f"{side}_section", "outline", "edit")

@@ -137,9 +137,13 @@ class OrderedGroups:
     def _partition(self) -> list[str]:
         return [*self.group] if self.in_cut_group is None else [*self.group, _SLICE]
 
+    def slice_window(self) -> WindowSpec:
+        """The ordered window over ``rows`` that ends wherever a group is cut."""
+        return Window.partitionBy(*self._partition).orderBy(*self.order)
+
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan."""
-        window = Window.partitionBy(*self._partition).orderBy(*self.order)
+        window = self.slice_window()
         rows = self.rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
         if self.in_cut_group is None:
             return replace(self, rows=rows)

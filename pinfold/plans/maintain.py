@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinfold.operators.keyed import join_summary, prune_to_keys
+from pinfold.operators.matching import merge_repaired, with_spoiled_cids
 from pinfold.operators.positions import with_swapped_axes
-from pinfold.schemas import LOOKUP
+from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings, promote
+from pinfold.plans.publish import publish_records
+from pinfold.schemas import HISTORY, LOOKUP, PLACE, VALID, TableSpec
+from pinfold.session import concurrently
 from pinfold.sources.storage import checkpoint
-from pinfold.sources.tables import Warehouse
+from pinfold.sources.tables import Table, Warehouse
 
 
 def repair_lookup_axes(warehouse: Warehouse) -> DataFrame:
@@ -21,6 +26,35 @@ def repair_lookup_axes(warehouse: Warehouse) -> DataFrame:
     return rows
 
 
+def merge_split_places(
+    warehouse: Warehouse, settings: PromotionSettings = DEFAULT_PROMOTION
+) -> DataFrame:
+    """Repair spoiled ids in the history and ``valid_places``, and return the latter as written.
+
+    Places whose history changes are published anew. Rows that lose their key to another go to the
+    quarantine tables ``merged_extracted_places`` and ``merged_valid_places``.
+    """
+
+    def repair(table: Table, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+        spoiled = checkpoint(with_spoiled_cids(table.read()))
+        repaired, losers = merge_repaired(table.read(), spoiled, spec)
+        warehouse.quarantine(f"merged_{spec.name}", losers)
+        return repaired, spoiled
+
+    (history, spoiled), (valid, _) = concurrently(
+        warehouse.spark,
+        lambda: repair(warehouse.history, HISTORY),
+        lambda: repair(warehouse.valid, VALID),
+    )
+    touched = spoiled.select(*PLACE).distinct()
+    records = promote(prune_to_keys(history, touched, PLACE), warehouse.lookup.read(), settings)
+    republished = checkpoint(join_summary(records, touched, PLACE))
+    # The history comes last: once it is repaired, a repeated run finds no place to publish.
+    written = publish_records(warehouse, republished, stored=valid)
+    warehouse.history.replace(history)
+    return written
+
+
 def consolidate(warehouse: Warehouse) -> list[str]:
     """Rewrite each table as one version, and return the folders that this makes superfluous.
 

@@ -15,13 +15,17 @@ from pinfold.sources.tables import Warehouse
 INCOMPLETE_RECORDS = "incomplete_records"
 
 
-def publish_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def publish_records(
+    warehouse: Warehouse, records: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
     """Merge checkpointed records into ``valid_places`` and return the table as written.
 
-    Records that lack a required value, usually the name, are quarantined instead.
+    Records that lack a required value, usually the name, are quarantined instead. ``stored`` may
+    give the rows to merge them into, in place of the table's own.
     """
     records = records.select(*VALID.columns)
-    merged = upsert(warehouse.valid.read(), records.where(~is_incomplete(VALID)))
+    stored = warehouse.valid.read() if stored is None else stored
+    merged = upsert(stored, records.where(~is_incomplete(VALID)))
     written, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.valid.replace(merged),
@@ -30,6 +34,16 @@ def publish_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return written
 
 
+def amend_records(warehouse: Warehouse, records: DataFrame) -> None:
+    """Like ``publish_records``, for a few: only they are written, not the whole table."""
+    records = records.select(*VALID.columns)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.valid.amend(records.where(~is_incomplete(VALID))),
+        lambda: warehouse.quarantine(INCOMPLETE_RECORDS, records.where(is_incomplete(VALID))),
+    )
+
+
 def publish(warehouse: Warehouse, settings: PromotionSettings = DEFAULT_PROMOTION) -> DataFrame:
     """Promote the whole history into ``valid_places``, deleting nothing."""
     records = promote(warehouse.history.read(), warehouse.lookup.read(), settings)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pinfold.functions.lists import FAVOURITE, SAVED
 from pinfold.operators import explanations, promotion
 from pinfold.operators.promotion import PromotionSettings
-from pinfold.plans import derive, load, publish
+from pinfold.plans import derive, load, maintain, publish
 from pinfold.queries.inputs import read_tables
 from pinfold.schemas import HISTORY, LISTED_PLACE, LOOKUP, STAGED, VALID
 from pinfold.sources.tables import Warehouse, read_table
@@ -47,6 +47,11 @@ def promote_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_and_publish(warehouse, read_table(spark, data_dir, STAGED))
 
 
+def merge_split_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``valid_places`` after spoiled ids have been repaired and the places they split merged."""
+    return maintain.merge_split_places(Warehouse.trial(spark, data_dir))
+
+
 def promote_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """``valid_places`` rebuilt as if promotion had run after every archive."""
     return derive.replayed_places(Warehouse.trial(spark, data_dir))

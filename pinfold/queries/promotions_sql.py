@@ -124,3 +124,29 @@ LEFT JOIN (
 ) w USING (owner_id, cid)
 WHERE reason IS NOT NULL
 """
+
+_CLEAN_CID = "coalesce(nullif(regexp_extract(cid, '^0*([0-9]+)', 1), ''), cid)"
+
+
+def _with_clean_cids(table: str, rest_of_key: str) -> str:
+    return f"""(
+    SELECT * EXCLUDE (old_cid)
+    FROM (SELECT * REPLACE ({_CLEAN_CID} AS cid), cid AS old_cid FROM {table})
+    QUALIFY row_number() OVER (PARTITION BY cid, {rest_of_key} ORDER BY old_cid <> cid, old_cid) = 1
+    )"""
+
+
+MERGE_SPLIT_PLACES = f"""
+WITH history AS {_with_clean_cids("extracted_places", "type, archive_id")},
+touched AS (
+    SELECT owner_id, clean AS cid
+    FROM (SELECT *, {_CLEAN_CID} AS clean FROM extracted_places) WHERE cid <> clean
+), named AS (
+    SELECT {_RECORD} FROM {best_records("history")} SEMI JOIN touched USING (owner_id, cid)
+    WHERE {LOCATED} AND name IS NOT NULL
+)
+SELECT * FROM {_with_clean_cids("valid_places", "owner_id, type")}
+ANTI JOIN named USING (owner_id, cid, type)
+UNION ALL
+SELECT * FROM named
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinfold.operators import duplicates, matching, positions, reports
+from pinfold.operators import duplicates, matching, neighbours, positions, reports
 from pinfold.plans import maintain
 from pinfold.plans.analyze import analyze
 from pinfold.plans.export import export_lists
@@ -84,3 +84,8 @@ def malformed_cids(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_place_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published place ids, grouped by the venue they denote."""
     return duplicates.duplicate_clusters(read_table(spark, data_dir, VALID))
+
+
+def nearby_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each published place, the five nearest others that its owner keeps."""
+    return neighbours.nearest_places(read_table(spark, data_dir, VALID))

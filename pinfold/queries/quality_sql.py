@@ -5,6 +5,7 @@ from pinfold.queries.common_sql import (
     LOCATED,
     NEWEST_FIRST,
     PLACE_URL,
+    PRIORITY,
     SOUND,
     distance_m,
     without_nan,
@@ -154,3 +155,19 @@ WITH RECURSIVE points AS (
 )
 SELECT cid, min(other) AS cluster_cid, count(*) AS cluster_size FROM reached GROUP BY cid
 """
+
+NEARBY_PLACES = f"""
+WITH places AS (
+    FROM valid_places WHERE {SOUND}
+    QUALIFY row_number() OVER (PARTITION BY owner_id, cid ORDER BY {PRIORITY}, type) = 1
+), pairs AS (
+    SELECT owner_id, a.cid, b.cid AS neighbour_cid, b.type AS neighbour_type,
+        {distance_m("a", "b")} AS distance_m
+    FROM places a JOIN places b USING (owner_id) WHERE a.cid <> b.cid
+)
+SELECT owner_id, cid,
+    (row_number() OVER (PARTITION BY owner_id, cid ORDER BY round(distance_m), neighbour_cid))::INT
+        AS neighbour_no,
+    neighbour_cid, neighbour_type, distance_m
+FROM pairs QUALIFY neighbour_no <= 5
+"""

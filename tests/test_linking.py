@@ -9,7 +9,10 @@ import pytest
 from pinfold.operators.components import connected_components
 from pinfold.operators.duplicates import duplicate_clusters, venue_links
 from pinfold.operators.matching import near_matches
+from pinfold.operators.neighbours import nearest_places
+from pinfold.operators.ordered import LARGE_GROUP_SETTING
 from pinfold.schemas import HISTORY, VALID
+from pinfold.session import configured
 from tests.brute_force import one_edit_apart
 from tests.helpers import assert_same_rows, frame, tuples
 
@@ -96,3 +99,32 @@ def test_every_name_one_edit_away_is_found(spark):
         if min(len(lost), len(name)) >= 5 and one_edit_apart(lost, name)
     ]
     assert_same_rows(near_matches(records, history).select("lost_name", "known_name"), expected)
+
+
+def test_edits_are_found_anywhere_in_very_long_names(spark):
+    name, repetitive = "".join(random.Random(0).choices("abcé", k=40_000)), "z" * 40_000
+    lost = [name[1:], name + "x", name[:8000] + "x" + name[8000:]]
+    lost.append(name[:31_337] + "x" + name[31_338:])
+    pairs = [*((one, name) for one in lost), (repetitive[1:], repetitive)]
+    rows = [(1, "1", "saved", known, None, None, 1, 1) for known in (name, repetitive)]
+    names = [(one,) for one, _ in pairs] + [(name[2:],), ("x" + name[:-1],)]
+    found = near_matches(spark.createDataFrame(names, "name string"), frame(spark, HISTORY, rows))
+    assert_same_rows(found.select("lost_name", "known_name"), pairs)
+
+
+def test_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark):
+    rng = random.Random(0)
+    spots = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)]
+    spots += [(90 - rng.random() * 50 * METRE, rng.uniform(-180, 180)) for _ in range(100)]
+    spots += [(5.0, (rng.uniform(-1, 1) * 300 * METRE) % 360 - 180) for _ in range(100)]
+    spots += [(7 + rng.random() * 3 * METRE, 7.0) for _ in range(100)] + [(7.0, 7.0)] * 100
+    rows = [(1, str(rng.random()), "saved", "", *spot) for spot in spots]
+    rows += [(2, "a", "saved", "", 1.0, 1.0), (2, "b", "saved", "", -1.0, -179.0)]
+    expected = []
+    for row in rows:
+        others = [other for other in rows if other[0] == row[0] and other is not row]
+        ranked = sorted((round(metres_between(row[4:], other[4:])), other[1]) for other in others)
+        expected += [(*row[:2], number, cid) for number, (_, cid) in enumerate(ranked[:5], 1)]
+    with configured(spark, {LARGE_GROUP_SETTING: 100}):
+        found = nearest_places(frame(spark, VALID, [*rows, (3, "alone", "saved", "", 1.0, 1.0)]))
+    assert_same_rows(found.select("owner_id", "cid", "neighbour_no", "neighbour_cid"), expected)
