@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from pinfold.operators import loading
 from pinfold.operators.constraints import is_incomplete
+from pinfold.operators.keyed import prune_to_keys
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings, promote_touched
-from pinfold.plans.publish import publish_records
+from pinfold.plans.contenders import contenders_near
+from pinfold.plans.publish import amend_records
 from pinfold.schemas import HISTORY, LOOKUP, VALID
 from pinfold.session import concurrently
 from pinfold.sources.storage import checkpoint
@@ -42,13 +44,19 @@ def load_places(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def load_and_publish(
     warehouse: Warehouse, staged: DataFrame, settings: PromotionSettings = DEFAULT_PROMOTION
 ) -> DataFrame:
-    """Load a batch, publish only the places that gained rows, and return their records."""
+    """Load a batch, publish only the places that gained rows, and return their records.
+
+    This reads the compact history of the batch's owners and writes only the records it returns.
+    """
     unseen = _screen_places(warehouse, staged)
-    records = checkpoint(
-        promote_touched(warehouse.history.read(), unseen, warehouse.lookup.read(), settings)
+    stored, lookup = concurrently(
+        warehouse.spark,
+        lambda: contenders_near(warehouse, unseen, "owner_id", settings),
+        lambda: prune_to_keys(warehouse.lookup.read(), unseen, ["cid"]),
     )
+    records = checkpoint(promote_touched(stored, unseen, lookup, settings))
     # The history comes last: once it has the rows, a repeated run finds nothing to publish.
-    publish_records(warehouse, records)
+    amend_records(warehouse, records)
     warehouse.history.append(unseen)
     return records
 

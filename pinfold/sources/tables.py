@@ -8,18 +8,20 @@ is ever deleted. Each table must have one writer at a time.
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pinfold.operators.keyed import first_per_key
 from pinfold.schemas import ARCHIVES, HISTORY, LOOKUP, VALID, TableSpec
 from pinfold.sources.storage import Folder
 
 MAIN_TABLES = (ARCHIVES, HISTORY, VALID, LOOKUP)
 
 _VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})(?:-(?P<kind>[a-z]+)(?:-(?P<batch>.+))?)?")
-_WHOLE, _ADDED = "whole", "added"
+_WHOLE, _ADDED, _AMENDED = "whole", "added", "amended"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,15 +39,20 @@ def _label(version: Folder, part: str) -> str | None:
     return _VERSION_NAME.fullmatch(version.name)[part]
 
 
-def latest_version(folder: Folder) -> Folder:
-    """The newest numbered subfolder that was written to the end."""
-    for version in _versions(folder):
-        if version.is_complete():
-            return version
-    raise FileNotFoundError(f"nothing has been written to {folder.location}")
+def batch_name(version: Folder) -> str | None:
+    """The name of the batch that a version was appended as."""
+    return _label(version, "batch")
 
 
-def next_version(folder: Folder, *labels: str) -> Folder:
+def read_parts(spark: SparkSession, parts: list[Folder], schema: StructType | None) -> DataFrame:
+    """The rows in some Parquet locations. With a ``schema`` there need not be any."""
+    if not parts:
+        return empty_frame(spark, schema)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*[part.location for part in parts])
+
+
+def _next_version(folder: Folder, *labels: str) -> Folder:
     """A subfolder that is numbered above all others."""
     last = max((int(_label(version, "number")) for version in _versions(folder)), default=0)
     return folder / "-".join([f"{last + 1:08d}", *labels])
@@ -56,12 +63,14 @@ class Table:
     """The newest whole version in a folder, plus the rows added since.
 
     ``seed`` is read-only Parquet data that stands in until a whole version has been written.
-    A table with a ``schema`` reads as empty before its first write.
+    A table with a ``schema`` reads as empty before its first write, and one with a ``key`` can be
+    amended.
     """
 
     folder: Folder
     schema: StructType | None = None
     seed: Sequence[Folder] = ()
+    key: Sequence[str] = ()
 
     def parts(self) -> list[Folder]:
         """The Parquet locations that hold the table's rows now."""
@@ -75,25 +84,47 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned frame."""
-        return self._scan(self.parts(), self.schema)
+        parts = self.parts()
+        amendments = [part for part in parts if part.name.endswith(f"-{_AMENDED}")]
+        rows = self._scan([part for part in parts if part not in amendments], self.schema)
+        if not amendments:
+            return rows
+        aged = [
+            self._scan([part], self.schema).withColumn("_age", F.lit(age))
+            for age, part in enumerate(amendments)
+        ]
+        amended = reduce(DataFrame.union, aged)
+        newest = first_per_key(amended, self.key, ["_age"]).drop("_age")
+        return newest.unionByName(rows.join(amended, list(self.key), "left_anti"))
 
     def read_added(self, schema: StructType | None = None) -> DataFrame:
         """Only the rows appended since the last whole version, or since the seed."""
         added = [version for version in self._live_versions() if _label(version, "kind") == _ADDED]
         return self._scan(added, schema or self.schema)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add rows and return them as written. A named ``batch`` is added at most once."""
         if batch is None:
-            return self._write(rows, _ADDED)
+            return self._write(rows, [_ADDED], partition_by)
         for version in _versions(self.folder):
             if _label(version, "batch") == batch and version.is_complete():
                 return self._scan([version], rows.schema)
-        return self._write(rows, _ADDED, batch)
+        return self._write(rows, [_ADDED, batch], partition_by)
+
+    def amend(self, rows: DataFrame) -> DataFrame:
+        """Add rows in place of any with their keys, without rewriting the others.
+
+        Readers merge the amendments in until the next ``replace``.
+        """
+        if not self.key:
+            raise ValueError("only a table with a key can be amended")
+        return self._write(rows, [_AMENDED])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        return self._write(rows, _WHOLE)
+        return self._write(rows, [_WHOLE])
 
     def superseded(self) -> list[str]:
         """Locations that no reader needs any more, for whoever applies a retention policy."""
@@ -110,21 +141,19 @@ class Table:
                 break
         return live
 
-    def _write(self, rows: DataFrame, *labels: str) -> DataFrame:
-        version = next_version(self.folder, *labels)
-        rows.write.parquet(version.location)
+    def _write(
+        self, rows: DataFrame, labels: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        version = _next_version(self.folder, *labels)
+        rows.write.parquet(version.location, partitionBy=list(partition_by) or None)
         # Spark has left the marker already, unless the cluster turns it off.
         version.mark_complete()
         return self._scan([version], rows.schema)
 
     def _scan(self, parts: list[Folder], schema: StructType | None) -> DataFrame:
-        spark = self.folder.spark
-        if parts:
-            reader = spark.read.schema(schema) if schema else spark.read
-            return reader.parquet(*[part.location for part in parts])
-        if schema is None:
+        if not parts and schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.location}")
-        return empty_frame(spark, schema)
+        return read_parts(self.folder.spark, parts, schema)
 
 
 def find_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> Table:
@@ -137,7 +166,7 @@ def find_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> Table:
     seed = [plain] if plain.exists() else []
     if not seed and not root.exists():
         raise FileNotFoundError(data_dir)
-    return Table(root / spec.name, spec.schema, seed)
+    return Table(root / spec.name, spec.schema, seed, spec.key)
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -167,7 +196,7 @@ class Warehouse:
             location = (locations or {}).get(spec.name)
             folder = Folder(spark, location) if location else self.root / spec.name
             seed = find_table(spark, seed_dir, spec).parts() if seed_dir and spec in seeded else ()
-            return Table(folder, spec.schema, seed)
+            return Table(folder, spec.schema, seed, spec.key)
 
         self.archives = table(ARCHIVES)
         self.history = table(HISTORY)
