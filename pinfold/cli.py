@@ -60,10 +60,11 @@ def _batch(args: Arguments, spec: TableSpec) -> DataFrame:
 
 
 def _run(args: Arguments) -> DataFrame:
-    """Register, load and publish a folder of archives."""
-    warehouse = _warehouse(args)
-    elt.run(warehouse, args.inbox, _extraction(args), _promotion(args), args.export_to)
-    return warehouse.report("elt").read()
+    """Register, load and publish a folder of archives, or one archive."""
+    warehouse, links = _warehouse(args), Links(place_prefix=args.place_url)
+    settings = (_extraction(args), _promotion(args))
+    elt.run(warehouse, args.inbox, *settings, args.export_to, args.list_incomplete, links)
+    return warehouse.report(elt.TOTALS).read()
 
 
 def _catch_up(args: Arguments) -> DataFrame:
@@ -133,6 +134,11 @@ def _repair_lookup(args: Arguments) -> DataFrame:
     return maintain.repair_lookup_axes(_warehouse(args)).where("repaired")
 
 
+def _merge_split_places(args: Arguments) -> DataFrame:
+    """Repair spoiled place ids, merge the places that they split and publish those anew."""
+    return maintain.merge_split_places(_warehouse(args), _promotion(args))
+
+
 def _consolidate(args: Arguments) -> str:
     """Rewrite each table as one version and list the folders that are then superfluous."""
     return "\n".join(maintain.consolidate(_warehouse(args)))
@@ -193,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add(_run, [tables, reading, promoting], "inbox")
     run.add_argument("--export-to", help="also write the CSV lists to this folder")
+    run.add_argument(
+        "--list-incomplete", action="store_true", help="also list nameless and unlocated places"
+    )
     catch_up = add(_catch_up, [tables, reading, promoting], "inbox")
     stream = add(_stream, [tables], "feed")
     stream.add_argument("name", choices=_FEED_STREAMS)
@@ -206,10 +215,12 @@ def _parser() -> argparse.ArgumentParser:
     publishing = add(_publish, [tables, promoting])
     publishing.add_argument("--per-owner", action="store_true", help="all or nothing per owner")
     analysis = add(_analyze, [tables], "output")
-    analysis.add_argument("--place-url", default=DEFAULT_LINKS.place_prefix, help="link prefix")
+    for linking in (run, analysis):
+        linking.add_argument("--place-url", default=DEFAULT_LINKS.place_prefix, help="link prefix")
     add(_export, [tables], "output")
     add(_derive, [tables, promoting]).add_argument("name", choices=_DERIVED_TABLES)
     add(_repair_lookup, [tables])
+    add(_merge_split_places, [tables, promoting])
     add(_consolidate, [tables])
     query = add(_query, [])
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

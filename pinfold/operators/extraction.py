@@ -1,13 +1,14 @@
 """From archive files to place rows.
 
 A file stays one row until its verdict is known, so it gives all its places or none without a
-shuffle, and the same code serves batches and streams.
+shuffle, and the same code serves batches and streams. Only an archive with much text takes a row
+per member, and only those rows are brought together again for their verdict.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinfold.functions.identifiers import CID_URL_MARKER, content_hash
@@ -24,9 +25,12 @@ from pinfold.operators.converters import (
     record_counts,
 )
 from pinfold.operators.extractors import DEFAULT_EXTRACTORS, Extractor, unpack
+from pinfold.operators.keyed import first_by
+from pinfold.schemas import ON_DISK
+from pinfold.sources.storage import checkpoint
 
 # The statuses of an archive, besides "ok" and "unsupported".
-UNDATED, UNREADABLE = "undated", "unreadable"
+UNDATED, UNREADABLE, OVERSIZED_MEMBER = "undated", "unreadable", "oversized_member"
 MISSING_MEMBER, MALFORMED_MEMBER = "missing_member", "malformed_member"
 
 
@@ -78,12 +82,21 @@ DEFAULT_EXTRACTION = ExtractionSettings()
 
 def identify(files: DataFrame) -> DataFrame:
     """Add each file's content ``hash``, and the ``created_at`` that its path states, if any."""
-    return files.withColumns({"hash": content_hash("content"), "created_at": export_time("path")})
+    known = [F.col(ON_DISK)["hash"]] if ON_DISK in files.columns else []
+    digest = F.coalesce(*known, content_hash("content"))
+    return files.withColumns({"hash": digest, "created_at": export_time("path")})
 
 
 def _opening_fault() -> Column:
-    unsupported = F.when(F.col("extractor").isNull(), UNSUPPORTED)
-    return unsupported.when(F.col("entries").isNull(), UNREADABLE)
+    return (
+        F.when(F.col("extractor").isNull(), UNSUPPORTED)
+        .when(F.col("oversized").isNotNull(), OVERSIZED_MEMBER)
+        .when(F.col("entries").isNull(), UNREADABLE)
+    )
+
+
+def _is_in_this_row(member_no: Column | int) -> Column:
+    return F.col("part").isNull() | (F.col("part") == member_no)
 
 
 def open_archives(
@@ -98,19 +111,21 @@ def open_archives(
             strip_bom(entry["text"]).alias("content"),
         )
 
+    members = F.zip_with(F.lit(list(names)), "entries", member)
     added = {
-        "members": F.zip_with(F.lit(list(names)), "entries", member),
+        "members": F.filter(members, lambda _, member_no: _is_in_this_row(member_no)),
         "status": F.coalesce(_opening_fault(), F.lit(OK)),
+        "member": F.col("oversized"),
     }
     return unpack(files, names, extractors).withColumns(added).drop("entries")
 
 
-def inspect(files: DataFrame, settings: ExtractionSettings = DEFAULT_EXTRACTION) -> DataFrame:
-    """Identify, open and parse each file in one pass over its bytes.
+def inspect_parts(files: DataFrame, settings: ExtractionSettings = DEFAULT_EXTRACTION) -> DataFrame:
+    """Identify, open and parse each file in one pass over its bytes. Undated files stay closed.
 
     Replaces ``content`` by ``hash``, ``created_at``, ``extractor``, a ``status``, the ``member``
     or ``error`` behind a fault, and ``lists``: the records of each member, null unless the
-    status is ``ok``.
+    status is ``ok``. A row that is only one ``part`` of a file has the status of that part.
     """
 
     def parsed(index: int, name: str) -> Column:
@@ -122,39 +137,75 @@ def inspect(files: DataFrame, settings: ExtractionSettings = DEFAULT_EXTRACTION)
             records.alias("records"),
         )
 
-    def first_member_without(values: Column) -> Column:
+    def first_member(is_at_fault: Callable[[int], Column]) -> Column:
         members = enumerate(settings.members)
-        return F.coalesce(*[F.when(values[index].isNull(), name) for index, name in members])
+        return F.coalesce(*[F.when(is_at_fault(index), name) for index, name in members])
 
-    missing = first_member_without(F.col("entries"))
-    malformed = first_member_without(F.col("lists.records"))
+    missing = first_member(lambda index: F.col("entries")[index].isNull())
+    malformed = first_member(lambda at: F.col("lists.records")[at].isNull() & _is_in_this_row(at))
+    is_dated, status = F.col("created_at").isNotNull(), F.col("status")
     verdict = F.coalesce(
-        F.when(F.col("created_at").isNull(), UNDATED),
+        F.when(~is_dated, UNDATED),
         _opening_fault(),
         F.when(missing.isNotNull(), MISSING_MEMBER).when(malformed.isNotNull(), MALFORMED_MEMBER),
         F.lit(OK),
     )
-    status = F.col("status")
     at_fault = F.when(status == MISSING_MEMBER, missing).when(status == MALFORMED_MEMBER, malformed)
+    lists = F.filter("lists", lambda member: _is_in_this_row(member["member_no"]))
+    outcome = {"member": F.coalesce(at_fault, "oversized"), "lists": F.when(status == OK, lists)}
     return (
-        unpack(identify(files), settings.members, settings.extractors)
+        unpack(identify(files), settings.members, settings.extractors, only=is_dated)
         .withColumn("lists", F.array(*[parsed(*member) for member in enumerate(settings.members)]))
         .withColumn("status", verdict)
-        .withColumns({"member": at_fault, "lists": F.when(status == OK, F.col("lists"))})
-        .drop("entries")
+        .withColumns(outcome)
+        .drop("entries", "oversized")
     )
 
 
+def _first_fault() -> Column:
+    return first_by([(F.col("status") == OK).alias("is_ok"), "part"], "status", "member")
+
+
+def file_verdicts(parts: DataFrame) -> DataFrame:
+    """Each file's ``status``, the ``member`` at fault and its ``created_at``."""
+    verdicts = parts.groupBy("file_id", "path", "created_at").agg(_first_fault().alias("verdict"))
+    return verdicts.select("file_id", "verdict.status", "verdict.member", "created_at")
+
+
+def settle(parts: DataFrame) -> DataFrame:
+    """Give all parts of a file the status of its first faulty one. Pass a checkpoint or a table."""
+    is_divided = F.col("part").isNotNull()
+    if not parts.where(is_divided & (F.col("status") != OK)).count():
+        return parts
+    verdict = _first_fault().over(Window.partitionBy("file_id", "path", "hash"))
+    judged = (
+        parts.where(is_divided)
+        .withColumns({"status": verdict["status"], "member": verdict["member"]})
+        .withColumn("lists", F.when(F.col("status") == OK, F.col("lists")))
+    )
+    return parts.where(~is_divided).union(checkpoint(judged))
+
+
+def inspect(files: DataFrame, settings: ExtractionSettings = DEFAULT_EXTRACTION) -> DataFrame:
+    """A checkpoint of the settled rows of ``inspect_parts``."""
+    return settle(checkpoint(inspect_parts(files, settings)))
+
+
+def one_per_file(inspected: DataFrame) -> DataFrame:
+    """The first row of each file, for when only the file's own columns matter."""
+    return inspected.where(_is_in_this_row(0))
+
+
 def faulty_files(inspected: DataFrame) -> DataFrame:
     """The files that give no places, each with the reason."""
-    reason = ["status", "member", "error"]
-    return inspected.where(F.col("status") != OK).select("file_id", "owner_id", "path", *reason)
+    faulty = one_per_file(inspected).where(F.col("status") != OK)
+    return faulty.select("file_id", "owner_id", "path", "status", "member", "error")
 
 
 def undated_files(identified: DataFrame) -> DataFrame:
     """The files with no export time, in the shape of ``faulty_files``."""
     nothing = F.lit(None).cast("string")
-    reason = {"status": F.lit(UNDATED), "member": nothing, "error": nothing}
+    reason = {"part": F.lit(0), "status": F.lit(UNDATED), "member": nothing, "error": nothing}
     return faulty_files(identified.where(F.col("created_at").isNull()).withColumns(reason))
 
 

@@ -1,5 +1,6 @@
 """Opening archives on the executors. Spark has no reader for files inside archives."""
 
+import codecs
 import gzip
 import io
 import sys
@@ -12,26 +13,30 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
+
+from pinfold.schemas import MAX_VALUE_BYTES, ON_DISK
+from pinfold.sources.filesystems import open_seekable
 
 # Sent to the executors with the job, so that they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A Spark row holds at most 2 GiB. An archive whose requested members unpack to more than this
-# is reported as unreadable, which also keeps a decompression bomb from taking an executor down.
-MAX_UNPACKED_BYTES = 512 << 20
-
 _READ_BYTES = 1 << 20
-_OUTPUT_BATCH_BYTES = 32 << 20
+# Rows are sent on in batches of this size, and an archive with more text takes a row per member.
+_BATCH_BYTES = 32 << 20
 
 Entry = tuple[str, Callable[[], BinaryIO]]
 
-_ENTRY = StructType([StructField("entry_name", StringType()), StructField("text", StringType())])
-_UNPACKED = StructType(
-    [StructField("entries", ArrayType(_ENTRY)), StructField("error", StringType())]
+_ENTRY = StructType().add("entry_name", "string").add("text", "string")
+_UNPACKED = (
+    StructType()
+    .add("part", "integer")
+    .add("entries", ArrayType(_ENTRY))
+    .add("error", "string")
+    .add("oversized", "string")
 )
 
 
@@ -39,23 +44,23 @@ _UNPACKED = StructType(
 class Extractor:
     """Opens the archives whose path ends in ``suffix``.
 
-    ``entries`` takes an archive's bytes and yields, in the archive's order, each entry's name
-    and a function that opens it. It raises if the archive is damaged.
+    ``entries`` takes an archive as a seekable stream and yields, in the archive's order, each
+    entry's name and a function that opens it. It raises if the archive is damaged.
     """
 
     name: str
     suffix: str
-    entries: Callable[[bytes], Iterator[Entry]]
+    entries: Callable[[BinaryIO], Iterator[Entry]]
 
 
-def _zip_entries(content: bytes) -> Iterator[Entry]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _zip_entries(content: BinaryIO) -> Iterator[Entry]:
+    with zipfile.ZipFile(content) as archive:
         for entry in archive.infolist():
             yield entry.filename, partial(archive.open, entry)
 
 
-def _tgz_entries(content: bytes) -> Iterator[Entry]:
-    with gzip.open(io.BytesIO(content)) as stream:
+def _tgz_entries(content: BinaryIO) -> Iterator[Entry]:
+    with gzip.open(content) as stream:
         with tarfile.open(fileobj=stream, mode="r|") as archive:
             for entry in archive:
                 if entry.isfile():
@@ -70,67 +75,133 @@ DEFAULT_EXTRACTORS = (ZIP,)
 
 
 def unpack(
-    files: DataFrame, names: Sequence[str], extractors: Sequence[Extractor] = DEFAULT_EXTRACTORS
+    files: DataFrame,
+    names: Sequence[str],
+    extractors: Sequence[Extractor] = DEFAULT_EXTRACTORS,
+    only: Column | bool = True,
 ) -> DataFrame:
     """Replace each file's ``content`` by the text of its first entry ending in each name.
 
     Adds ``extractor`` (the first that accepts the ``path``, else null), ``entries`` (one per
     name, null where none matches) and ``error``. If the file could not be opened, ``entries`` is
     null as a whole. Each archive is opened once and only the requested entries are inflated.
+
+    An archive with much text takes one row per name. Each has the name's place as ``part``, which
+    is otherwise null, and only that entry's text. ``oversized`` names a member that no Spark value
+    can hold; that is no damage, but leaves ``entries`` null as well. A file that fails ``only`` is
+    given no extractor.
     """
     by_name = {extractor.name: extractor for extractor in extractors}
     if len(by_name) != len(extractors):
         raise ValueError("extractors must have distinct names")
     chosen = F.coalesce(*[F.when(F.col("path").endswith(e.suffix), e.name) for e in extractors])
-    routed = files.withColumn("extractor", chosen)
+    routed = files.withColumn("extractor", F.when(F.lit(only), chosen))
     unpacked_schema = to_arrow_schema(_UNPACKED)
+    bulky = [name for name in ("content", ON_DISK) if name in files.columns]
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passed = batch.drop_columns(["content"])
-            rows, size = [], 0
-            for done, (name, content) in enumerate(zip(batch["extractor"], batch["content"]), 1):
-                row, row_size = _unpack_file(by_name.get(name.as_py()), content.as_py(), names)
-                rows.append(row)
-                size += row_size
-                if size >= _OUTPUT_BATCH_BYTES or done == len(batch):
-                    added = pa.RecordBatch.from_pylist(rows, unpacked_schema)
-                    columns = passed[done - len(rows) : done].columns + added.columns
-                    yield pa.record_batch(columns, names=passed.schema.names + added.schema.names)
-                    rows, size = [], 0
-
-    schema = StructType(routed.drop("content").schema.fields + _UNPACKED.fields)
+            passed = batch.drop_columns(bulky)
+            for origins, rows in _bounded_runs(_unpack_batch(batch, by_name, names)):
+                added = pa.RecordBatch.from_pylist(rows, unpacked_schema)
+                columns = passed.take(origins).columns + added.columns
+                yield pa.record_batch(columns, names=passed.schema.names + added.schema.names)
+
+    schema = StructType(routed.drop(*bulky).schema.fields + _UNPACKED.fields)
     return routed.mapInArrow(unpack_batches, schema)
 
 
-def _unpack_file(
-    extractor: Extractor | None, content: bytes, names: Sequence[str]
-) -> tuple[dict, int]:
-    """The ``entries`` or the ``error`` of one file, and the number of bytes unpacked."""
-    if extractor is None:
-        return {}, 0
-    found, size = {}, 0
+class _StoredFile(io.RawIOBase):
+    """A file on disk that remembers a failure of the storage, which is not the archive's fault."""
+
+    def __init__(self, stream: pa.NativeFile) -> None:
+        self.stream, self.failure = stream, None
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self.stream.seek(offset, whence)
+
+    def readinto(self, buffer) -> int:
+        try:
+            return self.stream.readinto(buffer)
+        except OSError as error:
+            self.failure = error
+            raise
+
+
+def _unpack_batch(
+    batch: pa.RecordBatch, extractors: dict[str, Extractor], names: Sequence[str]
+) -> Iterator[tuple[int, dict]]:
+    """The rows that each file gives, with the file's place in the batch."""
+    for origin, chosen in enumerate(batch["extractor"].to_pylist()):
+        content = batch["content"][origin]
+        if chosen is None:
+            row = {}
+        elif content.is_valid or ON_DISK not in batch.schema.names:
+            row = _unpack_file(extractors[chosen], io.BytesIO(content.as_py()), names)
+        else:
+            with open_seekable(batch[ON_DISK][origin]["location"].as_py()) as stream:
+                row = _unpack_file(extractors[chosen], stored := _StoredFile(stream), names)
+            if stored.failure:
+                raise stored.failure
+        yield from ((origin, part) for part in _parts(row))
+
+
+def _unpack_file(extractor: Extractor, content: BinaryIO, names: Sequence[str]) -> dict:
+    """The ``entries`` of one file, with their texts as valid UTF-8, or why there are none."""
+    found = {}
     try:
         for entry_name, open_entry in extractor.entries(content):
             wanted = [name for name in names if name not in found and entry_name.endswith(name)]
             if wanted:
                 with open_entry() as stream:
-                    data = _read_whole(stream, MAX_UNPACKED_BYTES - size)
-                size += len(data)
-                entry = {"entry_name": entry_name, "text": data.decode("utf-8", "replace")}
-                found.update(dict.fromkeys(wanted, entry))
-    except MemoryError:
+                    text = _read_text(stream)
+                if text is None:
+                    return {"oversized": wanted[0]}
+                found.update(dict.fromkeys(wanted, {"entry_name": entry_name, "text": text}))
+    except (MemoryError, RecursionError):
         raise
     except Exception as error:
         # Codecs report damage through many unrelated exception types.
-        return {"error": ascii(error)}, 0
-    return {"entries": [found.get(name) for name in names]}, size
-
-
-def _read_whole(stream: BinaryIO, room: int) -> bytearray:
-    data = bytearray()
-    while chunk := stream.read(_READ_BYTES):
-        data += chunk
-        if len(data) > room:
-            raise OverflowError(f"the members unpack to over {MAX_UNPACKED_BYTES} bytes")
-    return data
+        return {"error": ascii(error)}
+    return {"entries": [found.get(name) for name in names]}
+
+
+def _read_text(stream: BinaryIO) -> bytearray | None:
+    text, chunks = bytearray(), iter(partial(stream.read, _READ_BYTES), b"")
+    for piece in codecs.iterdecode(chunks, "utf-8", "replace"):
+        text += piece.encode()
+        if len(text) > MAX_VALUE_BYTES:
+            return None
+    return text
+
+
+def _text_bytes(row: dict) -> int:
+    return sum(len(entry["text"] or b"") for entry in row.get("entries", ()) if entry)
+
+
+def _parts(row: dict) -> Iterator[dict]:
+    if _text_bytes(row) <= _BATCH_BYTES:
+        yield row
+        return
+    named_only = [entry and {**entry, "text": None} for entry in row["entries"]]
+    for part, entry in enumerate(row["entries"]):
+        yield {"part": part, "entries": [*named_only[:part], entry, *named_only[part + 1 :]]}
+
+
+def _bounded_runs(rows: Iterator[tuple[int, dict]]) -> Iterator[tuple[list[int], list[dict]]]:
+    origins, run, size = [], [], 0
+    for origin, row in rows:
+        if run and size + _text_bytes(row) > _BATCH_BYTES:
+            yield origins, run
+            origins, run, size = [], [], 0
+        origins.append(origin)
+        run.append(row)
+        size += _text_bytes(row)
+    if run:
+        yield origins, run

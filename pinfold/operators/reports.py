@@ -1,16 +1,21 @@
 """Reports for the person who looks after the data: what is missing, doubled or unpublished."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions.geo import is_usable, usable_axis
 from pinfold.functions.text import DEFAULT_LINKS, Links, display_name, is_blank
-from pinfold.operators.converters import OK
+from pinfold.operators.converters import OK, record_counts
+from pinfold.operators.extraction import faulty_files, member_lists
 from pinfold.operators.keyed import count_by
 from pinfold.operators.ordered import OrderedGroups, number_rows, row_number
+from pinfold.operators.registry import FILE_ORDER
 from pinfold.schemas import AXES, LISTED_PLACE
 
 ARCHIVED_PLACE = ["owner_id", "archive_id", "cid"]
+MEMBER_KEY = [*FILE_ORDER, "member_no"]
 
 
 def unpromoted_rows(history: DataFrame, valid: DataFrame) -> DataFrame:
@@ -78,19 +83,48 @@ def completeness_profile(places: DataFrame) -> DataFrame:
     )
 
 
-def run_counts(records: DataFrame, added: DataFrame) -> DataFrame:
-    """One row that follows the records of a run from parsing to the history."""
-    accepted = F.col("cid").isNotNull()
-    return (
-        records.agg(
-            F.count("*").alias("parsed"),
-            F.count_if(accepted).alias("accepted"),
-            F.count_if(accepted & is_blank("name")).alias("nameless"),
-            F.count_if(accepted & ~is_usable()).alias("unlocated"),
-        )
-        .withColumn("inserted", added.agg(F.count("*")).scalar())
-        .withColumn("skipped", F.col("accepted") - F.col("inserted"))
+def member_report(inspected: DataFrame, added: DataFrame, members: Sequence[str]) -> DataFrame:
+    """One row per file and member that follows its records from parsing to the history.
+
+    ``added`` holds the appended rows with their ``MEMBER_KEY``. A faulty file has null counts.
+    """
+    accepted = F.filter("records", lambda record: record["cid"].isNotNull())
+
+    def count(condition: Callable[[Column], Column]) -> Column:
+        return F.array_size(F.filter(accepted, condition)).cast("long")
+
+    def lacks_position(record: Column) -> Column:
+        return usable_axis(record["latitude"]).isNull() | usable_axis(record["longitude"]).isNull()
+
+    sound = member_lists(inspected).select(
+        *MEMBER_KEY,
+        F.col("file_name").alias("member"),
+        "owner_id",
+        "status",
+        *record_counts(),
+        count(lambda record: is_blank(record["name"])).alias("without_name"),
+        count(lacks_position).alias("without_coordinates"),
+    )
+    loaded = (
+        sound.join(count_by(added, MEMBER_KEY, "inserted"), MEMBER_KEY, "left")
+        .fillna(0, ["inserted"])
+        .withColumn("skipped", F.col("valid_objects") - F.col("inserted"))
     )
+    faulty = faulty_files(inspected).withColumn("member", F.explode(F.lit(list(members))))
+    return loaded.drop("member_no").unionByName(faulty.drop("error"), allowMissingColumns=True)
+
+
+def run_counts(report: DataFrame) -> DataFrame:
+    """The totals of a ``member_report``, in one row."""
+    totals = {
+        "parsed": "objects",
+        "accepted": "valid_objects",
+        "nameless": "without_name",
+        "unlocated": "without_coordinates",
+        "inserted": "inserted",
+        "skipped": "skipped",
+    }
+    return report.agg(*[F.sum(count).alias(name) for name, count in totals.items()]).fillna(0)
 
 
 def resume_outcomes(statuses: DataFrame, history: DataFrame, added: DataFrame) -> DataFrame:
@@ -110,12 +144,16 @@ def resume_outcomes(statuses: DataFrame, history: DataFrame, added: DataFrame) -
     )
 
 
-def without_name(staged: DataFrame, links: Links = DEFAULT_LINKS) -> DataFrame:
-    """The rows with no name, with links to find the place by id or by position."""
-    nameless = staged.where(F.col("name").isNull() | (F.col("name") == ""))
-    return nameless.select("seq", *LISTED_PLACE, links.place_url(), links.search_url())
+def without_name(
+    places: DataFrame, links: Links = DEFAULT_LINKS, origin: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """The rows with no name, with their ``origin`` and links to find them by id or position."""
+    nameless = places.where(F.col("name").isNull() | (F.col("name") == ""))
+    return nameless.select(*origin, *LISTED_PLACE, "name", links.place_url(), links.search_url())
 
 
-def without_coordinates(staged: DataFrame, links: Links = DEFAULT_LINKS) -> DataFrame:
-    """The rows with no usable position, with a link to look the place up."""
-    return staged.where(~is_usable()).select("seq", *LISTED_PLACE, "name", links.place_url())
+def without_coordinates(
+    places: DataFrame, links: Links = DEFAULT_LINKS, origin: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """The rows with no usable position, with their ``origin`` and a link to look them up."""
+    return places.where(~is_usable()).select(*origin, *LISTED_PLACE, "name", links.place_url())

@@ -6,24 +6,27 @@ after any write is finished by starting it again.
 
 from pyspark.sql import DataFrame
 
-from pinfold.operators import extraction
-from pinfold.operators.converters import all_records
+from pinfold.functions.text import DEFAULT_LINKS, Links
+from pinfold.operators import extraction, reports
 from pinfold.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
 from pinfold.operators.keyed import broadcast_if_small, prune_to_keys
 from pinfold.operators.loading import unseen_places
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings
-from pinfold.operators.registry import FILE_ORDER, new_archives, stamp
-from pinfold.operators.reports import resume_outcomes, run_counts
+from pinfold.operators.registry import new_archives, stamp
 from pinfold.plans.export import export_lists
 from pinfold.plans.extract import FAULTY_ARCHIVES
 from pinfold.plans.publish import publish
 from pinfold.schemas import HISTORY
 from pinfold.session import concurrently
-from pinfold.sources.files import packing_small_files, read_inbox
+from pinfold.sources.files import read_inbox
 from pinfold.sources.storage import checkpoint, stage
 from pinfold.sources.tables import Warehouse
 
-_RECORD_ORDER = [*FILE_ORDER, "member_no", "record_no"]
+# The reports of a run: its totals, its counts per member, and the two optional listings.
+TOTALS, MEMBERS = "elt", "elt_members"
+NAMELESS, UNLOCATED = "elt_nameless", "elt_unlocated"
+
+_RECORD_ORDER = [*reports.MEMBER_KEY, "record_no"]
 
 
 def register(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -46,11 +49,14 @@ def _registered(archives: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _load(warehouse: Warehouse, inspected: DataFrame, registered: DataFrame) -> DataFrame:
-    """Append what the history lacks of the ``registered`` archives, and return the rows added."""
+    """Append what the history lacks of the ``registered`` archives, and return the rows added.
+
+    Each row is stored with the file and member that it came from.
+    """
     stamped = stamp(inspected, broadcast_if_small(registered), "hash")
     places = extraction.extracted_places(stamped).select(*_RECORD_ORDER, *HISTORY.columns)
     unseen = unseen_places(places, warehouse.history.read(), _RECORD_ORDER, origins=registered)
-    return warehouse.history.append(unseen.select(*HISTORY.columns))
+    return warehouse.history.append(unseen.select(*HISTORY.columns, *reports.MEMBER_KEY))
 
 
 def admit(warehouse: Warehouse, inspected: DataFrame) -> None:
@@ -71,26 +77,47 @@ def ingest(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
     return _load(warehouse, inspected, _registered(warehouse.archives.read(), inspected))
 
 
+def write_listings(
+    warehouse: Warehouse, inspected: DataFrame, links: Links = DEFAULT_LINKS
+) -> list[DataFrame]:
+    """List the nameless and the unlocated places of inspected files, and return both as written."""
+    places, origin = extraction.extracted_places(inspected), ["file_id", "path", "record_no"]
+    nameless = reports.without_name(places, links, origin)
+    unlocated = reports.without_coordinates(places, links, origin)
+    return concurrently(
+        warehouse.spark,
+        lambda: warehouse.report(NAMELESS).replace(nameless),
+        lambda: warehouse.report(UNLOCATED).replace(unlocated),
+    )
+
+
 def run(
     warehouse: Warehouse,
     inbox: str,
     extracting: ExtractionSettings = DEFAULT_EXTRACTION,
     promoting: PromotionSettings = DEFAULT_PROMOTION,
     export_to: str | None = None,
+    list_incomplete: bool = False,
+    links: Links = DEFAULT_LINKS,
 ) -> DataFrame:
-    """Go from the archives in the ``inbox`` folder to ``valid_places``, and return that table.
+    """Go from the ``inbox``, a folder or one archive, to ``valid_places``, and return that table.
 
-    The run's counts go to the report ``elt``. With ``export_to``, the CSV lists are written too.
+    The run writes the reports ``TOTALS`` and ``MEMBERS``. With ``list_incomplete`` it also lists
+    the extracted places that are ``NAMELESS`` or ``UNLOCATED``, and with ``export_to`` it writes
+    the CSV lists.
     """
-    with packing_small_files(warehouse.spark):
-        inspected = stage(extraction.inspect(read_inbox(warehouse.spark, inbox), extracting))
+    files = read_inbox(warehouse.spark, inbox)
+    inspected = extraction.settle(stage(extraction.inspect_parts(files, extracting)))
     added = ingest(warehouse, inspected)
-    counts = run_counts(all_records(extraction.member_lists(inspected)), added)
-    valid, _ = concurrently(
-        warehouse.spark,
-        lambda: publish(warehouse, promoting),
-        lambda: warehouse.report("elt").replace(counts),
-    )
+
+    def report() -> None:
+        counts = reports.member_report(inspected, added, extracting.members)
+        written = warehouse.report(MEMBERS).replace(counts)
+        warehouse.report(TOTALS).replace(reports.run_counts(written))
+        if list_incomplete:
+            write_listings(warehouse, inspected, links)
+
+    valid, _ = concurrently(warehouse.spark, lambda: publish(warehouse, promoting), report)
     if export_to is not None:
         export_lists(warehouse, export_to)
     return valid
@@ -107,13 +134,12 @@ def resume(
     Unregistered files are left alone, and so is the registry.
     """
     history = warehouse.history.read()
-    with packing_small_files(warehouse.spark):
-        # Hashing is far cheaper than parsing, so a first pass finds the files worth opening.
-        hashes = checkpoint(extraction.identify(files).select("file_id", "hash"))
-        registered = _registered(warehouse.archives.read(), hashes)
-        worth_opening = prune_to_keys(files, hashes.join(registered, "hash"), ["file_id"])
-        opened = extraction.inspect(worth_opening, extracting)
-        inspected = stage(opened.join(registered, "hash", "left_semi"))
+    # Hashing is far cheaper than parsing, so a first pass finds the files worth opening.
+    hashes = checkpoint(extraction.identify(files).select("file_id", "hash"))
+    registered = _registered(warehouse.archives.read(), hashes)
+    worth_opening = prune_to_keys(files, hashes.join(registered, "hash"), ["file_id"])
+    opened = extraction.inspect_parts(worth_opening, extracting)
+    inspected = extraction.settle(stage(opened.join(registered, "hash", "left_semi")))
     added, _ = concurrently(
         warehouse.spark,
         lambda: _load(warehouse, inspected, registered),
@@ -121,4 +147,4 @@ def resume(
     )
     publish(warehouse, promoting)
     statuses = stamp(inspected.select("hash", "status").distinct(), registered, "hash")
-    return resume_outcomes(statuses, history, added)
+    return reports.resume_outcomes(statuses, history, added)

@@ -13,7 +13,6 @@ from pinfold.operators.loading import UNREGISTERED_ARCHIVE, unseen_places
 from pinfold.operators.registry import stamp
 from pinfold.schemas import HISTORY
 from pinfold.session import concurrently
-from pinfold.sources.files import packing_small_files
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Warehouse
 
@@ -27,8 +26,7 @@ def extract_members(
 ) -> DataFrame:
     """The text of the named members of each archive. Files that do not open are quarantined."""
     opened = checkpoint(extraction.open_archives(files, names))
-    unopened = extraction.faulty_files(opened.withColumn("member", F.lit(None).cast("string")))
-    warehouse.quarantine(FAULTY_ARCHIVES, unopened)
+    warehouse.quarantine(FAULTY_ARCHIVES, extraction.faulty_files(opened))
     return opened.select("file_id", F.inline("members"))
 
 
@@ -36,7 +34,7 @@ def screen_archives(
     warehouse: Warehouse, files: DataFrame, settings: ExtractionSettings = DEFAULT_EXTRACTION
 ) -> DataFrame:
     """Inspect archives once, quarantine the faulty ones and report the records of the others."""
-    inspected = checkpoint(extraction.inspect(files, settings))
+    inspected = extraction.inspect(files, settings)
     concurrently(
         warehouse.spark,
         lambda: warehouse.quarantine(FAULTY_ARCHIVES, extraction.faulty_files(inspected)),
@@ -74,8 +72,7 @@ def load_documents(
         "status", F.when(orphaned, UNREGISTERED_ARCHIVE).otherwise(F.col("status"))
     )
     order = ["member_id", "file_name", "record_no"]
-    with packing_small_files(warehouse.spark):
-        usable = _set_aside_unusable(warehouse, stamped)
+    usable = _set_aside_unusable(warehouse, stamped)
     places = converters.accepted_records(usable).select(*order, *HISTORY.columns)
     unseen = unseen_places(places, warehouse.history.read(), order, origins=usable)
     return warehouse.history.append(unseen.select(*HISTORY.columns))

@@ -10,7 +10,7 @@ from pinfold.plans import elt, extract
 from pinfold.queries.inputs import read_file_table, read_tables
 from pinfold.schemas import ARCHIVE_FILES, ARCHIVES, HISTORY, LOOKUP, VALID
 from pinfold.sources.csv_lists import read_lists
-from pinfold.sources.files import write_inbox
+from pinfold.sources.files import read_inbox, write_inbox
 from pinfold.sources.tables import Warehouse, read_table
 
 
@@ -30,6 +30,25 @@ def elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return elt.run(warehouse, _restore_inbox(warehouse, data_dir))
 
 
+def elt_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a whole run parses, accepts, inserts and skips of each file and member."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    elt.run(warehouse, _restore_inbox(warehouse, data_dir))
+    return warehouse.report(elt.MEMBERS).read().drop("path")
+
+
+def elt_debug_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracted places that lack a name or a usable position, with links for finding them."""
+    warehouse = Warehouse.trial(spark)
+    inspected = extraction.inspect(read_inbox(spark, _restore_inbox(warehouse, data_dir)))
+    nameless, unlocated = elt.write_listings(warehouse, inspected)
+    listed = nameless.withColumn("problem", F.lit("no_name")).unionByName(
+        unlocated.withColumn("problem", F.lit("no_coordinates")), allowMissingColumns=True
+    )
+    record = ["file_id", "type", "record_no", "problem", "owner_id", "cid", "name"]
+    return listed.select(*record, "place_url", "search_url")
+
+
 def elt_first_run_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the CSV lists hold after the first run of an installation that has only the lookup."""
     warehouse = Warehouse.trial(spark, data_dir, seeded=[LOOKUP])
@@ -64,8 +83,7 @@ def archive_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each inbox file can be loaded and, if not, why."""
-    inspected = extraction.inspect(_files(spark, data_dir))
-    return inspected.select("file_id", "status", "member", "created_at")
+    return extraction.file_verdicts(extraction.inspect_parts(_files(spark, data_dir)))
 
 
 def zip_member_extract(spark: SparkSession, data_dir: str) -> DataFrame:

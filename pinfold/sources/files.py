@@ -4,72 +4,70 @@ Every file has a number (its processing order), a parent (the owner of an archiv
 of an unpacked file) and a path. A file may state them in its name, as
 ``<number>~<parent>~<percent-encoded path>``. Any other file is numbered by its modification time,
 belongs to the parent that its top folder names (0 if that is no number), and keeps its own path.
+
+The executors list and read the files. Spark's own file source would gather the whole listing in
+one process, pass over empty files and names that start with ``_`` or ``.``, and fail at 2 GiB.
 """
 
+import hashlib
 import re
 import sys
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from pinfold.schemas import ARCHIVE_FILES, MEMBER_FILES
-from pinfold.session import configured
-from pinfold.sources.storage import Folder
+from pinfold.schemas import ARCHIVE_FILES, LISTING, MAX_VALUE_BYTES, MEMBER_FILES, ON_DISK
+from pinfold.sources.filesystems import arrow_filesystem
+from pinfold.sources.storage import Folder, checkpoint
 
 # Sent to the executors with the job, so that they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 _LABELLED_NAME = r"(?:\A|/)(-?[0-9]+)~(-?[0-9]+)~([^/]*)\z"
 _NUMBERED_FOLDER = r"\A([0-9]+)/"
 # A label that is too long for one file name continues in subfolders.
 _NAME_PIECE, _NAME_BREAK = r".{1,200}", "~/~"
+_FOLDER_AND_NAME = r"(?:(?<=/)[^/]+/)?(?:[^/]*~/(?=~))*[^/]+$"
+# Files that are still being written, and the markers and checksums of Hadoop's file systems.
+_NOT_DATA = r"\.writing-[0-9]+|.*\._COPYING_|_SUCCESS|\..*\.crc|.*_\$folder\$"
 
-
-def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which scans give each task many small files, about equal in bytes.
-
-    By default Spark lists each of a stream's files in a task of its own, and reckons megabytes
-    for every file that it opens.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.files.openCostInBytes": "1k",
-        "spark.sql.files.maxPartitionBytes": "32m",
-    }
-    return configured(spark, settings)
+# A listing task visits this many folders, and hands any further ones on to other tasks.
+_FOLDERS_PER_TASK = 256
+# A reading task gets about this many bytes, where opening a file counts as reading some.
+_TASK_BYTES, _OPENING_BYTES = 64 << 20, 8 << 10
+# A larger archive stays on disk instead of becoming a value, and only its lists are read later.
+_BATCH_BYTES = 16 << 20
 
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in and below ``folder``, with the columns of ``archive_files``."""
-    return _read_files(Folder(spark, folder)).toDF(*ARCHIVE_FILES.columns)
+def read_inbox(spark: SparkSession, location: str) -> DataFrame:
+    """The files in and below a folder, with the columns of ``archive_files`` and ``on_disk``.
 
+    ``location`` may also name one file, which then has the folder that it lies in as top folder.
+    """
+    folder, listing = list_files(spark, location)
+    return read_archives(folder, _spread_over_tasks(listing))
 
-def stream_inbox(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The files that appear in and below ``folder``. Empty ones are left to ``empty_files``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scanned = reader.options(recursiveFileLookup=True, **options).load(folder)
-    return _describe(scanned, Folder(spark, folder)).toDF(*ARCHIVE_FILES.columns)
 
+def read_archives(folder: str, listing: DataFrame) -> DataFrame:
+    """Read the listed files of a qualified folder, as a batch or as a stream.
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The inbox files without a single byte, which Spark's file sources pass over."""
-    inbox = Folder(spark, folder)
-    return _describe(_list_empty(inbox), inbox).toDF(*ARCHIVE_FILES.columns)
+    A large file has no ``content``; ``on_disk`` has its location and content hash instead.
+    """
+    return _read(folder, listing, _BATCH_BYTES).toDF(*ARCHIVE_FILES.columns, ON_DISK)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The text files in and below ``folder``, with the columns of ``member_files``."""
+def read_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The text files in and below a folder, with the columns of ``member_files``."""
+    folder, listing = list_files(spark, location)
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    files = _read_files(Folder(spark, folder))
+    files = _read(folder, _spread_over_tasks(listing), MAX_VALUE_BYTES)
     return files.select("number", "parent", "path", text).toDF(*MEMBER_FILES.columns)
 
 
@@ -85,44 +83,105 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     _write_files(readable.select("member_id", "archive_id", "file_name", content), folder)
 
 
-def _read_files(folder: Folder) -> DataFrame:
-    reader = folder.spark.read.format("binaryFile")
-    scanned = reader.load(folder.location, recursiveFileLookup=True)
-    return _describe(scanned.unionByName(_list_empty(folder)), folder)
-
-
-def _list_empty(folder: Folder) -> DataFrame:
-    """A folder's empty files that are not hidden, in the shape of a ``binaryFile`` scan."""
-    location = folder.qualified()
-    filesystem, root = _arrow_filesystem(location)
-    listed = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-    empty = {
-        location + info.path.removeprefix(root): info.mtime
-        for info in listed
-        if info.is_file and info.size == 0 and not re.search("/[._]", info.path.removeprefix(root))
-    }
-    columns = {
-        "path": pa.array(list(empty), pa.string()),
-        "modificationTime": pa.array(list(empty.values()), pa.timestamp("us", "UTC")),
-        "length": pa.array([0] * len(empty), pa.int64()),
-        "content": pa.array([b""] * len(empty), pa.binary()),
-    }
-    return folder.spark.createDataFrame(pa.table(columns))
-
-
-def _describe(scanned: DataFrame, folder: Folder) -> DataFrame:
-    # Only the part below the folder counts, so the folder's own name cannot date a file.
-    below = F.substr(F.col("path"), F.lit(len(folder.qualified().rstrip("/")) + 2))
-    name = F.replace(below, F.lit(_NAME_BREAK))
-    number, parent, path = (F.regexp_extract(name, _LABELLED_NAME, part) for part in (1, 2, 3))
-    top_folder = F.regexp_extract(below, _NUMBERED_FOLDER, 1)
-    return scanned.select(
-        F.coalesce(number.try_cast("long"), F.unix_millis("modificationTime")).alias("number"),
+def list_files(spark: SparkSession, location: str) -> tuple[str, DataFrame]:
+    """A qualified folder and a checkpoint of its ``LISTING``, or of just the file that is named."""
+    folder, start = Folder(spark, location).qualified(), ""
+    if Folder(spark, location).is_file():
+        start = re.search(_FOLDER_AND_NAME, re.sub(r"^\w+:(//[^/]*)?", "", folder))[0]
+        folder = folder.removesuffix(start)
+    list_folders, found = partial(_list, folder, to_arrow_schema(LISTING.schema)), []
+    waiting = spark.range(1, numPartitions=1).select(F.lit(start).alias("name"))
+    while True:
+        entries = checkpoint(waiting.mapInArrow(list_folders, LISTING.schema))
+        found.append(entries.where(F.col("length").isNotNull()))
+        waiting = entries.where(F.col("length").isNull()).select("name")
+        if not (folders := waiting.count()):
+            return folder, reduce(DataFrame.union, found)
+        waiting = waiting.repartition(4 * folders // _FOLDERS_PER_TASK + 1, "name")
+
+
+def in_file_order(listing: DataFrame) -> DataFrame:
+    """A listing in the order in which its files are processed."""
+    number, _, path = _labels()
+    return listing.orderBy(number, path)
+
+
+def _spread_over_tasks(listing: DataFrame) -> DataFrame:
+    """Deal a listing to tasks of a bounded number of bytes, and to all cores if it is large."""
+    file_cost = F.least("length", F.lit(_TASK_BYTES)) + _OPENING_BYTES
+    cost = listing.agg(F.sum(file_cost)).first()[0] or 0
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(cost // _TASK_BYTES, min(cores - 1, cost >> 20)) + 1, "name")
+
+
+def _list(
+    folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The files at and below the given names. Folders left for other tasks have no ``length``."""
+    filesystem, root = arrow_filesystem(folder)
+    root = root.rstrip("/") + "/"
+    paths = [root + name for batch in batches for name in batch["name"].to_pylist()]
+    entries, waiting = filesystem.get_file_info(paths), []
+    for visited in range(_FOLDERS_PER_TASK + 1):
+        waiting += [entry for entry in entries if entry.type == fs.FileType.Directory]
+        rows = [
+            {"name": entry.path.removeprefix(root), "modified": entry.mtime, "length": entry.size}
+            for entry in entries
+            if entry.is_file and not re.fullmatch(_NOT_DATA, entry.base_name)
+        ]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+        if not waiting or visited == _FOLDERS_PER_TASK:
+            break
+        entries = filesystem.get_file_info(fs.FileSelector(waiting.pop().path))
+    left = [{"name": entry.path.removeprefix(root)} for entry in waiting]
+    yield pa.RecordBatch.from_pylist(left, schema)
+
+
+def _read(folder: str, listing: DataFrame, largest_value: int) -> DataFrame:
+    schema = listing.withColumns(
+        {
+            "content": F.lit(None).cast("binary"),
+            ON_DISK: F.lit(None).cast("struct<location: string, hash: string>"),
+        }
+    ).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = arrow_filesystem(folder)
+        rows, size = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with filesystem.open_input_file(f"{root.rstrip('/')}/{row['name']}") as stream:
+                if stream.size() <= largest_value:
+                    row["content"] = stream.read()
+                else:
+                    row[ON_DISK] = (f"{folder.rstrip('/')}/{row['name']}", _sha256(stream))
+            if rows and size + row["length"] > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
+            rows.append(dict(row))
+            size += len(row.pop("content", b"")) + _OPENING_BYTES
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return listing.mapInArrow(read, schema).select(*_labels(), "modified", "content", ON_DISK)
+
+
+def _labels() -> list[Column]:
+    """The ``number``, ``parent`` and ``path`` of a listed file."""
+    label = F.replace("name", F.lit(_NAME_BREAK))
+    number, parent, path = (F.regexp_extract(label, _LABELLED_NAME, part) for part in (1, 2, 3))
+    top_folder = F.regexp_extract("name", _NUMBERED_FOLDER, 1)
+    return [
+        F.coalesce(number.try_cast("long"), F.unix_millis("modified")).alias("number"),
         F.coalesce(parent.try_cast("long"), top_folder.try_cast("long"), F.lit(0)).alias("parent"),
-        F.coalesce(F.when(number != "", F.try_url_decode(path)), below).alias("path"),
-        "modificationTime",
-        "content",
-    )
+        F.coalesce(F.when(number != "", F.try_url_decode(path)), "name").alias("path"),
+    ]
+
+
+def _sha256(stream: pa.NativeFile) -> str:
+    digest = hashlib.sha256()
+    while chunk := stream.read(1 << 20):
+        digest.update(chunk)
+    return digest.hexdigest()
 
 
 def _write_files(rows: DataFrame, location: str) -> None:
@@ -132,8 +191,8 @@ def _write_files(rows: DataFrame, location: str) -> None:
     qualified = folder.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _arrow_filesystem(qualified)
-        # Spark ignores hidden files, so readers never see half a file, even after a lost task.
+        filesystem, root = arrow_filesystem(qualified)
+        # Listings pass over this name, so readers never see half a file, even after a lost task.
         unfinished = f"{root}/.writing-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for number, parent, path, content in zip(*batch.columns):
@@ -148,11 +207,3 @@ def _write_files(rows: DataFrame, location: str) -> None:
             yield pa.record_batch({"files": [len(batch)]})
 
     rows.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
-
-
-def _arrow_filesystem(qualified: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = qualified.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    arrow_scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(rest, safe='/:@')}")

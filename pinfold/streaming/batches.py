@@ -7,55 +7,59 @@ function whose writes can be repeated takes effect exactly once. This does the w
 ``foreachBatch`` without the callback port that it opens in the Python process.
 """
 
-import re
+import json
+import threading
 from collections.abc import Callable, Iterable
+from itertools import count, takewhile
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pinfold.schemas import TableSpec
+from pinfold.session import configured
 from pinfold.sources.storage import Folder
-from pinfold.sources.tables import empty_frame
+from pinfold.sources.tables import empty_frame, read_parts
 
 BatchHandler = Callable[[DataFrame, str], object]
 
 _CHECKPOINT, _OUTBOX, _RECEIPTS = "checkpoint", "outbox", "receipts"
 _POLL_SECONDS = 10
-
-
-def source_options(files_per_batch: int | None) -> dict[str, str | int]:
-    """Options for a file source. By default it would skip files a week older than its newest."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return {"maxFileAge": "36500d", **limit}
+_PLAIN_BUFFERS = frozenset({"min", "max", "count", "sum"})
+# With this the outbox lists each batch's files by themselves, and never all that it has written.
+_SEPARATE_MANIFESTS = {"spark.sql.streaming.fileSink.log.compactInterval": 2**31 - 1}
+_STARTING = threading.Lock()
 
 
 def read_feed(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear in ``folder``, with a table's fixed schema."""
-    reader = spark.readStream.schema(spec.schema)
-    return reader.options(**source_options(files_per_batch)).parquet(folder)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # By default the source would skip files that are a week older than its newest.
+    reader = spark.readStream.schema(spec.schema).options(maxFileAge="36500d", **limit)
+    return reader.parquet(folder)
 
 
 def each_batch(rows: DataFrame, progress: Folder, handle: BatchHandler) -> None:
-    """Catch up with a stream of rows, handing over each batch that has any."""
-    spark, outbox = rows.sparkSession, (progress / _OUTBOX).location
-    # In a stream the current time is that of the batch, and stays the same if the batch is rerun.
-    labelled = rows.withColumn("batch", F.unix_millis(F.current_timestamp()))
-
-    def landed() -> DataFrame:
-        return spark.read.schema(labelled.schema).parquet(outbox)
+    """Catch up with a stream of rows, handing over each batch under Spark's number for it."""
+    spark, outbox = rows.sparkSession, progress / _OUTBOX
+    manifests = outbox / "_spark_metadata"
 
-    def committed() -> set[int]:
-        return {int(re.findall(r"/batch=([0-9]+)/", path)[-1]) for path in landed().inputFiles()}
+    def committed(after: int) -> Iterable[int]:
+        return takewhile(lambda batch: (manifests / str(batch)).exists(), count(after + 1))
 
     def hand_over(batch: int) -> None:
-        handle(landed().where(F.col("batch") == batch).drop("batch"), str(batch))
+        _, *entries = (manifests / str(batch)).read_text().splitlines()
+        files = [Folder(spark, unquote(json.loads(entry)["path"])) for entry in entries]
+        handle(read_parts(spark, files, rows.schema), str(batch))
 
-    writer = labelled.writeStream.format("parquet").partitionBy("batch").option("path", outbox)
-    _catch_up(writer, progress, committed, hand_over)
+    writer = rows.writeStream.format("parquet").option("path", outbox.location)
+    with _STARTING, configured(spark, _SEPARATE_MANIFESTS):
+        query = _start(writer, progress)
+    _catch_up(query, progress, committed, hand_over)
 
 
 def each_update(totals: DataFrame, progress: Folder, handle: BatchHandler | None = None) -> None:
@@ -75,8 +79,11 @@ def each_update(totals: DataFrame, progress: Folder, handle: BatchHandler | None
             # Spark has dropped batches that were never handed over, so any group may have changed.
             handle(read_totals(totals, progress, batchId=batch), str(batch))
 
+    def committed(after: int) -> list[int]:
+        return sorted(batch for batch in _committed_batches(progress) if batch > after)
+
     writer = totals.writeStream.format("noop").outputMode("update")
-    _catch_up(writer, progress, lambda: _committed_batches(progress), hand_over)
+    _catch_up(_start(writer, progress), progress, committed, hand_over)
 
 
 def read_totals(totals: DataFrame, progress: Folder, **options: bool | int) -> DataFrame:
@@ -86,8 +93,10 @@ def read_totals(totals: DataFrame, progress: Folder, **options: bool | int) -> D
     reader = progress.spark.read.format("statestore").options(**options)
     state = reader.load((progress / _CHECKPOINT).location)
     fields = totals.schema.toNullable().fields
-    width = len(state.schema["key"].dataType)
+    width, buffers = len(state.schema["key"].dataType), state.schema["value"].dataType
     key, value = StructType(fields[:width]), StructType(fields[width:])
+    if len(buffers) != len(value) or not _PLAIN_BUFFERS.issuperset(buffers.names):
+        raise ValueError(f"the state holds {buffers.names} instead of the results {value.names}")
     named = state.select(F.col("key").cast(key), F.col("value").cast(value))
     return named.select("key.*", "value.*")
 
@@ -97,23 +106,28 @@ def _committed_batches(progress: Folder) -> list[int]:
     return [int(commit.name) for commit in commits if commit.name.isdigit()]
 
 
+def _start(writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
+    checkpoint = (progress / _CHECKPOINT).location
+    return writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+
+
 def _catch_up(
-    writer: DataStreamWriter,
+    query: StreamingQuery,
     progress: Folder,
-    committed: Callable[[], Iterable[int]],
+    committed: Callable[[int], Iterable[int]],
     hand_over: Callable[[int], None],
 ) -> None:
-    receipts = progress / _RECEIPTS
-    handled = {int(receipt.name) for receipt in receipts.children()}
-    checkpoint = (progress / _CHECKPOINT).location
-    query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    """Hand over, in order, the batches that are ``committed`` after the last one with a receipt."""
     try:
-        finished = False
+        receipts, finished = progress / _RECEIPTS, False
+        handled = max((int(receipt.name) for receipt in receipts.children()), default=-1)
         while not finished:
             finished = query.awaitTermination(_POLL_SECONDS)
-            for batch in sorted(set(committed()) - handled):
+            for batch in committed(handled):
                 hand_over(batch)
                 (receipts / str(batch)).make()
-                handled.add(batch)
+                handled = batch
     finally:
         query.stop()
+    if handled != max(_committed_batches(progress), default=-1):
+        raise RuntimeError(f"the receipts in {progress.location} do not match its checkpoint")

@@ -7,17 +7,20 @@ without a state store.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.operators import loading
-from pinfold.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings, inspect
+from pinfold.operators import extraction, loading
+from pinfold.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
+from pinfold.operators.keyed import prune_to_keys
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings, release
-from pinfold.plans.elt import admit, ingest
+from pinfold.plans.contenders import contenders_near
+from pinfold.plans.elt import ingest
 from pinfold.plans.load import REJECTED_PLACES
-from pinfold.schemas import COORDINATE_ENTRIES, LONG, LOOKUP, STAGED, VALID
-from pinfold.session import concurrently
-from pinfold.sources.files import empty_files, packing_small_files, stream_inbox
+from pinfold.schemas import COORDINATE_ENTRIES, LISTING, LONG, LOOKUP, STAGED, VALID
+from pinfold.session import concurrently, shuffle_partitions
+from pinfold.sources.files import in_file_order, list_files, read_archives
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Table, Warehouse
-from pinfold.streaming.batches import each_batch, read_feed, source_options
+from pinfold.streaming.batches import each_batch, read_feed
+from pinfold.streaming.replay import write_feed
 
 
 def load_archives(
@@ -26,17 +29,27 @@ def load_archives(
     files_per_batch: int | None = None,
     settings: ExtractionSettings = DEFAULT_EXTRACTION,
 ) -> None:
-    """Register and load the archives that are new in ``inbox``. Publishing is a separate step."""
-    spark = warehouse.spark
-    with packing_small_files(spark):
-        each_batch(
-            inspect(stream_inbox(spark, inbox, **source_options(files_per_batch)), settings),
-            warehouse.progress("load_archives"),
-            lambda inspected, _: ingest(warehouse, inspected),
-        )
-    passed_over = empty_files(spark, inbox)
-    if not passed_over.isEmpty():
-        admit(warehouse, checkpoint(inspect(passed_over, settings)))
+    """Register and load the archives that are new in ``inbox``. Publishing is a separate step.
+
+    The executors list the inbox, and the names that are new go to a feed in file order. The stream
+    follows that feed, so it sees empty files and those with any name.
+    """
+    spark, progress = warehouse.spark, warehouse.progress("load_archives")
+    arrivals = progress / "arrivals"
+    arrivals.make()
+    folder, listing = list_files(spark, inbox)
+    tasks = shuffle_partitions(spark)
+    announced = read_feed(spark, arrivals.location, LISTING).repartition(tasks, "name")
+    parts = extraction.inspect_parts(read_archives(folder, announced), settings)
+    while True:
+        known = spark.read.schema(LISTING.schema).parquet(arrivals.location)
+        new = listing.join(known, LISTING.key, "left_anti")
+        if files_per_batch:
+            new = checkpoint(in_file_order(new).limit(files_per_batch))
+        write_feed(new, arrivals.location)
+        each_batch(parts, progress, lambda rows, _: ingest(warehouse, extraction.settle(rows)))
+        if not files_per_batch or new.count() < files_per_batch:
+            return
 
 
 def load_places(warehouse: Warehouse, feed: str, files_per_batch: int | None = None) -> None:
@@ -74,10 +87,12 @@ def locate_places(
     """Add the entries that are new in ``feed`` to the lookup, releasing the places they locate."""
 
     def locate(entries: DataFrame, batch: str) -> None:
-        unseen = loading.unseen_rows(entries, warehouse.lookup.read(), LOOKUP)
+        stored = prune_to_keys(warehouse.lookup.read(), entries, LOOKUP.key)
+        unseen = loading.unseen_rows(entries, stored, LOOKUP)
         # On a repeat this returns the rows as first written, so the same places are released.
         added = warehouse.lookup.append(unseen, batch)
-        released_places(warehouse).append(release(warehouse.history.read(), added, settings), batch)
+        waiting = contenders_near(warehouse, added, "cid", settings)
+        released_places(warehouse).append(release(waiting, added, settings), batch)
 
     entries = read_feed(warehouse.spark, feed, COORDINATE_ENTRIES, files_per_batch)
     each_batch(entries, warehouse.progress("locate_places"), locate)

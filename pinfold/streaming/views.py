@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pinfold.functions.times import MILLIS_PER_HOUR, utc_date
 from pinfold.operators.extraction import identify
-from pinfold.operators.keyed import count_by
+from pinfold.operators.keyed import count_by, prune_to_keys
 from pinfold.operators.promotion import (
     DEFAULT_PROMOTION,
     PromotionSettings,
@@ -14,9 +15,10 @@ from pinfold.operators.promotion import (
     resolve,
 )
 from pinfold.operators.reports import ARCHIVED_PLACE, multi_list_places
-from pinfold.schemas import ARCHIVE_FILES, HISTORY, LONG, STAGED, VALID
+from pinfold.schemas import ARCHIVE_FILES, HISTORY, LONG, STAGED, TEXT, VALID
+from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Table, Warehouse
-from pinfold.streaming.batches import each_update, read_feed, read_totals
+from pinfold.streaming.batches import each_batch, each_update, read_feed, read_totals
 
 LATE_AFTER_HOURS = 168
 
@@ -50,17 +52,35 @@ def promote_places(
     return keep_located(records(read_totals(best, progress)), settings)
 
 
+def multi_list_updates(warehouse: Warehouse) -> Table:
+    """A place on several lists of one archive, after each batch that gave it a further list."""
+    schema = StructType([STAGED.schema[name] for name in ARCHIVED_PLACE])
+    return warehouse.derived(
+        "multi_list_updates", schema.add("occurrence_count", LONG).add("types", TEXT)
+    )
+
+
 def multi_list(warehouse: Warehouse, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """Take in the staged rows that are new in ``feed``, and write the places on several lists.
+    """Take in the staged rows that are new in ``feed``, and return the places on several lists.
 
-    The state is one row per archive, place and list, so repeated rows count once.
+    A batch is held against the earlier sightings of its own archives, and writes only the places
+    that it changes. Repeated rows count once.
     """
-    progress = warehouse.progress("multi_list")
-    staged = read_feed(warehouse.spark, feed, STAGED, files_per_batch)
-    sightings = staged.dropna(subset=HISTORY.key).groupBy(*ARCHIVED_PLACE, "type").count()
-    each_update(sightings, progress)
-    places = multi_list_places(read_totals(sightings, progress))
-    return warehouse.derived("multi_list_places").replace(places)
+    key = [*ARCHIVED_PLACE, "type"]
+    rows = read_feed(warehouse.spark, feed, STAGED, files_per_batch).select(*key).dropna()
+    sightings, updates = warehouse.derived("sightings", rows.schema), multi_list_updates(warehouse)
+
+    def update(batch_rows: DataFrame, batch: str) -> None:
+        earlier = prune_to_keys(sightings.read(), batch_rows, ["archive_id"])
+        new = checkpoint(batch_rows.subtract(earlier))
+        places = multi_list_places(earlier.union(new))
+        # The sightings come last: once they are stored, a repeated batch changes nothing.
+        updates.append(places.join(new, ARCHIVED_PLACE, "left_semi"), batch)
+        sightings.append(new.orderBy("archive_id"), batch)
+
+    each_batch(rows, warehouse.progress("multi_list"), update)
+    latest = F.max(F.struct("occurrence_count", "types")).alias("latest")
+    return updates.read().groupBy(*ARCHIVED_PLACE).agg(latest).select(*ARCHIVED_PLACE, "latest.*")
 
 
 def monitor_inbox(warehouse: Warehouse, feed: str, files_per_batch: int | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from tests.helpers import (
     run_sql,
     running_queries,
     stored_rows,
+    tuples,
     write_tables,
 )
 
@@ -139,6 +140,41 @@ def test_elt_run(result, data_dir, history, ingested):
     assert_same_rows(result, expected)
 
 
+def test_elt_run_report(result, files, ingested):
+    unclaimed, expected = Counter((row[0], row[3]) for row in ingested), []
+    for file in sorted(files, key=lambda file: file["file_id"]):
+        status = brute.assess(file).status
+        for member, kind in brute.LISTS.items():
+            counts = [None] * 6
+            if status == "ok":
+                records = brute.records_of(member, brute.entries_of(file)[member][1])
+                places = brute.accepted(records)
+                inserted = unclaimed.pop((brute.hash_of(file), kind), 0)
+                nameless = sum(not place.name for place in places)
+                unlocated = sum(not (place.latitude and place.longitude) for place in places)
+                counts = [len(records), len(places), nameless, unlocated]
+                counts += [inserted, len(places) - inserted]
+            expected.append((file["file_id"], member, file["owner_id"], status, *counts))
+    assert_same_rows(result, expected)
+
+
+def test_elt_debug_listing(result, files):
+    expected = []
+    for file in files:
+        for kind, records in brute.assess(file).lists:
+            for number, cid, name, *position, _ in records:
+                searched = None if None in position else tuple(position)
+                problems = [("no_name", searched)] * (not name)
+                problems += [("no_coordinates", None)] * (not all(position))
+                place = (file["owner_id"], cid, name, f"https://maps.example.com/?cid={cid}")
+                expected += [(file["file_id"], kind, number, p, *place, at) for p, at in problems]
+    rows = [
+        (*row, url and tuple(map(float, url.partition("&query=")[2].split(","))))
+        for *row, url in tuples(result)
+    ]
+    assert_same_rows(rows, expected)
+
+
 def test_elt_first_run_to_csv(result, data_dir, files):
     history = arrow_table(HISTORY, [row[1:] for row in brute.ingest(files, [], [])])
     start = {"extracted_places": history, "valid_places": arrow_table(VALID, [])}

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pinfold.operators import extraction, extractors, keyed
+from pinfold.operators import extraction, keyed
 from pinfold.operators.converters import Converter, place_record
 from pinfold.operators.extraction import ExtractionSettings
 from pinfold.operators.extractors import ZIP, Extractor
@@ -84,6 +84,22 @@ def test_a_run_fills_the_tables_and_a_second_run_changes_nothing(warehouse, inbo
         assert reported == {**counts, "inserted": inserted, "skipped": 7 - inserted}
 
 
+def test_a_run_reports_each_member_and_lists_incomplete_places_on_request(warehouse, inbox):
+    elt.run(warehouse, inbox)
+    report = warehouse.report(elt.MEMBERS).read().where("objects IS DISTINCT FROM 0")
+    counts = report.drop("path", "member", "owner_id").distinct()
+    sound = [(1000, 3, 3, 0, 3, 2, 1), (2000, 3, 2, 1, 0, 2, 0), (3000, 3, 2, 1, 0, 0, 2)]
+    expected = [(file_id, "ok", *numbers) for file_id, *numbers in sound]
+    expected += [(4000, "undated", *[None] * 6), (5000, "unreadable", *[None] * 6)]
+    assert_same_rows(counts, expected)
+    assert not warehouse.report(elt.NAMELESS).exists()
+
+    elt.run(warehouse, inbox, list_incomplete=True)
+    nameless, unlocated = (warehouse.report(name).read() for name in (elt.NAMELESS, elt.UNLOCATED))
+    assert_same_rows(nameless.select("file_id", "cid"), [(2000, "2"), (3000, "2")])
+    assert_same_rows(unlocated.select("name"), [("New",), ("Repeat",), ("Nowhere",)])
+
+
 @pytest.mark.parametrize("table", ["history", "valid"])
 def test_a_stopped_run_is_finished_by_resuming(warehouse, inbox, table):
     with stopping_before_write(getattr(warehouse, table)), pytest.raises(Stop):
@@ -104,7 +120,7 @@ def test_a_run_too_large_for_any_broadcast_fills_the_same_tables(warehouse, inbo
 
 
 def test_a_task_that_runs_out_of_memory_is_retried_and_blames_no_file(warehouse, inbox):
-    def failing_at_first(content: bytes):
+    def failing_at_first(content):
         if TaskContext.get().attemptNumber() == 0:
             raise MemoryError
         return ZIP.entries(content)
@@ -141,14 +157,13 @@ def test_members_that_nothing_can_read_are_refused_up_front(names):
         ExtractionSettings(members=names)
 
 
-def test_an_archive_that_unpacks_too_far_is_unreadable(spark, monkeypatch):
-    monkeypatch.setattr(extractors, "MAX_UNPACKED_BYTES", 1000)
-    monkeypatch.setattr(extractors, "_OUTPUT_BATCH_BYTES", 1)
-    contents = [SECOND, zipped(members(wishlist="x" * 1000)), SECOND]
+def test_an_archive_that_unpacks_far_is_read_whole(spark):
+    long_list = list_csv(*[(cid, "x" * 100_000) for cid in range(400)])
+    contents = [SECOND, zipped(members(wishlist=long_list)), SECOND]
     rows = [(number, 1, dated(1), ARRIVED, content) for number, content in enumerate(contents)]
-    files = frame(spark, ARCHIVE_FILES, rows)
-    statuses = extraction.inspect(files.coalesce(1)).select("file_id", "status")
-    assert_same_rows(statuses, [(0, "ok"), (1, "unreadable"), (2, "ok")])
+    inspected = extraction.inspect(frame(spark, ARCHIVE_FILES, rows).coalesce(1))
+    places = extraction.extracted_places(inspected).groupBy("file_id").count()
+    assert_same_rows(places, [(0, 3), (1, 400), (2, 3)])
 
 
 def test_unpacked_files_are_quarantined_each_for_its_own_reason(spark, warehouse, tmp_path):

@@ -1,6 +1,7 @@
 """The streams across batch cuts, restarts and stops."""
 
 import os
+import random
 from datetime import UTC, datetime
 from itertools import chain
 from pathlib import Path
@@ -10,10 +11,12 @@ import pytest
 
 from pinfold.plans.extract import FAULTY_ARCHIVES
 from pinfold.plans.load import REJECTED_PLACES
+from pinfold.queries import streams_sql
 from pinfold.schemas import ARCHIVE_FILES, ARCHIVES, COORDINATE_ENTRIES, HISTORY, STAGED, TableSpec
 from pinfold.session import configured
 from pinfold.streaming import loads, views
-from pinfold.streaming.batches import each_batch, each_update, read_feed
+from pinfold.streaming.batches import each_batch, each_update, read_feed, read_totals
+from tests.awkward import awkward_tables
 from tests.exports import dated, feature, geojson, lay_out, members, zipped
 from tests.helpers import (
     NAN,
@@ -21,8 +24,10 @@ from tests.helpers import (
     arrow_table,
     assert_same_rows,
     frame,
+    run_sql,
     stopping_before_write,
     tuples,
+    write_tables,
 )
 
 
@@ -80,7 +85,7 @@ def test_a_handled_batch_is_never_read_again(warehouse, feed):
         deliver(feed, COORDINATE_ENTRIES, (seq, "a", 1.0, 2.0))
         entries = read_feed(warehouse.spark, feed, COORDINATE_ENTRIES).select("seq")
         each_batch(entries, progress, lambda rows, _: handed_over.append(tuples(rows)))
-        for handled in Path(progress.location).glob("outbox/batch=*/*.parquet"):
+        for handled in Path(progress.location).glob("outbox/*.parquet"):
             handled.unlink()
     assert handed_over == [[(1,)], [(2,)]]
 
@@ -148,3 +153,51 @@ def test_no_update_is_lost_when_writing_falls_behind_what_spark_retains(spark, w
 @pytest.mark.parametrize("view", [views.promote_places, views.multi_list, views.monitor_inbox])
 def test_a_feed_without_files_gives_no_rows(warehouse, feed, view):
     assert view(warehouse, feed).isEmpty()
+
+
+def test_batches_are_numbered_in_order_without_the_clock(warehouse, feed):
+    for seq in range(12):
+        deliver(feed, COORDINATE_ENTRIES, (seq, "a", 1.0, 2.0))
+    entries, handed_over = read_feed(warehouse.spark, feed, COORDINATE_ENTRIES, 1), []
+    progress = warehouse.progress("odd name %41")
+    each_batch(entries, progress, lambda rows, name: handed_over.append((name, rows.first().seq)))
+    assert handed_over == [(str(seq), seq) for seq in range(12)]
+
+
+def test_state_that_is_not_the_result_is_refused(warehouse, feed):
+    deliver(feed, COORDINATE_ENTRIES, (1, "a", 1.0, 2.0))
+    means = read_feed(warehouse.spark, feed, COORDINATE_ENTRIES).groupBy("cid").avg("latitude")
+    each_update(means, warehouse.progress("means"))
+    with pytest.raises(ValueError, match="instead of the results"):
+        read_totals(means, warehouse.progress("means"))
+
+
+def test_only_the_places_that_gain_a_list_are_written(warehouse, feed):
+    def row(cid: str, kind: str) -> tuple:
+        return (1, 8, cid, kind, None, None, None, 5, 1)
+
+    deliver(feed, STAGED, row("a", "saved"), row("a", "wishlist"), row("b", "saved"))
+    with stopping_before_write(warehouse.derived("sightings")), pytest.raises(Stop):
+        views.multi_list(warehouse, feed)
+    deliver(feed, STAGED, row("a", "saved"), row("b", "favourite"))
+    expected = [("a", "saved,wishlist"), ("b", "favourite,saved")]
+    assert_same_rows(views.multi_list(warehouse, feed).select("cid", "types"), expected)
+    assert_same_rows(views.multi_list_updates(warehouse).read().select("cid", "types"), expected)
+
+
+@pytest.mark.parametrize(
+    ("view", "spec", "statement"),
+    [
+        (views.promote_places, HISTORY, streams_sql.STREAM_PROMOTE_PLACES),
+        (views.multi_list, STAGED, streams_sql.STREAM_MULTI_LIST),
+        (views.monitor_inbox, ARCHIVE_FILES, streams_sql.STREAM_INBOX_MONITOR),
+    ],
+    ids=["promote_places", "multi_list", "monitor_inbox"],
+)
+def test_shuffled_deliveries_give_the_same_view(warehouse, feed, tmp_path, view, spec, statement):
+    rows = awkward_tables(seed=2)[spec.name]
+    shuffled = random.Random(0).sample(rows, len(rows))
+    for start in range(3):
+        deliver(feed, spec, *shuffled[start::3])
+    expected = run_sql(write_tables(tmp_path / "tables", {spec.name: rows}), statement)
+    assert_same_rows(view(warehouse, feed, files_per_batch=1), expected)
