@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions.geo import nan_to_null
-from pinfold.functions.lists import LIST_PRIORITY
 from pinfold.operators.constraints import is_incomplete
-from pinfold.operators.keyed import first_per_key, join_summary
+from pinfold.operators.keyed import first_per_key, join_summary, prune_to_keys
+from pinfold.operators.loading import backing_coordinates, unseen_rows
 from pinfold.operators.ordered import OrderedGroups, following, previous
-from pinfold.schemas import AXES, LISTED_PLACE, TableSpec
+from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings, promote
+from pinfold.schemas import AXES, LISTED_PLACE, LOOKUP, PLACE, VALID, TableSpec
 from pinfold.sources.storage import checkpoint
 
 
@@ -35,8 +36,21 @@ def overruled_rows(batch: DataFrame, stored: DataFrame, spec: TableSpec) -> Data
     return compared.select("seq", *spec.key, "kept_seq", "differs_in")
 
 
-def overwritten_entries(inserted: DataFrame, records: DataFrame) -> DataFrame:
-    """The inserted manual places that publishing the promoted ``records`` would change."""
+def overwritten_entries(
+    manual: DataFrame,
+    valid: DataFrame,
+    history: DataFrame,
+    lookup: DataFrame,
+    settings: PromotionSettings = DEFAULT_PROMOTION,
+) -> DataFrame:
+    """The manual places that would be inserted, and then changed by the next promotion.
+
+    That promotion also sees the lookup rows with which the insert backs its places.
+    """
+    inserted = checkpoint(unseen_rows(manual, valid, VALID))
+    backing = backing_coordinates(inserted, lookup, settings.swap_lookup_axes)
+    backed = lookup.union(backing.select(*LOOKUP.columns))
+    records = promote(prune_to_keys(history, inserted, PLACE), backed, settings)
     values = ["name", *AXES]
     named = records.where(F.col("name").isNotNull())
     promoted = named.select(*LISTED_PLACE, F.struct(*values).alias("promoted"))
@@ -45,26 +59,33 @@ def overwritten_entries(inserted: DataFrame, records: DataFrame) -> DataFrame:
     return compared.select("seq", *LISTED_PLACE, "differs_in", *new_values)
 
 
-def short_exports(history: DataFrame, share: float = 0.5, min_places: int = 4) -> DataFrame:
-    """The lists that shrink in one archive and recover in the next, as a cut-off export does.
+def short_exports(history: DataFrame, share: float = 0.5) -> DataFrame:
+    """The lists that lose places in one archive and have them back in the next, as if cut off.
 
-    A list is reported if it has at most ``share`` of the places that it has in both the owner's
-    previous and next archive, and those have at least ``min_places``.
+    ``places_back`` counts the cids that are on the list in the owner's previous and next archive
+    but not in this one. A list is reported if those are at least ``share`` of ``places_before``.
     """
-    sizes = F.array(*[F.count_if(F.col("type") == kind) for kind in LIST_PRIORITY])
     archives = checkpoint(
-        history.groupBy("owner_id", "archive_id").agg(
-            F.min("created_at").alias("exported_at"), sizes.alias("places")
-        )
+        history.groupBy("owner_id", "archive_id").agg(F.min("created_at").alias("exported_at"))
     )
-    kinds = F.lit(list(LIST_PRIORITY)).alias("type")
-    lists = F.inline(F.arrays_zip(kinds, "places", "places_before", "places_after"))
-    expected = F.least("places_before", "places_after")
-    return (
+    sequence = (
         OrderedGroups.of(archives, ["owner_id"], ["exported_at", "archive_id"])
-        .scan(places_before=previous("places"), places_after=following("places"))
+        .scan(previous_id=previous("archive_id"), next_id=following("archive_id"))
         .to_frame()
-        .select("owner_id", "archive_id", lists)
-        .dropna()
-        .where((expected >= min_places) & (F.col("places") <= share * expected))
+    )
+    # Each row is seen from its own archive, from the one after it and from the one before it.
+    viewpoints = {"places": "archive_id", "places_before": "next_id", "places_after": "previous_id"}
+    seen = [F.bool_or(F.col("role") == role).alias(name) for role, name in enumerate(viewpoints)]
+    came_back = F.col("places_before") & ~F.col("places") & F.col("places_after")
+    counts = [F.count_if(name).alias(name) for name in viewpoints]
+    return (
+        join_summary(history, sequence, ["owner_id", "archive_id"])
+        .select(*LISTED_PLACE, F.posexplode(F.array(*viewpoints.values())).alias("role", "viewer"))
+        .where(F.col("viewer").isNotNull())
+        .groupBy(*LISTED_PLACE, F.col("viewer").alias("archive_id"))
+        .agg(*seen)
+        .groupBy("owner_id", "archive_id", "type")
+        .agg(*counts, F.count_if(came_back).alias("places_back"))
+        .where(F.col("places_back") > 0)
+        .where(F.col("places_back") >= share * F.col("places_before"))
     )

@@ -77,10 +77,10 @@ def unseen_places(staged: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY cid, type, archive_id ORDER BY seq) = 1)"""
 
 
-_FAULTLESS_ARCHIVES = f"""(
+FAULTLESS_ARCHIVES = f"""(
     SELECT archive_id FROM staged_places GROUP BY 1 HAVING NOT bool_or({FAULTY_STAGED_ROW}))"""
 
-LOADED_PLACES = unseen_places(f"(FROM staged_places WHERE archive_id IN {_FAULTLESS_ARCHIVES})")
+LOADED_PLACES = unseen_places(f"(FROM staged_places WHERE archive_id IN {FAULTLESS_ARCHIVES})")
 
 LOADED_COORDINATES = f"""(
     SELECT * FROM coordinate_entries ANTI JOIN scraped_coordinates USING (cid)

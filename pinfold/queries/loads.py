@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pinfold.operators import audits, constraints, loading, reports
 from pinfold.operators.keyed import prune_to_keys
-from pinfold.operators.promotion import promote
 from pinfold.plans import load
 from pinfold.queries.inputs import read_tables
 from pinfold.schemas import (
@@ -74,9 +73,10 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overruled_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows that lose to a stored or earlier row with other values."""
-    staged, history = read_tables(spark, data_dir, STAGED, HISTORY)
-    return audits.overruled_rows(staged, prune_to_keys(history, staged, ["archive_id"]), HISTORY)
+    """The staged rows of sound archives that lose to a stored or earlier row with other values."""
+    staged, history, archives = read_tables(spark, data_dir, STAGED, HISTORY, ARCHIVES)
+    accepted = loading.accepted_rows(staged, loading.archive_verdicts(staged, archives))
+    return audits.overruled_rows(accepted, prune_to_keys(history, staged, ["archive_id"]), HISTORY)
 
 
 def overruled_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +86,7 @@ def overruled_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overwritten_manual_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated places that would be inserted, only for the next promotion to change them."""
-    inserted = loading.unseen_rows(*read_tables(spark, data_dir, MANUAL, VALID), VALID)
-    records = promote(*read_tables(spark, data_dir, HISTORY, LOOKUP))
-    return audits.overwritten_entries(inserted, records)
+    return audits.overwritten_entries(*read_tables(spark, data_dir, MANUAL, VALID, HISTORY, LOOKUP))
 
 
 def completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +96,7 @@ def completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_without_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows without a name, with links for finding the place."""
-    return reports.without_name(read_table(spark, data_dir, STAGED))
+    return reports.without_name(read_table(spark, data_dir, STAGED)).drop("name")
 
 
 def places_without_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB statements of the queries on waiting batches."""
 
 from pinfold.queries.common_sql import (
+    FAULTLESS_ARCHIVES,
     FAULTY_STAGED_ROW,
     LOADED_COORDINATES,
     LOADED_PLACES,
@@ -109,18 +110,25 @@ OVERRULED_PLACES = _overruled(
     "extracted_places",
     key="cid, type, archive_id",
     values=["owner_id", "name", *AXES, "created_at"],
-    complete="created_at IS NOT NULL",
+    complete=f"archive_id IN {FAULTLESS_ARCHIVES}",
 )
 
 OVERRULED_COORDINATES = _overruled(
     "coordinate_entries", "scraped_coordinates", key="cid", values=AXES, complete=LOCATED
 )
 
+_BACKED_LOOKUP = f"""(
+    FROM scraped_coordinates
+    UNION
+    SELECT cid, longitude, latitude FROM manual_places
+    WHERE seq IN (SELECT seq FROM ({INSERT_MANUAL_PLACES}) WHERE lookup_added))"""
+
 OVERWRITTEN_MANUAL_PLACES = f"""
 SELECT DISTINCT seq, owner_id, cid, type, {_differs_in(["name", *AXES])},
     b.name AS new_name, b.latitude AS new_latitude, b.longitude AS new_longitude
 FROM manual_places a
-JOIN (FROM {best_records()} WHERE {LOCATED} AND name IS NOT NULL) b USING (owner_id, cid, type)
+JOIN (FROM {best_records(lookup=_BACKED_LOOKUP)} WHERE {LOCATED} AND name IS NOT NULL) b
+    USING (owner_id, cid, type)
 WHERE differs_in <> ''
     AND seq IN (SELECT seq FROM ({INSERT_MANUAL_PLACES}) WHERE outcome = 'inserted')
 """

@@ -25,18 +25,23 @@ FROM compared WHERE change IS NOT NULL
 """
 
 SHORT_EXPORTS = """
-WITH archives_by_list AS (
-    SELECT owner_id, archive_id, min(created_at) AS exported_at,
-        count(*) FILTER (type = 'saved') AS saved,
-        count(*) FILTER (type = 'favourite') AS favourite,
-        count(*) FILTER (type = 'wishlist') AS wishlist
+WITH sequence AS (
+    SELECT owner_id, archive_id,
+        lag(archive_id) OVER in_time AS previous_id, lead(archive_id) OVER in_time AS next_id
     FROM extracted_places GROUP BY owner_id, archive_id
+    WINDOW in_time AS (PARTITION BY owner_id ORDER BY min(created_at), archive_id)
+), lists AS (
+    SELECT owner_id, archive_id, type, list(cid) AS cids FROM extracted_places GROUP BY ALL
 )
-SELECT owner_id, archive_id, type, places,
-    lag(places) OVER in_time AS places_before, lead(places) OVER in_time AS places_after
-FROM archives_by_list UNPIVOT (places FOR type IN (saved, favourite, wishlist))
-WINDOW in_time AS (PARTITION BY owner_id, type ORDER BY exported_at, archive_id)
-QUALIFY places_before >= greatest(4, 2 * places) AND places_after >= greatest(4, 2 * places)
+SELECT s.owner_id, s.archive_id, b.type, len(coalesce(n.cids, [])) AS places,
+    len(b.cids) AS places_before, len(a.cids) AS places_after,
+    len(list_intersect(b.cids, a.cids))
+        - len(list_intersect(list_intersect(b.cids, a.cids), coalesce(n.cids, []))) AS places_back
+FROM sequence s
+JOIN lists b ON b.owner_id = s.owner_id AND b.archive_id = s.previous_id
+JOIN lists a ON a.owner_id = s.owner_id AND a.archive_id = s.next_id AND a.type = b.type
+LEFT JOIN lists n ON n.owner_id = s.owner_id AND n.archive_id = s.archive_id AND n.type = b.type
+WHERE 2 * places_back >= places_before
 """
 
 LIST_MEMBERSHIP_SPELLS = """

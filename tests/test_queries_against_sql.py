@@ -13,7 +13,7 @@ from tests.awkward import awkward_tables
 from tests.helpers import assert_same_rows, run_sql, running_queries, write_tables
 
 # These compute with floating point; all other results must agree exactly.
-COMPUTED_DIGITS = {"list_transitions": 10, "suspect_positions": 8}
+COMPUTED_DIGITS = {"list_transitions": 10, "suspect_positions": 8, "nearby_places": 8}
 
 
 def statement_of(name: str) -> str | None:
