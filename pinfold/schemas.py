@@ -90,10 +90,6 @@ MEMBER_FILES = TableSpec(
     optional=("content",),
 )
 
-# The files of a folder, each named by its path below it.
-LISTING = TableSpec(
-    "listing", {"name": TEXT, "modified": TimestampType(), "length": LONG}, key=["name"]
-)
 # A further column of archive files: the location and hash of one that is too large for ``content``.
 ON_DISK = "on_disk"
 # Spark cannot hold a value or a row of 2 GiB. This leaves room for a row's other columns.

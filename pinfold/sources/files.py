@@ -22,14 +22,28 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-
-from pinfold.schemas import ARCHIVE_FILES, LISTING, MAX_VALUE_BYTES, MEMBER_FILES, ON_DISK
+from pyspark.sql.types import TimestampType
+
+from pinfold.schemas import (
+    ARCHIVE_FILES,
+    LONG,
+    MAX_VALUE_BYTES,
+    MEMBER_FILES,
+    ON_DISK,
+    TEXT,
+    TableSpec,
+)
 from pinfold.sources.filesystems import arrow_filesystem
 from pinfold.sources.storage import Folder, checkpoint
 
 # Sent to the executors with the job, so that they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The files of a folder, each named by its path below it.
+LISTING = TableSpec(
+    "listing", {"name": TEXT, "modified": TimestampType(), "length": LONG}, key=["name"]
+)
+
 _LABELLED_NAME = r"(?:\A|/)(-?[0-9]+)~(-?[0-9]+)~([^/]*)\z"
 _NUMBERED_FOLDER = r"\A([0-9]+)/"
 # A label that is too long for one file name continues in subfolders.
