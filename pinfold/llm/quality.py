@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pinfold.llm.frames import over_texts
 from pinfold.llm.ragged import Ragged
 from pinfold.llm.sampling import excerpt, labelled_sample, lowest_draws
-from pinfold.llm.words import GOLDEN, Words
+from pinfold.llm.words import GOLDEN, Words, text_pieces
 
 _CHUNK_BYTES = 256 << 10
 
@@ -109,9 +109,10 @@ def _score(
     margins: np.ndarray, bias: float, settings: QualitySettings, texts: pa.Array
 ) -> pa.Array:
     total, count = np.zeros(len(texts)), np.zeros(len(texts))
-    for buckets in _features(texts, settings):
-        total += buckets.holding(margins[buckets.values].astype(float)).reduce(np.add)
-        count += buckets.lengths
+    for piece in text_pieces(texts, _CHUNK_BYTES):
+        for buckets in _features(piece, settings):
+            total += buckets.holding(margins[buckets.values].astype(float)).reduce(np.add)
+            count += buckets.lengths
     return pa.array((1 + np.tanh((total / np.maximum(count, 1) + bias) / 2)) / 2)
 
 

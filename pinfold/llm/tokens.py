@@ -14,7 +14,7 @@ from pyspark.sql import Column
 
 from pinfold.llm.frames import over_texts
 from pinfold.llm.ragged import Ragged, ranges
-from pinfold.llm.words import SPACE, byte_classes
+from pinfold.llm.words import SPACE, byte_classes, text_pieces
 
 # The endings that the byte-level split pattern keeps together with their apostrophe.
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
@@ -59,6 +59,11 @@ class BytePairEncoding:
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
+        may_cut = not any(b" " in token for token in self.special_tokens)
+        parts = text_pieces(texts, _CHUNK_BYTES) if may_cut else [texts]
+        return pa.array(sum(map(self._count, parts)))
+
+    def _count(self, texts: pa.Array) -> np.ndarray:
         text = Ragged.of_bytes(texts)
         special_starts, special_lengths = _find_special_tokens(text, self.special_tokens)
         edges = np.concatenate([text.offsets, special_starts, special_starts + special_lengths])
@@ -74,7 +79,7 @@ class BytePairEncoding:
         counts = self._surviving_symbols(distinct)[encoded.indices.to_numpy()]
         counts[np.searchsorted(pieces.offsets, special_starts)] = 1
         by_text = Ragged(counts, np.searchsorted(pieces.offsets, text.offsets))
-        return pa.array(by_text.reduce(np.add))
+        return by_text.reduce(np.add)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or the number of merges if it is not mergeable."""

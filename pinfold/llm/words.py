@@ -1,5 +1,7 @@
 """Finding and hashing the words and shingles of a batch of texts."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +15,34 @@ LETTER, NUMBER, SPACE, OTHER = range(4)
 # An odd number with evenly spread bits: 2**64 divided by the golden ratio.
 GOLDEN = 0x9E3779B97F4A7C15
 
+# The four high bytes are those that any white space outside ASCII starts with.
+_BLANK_BEFORE_WORD = re.compile(rb" [^\s\xc2\xe1-\xe3]")
+_WORDS_AT_ONCE = 1 << 18
+
 _ASCII_CLASSES = bytes(
     LETTER if byte.isalpha() else NUMBER if byte.isdigit() else SPACE if byte.isspace() else OTHER
     for byte in (bytes([code]) for code in range(256))
 )
 
 
+def text_pieces(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """A batch as it is, or a lone long text in pieces of about ``limit`` bytes.
+
+    Each cut lies at a blank that leads a word, so results by word can be added up over the pieces.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    data, start = Ragged.of_bytes(texts).values, 0
+    while True:
+        cut = _BLANK_BEFORE_WORD.search(data, start + limit)
+        piece = data[start : cut.start() if cut else None]
+        yield Ragged.of_lengths(piece, [len(piece)]).to_strings()
+        if not cut:
+            return
+        start = cut.start()
+
+
 def byte_classes(encoded: np.ndarray) -> np.ndarray:
     """For each byte of valid UTF-8, the Unicode class of the character that it is part of."""
     classes = np.frombuffer(bytearray(encoded).translate(_ASCII_CLASSES), np.uint8)
@@ -82,23 +106,29 @@ class Words:
         """Per text, a 64-bit hash of each whole word, which is read eight bytes at a time."""
         padded = np.concatenate([self.text.values, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-
-        def block(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-            left = bytes_left.view(np.uint64)
-            own_bytes = eight_from[starts] << (64 - 8 * np.minimum(left, 8))
-            return scramble(own_bytes + left * GOLDEN)
-
-        lengths = self.ends - self.starts
-        hashes = block(self.starts, lengths)
-        longer = np.flatnonzero(lengths > 8)
-        further = (lengths[longer] - 1) // 8
-        skips = Ragged.of_lengths(8 * ranges(1, further), further)
-        starts = skips.spread(self.starts[longer]) + skips.values
-        blocks = block(starts, skips.spread(self.ends[longer]) - starts)
-        hashes[longer] += skips.holding(blocks).reduce(np.add)
+        hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            hashes[some] = _hash_spans(eight_from, self.starts[some], self.ends[some])
         return Ragged(hashes, self.offsets)
 
 
+def _hash_spans(eight_from: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def block(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        left = bytes_left.view(np.uint64)
+        own_bytes = eight_from[at] << (64 - 8 * np.minimum(left, 8))
+        return scramble(own_bytes + left * GOLDEN)
+
+    lengths = ends - starts
+    hashes = block(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) // 8
+    skips = Ragged.of_lengths(8 * ranges(1, further), further)
+    at = skips.spread(starts[longer]) + skips.values
+    hashes[longer] += skips.holding(block(at, skips.spread(ends[longer]) - at)).reduce(np.add)
+    return hashes
+
+
 def shingles(words: Ragged, width: int) -> Ragged:
     """Hash every run of ``width`` hashed words, in text order.
 

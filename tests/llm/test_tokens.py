@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from pinfold.llm import queries
 from pinfold.llm.tokens import BytePairEncoding, token_count
+from pinfold.llm.words import text_pieces
 from tests.llm.samples import evaluate
 
 PIECES = [
@@ -42,6 +43,14 @@ def test_counts_equal_those_of_the_tokenizer_library(encoding, library_counts, t
     assert encoding.count(pa.array(texts)).to_pylist() == library_counts(texts)
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(PIECES), min_size=20).map("".join), st.integers(1, 9))
+def test_cutting_a_long_text_changes_no_count(encoding, library_counts, text, limit):
+    pieces = list(text_pieces(pa.array([text]), limit))
+    assert "".join(piece[0].as_py() for piece in pieces) == text
+    assert [sum(encoding.count(piece)[0].as_py() for piece in pieces)] == library_counts([text])
+
+
 def test_every_character_is_classed_as_the_library_does(encoding, library_counts):
     characters = [chr(code) for code in range(0x32400) if not 0xD800 <= code < 0xE000]
     texts = ["'s  ".join(characters[at : at + 200]) for at in range(0, len(characters), 200)]
