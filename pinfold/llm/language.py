@@ -2,6 +2,7 @@
 
 A text is cut into windows of a fixed length. Filters of several widths slide over each window's
 embedded bytes, their strongest responses feed a softmax, and the windows vote by their letters.
+A further class is trained on enciphered text, so gibberish and unknown scripts win few votes.
 """
 
 from dataclasses import dataclass
@@ -13,16 +14,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.llm.frames import over_texts, sound_text
+from pinfold.llm.frames import CHUNK_BYTES, over_texts, sound_text
 from pinfold.llm.ragged import Ragged, offsets_of, ranges
 from pinfold.llm.sampling import balanced_sample, excerpt
-from pinfold.llm.words import LETTER, byte_classes
+from pinfold.llm.words import LETTER, byte_classes, text_pieces
 
 UNDETERMINED = "und"
 
 # No UTF-8 text holds this byte.
 _PADDING = 0xFF
 _WINDOWS_AT_ONCE = 32
+_OTHER_TEXT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ class ByteNetwork:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the language that each of its classes stands for."""
+    """A network with a class for each of the languages, and a last one for any other text."""
 
     languages: tuple[str, ...]
     network: ByteNetwork
@@ -108,6 +110,15 @@ class LanguageModel:
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``language`` and ``score``."""
+        tally = sum(map(self._tally, text_pieces(texts, CHUNK_BYTES)))
+        letters, known = tally.sum(axis=1), tally[:, :-1]
+        winners = np.where(letters > 0, known.argmax(axis=1), len(self.languages))
+        names = pa.array([*self.languages, UNDETERMINED]).take(winners)
+        scores = known.max(axis=1) / np.where(letters > 0, letters, 1)
+        return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
+
+    def _tally(self, texts: pa.Array) -> np.ndarray:
+        """By text and class, the sum over the windows of probability times letters."""
         text, size = Ragged.of_bytes(pc.utf8_lower(texts)), self.window_bytes
         first_windows = offsets_of(-(-text.lengths // size))
         places = ranges(first_windows[:-1] * size, text.lengths)
@@ -116,17 +127,12 @@ class LanguageModel:
         is_letter = np.zeros(windows.shape, bool)
         is_letter.ravel()[places] = byte_classes(text.values) == LETTER
 
-        votes = np.empty((len(windows), len(self.languages)))
+        votes = np.empty((len(windows), len(self.languages) + 1))
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
             votes[some] = self.network.probabilities(windows[some])
         votes *= np.count_nonzero(is_letter, axis=1)[:, None]
-        tally = Ragged(votes, first_windows).reduce(np.add)
-        letters = tally.sum(axis=1)
-        winners = np.where(letters > 0, tally.argmax(axis=1), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED]).take(winners)
-        scores = tally.max(axis=1) / np.where(letters > 0, letters, 1)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
+        return Ragged(votes, first_windows).reduce(np.add)
 
 
 def train_language_model(
@@ -175,21 +181,23 @@ def keep_identified(
 
 
 def _fit(excerpts: Ragged, classes: np.ndarray, settings: LanguageSettings) -> ByteNetwork:
-    """Train with Adam, on random windows in which all classes are equally likely."""
+    """Train with Adam, on random windows in which all languages are equally likely."""
     random = np.random.default_rng(settings.seed)
     class_sizes = np.bincount(classes)
+    other_text = len(class_sizes)
     inputs = np.repeat(settings.filter_widths, settings.filters_per_width) * settings.embedding_size
     in_reach = np.arange(inputs.max())[:, None] < inputs
     initial = {
         "embedding": random.normal(size=(256, settings.embedding_size)) / 2,
         "filters": random.normal(size=in_reach.shape) * in_reach / np.sqrt(inputs),
         "filter_bias": np.zeros(len(inputs)),
-        "output": random.normal(size=(len(inputs), len(class_sizes))) / len(inputs),
-        "output_bias": np.zeros(len(class_sizes)),
+        "output": random.normal(size=(len(inputs), other_text + 1)) / len(inputs),
+        "output_bias": np.zeros(other_text + 1),
     }
     weights = {name: values.astype(np.float32) for name, values in initial.items()}
     network = ByteNetwork(**weights)
-    if len(class_sizes) == 1:
+    if not len(excerpts):
+        network.output_bias[other_text] = -np.inf
         return network
 
     chances = 1 / (class_sizes[classes] * len(class_sizes))
@@ -197,7 +205,9 @@ def _fit(excerpts: Ragged, classes: np.ndarray, settings: LanguageSettings) -> B
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step, batch in enumerate(batches, 1):
         windows = _random_windows(excerpts, batch, settings.window_bytes, random)
-        gradients = network.gradients(windows, classes[batch])
+        is_other = random.random(len(batch)) < _OTHER_TEXT_SHARE
+        windows[is_other] = _enciphered(windows[is_other], random)
+        gradients = network.gradients(windows, np.where(is_other, other_text, classes[batch]))
         gradients["filters"] *= in_reach
         rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
         rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
@@ -218,3 +228,12 @@ def _random_windows(
     windows = np.full((len(chosen), size), _PADDING, np.uint8)
     windows[np.arange(size) < lengths[:, None]] = excerpts.values[ranges(starts, lengths)]
     return windows
+
+
+def _enciphered(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The windows with random bytes for their letters, either from a to z or beyond ASCII."""
+    alphabets = np.array([[ord("a"), ord("z") + 1], [0x80, 0xF0]])
+    lowest, beyond = alphabets[random.integers(2, size=len(windows))].T
+    ciphers = random.integers(lowest, beyond, (256, len(windows))).T
+    is_letter = (windows >= ord("a")) & (windows != _PADDING)
+    return np.where(is_letter, np.take_along_axis(ciphers, windows, axis=1), windows)

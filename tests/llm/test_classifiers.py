@@ -58,15 +58,17 @@ def test_languages_of_odd_mixed_and_long_texts(spark):
     rows = [(None, text_of(n, 40, lang), lang) for lang in SYLLABLES for n in range(30)] * 2
     rows += [(1, None, "xx"), (2, "12 34", "xx"), (3, "unlabelled", None)]
     training = with_clashing_columns(documents(spark, rows))
-    model = train_language_model(training, LanguageSettings(steps=200))
+    model = train_language_model(training, LanguageSettings(steps=300))
     assert model.languages == ("de", "en", "fr", "ru")
 
     mostly_french = f"{text_of(99, 50_000, 'de')} {text_of(99, 90_000, 'fr')}"
     texts = [None, "", "1 + 2 — 3 😀", text_of(99, 4, "ru").upper(), mostly_french]
     texts.append(f"{text_of(99, 12)} {'0123456789 ' * 500}")
+    texts += ["xqjw pbdf kvxo jjbq wpfd " * 9, "これは日本語で書かれた文章です。" * 9]
     found = evaluate(spark, texts, identify_language("text", model))
-    assert [one.language for one in found] == ["und", "und", "und", "ru", "fr", "en"]
-    assert [one.score for one in found] == pytest.approx([0, 0, 0, 1, 0.6, 1], abs=0.1)
+    assert [one.language for one in found[:6]] == ["und", "und", "und", "ru", "fr", "en"]
+    assert [one.score for one in found] == pytest.approx([0, 0, 0, 1, 0.6, 1, 0, 0], abs=0.1)
+    assert {one.language for one in found[6:]} <= set(model.languages)
     table = with_clashing_columns(documents(spark, enumerate(texts)))
     assert_same_rows(keep_identified(table, model, 0.8), table.where("doc_id IN (3, 5)"))
 
