@@ -14,9 +14,9 @@ from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings, re
 from pinfold.plans.contenders import contenders_near
 from pinfold.plans.elt import ingest
 from pinfold.plans.load import REJECTED_PLACES
-from pinfold.schemas import COORDINATE_ENTRIES, LISTING, LONG, LOOKUP, STAGED, VALID
+from pinfold.schemas import COORDINATE_ENTRIES, LONG, LOOKUP, STAGED, VALID
 from pinfold.session import concurrently, shuffle_partitions
-from pinfold.sources.files import in_file_order, list_files, read_archives
+from pinfold.sources.files import LISTING, in_file_order, list_files, read_archives
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Table, Warehouse
 from pinfold.streaming.batches import each_batch, read_feed
