@@ -15,7 +15,6 @@ from pinfold.llm.frames import filter_by_ids, keep_narrow, row_digest, sound_tex
 from pinfold.llm.ragged import Ragged, scramble
 from pinfold.llm.words import shingle_sets
 from pinfold.operators.keyed import join_summary
-from pinfold.sources.storage import checkpoint
 
 SetChunks = Iterator[tuple[pa.Array, Ragged]]
 SetFunction = Callable[[SetChunks], Iterator[pa.RecordBatch]]
@@ -75,11 +74,13 @@ class ShingledCorpus:
         return _map_sets(self.texts, self.width, function, schema)
 
     def sets_of(self, ids: DataFrame) -> DataFrame:
-        """A checkpoint of the ``id``, ``size`` and shingle hashes (``tokens``) of some documents."""
+        """The ``id``, ``size`` and shingle hashes (``tokens``) of some documents."""
         texts = filter_by_ids(self.texts, "id", ids, keep=True)
         sets = _map_sets(texts, self.width, _with_tokens, f"{_PROFILE}, tokens array<long>")
         largest = F.max_by("tokens", F.struct("size", "digest", "check")).alias("tokens")
-        return checkpoint(sets.groupBy("id").agg(F.max("size").alias("size"), largest))
+        # With the size derived afterwards, all readers of these sets share one shuffle.
+        size = F.size("tokens").cast("long").alias("size")
+        return sets.groupBy("id").agg(largest).select("id", size, "tokens")
 
     def membership(self, groups: DataFrame, id_column: str) -> DataFrame:
         """Extend the ``node`` to ``root`` groups of the representatives to all documents."""

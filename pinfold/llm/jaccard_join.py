@@ -54,11 +54,11 @@ def jaccard_components(
 
 def _shared_tokens(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The sets that have enough tokens in common with others, with each one's ``frequency``."""
-    postings = sets.select("id", "size", F.explode("tokens").alias("token"))
+    postings = sets.select("id", "size", F.explode_outer("tokens").alias("token"))
     frequencies = count_by(postings, "token", "frequency").where(F.col("frequency") > 1)
     shared = F.size("shared").cast("long")
     return (
-        join_summary(postings, frequencies, "token")
+        join_summary(postings.hint("merge"), frequencies, "token")
         .groupBy("id", "size")
         .agg(F.collect_list(F.struct("token", "frequency")).alias("shared"))
         .where(threshold.is_met(shared, shared + F.col("size")))

@@ -102,12 +102,14 @@ def _choose_pivots(postings: DataFrame) -> DataFrame:
 
 
 def _verified(trials: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    pivots = sets.select("id", "size", "tokens").toDF("pivot", "pivot_size", "pivot_tokens")
+    # Both joins take the same columns, and so share one shuffle of the sets.
+    tokens = sets.select("id", "size", "tokens")
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
     return (
         trials.where(F.col("id") != F.col("pivot"))
-        .join(sets.select("id", "tokens"), "id")
-        .join(pivots, "pivot")
+        .select("id", "pivot")
+        .join(tokens, "id")
+        .join(tokens.toDF("pivot", "pivot_size", "pivot_tokens"), "pivot")
         .where(threshold.is_met(overlap, F.col("size") + F.col("pivot_size")))
         .select("id", "pivot")
     )
