@@ -25,7 +25,7 @@ _BATCH_TOKENS = 1 << 20
 
 # Tokens travel as packed arrays and are cut to 32 bits, which can only make more of them match.
 _PACKED = {"tokens": np.uint32, "owners": np.int64, "shared": np.bool_}
-_PACKED_SCHEMA = "bucket long, tokens binary, owners binary, shared binary"
+_PACKED_SCHEMA = "bucket int, tokens binary, owners binary, shared binary"
 
 
 def overlapping_ids(corpus: ShingledCorpus, threshold: Threshold) -> DataFrame:
@@ -33,9 +33,11 @@ def overlapping_ids(corpus: ShingledCorpus, threshold: Threshold) -> DataFrame:
     sets = corpus.representatives()
     similarity = threshold.numerator / threshold.denominator
     sent = (sets.agg(F.sum("size")).first()[0] or 0) * min(1, 1 - similarity + 1 / _EXTENSION)
-    buckets = max(shuffle_partitions(sets.sparkSession), round(sent / _BATCH_TOKENS))
+    partitions = shuffle_partitions(sets.sparkSession)
+    buckets = max(partitions, round(sent / _BATCH_TOKENS))
     matches = (
         corpus.map_sets(partial(_send_prefixes, threshold, buckets), _PACKED_SCHEMA)
+        .repartitionById(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(_count_matches, "digest long, matches long")
         .groupBy("digest")
@@ -85,7 +87,7 @@ def _pack(tokens: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatc
     # Ordered by owner as well, because runs of one owner compress well.
     order = np.argsort(targets << 32 | owners.view(np.uint64) >> 32)
     offsets = run_offsets(targets[order])
-    packed = {"bucket": targets[order[offsets[:-1]]].view(np.int64)}
+    packed = {"bucket": targets[order[offsets[:-1]]].astype(np.int32)}
     for (name, kind), values in zip(_PACKED.items(), (tokens, owners, shared)):
         items = values[order].astype(kind)
         as_bytes = Ragged(items.view(np.uint8), offsets * items.itemsize)
