@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from pinfold.llm.ragged import chunks
 from pinfold.operators.keyed import broadcast_if_small
@@ -70,9 +71,11 @@ def keep_narrow(rows: DataFrame) -> DataFrame:
 def filter_by_ids(rows: DataFrame, id_column: str, ids: DataFrame, keep: bool) -> DataFrame:
     """Keep or drop the rows whose id is in the one column of ``ids``. A null id is in no list.
 
-    The rows are shuffled only if there are too many ids to broadcast.
+    The rows are not shuffled if the ids are numbers, and few enough to broadcast.
     """
-    listed = broadcast_if_small(keep_narrow(ids.toDF(unused_name(rows, "listed"))))
+    listed = keep_narrow(ids.toDF(unused_name(rows, "listed")))
+    if isinstance(listed.schema[0].dataType, NumericType):
+        listed = broadcast_if_small(listed)
     matches = F.col(id_column) == F.col(listed.columns[0])
     return rows.join(listed, matches, "left_semi" if keep else "left_anti")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.llm.corpus import ShingledCorpus
-from pinfold.llm.linking import SIGNED_SETS, Threshold, linked_groups
+from pinfold.llm.linking import SIGNED_SETS, Threshold, link_counts, linked_groups
 from pinfold.llm.overlap_screen import overlapping_ids
 from pinfold.llm.ragged import Ragged, chunks, ranges, run_offsets, scramble
 from pinfold.operators.keyed import count_by, join_summary
@@ -36,6 +36,7 @@ def jaccard_components(
     class_limits: Sequence[int] = DEFAULT_CLASS_LIMITS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """Link all documents whose shingle sets reach ``threshold``, and follow the links.
 
@@ -44,12 +45,23 @@ def jaccard_components(
     ``shingle_words`` words is one shingle; a null or blank one links with nothing. Rows that repeat
     an id are one document with the largest of their sets, rows without an id are left out, and
     other columns are not read. The ascending ``class_limits`` change the work but not the result.
+
+    ``count_links`` adds ``n_links``, the number of other documents that each one links with. That
+    verifies every candidate pair of different sets, even within a group that is known already.
     """
     limit = Threshold.of(threshold)
     corpus = ShingledCorpus.of(documents, shingle_words, id_column, text_column)
     counted = _shared_tokens(corpus.sets_of(overlapping_ids(corpus, limit)), limit)
     signed = counted.mapInArrow(partial(_sign, limit, tuple(class_limits)), SIGNED_SETS)
-    return corpus.membership(linked_groups(signed, limit), id_column)
+    membership = corpus.membership(linked_groups(signed, limit), id_column)
+    if not count_links:
+        return membership
+    copies = count_by(corpus.profile, "representative", "copies").toDF("id", "copies")
+    partners = link_counts(signed.join(copies, "id"), limit)
+    n_links = (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    by_set = copies.join(partners, "id", "left").withColumnRenamed("id", "representative")
+    by_document = join_summary(corpus.profile, by_set, "representative")
+    return membership.join(by_document.select(F.col("id").alias(id_column), n_links), id_column)
 
 
 def _shared_tokens(sets: DataFrame, threshold: Threshold) -> DataFrame:

@@ -9,6 +9,7 @@ A signature may be held by a third of all sets, so candidate pairs never become
    verifies one tile at a time and reports only the links that join two groups.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -82,6 +83,29 @@ def linked_groups(signed_sets: DataFrame, threshold: Threshold) -> DataFrame:
     return renamed.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
 
 
+def link_counts(signed_sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """For each ``id`` with links, the ``partners``: the sum of the ``copies`` of the linked sets.
+
+    Here no pair can be passed over, so a group of near copies costs the square of its size. That
+    work is spread over tiles, which return only sums.
+    """
+    sets = checkpoint(signed_sets)
+    postings = keep_narrow(_shared_postings(sets))
+    nothing_joined = sets.select("id", "id").limit(0)
+    blocks = keep_narrow(_deal_into_blocks(_choose_pivots(postings), nothing_joined))
+
+    def count(tile: pa.Table) -> pa.Table:
+        copies, partners = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        for one, linked in _links_in(tile, tile["label"].to_numpy(), threshold):
+            partners[one] += copies[linked].sum()
+            partners[linked] += copies[one]
+        return pa.table({"id": tile["id"], "partners": partners})
+
+    visitors = _visits(postings, blocks).join(sets.drop("reaches"), "id")
+    by_tile = visitors.groupBy("tile").applyInArrow(count, "id long, partners long")
+    return by_tile.groupBy("id").agg(F.sum("partners").alias("partners"))
+
+
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """A row per set and signature with several ``holders``, of which ``pivot`` reaches furthest."""
     signatures = F.inline(F.arrays_zip("keys", "reaches")).alias("key", "reach")
@@ -177,22 +201,29 @@ def _tile(own: Column, host: Column) -> list[Column]:
 
 
 def _joining_links(tile: pa.Table, threshold: Threshold) -> pa.Table:
-    """Hold the sets of a tile's first block against those of its second, merging their labels."""
-    labels, sizes = tile["label"].to_numpy().copy(), tile["size"].to_numpy()
-    waiting = tile["second"].to_numpy().copy()
+    """The pairs of labels that a tile's links join. Merging them at once spares later checks."""
+    labels, links = tile["label"].to_numpy().copy(), []
+    for one, linked in _links_in(tile, labels, threshold):
+        for label in np.unique(labels[linked]):
+            links.append((labels[one], label))
+            labels[labels == label] = labels[one]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+
+
+def _links_in(
+    tile: pa.Table, labels: np.ndarray, threshold: Threshold
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set of the first block, and those of the second with other labels that it links with."""
+    sizes, waiting = tile["size"].to_numpy(), tile["second"].to_numpy().copy()
     keys, tokens = (
         _bit_sets(Ragged.of_lists(tile[name].combine_chunks())) for name in ("keys", "tokens")
     )
-    links = []
     for one in np.flatnonzero(tile["first"].to_numpy()):
         waiting[one] = False
         others = np.flatnonzero(waiting & (labels != labels[one]))
         others = others[_overlaps(keys, one, others) > 0]
-        is_linked = threshold.is_met(_overlaps(tokens, one, others), sizes[one] + sizes[others])
-        for label in np.unique(labels[others[is_linked]]):
-            links.append((labels[one], label))
-            labels[labels == label] = labels[one]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+        overlaps = _overlaps(tokens, one, others)
+        yield one, others[threshold.is_met(overlaps, sizes[one] + sizes[others])]
 
 
 def _bit_sets(sets: Ragged) -> np.ndarray:

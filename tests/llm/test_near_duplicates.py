@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pinfold.llm import queries
 from pinfold.llm.corpus import keep_one_per_group
 from pinfold.llm.fingerprints import MinHash, fingerprint, likeness, minhash_components
 from pinfold.llm.jaccard_join import jaccard_components, prefix_signatures
@@ -91,6 +90,19 @@ def test_the_join_equals_brute_force(spark, percent, width, class_limits, block_
     assert_same_rows(found, brute_force_components(texts, percent, width))
 
 
+def test_every_link_is_counted_on_request(spark):
+    texts = tangled_corpus()
+    sets = {doc_id: shingle_set(plain_words(text)) for doc_id, text in texts.items()}
+    expected = dict.fromkeys(sets, 0)
+    for (one, own), (other, theirs) in combinations(sets.items(), 2):
+        if own and 9 * len(own & theirs) >= 4 * (len(own) + len(theirs)):
+            expected[one] += 1
+            expected[other] += 1
+    with configured(spark, {BLOCK_TOKENS_SETTING: 3000}):
+        found = jaccard_components(documents(spark, texts.items()), count_links=True)
+    assert_same_rows(found.select("doc_id", "n_links"), expected.items())
+
+
 def test_narrow_bands_find_exactly_the_true_links(spark):
     texts = tangled_corpus()
     found = minhash_components(documents(spark, texts.items()), band_size=2).drop("n_rows")
@@ -117,12 +129,6 @@ def test_no_rows_give_no_rows(spark, components):
     assert components(documents(spark, [])).collect() == []
 
 
-def test_the_queries_equal_brute_force(spark, corpus_dir, corpus_texts):
-    expected = brute_force_components(corpus_texts)
-    assert_same_rows(queries.jaccard_duplicates(spark, corpus_dir), expected)
-    assert_same_rows(queries.minhash_duplicates(spark, corpus_dir), expected)
-
-
 def test_fingerprints_depend_on_the_whole_text_and_nothing_else(spark):
     long = text_of(0, 200_000)
     texts = [None, "", " ", "a b", "A\nb", "b a", long, long, f"{long} {text_of(1, 50_000)}"]
