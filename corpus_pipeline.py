@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 tables. All but the last return the columns that they were given, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.llm import mixing
@@ -12,15 +14,16 @@ from pinfold.llm.decontamination import drop_contaminated, find_contamination
 from pinfold.llm.jaccard_join import jaccard_components
 from pinfold.llm.language import keep_identified, train_language_model
 from pinfold.llm.queries import SHARDS, SOURCE_WEIGHTS, read_corpus_table
-from pinfold.llm.sharding import assign_shards
+from pinfold.llm.sharding import assign_shards, write_shards
+from pinfold.session import build_session
 from pinfold.sources.storage import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that are in none of them.
 
-    Null and letterless texts go. A row without ``lang`` is judged by its text, like any other. If
-    no row has one, all texts with a letter stay.
+    Gibberish, null and letterless texts go. A row without ``lang`` is judged by its text, like any
+    other. If no row has one, all texts with a letter stay.
     """
     return keep_identified(docs, train_language_model(docs))
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
