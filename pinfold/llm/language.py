@@ -1,7 +1,7 @@
 """Language identification with a small convolutional network over bytes.
 
-A text is cut into windows of a fixed length. Filters of several widths slide over each window's
-embedded bytes, their strongest responses feed a softmax, and the windows vote by their letters.
+A text's words are cut into windows of a fixed length. Filters of several widths slide over a
+window's embedded bytes, their peaks feed a softmax, and the windows vote by their letters.
 A further class is trained on enciphered text, so gibberish and unknown scripts win few votes.
 """
 
@@ -119,19 +119,17 @@ class LanguageModel:
 
     def _tally(self, texts: pa.Array) -> np.ndarray:
         """By text and class, the sum over the windows of probability times letters."""
-        text, size = Ragged.of_bytes(pc.utf8_lower(texts)), self.window_bytes
+        text, size = _letters(texts), self.window_bytes
         first_windows = offsets_of(-(-text.lengths // size))
         places = ranges(first_windows[:-1] * size, text.lengths)
         windows = np.full((first_windows[-1], size), _PADDING, np.uint8)
         windows.ravel()[places] = text.values
-        is_letter = np.zeros(windows.shape, bool)
-        is_letter.ravel()[places] = byte_classes(text.values) == LETTER
 
         votes = np.empty((len(windows), len(self.languages) + 1))
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
             votes[some] = self.network.probabilities(windows[some])
-        votes *= np.count_nonzero(is_letter, axis=1)[:, None]
+        votes *= np.count_nonzero(_is_letter(windows), axis=1)[:, None]
         return Ragged(votes, first_windows).reduce(np.add)
 
 
@@ -155,7 +153,7 @@ def train_language_model(
     sample = balanced_sample(labelled, settings.max_documents).collect()
     names = [row.label for row in sample] or [UNDETERMINED]
     languages, classes = np.unique(np.array(names, object), return_inverse=True)
-    excerpts = Ragged.of_bytes(pc.utf8_lower(pa.array([row.text for row in sample], pa.string())))
+    excerpts = _letters(pa.array([row.text for row in sample], pa.string()))
     network = _fit(excerpts, classes, settings)
     return LanguageModel(tuple(languages), network, settings.window_bytes)
 
@@ -180,6 +178,20 @@ def keep_identified(
     return documents.where((score > 0) & (score >= min_score))
 
 
+def _letters(texts: pa.Array) -> Ragged:
+    """The bytes of the lower-cased letters, with one blank for whatever follows a word."""
+    text = Ragged.of_bytes(pc.utf8_lower(texts))
+    is_letter = byte_classes(text.values) == LETTER
+    follows_letter = np.concatenate([[False], is_letter])
+    follows_letter[text.starts] = False
+    blanked = text.holding(np.where(is_letter, text.values, ord(" ")))
+    return blanked.where(is_letter | follows_letter[:-1])
+
+
+def _is_letter(windows: np.ndarray) -> np.ndarray:
+    return (windows != ord(" ")) & (windows != _PADDING)
+
+
 def _fit(excerpts: Ragged, classes: np.ndarray, settings: LanguageSettings) -> ByteNetwork:
     """Train with Adam, on random windows in which all languages are equally likely."""
     random = np.random.default_rng(settings.seed)
@@ -235,5 +247,4 @@ def _enciphered(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
     alphabets = np.array([[ord("a"), ord("z") + 1], [0x80, 0xF0]])
     lowest, beyond = alphabets[random.integers(2, size=len(windows))].T
     ciphers = random.integers(lowest, beyond, (256, len(windows))).T
-    is_letter = (windows >= ord("a")) & (windows != _PADDING)
-    return np.where(is_letter, np.take_along_axis(ciphers, windows, axis=1), windows)
+    return np.where(_is_letter(windows), np.take_along_axis(ciphers, windows, axis=1), windows)
