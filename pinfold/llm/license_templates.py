@@ -123,7 +123,12 @@ def _wordings() -> dict[str, list[str]]:
     for short, title, versions in _GNU_LICENSES:
         for version in versions:
             name = f"{short}-{float(version)}"
-            wordings[f"{name}-only"] = [f"{title}, version {version}", f"{title} v{version}"]
+            wordings[f"{name}-only"] = [
+                f"{title}, version {version}",
+                f"{title} v{version}",
+                f"under the {short}v{version}",
+                f"SPDX-License-Identifier: {name}",
+            ]
             wordings[f"{name}-or-later"] = [
                 _GNU_HEADER.format(title=title, version=version),
                 f"{title}, version {version} or later",

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from difflib import Match, SequenceMatcher
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -110,13 +111,17 @@ class _Scanner:
         encoded = [_encode(words) for words in wordings]
         hashed = Words.alphanumeric(pa.array(encoded, pa.string())).hashes()
         self.phrases = np.unique(shingles(hashed, _PHRASE_WORDS).values)
+        self.spelled_phrases = {
+            words[at : at + _PHRASE_WORDS] for words in wordings for at in range(len(words))
+        }
         self.may_be_phrase = np.zeros(1 << 18, bool)
         self.may_be_phrase[self.phrases >> 46] = True
         self.plain = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
         self.primed = [_primed_compressor(template) for template in encoded]
-        self.full_savings = np.array(
-            [self._savings(template)[number] for number, template in enumerate(encoded)]
-        ).clip(min=1)
+        self.full_savings = [
+            max(len(self.plain.compress(template)) - len(primed.compress(template)), 1)
+            for template, primed in zip(encoded, self.primed)
+        ]
         self.longest_match = int(max(map(len, wordings)) * (1 + tolerance)) + 1
         self.best_finding = lru_cache(_REMEMBERED_BLOCKS)(self._best_finding)
 
@@ -156,14 +161,28 @@ class _Scanner:
             first += max([settled, *(finding.stop for finding in findings)])
 
     def _all_findings(self, block: Block) -> list[_Finding]:
+        """Take the best finding and go on beside it. A span without any is tried in its parts."""
         findings, open_spans = [], [(0, len(block))]
         while open_spans:
             first, stop = open_spans.pop()
             if stop - first >= _PHRASE_WORDS and (best := self.best_finding(block[first:stop])):
                 findings.append(best.shifted(first))
                 open_spans += [(first, first + best.first), (first + best.stop, stop)]
+            else:
+                open_spans += set(self._gapless_spans(block, first, stop)) - {(first, stop)}
         return sorted(findings, key=lambda finding: finding.first)
 
+    def _gapless_spans(self, block: Block, first: int, stop: int) -> Iterator[tuple[int, int]]:
+        """The runs of known phrases. A short notice's saving can drown in a wider block."""
+
+        def is_known(at: int) -> bool:
+            return block[at : at + _PHRASE_WORDS] in self.spelled_phrases
+
+        for known, run in groupby(range(first, stop - _PHRASE_WORDS + 1), is_known):
+            if known:
+                starts = list(run)
+                yield starts[0], starts[-1] + _PHRASE_WORDS
+
     def _best_finding(self, block: Block) -> _Finding | None:
         savings = self._savings(_encode(block))
         # Both the bytes and the share of the template count, so that size alone wins nothing.

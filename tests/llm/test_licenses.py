@@ -58,6 +58,11 @@ def test_resembling_a_license_is_not_enough(spark):
     assert verdicts(spark, texts) == [[]] * len(texts)
 
 
+def test_a_short_notice_is_found_among_other_legal_phrases(spark):
+    disclaimer = full_text("BSD-2-Clause")[-500:]
+    assert verdicts(spark, [f"{disclaimer} CC0 1.0 {disclaimer}"]) == [[("CC0-1.0", "exact")]]
+
+
 def test_licenses_side_by_side_are_all_found_in_order(spark):
     names = ["MIT", "LicenseRef-All-Rights-Reserved", "BSD-2-Clause", "CC-BY-4.0", "ISC"] * 4
     [found] = verdicts(spark, [" ".join(map(full_text, names))])
