@@ -24,6 +24,12 @@ SEED_TERMS = """
 asshole bastard bitch cretin dimwit dumbass idiot imbecile jackass loser moron scum scumbag stupid
 """.split()
 
+# Ordinary English words and names that are one edit from a seed term.
+LOOK_ALIKES = """
+aitch batch birch boron botch bustard butch closer cretan ditch fitch hitch idiom itch laser loner
+looser lose loses lover lower mitch moon moran mormon morn moro morton myron pitch poser witch
+""".split()
+
 # What each cue multiplies a mention's evidence by, until labels say more.
 CUE_FACTORS = {"quoted": 0.15, "reported": 0.3, "denied": 0.3, "aimed": 2.0}
 
@@ -55,6 +61,10 @@ class Term:
     misspelled_strength: float = 0.75
 
 
+def _seed_lexicon() -> dict[str, Term]:
+    return dict.fromkeys(SEED_TERMS, Term()) | dict.fromkeys(LOOK_ALIKES, Term(0.0, 0.0))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon of lower-case words, the cues' factors, and the evidence of a text without terms.
@@ -63,7 +73,7 @@ class ToxicityModel:
     ordinary word from the term that it resembles.
     """
 
-    lexicon: Mapping[str, Term] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, Term()))
+    lexicon: Mapping[str, Term] = field(default_factory=_seed_lexicon)
     cue_factors: Mapping[str, float] = field(default_factory=lambda: dict(CUE_FACTORS))
     background: float = 0.01
 

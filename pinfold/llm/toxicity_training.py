@@ -76,7 +76,7 @@ def train_toxicity_model(
     if toxic in (0, total):
         return start
     candidates = dict.fromkeys(_telling_words(sample, settings), Term())
-    mentions = _count_mentions(sample, ToxicityModel({**candidates, **start.lexicon}), settings)
+    mentions = _count_mentions(sample, ToxicityModel({**start.lexicon, **candidates}), settings)
     return _fit(mentions, total, toxic, start)
 
 

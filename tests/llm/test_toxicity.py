@@ -47,7 +47,7 @@ def test_the_automata_find_what_comparing_every_pair_finds(terms, words):
 
 def test_misspelled_terms_are_caught(spark):
     texts = ["You idiot.", "you IDOIT", "what an id1ot", "you st*pid cow", "a morron, that one"]
-    innocent = ["the scam of the century", "an idiomatic phrase", "a studio apartment"]
+    innocent = ["the scam of the century", "a Mormon idiom", "you lower the pitch of the batch"]
     assert flagged(spark, texts + innocent) == [True] * len(texts) + [False] * len(innocent)
 
 
