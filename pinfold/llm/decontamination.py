@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pinfold.llm.frames import filter_by_ids, sound_text, text_chunks
+from pinfold.llm.frames import filter_by_ids, sound_text, text_chunks, total_before
 from pinfold.llm.ragged import Ragged, chunks, offsets_of, ranges, scramble
 from pinfold.llm.words import GOLDEN, Words, shingles
 from pinfold.sources.storage import checkpoint
@@ -33,7 +33,7 @@ class ContainmentSettings:
     """An item is found if a document holds ``min_containment`` of its distinct shingles.
 
     An item right on that limit is overlooked with at most ``miss_chance``, and one that is
-    contained whole far more rarely. The items are indexed and broadcast in blocks of about
+    contained whole far more rarely. The items are indexed and broadcast in blocks of
     ``block_bytes`` of text, and the documents are scanned once per block.
     """
 
@@ -147,15 +147,8 @@ def find_contamination(
     """
     texts = documents.select(id_column, sound_text(text_column)).toDF("doc_id", "text")
     sought = items.select(item_id_column, sound_text(text_column)).toDF("item_id", "text")
-    sought = checkpoint(sought.distinct())
-    # Each item also costs its signature, however short it is.
-    weight = F.octet_length("text") + 8 * settings.permutations
-    blocks = (sought.agg(F.sum(weight)).first()[0] or 0) // settings.block_bytes + 1
-    block_number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [
-        checkpoint(_search_block(texts, sought.where(block_number == number), settings))
-        for number in range(blocks)
-    ]
+    blocks = _blocks_of(sought, settings)
+    found = [checkpoint(_search_block(texts, block, settings)) for block in blocks]
     containment = F.col("shared_shingles") / F.col("item_shingles")
     return reduce(DataFrame.union, found).distinct().withColumn("containment", containment)
 
@@ -174,6 +167,20 @@ def drop_contaminated(
     return clean.where(F.col(id_column).isNotNull())
 
 
+def _blocks_of(items: DataFrame, settings: ContainmentSettings) -> list[DataFrame]:
+    """The distinct items in blocks that exceed ``block_bytes`` by one item at most."""
+    # Each item also costs its signature, however short it is.
+    weight = F.octet_length("text") + 8 * settings.permutations
+    items = checkpoint(items.distinct())
+    blocks = (items.agg(F.sum(weight)).first()[0] or 0) // settings.block_bytes + 1
+    if blocks == 1:
+        return [items]
+    drawn = items.withColumns({"all": F.lit(0), "draw": F.xxhash64(*items.columns)})
+    summed = checkpoint(total_before(drawn, "all", "draw", weight, "before"))
+    number = F.floor(F.col("before") / settings.block_bytes)
+    return [summed.where(number == block).select(*items.columns) for block in range(blocks)]
+
+
 def _permuted(hashes: np.ndarray, permutations: int) -> Iterator[np.ndarray]:
     """The low halves of the hashes under each affine permutation, in one reused array."""
     draws = scramble(np.arange(1, 2 * permutations + 1, dtype=np.uint64) * GOLDEN)
