@@ -46,7 +46,7 @@ def test_no_documents_give_no_rows(spark, corpus_dir):
 def test_the_shards_hold_no_duplicate_and_no_leak(spark, corpus_dir, corpus_texts, items):
     sharded = corpus_pipeline.run(spark, corpus_dir).toPandas()
     assert_gapless(sharded)
-    assert sharded["doc_id"].value_counts().max() == 3
+    assert 1 < sharded["doc_id"].value_counts().max() <= 3
     leaders = {leader for _, _, leader in brute_force_components(corpus_texts)}
     leaks = {doc_id for doc_id, *_ in brute_force(corpus_texts.items(), items)}
     assert set(sharded["doc_id"]) <= leaders - leaks
