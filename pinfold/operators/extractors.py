@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from pinfold.schemas import MAX_VALUE_BYTES, ON_DISK
-from pinfold.sources.filesystems import open_seekable
+from pinfold.sources.filesystems import bounded_runs, open_seekable
 
 # Sent to the executors with the job, so that they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,7 +102,9 @@ def unpack(
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed = batch.drop_columns(bulky)
-            for origins, rows in _bounded_runs(_unpack_batch(batch, by_name, names)):
+            unpacked = _unpack_batch(batch, by_name, names)
+            for run in bounded_runs(unpacked, lambda item: _text_bytes(item[1]), _BATCH_BYTES):
+                origins, rows = map(list, zip(*run))
                 added = pa.RecordBatch.from_pylist(rows, unpacked_schema)
                 columns = passed.take(origins).columns + added.columns
                 yield pa.record_batch(columns, names=passed.schema.names + added.schema.names)
@@ -192,16 +194,3 @@ def _parts(row: dict) -> Iterator[dict]:
     named_only = [entry and {**entry, "text": None} for entry in row["entries"]]
     for part, entry in enumerate(row["entries"]):
         yield {"part": part, "entries": [*named_only[:part], entry, *named_only[part + 1 :]]}
-
-
-def _bounded_runs(rows: Iterator[tuple[int, dict]]) -> Iterator[tuple[list[int], list[dict]]]:
-    origins, run, size = [], [], 0
-    for origin, row in rows:
-        if run and size + _text_bytes(row) > _BATCH_BYTES:
-            yield origins, run
-            origins, run, size = [], [], 0
-        origins.append(origin)
-        run.append(row)
-        size += _text_bytes(row)
-    if run:
-        yield origins, run

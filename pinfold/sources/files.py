@@ -22,7 +22,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from pinfold.schemas import (
     ARCHIVE_FILES,
@@ -33,7 +33,7 @@ from pinfold.schemas import (
     TEXT,
     TableSpec,
 )
-from pinfold.sources.filesystems import arrow_filesystem
+from pinfold.sources.filesystems import arrow_filesystem, bounded_runs
 from pinfold.sources.storage import Folder, checkpoint
 
 # Sent to the executors with the job, so that they need not have the package installed.
@@ -152,33 +152,34 @@ def _list(
 
 
 def _read(folder: str, listing: DataFrame, largest_value: int) -> DataFrame:
-    schema = listing.withColumns(
-        {
-            "content": F.lit(None).cast("binary"),
-            ON_DISK: F.lit(None).cast("struct<location: string, hash: string>"),
-        }
-    ).schema
+    on_disk = StructType().add("location", TEXT).add("hash", TEXT)
+    schema = LISTING.schema.add("content", "binary").add(ON_DISK, on_disk)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = arrow_filesystem(folder)
-        rows, size = [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            with filesystem.open_input_file(f"{root.rstrip('/')}/{row['name']}") as stream:
-                if stream.size() <= largest_value:
-                    row["content"] = stream.read()
-                else:
-                    row[ON_DISK] = (f"{folder.rstrip('/')}/{row['name']}", _sha256(stream))
-            if rows and size + row["length"] > _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                rows, size = [], 0
-            rows.append(dict(row))
-            size += len(row.pop("content", b"")) + _OPENING_BYTES
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        listed = (row for batch in batches for row in batch.to_pylist())
+        files = _with_content(folder.rstrip("/"), listed, largest_value)
+        for run in bounded_runs(files, lambda row: row["length"] + _OPENING_BYTES, _BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist(run, arrow_schema)
 
     return listing.mapInArrow(read, schema).select(*_labels(), "modified", "content", ON_DISK)
 
 
+def _with_content(folder: str, listed: Iterator[dict], largest_value: int) -> Iterator[dict]:
+    """Read the listed files. One that has been taken out of the folder since is left out."""
+    filesystem, root = arrow_filesystem(folder)
+    for row in listed:
+        try:
+            stream = filesystem.open_input_file(f"{root}/{row['name']}")
+        except FileNotFoundError:
+            continue
+        with stream:
+            if stream.size() <= largest_value:
+                yield {**row, "content": stream.read()}
+            else:
+                yield {**row, ON_DISK: (f"{folder}/{row['name']}", _sha256(stream))}
+
+
 def _labels() -> list[Column]:
     """The ``number``, ``parent`` and ``path`` of a listed file."""
     label = F.replace("name", F.lit(_NAME_BREAK))

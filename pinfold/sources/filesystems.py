@@ -1,6 +1,7 @@
-"""Reaching files from the executors' Python workers."""
+"""Reaching files from the executors' Python workers, and sending them on in bounded batches."""
 
 import sys
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -24,3 +25,16 @@ def open_seekable(qualified: str) -> BinaryIO:
     """Open a file of any size for reading at any place."""
     filesystem, path = arrow_filesystem(qualified)
     return filesystem.open_input_file(path)
+
+
+def bounded_runs(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
+    """Consecutive items whose sizes add up to at most ``limit``. A larger item comes alone."""
+    run, size = [], 0
+    for item in items:
+        if run and size + size_of(item) > limit:
+            yield run
+            run, size = [], 0
+        run.append(item)
+        size += size_of(item)
+    if run:
+        yield run

@@ -95,14 +95,14 @@ class Folder:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Folder":
         """Make a new folder on shared storage, which lasts until the application ends."""
-        return cls(spark, _shared_location(spark))._until_exit()
+        folder = cls(spark, _shared_location(spark)) / f"pinfold-{uuid.uuid4().hex}"
+        folder.make()
+        folder._remove_on_exit()
+        return folder
 
-    def _until_exit(self) -> "Folder":
-        folder = self / f"pinfold-{uuid.uuid4().hex}"
-        filesystem, path = folder._hadoop()
-        filesystem.mkdirs(path)
+    def _remove_on_exit(self) -> None:
+        filesystem, path = self._hadoop()
         filesystem.deleteOnExit(path)
-        return folder
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
@@ -136,7 +136,8 @@ def _shared_location(spark: SparkSession) -> str:
     if not location:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        location = Folder(spark, tempfile.gettempdir())._until_exit().location
+        location = f"file:{tempfile.mkdtemp(prefix='pinfold-')}"
+        Folder(spark, location)._remove_on_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(location)
     return location

@@ -44,11 +44,11 @@ def load_archives(
     while True:
         known = spark.read.schema(LISTING.schema).parquet(arrivals.location)
         new = listing.join(known, LISTING.key, "left_anti")
-        if files_per_batch:
-            new = checkpoint(in_file_order(new).limit(files_per_batch))
-        write_feed(new, arrivals.location)
+        new = checkpoint(in_file_order(new).limit(files_per_batch) if files_per_batch else new)
+        if count := new.count():
+            write_feed(new, arrivals.location)
         each_batch(parts, progress, lambda rows, _: ingest(warehouse, extraction.settle(rows)))
-        if not files_per_batch or new.count() < files_per_batch:
+        if not files_per_batch or count < files_per_batch:
             return
 
 
