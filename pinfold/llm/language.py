@@ -109,13 +109,14 @@ class LanguageModel:
     window_bytes: int
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's ``language`` and ``score``."""
+        """Each text's ``language``, ``score`` and ``known_share``."""
         tally = sum(map(self._tally, text_pieces(texts, CHUNK_BYTES)))
         letters, known = tally.sum(axis=1), tally[:, :-1]
         winners = np.where(letters > 0, known.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(winners)
-        scores = known.max(axis=1) / np.where(letters > 0, letters, 1)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
+        shares = known / np.where(letters > 0, letters, 1)[:, None]
+        fields = [names, shares.max(axis=1), shares.sum(axis=1)]
+        return pa.StructArray.from_arrays(fields, ["language", "score", "known_share"])
 
     def _tally(self, texts: pa.Array) -> np.ndarray:
         """By text and class, the sum over the windows of probability times letters."""
@@ -161,21 +162,21 @@ def train_language_model(
 def identify_language(text: Column | str, model: LanguageModel) -> Column:
     """A struct of the whole text's ``language`` and its ``score``, the share of the vote it won.
 
-    A text that is null or has no letter gives ``und`` and 0. A tie goes to the first language by
-    name.
+    ``known_share`` is what all the model's languages won together. A text that is null or has no
+    letter gives ``und`` and zeros. A tie goes to the first language by name.
     """
-    return over_texts(text, model.identify, "struct<language: string, score: double>")
+    fields = "struct<language: string, score: double, known_share: double>"
+    return over_texts(text, model.identify, fields)
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.4, text_column: str = "text"
+    documents: DataFrame, model: LanguageModel, min_share: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The unchanged rows whose text has a letter and a language that scores ``min_score``.
+    """The unchanged rows whose text is in the model's languages by more than ``min_share``.
 
-    The default is below a half, so that a text in two known languages stays.
+    A text that mixes known languages stays. One without a letter never does.
     """
-    score = identify_language(text_column, model)["score"]
-    return documents.where((score > 0) & (score >= min_score))
+    return documents.where(identify_language(text_column, model)["known_share"] > min_share)
 
 
 def _letters(texts: pa.Array) -> Ragged:

@@ -70,13 +70,13 @@ def test_languages_of_odd_mixed_and_long_texts(spark):
     assert [one.score for one in found] == pytest.approx([0, 0, 0, 1, 0.6, 1, 0, 0], abs=0.1)
     assert {one.language for one in found[6:]} <= set(model.languages)
     table = with_clashing_columns(documents(spark, enumerate(texts)))
-    assert_same_rows(keep_identified(table, model, 0.8), table.where("doc_id IN (3, 5)"))
+    assert_same_rows(keep_identified(table, model), table.where("doc_id IN (3, 4, 5)"))
 
 
 def test_without_labelled_text_every_language_is_undetermined(spark):
     model = train_language_model(documents(spark, []))
     found = evaluate(spark, ["words", "123"], identify_language("text", model))
-    assert [tuple(one) for one in found] == [("und", 1.0), ("und", 0.0)]
+    assert [tuple(one) for one in found] == [("und", 1.0, 1.0), ("und", 0.0, 0.0)]
 
 
 def test_quality_of_odd_and_long_texts(spark):
