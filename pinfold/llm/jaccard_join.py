@@ -65,14 +65,14 @@ def jaccard_components(
 
 
 def _shared_tokens(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The sets that have enough tokens in common with others, with each one's ``frequency``."""
+    """The sets that have enough tokens in common with others, and those tokens' frequencies."""
     postings = sets.select("id", "size", F.explode_outer("tokens").alias("token"))
     frequencies = count_by(postings, "token", "frequency").where(F.col("frequency") > 1)
-    shared = F.size("shared").cast("long")
+    shared = F.size("tokens").cast("long")
     return (
         join_summary(postings.hint("merge"), frequencies, "token")
         .groupBy("id", "size")
-        .agg(F.collect_list(F.struct("token", "frequency")).alias("shared"))
+        .agg(F.collect_list("token").alias("tokens"), F.collect_list("frequency").alias("counts"))
         .where(threshold.is_met(shared, shared + F.col("size")))
     )
 
@@ -81,10 +81,10 @@ def _sign(
     threshold: Threshold, class_limits: tuple[int, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in chunks(batch["shared"].value_lengths().to_numpy(), _CHUNK_TOKENS):
+        for rows in chunks(batch["tokens"].value_lengths().to_numpy(), _CHUNK_TOKENS):
             part = batch[rows]
-            tokens = Ragged.of_lists(part["shared"], "token")
-            frequencies = Ragged.of_lists(part["shared"], "frequency").values
+            tokens = Ragged.of_lists(part["tokens"])
+            frequencies = Ragged.of_lists(part["counts"]).values
             order = np.lexsort((tokens.values, frequencies, tokens.row_numbers()))
             widths = 1 + np.searchsorted(class_limits, frequencies[order])
             ordered = tokens.holding(tokens.values[order].view(np.uint64))

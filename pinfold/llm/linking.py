@@ -15,10 +15,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pinfold.llm.frames import keep_narrow
+from pinfold.llm.frames import filter_by_ids, keep_narrow
 from pinfold.llm.ragged import Ragged
 from pinfold.operators.components import connected_components
 from pinfold.operators.keyed import join_summary
@@ -77,8 +77,8 @@ def linked_groups(signed_sets: DataFrame, threshold: Threshold) -> DataFrame:
     def settle(tile: pa.Table) -> pa.Table:
         return _joining_links(tile, threshold)
 
-    visitors = _visits(postings, blocks).join(sets.drop("reaches"), "id")
-    merged = connected_components(visitors.groupBy("tile").applyInArrow(settle, "a long, b long"))
+    tiles = _tiles(_visits(postings, blocks), sets)
+    merged = connected_components(tiles.applyInArrow(settle, "a long, b long"))
     renamed = joined.join(merged.toDF("root", "new_root"), "root", "left")
     return renamed.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
 
@@ -101,8 +101,7 @@ def link_counts(signed_sets: DataFrame, threshold: Threshold) -> DataFrame:
             partners[linked] += copies[one]
         return pa.table({"id": tile["id"], "partners": partners})
 
-    visitors = _visits(postings, blocks).join(sets.drop("reaches"), "id")
-    by_tile = visitors.groupBy("tile").applyInArrow(count, "id long, partners long")
+    by_tile = _tiles(_visits(postings, blocks), sets).applyInArrow(count, "id long, partners long")
     return by_tile.groupBy("id").agg(F.sum("partners").alias("partners"))
 
 
@@ -126,7 +125,6 @@ def _choose_pivots(postings: DataFrame) -> DataFrame:
 
 
 def _verified(trials: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    # Both joins take the same columns, and so share one shuffle of the sets.
     tokens = sets.select("id", "size", "tokens")
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
     return (
@@ -200,6 +198,13 @@ def _tile(own: Column, host: Column) -> list[Column]:
     return [name.alias("tile"), (own <= host).alias("first"), (own >= host).alias("second")]
 
 
+def _tiles(visits: DataFrame, sets: DataFrame) -> GroupedData:
+    """The sets of each tile. Most sets visit none, and are left out before the shuffle."""
+    visits = keep_narrow(visits)
+    visitors = filter_by_ids(sets.drop("reaches"), "id", visits.select("id"), keep=True)
+    return visits.join(visitors, "id").groupBy("tile")
+
+
 def _joining_links(tile: pa.Table, threshold: Threshold) -> pa.Table:
     """The pairs of labels that a tile's links join. Merging them at once spares later checks."""
     labels, links = tile["label"].to_numpy().copy(), []

@@ -57,10 +57,9 @@ class Ragged:
         return cls(values, offsets_of(lengths))
 
     @classmethod
-    def of_lists(cls, lists: pa.ListArray, field: str | None = None) -> "Ragged":
-        """The numbers in Arrow lists, or one ``field`` of the structs in them."""
-        items = lists.flatten() if field is None else lists.flatten().field(field)
-        return cls.of_lengths(items.to_numpy(), lists.value_lengths().to_numpy())
+    def of_lists(cls, lists: pa.ListArray) -> "Ragged":
+        """The numbers in Arrow lists."""
+        return cls.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
 
     @classmethod
     def of_bytes(cls, texts: pa.Array) -> "Ragged":
