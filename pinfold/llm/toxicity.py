@@ -36,6 +36,10 @@ CUE_FACTORS = {"quoted": 0.15, "reported": 0.3, "denied": 0.3, "aimed": 2.0}
 # Symbols that stand in for a letter within a word.
 MASKING_SYMBOLS = b"*@$!#"
 
+# A term that ends in this mark is a stem. It stands for itself with any ending of a few characters.
+STEM_MARK = "-"
+ENDING_CHARS = range(1, 7)
+
 _OPEN_QUOTE = re.compile(r"""(?<![\w.,!?])(?:["'`](?!\s)|[“„‘«])(?:[^"'`“”’»]|\b['’]\b)*\Z""")
 _CLOSING_QUOTE = re.compile(r"""["'`“”’»](?!\w)""")
 _REPORTING = re.compile(
@@ -69,8 +73,9 @@ def _seed_lexicon() -> dict[str, Term]:
 class ToxicityModel:
     """A lexicon of lower-case words, the cues' factors, and the evidence of a text without terms.
 
-    A word of the lexicon is never taken for a misspelling, so one with no strength shields an
-    ordinary word from the term that it resembles.
+    A word is read as itself if the lexicon has it, else as a form of its longest stem there, such
+    as ``idiot-``, and only then as a misspelling. So an entry with no strength shields an ordinary
+    word from the term that it resembles.
     """
 
     lexicon: Mapping[str, Term] = field(default_factory=_seed_lexicon)
@@ -154,7 +159,11 @@ class _Assessor:
         return readings
 
     def _look_up(self, spellings: pa.Array) -> np.ndarray:
-        exact = pc.index_in(spellings, self.terms).fill_null(-1).to_numpy()
+        words = spellings.cast(pa.string())
+        stems = (pc.utf8_slice_codeunits(words, 0, -chars) for chars in ENDING_CHARS)
+        entries = [words, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
+        listed = pc.coalesce(*[pc.index_in(entry, self.terms) for entry in entries])
+        exact = listed.fill_null(-1).to_numpy()
         near, _ = self.trie.nearest(spellings)
         readings = np.where(exact >= 0, 2 * exact, 2 * near + 1)
         return np.where(self.strengths[readings] > 0, readings, -1)

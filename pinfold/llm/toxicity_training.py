@@ -1,12 +1,14 @@
 """Learning a toxicity lexicon and its context factors from labelled documents.
 
-Spark finds the words that mostly toxic documents use, and then all their mentions. Expectation
-maximisation shares the blame for each toxic document among its mentions. So a word that only
-happens to stand beside real abuse, as in a much copied text, ends up without strength.
+Spark finds the words and stems that mostly toxic documents use, and then all their mentions.
+Expectation maximisation shares the blame for each toxic document among its mentions. So a word that
+only happens to stand beside real abuse, as in a much copied text, ends up without strength. The
+forms of a stem make a *family* and learn from each other, which also covers those never seen.
 """
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,9 @@ from pinfold.llm.ragged import Ragged
 from pinfold.llm.sampling import labelled_sample
 from pinfold.llm.toxicity import (
     CUE_FACTORS,
+    ENDING_CHARS,
     MASKING_SYMBOLS,
+    STEM_MARK,
     Term,
     ToxicityModel,
     assess_toxicity,
@@ -28,12 +32,17 @@ from pinfold.llm.toxicity import (
 from pinfold.llm.words import Words
 from pinfold.sources.storage import checkpoint
 
-_MAX_TERM_CHARS = 40
-_ITERATIONS = 30
+_MIN_STEM_CHARS, _MAX_TERM_CHARS = 3, 40
+# A long text says little about any one of its words, so they share this many votes.
+_VOTES_PER_DOCUMENT = 200
+_USE_COUNTS = ("toxic", "toxic_votes", "votes")
+_ITERATIONS = 60
 # A word or misspelling that is weaker than this counts as innocent.
 _LEAST_STRENGTH = 0.05
 # The starting model weighs as much as this many mentions of each word, and of each cue.
 _TERM_PRIOR, _CUE_PRIOR = 1.0, 50.0
+# A family weighs as much as this many mentions of each of its forms.
+_FAMILY_PRIOR = 4.0
 # The misspellings of a learned term count half once it has been seen this often.
 _ESTABLISHED_MENTIONS = 10
 
@@ -42,14 +51,16 @@ _ESTABLISHED_MENTIONS = 10
 class LexiconSettings:
     """Training reads the whole texts of at most ``max_documents`` labels.
 
-    A word is a candidate if at least ``min_documents`` toxic ones use it, and they are at least
-    ``min_precision`` of all that do. The ``max_terms`` best are fitted to at most ``max_mentions``
-    counts of their mentions, which is all that leaves the executors.
+    A word is a candidate if at least ``min_documents`` toxic ones use it, and they cast at least
+    ``min_precision`` of its votes. So is a stem of which they use ``min_forms`` forms. The
+    ``max_terms`` best words and stems are fitted to at most ``max_mentions`` counts of their
+    mentions, which is all that leaves the executors.
     """
 
     max_documents: int = 30_000
     min_documents: int = 2
     min_precision: float = 0.6
+    min_forms: int = 3
     max_terms: int = 2000
     max_mentions: int = 300_000
 
@@ -75,36 +86,66 @@ def train_toxicity_model(
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic in (0, total):
         return start
-    candidates = dict.fromkeys(_telling_words(sample, settings), Term())
-    mentions = _count_mentions(sample, ToxicityModel({**start.lexicon, **candidates}), settings)
-    return _fit(mentions, total, toxic, start)
+    sought = ToxicityModel({**start.lexicon, **_candidates(sample, settings)})
+    mentions = _count_mentions(sample, sought, settings)
+    return _fit(mentions, set(sought.lexicon), total, toxic, start)
 
 
-def _telling_words(sample: DataFrame, settings: LexiconSettings) -> list[str]:
-    toxic, users = F.sum("toxic"), F.sum("users")
-    words = (
-        sample.mapInArrow(_count_words, "word string, toxic long, users long")
+def _candidates(sample: DataFrame, settings: LexiconSettings) -> dict[str, Term]:
+    sums = [F.sum(name).alias(name) for name in _USE_COUNTS]
+    words = checkpoint(
+        sample.mapInArrow(_count_words, "word string, toxic long, toxic_votes double, votes double")
         .where(F.length("word") <= _MAX_TERM_CHARS)
         .groupBy("word")
-        .agg(toxic.alias("toxic"), (toxic / users).alias("precision"))
-        .where(F.col("toxic") >= settings.min_documents)
-        .where(F.col("precision") >= settings.min_precision)
-        .orderBy((F.col("toxic") * F.col("precision")).desc(), "word")
+        .agg(*sums)
     )
-    return [row.word for row in words.take(settings.max_terms)]
+    starts = F.array(*[F.left("word", F.length("word") - chars) for chars in ENDING_CHARS])
+    stems = (
+        words.withColumn("word", F.explode(starts))
+        .where(F.length("word") >= _MIN_STEM_CHARS)
+        .groupBy("word")
+        .agg(*sums, F.count_if(F.col("toxic") > 0).alias("forms"))
+        .where(F.col("forms") >= settings.min_forms)
+    )
+    marked = [stem + STEM_MARK for stem in _unnested(_telling(stems, settings))]
+    return dict.fromkeys(_telling(words, settings), Term()) | dict.fromkeys(marked, Term(1.0, 0.0))
+
+
+def _telling(counted: DataFrame, settings: LexiconSettings) -> list[str]:
+    """The words that mostly toxic documents use, the best first, and of equals the longest."""
+    precision = F.col("toxic_votes") / F.col("votes")
+    telling = (
+        counted.where(F.col("toxic") >= settings.min_documents)
+        .where(precision >= settings.min_precision)
+        .orderBy((F.col("toxic_votes") * precision).desc(), F.length("word").desc(), "word")
+    )
+    return [row.word for row in telling.take(settings.max_terms)]
+
+
+def _unnested(stems: list[str]) -> Iterator[str]:
+    """The stems that neither start nor continue one that was kept before them."""
+    kept, kept_starts = set(), set()
+    for stem in stems:
+        starts = {stem[:end] for end in range(1, len(stem))}
+        if stem not in kept_starts and kept.isdisjoint(starts):
+            kept.add(stem)
+            kept_starts |= starts
+            yield stem
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk and word, the documents that use it, and how many of them are toxic."""
+    """For each chunk and word: the toxic documents that use it, their votes, and all votes."""
     for batch in batches:
         for rows in text_chunks(batch["text"]):
             words = Words.alphanumeric(batch["text"][rows], MASKING_SYMBOLS)
             encoded = words.spellings(slice(None)).cast(pa.string()).dictionary_encode()
             used = Ragged(encoded.indices.to_numpy(), words.offsets).distinct()
-            in_toxic = used.values[used.spread(batch["label"][rows].to_numpy() == 1)]
-            size = len(encoded.dictionary)
-            counts = [np.bincount(numbers, minlength=size) for numbers in (in_toxic, used.values)]
-            yield pa.record_batch([encoded.dictionary, *counts], ["word", "toxic", "users"])
+            is_toxic = used.spread(batch["label"][rows].to_numpy() == 1)
+            votes = used.spread(_VOTES_PER_DOCUMENT / used.lengths.clip(_VOTES_PER_DOCUMENT))
+            tally = partial(np.bincount, used.values, minlength=len(encoded.dictionary))
+            sums = [tally(weights).astype(float) for weights in (votes * is_toxic, votes)]
+            columns = [encoded.dictionary, tally(is_toxic).astype(np.int64), *sums]
+            yield pa.record_batch(columns, ["word", *_USE_COUNTS])
 
 
 def _count_mentions(
@@ -116,20 +157,77 @@ def _count_mentions(
     return counted.orderBy(*key).limit(settings.max_mentions).toArrow().to_pandas()
 
 
-def _fit(mentions: pd.DataFrame, total: int, toxic: int, start: ToxicityModel) -> ToxicityModel:
-    """Fit one strength per word that several documents use, and one per term for its misspellings.
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The words being fitted, the number of each one's family, and their starting strengths.
+
+    ``was_sought`` marks those whose misspellings were counted. Any other word must be spelled
+    right, since nothing is known of the ordinary words around it.
+    """
+
+    words: pd.Index
+    families: np.ndarray
+    priors: np.ndarray
+    misspelled_priors: np.ndarray
+    was_sought: np.ndarray
+
+    @classmethod
+    def of(cls, spellings: set[str], terms: set[str], start: ToxicityModel) -> "_Vocabulary":
+        words = pd.Index(sorted({*spellings, *terms, *start.lexicon}), dtype=object)
+        families, _ = pd.factorize(words.map(lambda word: _family_of(word, terms)))
+        given = [astuple(start.lexicon.get(word, Term(0.0, 0.0))) for word in words]
+        was_sought = words.isin([term for term in terms if not term.endswith(STEM_MARK)])
+        return cls(words, families, *np.reshape(given, (-1, 2)).T, was_sought)
+
+    def strengths(
+        self, blamed: np.ndarray, exposed: np.ndarray, explained: np.ndarray
+    ) -> np.ndarray:
+        """The likeliest strengths. Each array has a row per word: as spelled, and misspelled.
+
+        A new family is doubted the more, the fewer toxic documents it has ``explained``.
+        """
+        doubt = np.where(self.priors > 0, 0, 1 / (self._family_sums(explained[:, 0]) + 1e-3))
+        seen = exposed[:, 0]
+        part = np.divide(seen, self._family_sums(seen), out=np.ones(len(seen)), where=seen > 0)
+        hits = blamed[:, 0] + _TERM_PRIOR * self.priors
+        chances = seen + (_TERM_PRIOR + doubt) * part
+        pooled = self._family_sums(hits) / self._family_sums(chances)
+        spelled = (hits + _FAMILY_PRIOR * pooled) / (chances + _FAMILY_PRIOR)
+
+        established = self.was_sought * seen / (seen + _ESTABLISHED_MENTIONS)
+        trust = np.maximum(self.misspelled_priors, established * Term().misspelled_strength)
+        expected = np.minimum(spelled, 1) * trust
+        misspelled = (blamed[:, 1] + _TERM_PRIOR * expected) / (exposed[:, 1] + _TERM_PRIOR + doubt)
+        return np.column_stack([spelled, misspelled])
+
+    def _family_sums(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.families, values)[self.families]
+
 
-    The spellings that a single document uses stand for those that are yet to be seen.
+def _family_of(word: str, terms: Container[str]) -> str:
+    stems = (word[:-chars] + STEM_MARK for chars in ENDING_CHARS)
+    return next((stem for stem in stems if stem in terms), word)
+
+
+def _fit(
+    mentions: pd.DataFrame, sought: set[str], total: int, toxic: int, start: ToxicityModel
+) -> ToxicityModel:
+    """Fit one strength per word that several documents use, and one per term for all others.
+
+    The misspellings and forms that a single document uses stand for those yet to be seen.
     """
+    terms, spellings = mentions["term"], mentions["spelling"]
     is_rare = mentions.groupby("spelling")["draw"].transform("nunique") == 1
-    misspelled = is_rare & (mentions["spelling"] != mentions["term"])
-    named = mentions["spelling"].where(~misspelled, mentions["term"])
-    words = pd.Index(sorted({*named, *start.lexicon}))
-    readings = 2 * words.get_indexer(named) + misspelled.to_numpy()
-    given = [start.lexicon.get(word, Term(0.0, 0.0)) for word in words]
-    priors, misspelled_priors = np.reshape([astuple(term) for term in given], (-1, 2)).T
+    named = spellings.where(~is_rare, terms)
+    misspelled = (named != spellings) & ~terms.str.endswith(STEM_MARK)
+    vocabulary = _Vocabulary.of(set(named), sought, start)
+    words = vocabulary.words
+    readings = 2 * words.get_indexer(named) + misspelled.to_numpy(bool)
     prior_factors = np.array([start.cue_factors[cue] for cue in CUE_FACTORS])
 
+    def by_reading(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(readings, weights, 2 * len(words)).reshape(-1, 2)
+
     document = mentions.groupby(["draw", "label"]).ngroup().to_numpy()
     cues, times, label = (mentions[name].to_numpy() for name in ("cues", "times", "label"))
     is_toxic = np.bincount(document, label) > 0
@@ -138,19 +236,10 @@ def _fit(mentions: pd.DataFrame, total: int, toxic: int, start: ToxicityModel) -
     for _ in range(_ITERATIONS):
         exposure = times * context_factors(cues, factors)
         evidence = exposure * strengths.ravel()[readings]
-        surprise = is_toxic / -np.expm1(-background - np.bincount(document, evidence))
-        blame = evidence * surprise[document]
-        blamed, exposed = (
-            np.bincount(readings, weights, strengths.size).reshape(-1, 2)
-            for weights in (blame, exposure)
-        )
-        spelled = (blamed[:, 0] + _TERM_PRIOR * priors) / (exposed[:, 0] + _TERM_PRIOR)
-        established = exposed[:, 0] / (exposed[:, 0] + _ESTABLISHED_MENTIONS)
-        trust = np.maximum(misspelled_priors, established * Term().misspelled_strength)
-        expected = np.minimum(spelled, 1) * trust
-        strengths = np.column_stack(
-            [spelled, (blamed[:, 1] + _TERM_PRIOR * expected) / (exposed[:, 1] + _TERM_PRIOR)]
-        )
+        all_evidence = background + np.bincount(document, evidence)
+        surprise = is_toxic / -np.expm1(-all_evidence)
+        blame, share = evidence * surprise[document], evidence * (is_toxic / all_evidence)[document]
+        strengths = vocabulary.strengths(by_reading(blame), by_reading(exposure), by_reading(share))
         factors = (blame @ has_cue + _CUE_PRIOR * prior_factors) / (
             evidence @ has_cue / factors + _CUE_PRIOR
         )

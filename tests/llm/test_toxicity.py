@@ -77,6 +77,12 @@ def test_mentions_explain_a_score_and_a_tie_goes_to_the_stronger_term(spark):
     assert mentions == [("grolp", "grulp", 0.9), ("grelp", "grelp", 1.0)]
 
 
+def test_a_word_goes_by_itself_and_then_by_its_longest_stem(spark):
+    model = ToxicityModel({"grölp-": Term(1, 0), "grölpen-": Term(0, 0), "grölpa": Term(0, 0)})
+    texts = ["Grölpisch", "grölpé", "grölpende", "grölpa", "grölpwasserturm", "ungrölpig"]
+    assert flagged(spark, texts, model) == [True] * 2 + [False] * 4
+
+
 def test_odd_and_long_texts(spark):
     long = text_of(0, 300_000, "de")
     texts = [None, "", "x" * 100_000, long, f"{long} idiot", "idiot " * 5000]
@@ -99,6 +105,16 @@ def test_training_learns_terms_and_spares_bystanders_and_look_alikes(spark):
     assert flagged(spark, texts, model) == [True] * 3 + [False] * 3
 
 
+def test_training_learns_a_stem_from_forms_that_each_occur_once(spark):
+    endings = [vowel + consonant for vowel in "aeiou" for consonant in "nrst"]
+    toxic = [f"{text_of(n, 30)} grölp{ending}" for n, ending in enumerate(endings)]
+    clean = [f"{text_of(-n, 30)} {'grölen' * (n % 2)}" for n in range(1, 200)]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))]
+    rows = documents(spark, enumerate(toxic + clean))
+    model = train_toxicity_model(rows, spark.createDataFrame(labels, LABELS))
+    assert flagged(spark, ["so grölpig", "so grölen", "so grölig"], model) == [True, False, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 0), (1, 1)]])
 def test_labels_that_teach_nothing_leave_the_lexicon_as_it_was(spark, labels):
     rows = documents(spark, enumerate(["one", "two"]))
@@ -110,4 +126,4 @@ def test_held_out_toxicity_is_recognised(spark, data_root):
     scores = queries.toxicity_scores(spark, str(data_root / "sf0.1")).toPandas()
     labels = pd.read_parquet(data_root / "sf0.1" / "labels.parquet")
     rates = scores[scores["held_out"]].merge(labels).groupby("toxic")["predicted"].mean()
-    assert rates[1] > 0.85 and rates[0] < 0.01
+    assert rates[1] > 0.9 and rates[0] < 0.01
