@@ -73,9 +73,9 @@ def _seed_lexicon() -> dict[str, Term]:
 class ToxicityModel:
     """A lexicon of lower-case words, the cues' factors, and the evidence of a text without terms.
 
-    A word is read as itself if the lexicon has it, else as a form of its longest stem there, such
-    as ``idiot-``, and only then as a misspelling. So an entry with no strength shields an ordinary
-    word from the term that it resembles.
+    A word of the lexicon is read as itself, so one with no strength shields an ordinary word from
+    the term that it resembles. Any other is a form of its longest stem, such as ``idiot-``, or a
+    misspelling, whichever is stronger.
     """
 
     lexicon: Mapping[str, Term] = field(default_factory=_seed_lexicon)
@@ -160,12 +160,14 @@ class _Assessor:
 
     def _look_up(self, spellings: pa.Array) -> np.ndarray:
         words = spellings.cast(pa.string())
-        stems = (pc.utf8_slice_codeunits(words, 0, -chars) for chars in ENDING_CHARS)
-        entries = [words, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
-        listed = pc.coalesce(*[pc.index_in(entry, self.terms) for entry in entries])
-        exact = listed.fill_null(-1).to_numpy()
-        near, _ = self.trie.nearest(spellings)
-        readings = np.where(exact >= 0, 2 * exact, 2 * near + 1)
+        starts = (pc.utf8_slice_codeunits(words, 0, -chars) for chars in ENDING_CHARS)
+        stems = (pc.binary_join_element_wise(start, STEM_MARK, "") for start in starts)
+        longest = pc.coalesce(*[pc.index_in(stem, self.terms) for stem in stems])
+        as_form = 2 * longest.fill_null(-1).to_numpy()
+        as_misspelling = 2 * self.trie.nearest(spellings)[0] + 1
+        is_form = self.strengths[as_form.clip(-1)] > self.strengths[as_misspelling]
+        exact = pc.index_in(words, self.terms).fill_null(-1).to_numpy()
+        readings = np.select([exact >= 0, is_form], [2 * exact, as_form], as_misspelling)
         return np.where(self.strengths[readings] > 0, readings, -1)
 
 

@@ -83,6 +83,11 @@ def test_a_word_goes_by_itself_and_then_by_its_longest_stem(spark):
     assert flagged(spark, texts, model) == [True] * 2 + [False] * 4
 
 
+def test_a_weak_stem_does_not_hide_a_misspelling(spark):
+    model = ToxicityModel({"grelpish": Term(1, 0.9), "gre-": Term(0.1, 0)})
+    assert flagged(spark, ["grelpsih", "green"], model) == [True, False]
+
+
 def test_odd_and_long_texts(spark):
     long = text_of(0, 300_000, "de")
     texts = [None, "", "x" * 100_000, long, f"{long} idiot", "idiot " * 5000]
