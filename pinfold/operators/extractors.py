@@ -19,13 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from pinfold.schemas import MAX_VALUE_BYTES, ON_DISK
-from pinfold.sources.filesystems import bounded_runs, open_seekable
+from pinfold.sources.filesystems import TRANSFER_BYTES, bounded_runs, open_seekable
 
 # Sent to the executors with the job, so that they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _READ_BYTES = 1 << 20
-# Rows are sent on in batches of this size, and an archive with more text takes a row per member.
+# An archive with more text than this takes a row per member.
 _BATCH_BYTES = 32 << 20
 
 Entry = tuple[str, Callable[[], BinaryIO]]
@@ -103,7 +103,7 @@ def unpack(
         for batch in batches:
             passed = batch.drop_columns(bulky)
             unpacked = _unpack_batch(batch, by_name, names)
-            for run in bounded_runs(unpacked, lambda item: _text_bytes(item[1]), _BATCH_BYTES):
+            for run in bounded_runs(unpacked, lambda item: _text_bytes(item[1]), TRANSFER_BYTES):
                 origins, rows = map(list, zip(*run))
                 added = pa.RecordBatch.from_pylist(rows, unpacked_schema)
                 columns = passed.take(origins).columns + added.columns

@@ -17,7 +17,7 @@ from pinfold.plans.export import export_lists
 from pinfold.plans.extract import FAULTY_ARCHIVES
 from pinfold.plans.publish import publish
 from pinfold.schemas import HISTORY
-from pinfold.session import concurrently
+from pinfold.session import concurrently, small_batches
 from pinfold.sources.files import read_inbox
 from pinfold.sources.storage import checkpoint, stage
 from pinfold.sources.tables import Warehouse
@@ -107,7 +107,8 @@ def run(
     the CSV lists.
     """
     files = read_inbox(warehouse.spark, inbox)
-    inspected = extraction.settle(stage(extraction.inspect_parts(files, extracting)))
+    with small_batches(warehouse.spark):
+        inspected = extraction.settle(stage(extraction.inspect_parts(files, extracting)))
     added = ingest(warehouse, inspected)
 
     def report() -> None:
@@ -139,7 +140,8 @@ def resume(
     registered = _registered(warehouse.archives.read(), hashes)
     worth_opening = prune_to_keys(files, hashes.join(registered, "hash"), ["file_id"])
     opened = extraction.inspect_parts(worth_opening, extracting)
-    inspected = extraction.settle(stage(opened.join(registered, "hash", "left_semi")))
+    with small_batches(warehouse.spark):
+        inspected = extraction.settle(stage(opened.join(registered, "hash", "left_semi")))
     added, _ = concurrently(
         warehouse.spark,
         lambda: _load(warehouse, inspected, registered),

@@ -2,11 +2,15 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from pinfold.sources.filesystems import TRANSFER_BYTES
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # No result depends on these settings; they only make runs faster or leaner.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,6 +55,16 @@ def configured(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.set(name, value)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block whose actions hand files to Python a few at a time, instead of thousands at once.
+
+    A limit that the caller or another running job has set is left as it is.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is not None:
+        return nullcontext()
+    return configured(spark, {_ARROW_BATCH_SETTING: TRANSFER_BYTES})
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -33,7 +33,13 @@ from pinfold.schemas import (
     TEXT,
     TableSpec,
 )
-from pinfold.sources.filesystems import arrow_filesystem, bounded_runs
+from pinfold.session import small_batches
+from pinfold.sources.filesystems import (
+    TRANSFER_BYTES,
+    arrow_filesystem,
+    bounded_runs,
+    folder_entries,
+)
 from pinfold.sources.storage import Folder, checkpoint
 
 # Sent to the executors with the job, so that they need not have the package installed.
@@ -54,6 +60,8 @@ _NOT_DATA = r"\.writing-[0-9]+|.*\._COPYING_|_SUCCESS|\..*\.crc|.*_\$folder\$"
 
 # A listing task visits this many folders, and hands any further ones on to other tasks.
 _FOLDERS_PER_TASK = 256
+# It sends on what it has found whenever that is this many entries.
+_ENTRIES_PER_BATCH = 2048
 # A reading task gets about this many bytes, where opening a file counts as reading some.
 _TASK_BYTES, _OPENING_BYTES = 64 << 20, 8 << 10
 # A larger archive stays on disk instead of becoming a value, and only its lists are read later.
@@ -132,23 +140,25 @@ def _list(
     folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The files at and below the given names. Folders left for other tasks have no ``length``."""
+    names = (name for batch in batches for name in batch["name"].to_pylist())
+    for run in bounded_runs(_walk(folder, names), lambda _: 1, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(run, schema)
+
+
+def _walk(folder: str, names: Iterator[str]) -> Iterator[dict]:
     filesystem, root = arrow_filesystem(folder)
     root = root.rstrip("/") + "/"
-    paths = [root + name for batch in batches for name in batch["name"].to_pylist()]
-    entries, waiting = filesystem.get_file_info(paths), []
-    for visited in range(_FOLDERS_PER_TASK + 1):
-        waiting += [entry for entry in entries if entry.type == fs.FileType.Directory]
-        rows = [
-            {"name": entry.path.removeprefix(root), "modified": entry.mtime, "length": entry.size}
-            for entry in entries
-            if entry.is_file and not re.fullmatch(_NOT_DATA, entry.base_name)
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-        if not waiting or visited == _FOLDERS_PER_TASK:
-            break
-        entries = filesystem.get_file_info(fs.FileSelector(waiting.pop().path))
-    left = [{"name": entry.path.removeprefix(root)} for entry in waiting]
-    yield pa.RecordBatch.from_pylist(left, schema)
+    waiting, taken = [(filesystem.get_file_info(root + name) for name in names)], 0
+    while waiting:
+        for entry in waiting.pop():
+            name, is_folder = entry.path.removeprefix(root), entry.type == fs.FileType.Directory
+            if is_folder and taken < _FOLDERS_PER_TASK:
+                waiting.append(folder_entries(filesystem, entry.path))
+                taken += 1
+            elif is_folder:
+                yield {"name": name}
+            elif entry.is_file and not re.fullmatch(_NOT_DATA, entry.base_name):
+                yield {"name": name, "modified": entry.mtime, "length": entry.size}
 
 
 def _read(folder: str, listing: DataFrame, largest_value: int) -> DataFrame:
@@ -159,7 +169,7 @@ def _read(folder: str, listing: DataFrame, largest_value: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = (row for batch in batches for row in batch.to_pylist())
         files = _with_content(folder.rstrip("/"), listed, largest_value)
-        for run in bounded_runs(files, lambda row: row["length"] + _OPENING_BYTES, _BATCH_BYTES):
+        for run in bounded_runs(files, lambda row: row["length"] + _OPENING_BYTES, TRANSFER_BYTES):
             yield pa.RecordBatch.from_pylist(run, arrow_schema)
 
     return listing.mapInArrow(read, schema).select(*_labels(), "modified", "content", ON_DISK)
@@ -221,4 +231,5 @@ def _write_files(rows: DataFrame, location: str) -> None:
                 filesystem.move(unfinished, target)
             yield pa.record_batch({"files": [len(batch)]})
 
-    rows.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+    with small_batches(rows.sparkSession):
+        rows.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()

@@ -1,5 +1,6 @@
 """Reaching files from the executors' Python workers, and sending them on in bounded batches."""
 
+import os
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
@@ -11,6 +12,10 @@ from pyspark import cloudpickle
 # Sent to the executors with the job, so that they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Files and their texts pass between Spark and Python in batches of about this size. A worker holds
+# several copies of a batch while it converts it, and an executor runs up to two workers per core.
+TRANSFER_BYTES = 2 << 20
+
 
 def arrow_filesystem(qualified: str) -> tuple[fs.FileSystem, str]:
     """The file system of a location that is spelled as Spark spells it, and the path on it."""
@@ -27,6 +32,15 @@ def open_seekable(qualified: str) -> BinaryIO:
     return filesystem.open_input_file(path)
 
 
+def folder_entries(filesystem: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """The entries of one folder. Arrow fetches them all at once, so a mounted one is scanned."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(fs.FileSelector(path))
+
+
 def bounded_runs(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
     """Consecutive items whose sizes add up to at most ``limit``. A larger item comes alone."""
     run, size = [], 0
