@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit these jobs, and running steps side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,6 +12,10 @@ from pyspark.sql import SparkSession
 from pinfold.sources.filesystems import TRANSFER_BYTES
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Per session: how many ``small_batches`` blocks are open, and what restores its own limit.
+_open_blocks: Counter[SparkSession] = Counter()
+_restorers: dict[SparkSession, ExitStack] = {}
+_COUNTING = threading.Lock()
 
 # No result depends on these settings; they only make runs faster or leaner.
 RECOMMENDED_SETTINGS = {
@@ -55,14 +61,26 @@ def configured(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.set(name, value)
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager:
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
     """A block whose actions hand files to Python a few at a time, instead of thousands at once.
 
-    A limit that the caller or another running job has set is left as it is.
+    Jobs that run side by side share the session, so its own limit returns when the last one ends.
     """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is not None:
-        return nullcontext()
-    return configured(spark, {_ARROW_BATCH_SETTING: TRANSFER_BYTES})
+    with _COUNTING:
+        if not _open_blocks[spark]:
+            restorer = ExitStack()
+            restorer.enter_context(configured(spark, {_ARROW_BATCH_SETTING: TRANSFER_BYTES}))
+            _restorers[spark] = restorer
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _COUNTING:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _restorers.pop(spark).close()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -15,7 +15,7 @@ from pinfold.plans.contenders import contenders_near
 from pinfold.plans.elt import ingest
 from pinfold.plans.load import REJECTED_PLACES
 from pinfold.schemas import COORDINATE_ENTRIES, LONG, LOOKUP, STAGED, VALID
-from pinfold.session import concurrently, shuffle_partitions
+from pinfold.session import concurrently, shuffle_partitions, small_batches
 from pinfold.sources.files import LISTING, in_file_order, list_files, read_archives
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Table, Warehouse
@@ -41,13 +41,18 @@ def load_archives(
     tasks = shuffle_partitions(spark)
     announced = read_feed(spark, arrivals.location, LISTING).repartition(tasks, "name")
     parts = extraction.inspect_parts(read_archives(folder, announced), settings)
+
+    def load(rows: DataFrame, _: str) -> None:
+        ingest(warehouse, extraction.settle(rows))
+
     while True:
         known = spark.read.schema(LISTING.schema).parquet(arrivals.location)
         new = listing.join(known, LISTING.key, "left_anti")
         new = checkpoint(in_file_order(new).limit(files_per_batch) if files_per_batch else new)
         if count := new.count():
             write_feed(new, arrivals.location)
-        each_batch(parts, progress, lambda rows, _: ingest(warehouse, extraction.settle(rows)))
+        with small_batches(spark):
+            each_batch(parts, progress, load)
         if not files_per_batch or count < files_per_batch:
             return
 
