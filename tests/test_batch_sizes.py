@@ -10,6 +10,7 @@ from pinfold.plans import elt
 from pinfold.schemas import ARCHIVE_FILES
 from pinfold.session import configured, small_batches
 from pinfold.sources import files
+from pinfold.sources.csv_lists import read_lists
 from pinfold.sources.filesystems import TRANSFER_BYTES
 from pinfold.streaming import loads
 from tests.exports import ARRIVED, dated, feature, geojson, list_csv, members, zipped
@@ -76,3 +77,11 @@ def test_batches_stay_small_until_the_last_of_two_overlapping_jobs_ends(spark):
             second_job.enter_context(small_batches(spark))
         assert spark.conf.get(BATCH_SETTING) == str(TRANSFER_BYTES)
     assert spark.conf.get(BATCH_SETTING, None) == own_limit
+
+
+def test_a_first_run_exports_all_places_from_small_batches(warehouse, inbox, largest_batch):
+    output = (warehouse.root / "export").location
+    elt.run(warehouse, inbox, export_to=output)
+    exported = read_lists(warehouse.spark, output).select("list_name", "cid")
+    assert_same_rows(exported, [("saved", str(n)) for n in NUMBERS])
+    assert largest_batch() < FEW_ARCHIVES
