@@ -12,7 +12,7 @@ from pinfold.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
 from pinfold.operators.loading import UNREGISTERED_ARCHIVE, unseen_places
 from pinfold.operators.registry import stamp
 from pinfold.schemas import HISTORY
-from pinfold.session import concurrently
+from pinfold.session import concurrently, small_batches
 from pinfold.sources.storage import checkpoint
 from pinfold.sources.tables import Warehouse
 
@@ -25,7 +25,8 @@ def extract_members(
     warehouse: Warehouse, files: DataFrame, names: Sequence[str] = LIST_MEMBERS
 ) -> DataFrame:
     """The text of the named members of each archive. Files that do not open are quarantined."""
-    opened = checkpoint(extraction.open_archives(files, names))
+    with small_batches(files.sparkSession):
+        opened = checkpoint(extraction.open_archives(files, names))
     warehouse.quarantine(FAULTY_ARCHIVES, extraction.faulty_files(opened))
     return opened.select("file_id", F.inline("members"))
 

@@ -6,14 +6,14 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import DataFrame
 
-from pinfold.plans import elt
+from pinfold.plans import elt, extract
 from pinfold.schemas import ARCHIVE_FILES
 from pinfold.session import configured, small_batches
 from pinfold.sources import files
 from pinfold.sources.csv_lists import read_lists
 from pinfold.sources.filesystems import TRANSFER_BYTES
 from pinfold.streaming import loads
-from tests.exports import ARRIVED, dated, feature, geojson, list_csv, members, zipped
+from tests.exports import ARRIVED, SAVED_FILE, dated, feature, geojson, list_csv, members, zipped
 from tests.helpers import assert_same_rows, frame
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -85,3 +85,9 @@ def test_a_first_run_exports_all_places_from_small_batches(warehouse, inbox, lar
     exported = read_lists(warehouse.spark, output).select("list_name", "cid")
     assert_same_rows(exported, [("saved", str(n)) for n in NUMBERS])
     assert largest_batch() < FEW_ARCHIVES
+
+
+def test_members_are_extracted_a_few_archives_at_a_time(warehouse, archives, largest_batch):
+    texts = extract.extract_members(warehouse, archives, [SAVED_FILE])
+    assert_same_rows(texts.select("file_id", "content"), [(n, saved_list(n)) for n in NUMBERS])
+    assert largest_batch() < FEW_ARCHIVES
