@@ -6,6 +6,8 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import DataFrame
 
+from pinfold.operators import extraction
+from pinfold.operators.extractors import TGZ, ZIP
 from pinfold.plans import elt, extract
 from pinfold.schemas import ARCHIVE_FILES
 from pinfold.session import configured, small_batches
@@ -13,7 +15,17 @@ from pinfold.sources import files
 from pinfold.sources.csv_lists import read_lists
 from pinfold.sources.filesystems import TRANSFER_BYTES
 from pinfold.streaming import loads
-from tests.exports import ARRIVED, SAVED_FILE, dated, feature, geojson, list_csv, members, zipped
+from tests.exports import (
+    ARRIVED,
+    SAVED_FILE,
+    dated,
+    feature,
+    geojson,
+    list_csv,
+    members,
+    tarred,
+    zipped,
+)
 from tests.helpers import assert_same_rows, frame
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -91,3 +103,13 @@ def test_members_are_extracted_a_few_archives_at_a_time(warehouse, archives, lar
     texts = extract.extract_members(warehouse, archives, [SAVED_FILE])
     assert_same_rows(texts.select("file_id", "content"), [(n, saved_list(n)) for n in NUMBERS])
     assert largest_batch() < FEW_ARCHIVES
+
+
+def test_a_plugged_in_format_is_opened_a_few_archives_at_a_time(warehouse, archives, largest_batch):
+    packed = [(-n, 8, dated(n, ".tgz"), ARRIVED, tarred(members(saved_list(n)))) for n in NUMBERS]
+    both = archives.union(frame(warehouse.spark, ARCHIVE_FILES, packed)).coalesce(1)
+    settings = extraction.ExtractionSettings(extractors=[ZIP, TGZ])
+    counts = extraction.member_counts(extract.screen_archives(warehouse, both, settings))
+    saved = counts.where("type = 'saved'").select("file_id", "extractor", "distinct_places")
+    assert_same_rows(saved, [row for n in NUMBERS for row in [(n, "zip", 1), (-n, "tgz", 1)]])
+    assert largest_batch() < FEW_ARCHIVES
