@@ -113,3 +113,10 @@ def test_a_plugged_in_format_is_opened_a_few_archives_at_a_time(warehouse, archi
     saved = counts.where("type = 'saved'").select("file_id", "extractor", "distinct_places")
     assert_same_rows(saved, [row for n in NUMBERS for row in [(n, "zip", 1), (-n, "tgz", 1)]])
     assert largest_batch() < FEW_ARCHIVES
+
+
+def test_incomplete_places_are_listed_from_small_batches(warehouse, inbox, largest_batch):
+    inspected = extraction.inspect(files.read_inbox(warehouse.spark, inbox))
+    for listing in elt.write_listings(warehouse, inspected):
+        assert_same_rows(listing.select("file_id", "cid"), [(n, str(100 + n)) for n in NUMBERS])
+    assert largest_batch() < FEW_ARCHIVES
