@@ -10,8 +10,12 @@ from pinfold.operators.loading import backing_coordinates, unseen_rows
 from pinfold.operators.ordered import OrderedGroups, following, previous
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings, promote
 from pinfold.schemas import AXES, LISTED_PLACE, LOOKUP, PLACE, VALID, TableSpec
+from pinfold.session import shuffle_partitions
 from pinfold.sources.storage import checkpoint
 
+# A task compares up to about this many history rows, and no shard is more than a part of its share.
+_TASK_ROWS, _SHARDS_PER_TASK = 200_000, 16
+
 
 def _differences(rows: DataFrame, columns: list[str], other: str) -> DataFrame:
     """The rows that differ from their struct ``other``, with the columns in ``differs_in``."""
@@ -59,30 +63,52 @@ def overwritten_entries(
     return compared.select("seq", *LISTED_PLACE, "differs_in", *new_values)
 
 
-def short_exports(history: DataFrame, share: float = 0.5) -> DataFrame:
-    """The lists that lose places in one archive and have them back in the next, as if cut off.
+def _with_neighbours(history: DataFrame) -> DataFrame:
+    """Each listed place with its ``archive_id``, and its owner's ``previous_id`` and ``next_id``.
 
-    ``places_back`` counts the cids that are on the list in the owner's previous and next archive
-    but not in this one. A list is reported if those are at least ``share`` of ``places_before``.
+    The rows are dealt to tasks of a bounded size by owner and ``shard``. A listed place is in one
+    shard, and an owner has as many shards as its rows need, so a large one spreads over the tasks.
     """
     archives = checkpoint(
-        history.groupBy("owner_id", "archive_id").agg(F.min("created_at").alias("exported_at"))
+        history.groupBy("owner_id", "archive_id").agg(
+            F.min("created_at").alias("exported_at"), F.count("*").alias("rows")
+        )
     )
     sequence = (
         OrderedGroups.of(archives, ["owner_id"], ["exported_at", "archive_id"])
         .scan(previous_id=previous("archive_id"), next_id=following("archive_id"))
         .to_frame()
     )
+    total = archives.agg(F.sum("rows")).first()[0] or 1
+    tasks = max(total // _TASK_ROWS + 1, shuffle_partitions(history.sparkSession))
+    shards = F.ceil(F.sum("rows") / total * tasks * _SHARDS_PER_TASK).alias("shards")
+    sized = join_summary(sequence, archives.groupBy("owner_id").agg(shards), "owner_id")
+    shard = F.pmod(F.xxhash64("cid", "type"), "shards").alias("shard")
+    return (
+        join_summary(history, sized, ["owner_id", "archive_id"])
+        .select(*LISTED_PLACE, "archive_id", "previous_id", "next_id", shard)
+        .repartition(tasks, "owner_id", "shard")
+    )
+
+
+def short_exports(history: DataFrame, share: float = 0.5) -> DataFrame:
+    """The lists that lose places in one archive and have them back in the next, as if cut off.
+
+    ``places_back`` counts the cids that are on the list in the owner's previous and next archive
+    but not in this one. A list is reported if those are at least ``share`` of ``places_before``.
+    """
     # Each row is seen from its own archive, from the one after it and from the one before it.
     viewpoints = {"places": "archive_id", "places_before": "next_id", "places_after": "previous_id"}
     seen = [F.bool_or(F.col("role") == role).alias(name) for role, name in enumerate(viewpoints)]
     came_back = F.col("places_before") & ~F.col("places") & F.col("places_after")
     counts = [F.count_if(name).alias(name) for name in viewpoints]
+    views = F.posexplode(F.array(*viewpoints.values())).alias("role", "viewer")
     return (
-        join_summary(history, sequence, ["owner_id", "archive_id"])
-        .select(*LISTED_PLACE, F.posexplode(F.array(*viewpoints.values())).alias("role", "viewer"))
+        _with_neighbours(history)
+        .select(*LISTED_PLACE, "shard", views)
         .where(F.col("viewer").isNotNull())
-        .groupBy(*LISTED_PLACE, F.col("viewer").alias("archive_id"))
+        # With the shard in the key, the tripled rows are grouped in the task that made them.
+        .groupBy(*LISTED_PLACE, "shard", F.col("viewer").alias("archive_id"))
         .agg(*seen)
         .groupBy("owner_id", "archive_id", "type")
         .agg(*counts, F.count_if(came_back).alias("places_back"))

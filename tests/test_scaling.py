@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinfold.operators import keyed, ordered
+from pinfold.operators import audits, keyed, ordered
 from pinfold.operators.ordered import LARGE_GROUP_SETTING, OrderedGroups
 from pinfold.queries import archives, documents, loads, promotions, trends
 from pinfold.schemas import HISTORY, LISTED_PLACE, PLACE
@@ -121,3 +121,23 @@ def test_the_top_places_are_limited_before_they_meet(sample_plan):
 def test_filters_and_columns_reach_the_scan(sample_plan):
     plan = sample_plan(loads.places_without_name)
     assert "PushedFilters: [Or(IsNull(name),EqualTo(name,))]" in plan and "created_at" not in plan
+
+
+@pytest.mark.parametrize("places", [2000, 10_000])
+def test_one_owners_lists_are_compared_in_tasks_of_a_fixed_size(
+    spark, plan_of, monkeypatch, places
+):
+    monkeypatch.setattr(audits, "_TASK_ROWS", 500, raising=False)
+    sizes = {1: places, 2: places // 4, 3: places}
+    rows = [
+        (8, str(cid), "saved", None, None, None, archive_id, archive_id)
+        for archive_id, size in sizes.items()
+        for cid in range(size)
+    ]
+    history = frame(spark, HISTORY, rows)
+    found = audits.short_exports(history)
+    above_the_tripled_rows = plan_of(found).partition("Generate")[0]
+    assert above_the_tripled_rows.count("Exchange") == 1
+    assert_same_rows(found, [(8, 2, "saved", sizes[2], places, places, places - sizes[2])])
+    tasks = audits._with_neighbours(history).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 1000
