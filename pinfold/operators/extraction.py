@@ -26,7 +26,7 @@ from pinfold.operators.converters import (
 )
 from pinfold.operators.extractors import DEFAULT_EXTRACTORS, Extractor, unpack
 from pinfold.operators.keyed import first_by
-from pinfold.schemas import ON_DISK
+from pinfold.schemas import ON_DISK, UNREAD
 from pinfold.session import small_batches
 from pinfold.sources.storage import checkpoint
 
@@ -82,7 +82,12 @@ DEFAULT_EXTRACTION = ExtractionSettings()
 
 
 def identify(files: DataFrame) -> DataFrame:
-    """Add each file's content ``hash``, and the ``created_at`` that its path states, if any."""
+    """Add each file's content ``hash``, and the ``created_at`` that its path states, if any.
+
+    Files that are still ``unread`` get their ``hash`` only when they are opened.
+    """
+    if UNREAD in files.columns:
+        return files.withColumn("created_at", export_time("path"))
     known = [F.col(ON_DISK)["hash"]] if ON_DISK in files.columns else []
     digest = F.coalesce(*known, content_hash("content"))
     return files.withColumns({"hash": digest, "created_at": export_time("path")})

@@ -8,23 +8,32 @@ import tarfile
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from pinfold.schemas import MAX_VALUE_BYTES, ON_DISK
-from pinfold.sources.filesystems import TRANSFER_BYTES, bounded_runs, open_seekable
+from pinfold.schemas import MAX_VALUE_BYTES, ON_DISK, UNREAD
+from pinfold.sources.filesystems import (
+    TRANSFER_BYTES,
+    arrow_filesystem,
+    bounded_runs,
+    open_seekable,
+    stream_hash,
+)
 
 # Sent to the executors with the job, so that they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _READ_BYTES = 1 << 20
+# An unread archive up to this size is fetched in one request; a larger one is read piece by piece.
+_FETCH_BYTES = 16 << 20
 # An archive with more text than this takes a row per member.
 _BATCH_BYTES = 32 << 20
 
@@ -90,26 +99,32 @@ def unpack(
     is otherwise null, and only that entry's text. ``oversized`` names a member that no Spark value
     can hold; that is no damage, but leaves ``entries`` null as well. A file that fails ``only`` is
     given no extractor.
+
+    Files that are still ``unread`` are read here, and also get their content ``hash``. One that has
+    been taken out of its folder since it was listed is left out.
     """
     by_name = {extractor.name: extractor for extractor in extractors}
     if len(by_name) != len(extractors):
         raise ValueError("extractors must have distinct names")
     chosen = F.coalesce(*[F.when(F.col("path").endswith(e.suffix), e.name) for e in extractors])
     routed = files.withColumn("extractor", F.when(F.lit(only), chosen))
-    unpacked_schema = to_arrow_schema(_UNPACKED)
-    bulky = [name for name in ("content", ON_DISK) if name in files.columns]
+    is_unread = UNREAD in files.columns
+    outcome = StructType([*_UNPACKED]).add("hash", "string") if is_unread else _UNPACKED
+    unpacked_schema = to_arrow_schema(outcome)
+    bulky = [name for name in ("content", ON_DISK, UNREAD) if name in files.columns]
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows_of = partial(_read_and_unpack, cache(arrow_filesystem)) if is_unread else _unpack_batch
         for batch in batches:
             passed = batch.drop_columns(bulky)
-            unpacked = _unpack_batch(batch, by_name, names)
+            unpacked = rows_of(batch, by_name, names)
             for run in bounded_runs(unpacked, lambda item: _text_bytes(item[1]), TRANSFER_BYTES):
                 origins, rows = map(list, zip(*run))
                 added = pa.RecordBatch.from_pylist(rows, unpacked_schema)
                 columns = passed.take(origins).columns + added.columns
                 yield pa.record_batch(columns, names=passed.schema.names + added.schema.names)
 
-    schema = StructType(routed.drop(*bulky).schema.fields + _UNPACKED.fields)
+    schema = StructType(routed.drop(*bulky).schema.fields + outcome.fields)
     return routed.mapInArrow(unpack_batches, schema)
 
 
@@ -148,12 +163,41 @@ def _unpack_batch(
             row = _unpack_file(extractors[chosen], io.BytesIO(content.as_py()), names)
         else:
             with open_seekable(batch[ON_DISK][origin]["location"].as_py()) as stream:
-                row = _unpack_file(extractors[chosen], stored := _StoredFile(stream), names)
-            if stored.failure:
-                raise stored.failure
+                row = _unpack_stored(extractors[chosen], stream, names)
         yield from ((origin, part) for part in _parts(row))
 
 
+def _read_and_unpack(
+    filesystem_of: Callable[[str], tuple[fs.FileSystem, str]],
+    batch: pa.RecordBatch,
+    extractors: dict[str, Extractor],
+    names: Sequence[str],
+) -> Iterator[tuple[int, dict]]:
+    """Like ``_unpack_batch``, for unread files. Each row also has its file's ``hash``."""
+    for origin, chosen in enumerate(batch["extractor"].to_pylist()):
+        unread = batch[UNREAD][origin].as_py()
+        filesystem, root = filesystem_of(unread["folder"])
+        try:
+            stream = filesystem.open_input_file(f"{root}/{unread['name']}")
+        except FileNotFoundError:
+            continue
+        with stream:
+            is_small = stream.size() <= _FETCH_BYTES
+            content = io.BytesIO(stream.read()) if is_small else stream
+            digest = stream_hash(content)
+            content.seek(0)
+            unpack_one = _unpack_file if is_small else _unpack_stored
+            row = {} if chosen is None else unpack_one(extractors[chosen], content, names)
+        yield from ((origin, {**part, "hash": digest}) for part in _parts(row))
+
+
+def _unpack_stored(extractor: Extractor, stream: pa.NativeFile, names: Sequence[str]) -> dict:
+    row = _unpack_file(extractor, stored := _StoredFile(stream), names)
+    if stored.failure:
+        raise stored.failure
+    return row
+
+
 def _unpack_file(extractor: Extractor, content: BinaryIO, names: Sequence[str]) -> dict:
     """The ``entries`` of one file, with their texts as valid UTF-8, or why there are none."""
     found = {}

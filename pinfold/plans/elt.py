@@ -106,7 +106,7 @@ def run(
     the extracted places that are ``NAMELESS`` or ``UNLOCATED``, and with ``export_to`` it writes
     the CSV lists.
     """
-    files = read_inbox(warehouse.spark, inbox)
+    files = read_inbox(warehouse.spark, inbox, deferred=True)
     with small_batches(warehouse.spark):
         inspected = extraction.settle(stage(extraction.inspect_parts(files, extracting)))
     added = ingest(warehouse, inspected)

@@ -92,5 +92,7 @@ MEMBER_FILES = TableSpec(
 
 # A further column of archive files: the location and hash of one that is too large for ``content``.
 ON_DISK = "on_disk"
+# In place of ``content``: the folder and name of an archive file that has not been read yet.
+UNREAD = "unread"
 # Spark cannot hold a value or a row of 2 GiB. This leaves room for a row's other columns.
 MAX_VALUE_BYTES = (2 << 30) - (1 << 20)

@@ -9,7 +9,6 @@ The executors list and read the files. Spark's own file source would gather the
 one process, pass over empty files and names that start with ``_`` or ``.``, and fail at 2 GiB.
 """
 
-import hashlib
 import re
 import sys
 from collections.abc import Iterator
@@ -31,6 +30,7 @@ from pinfold.schemas import (
     MEMBER_FILES,
     ON_DISK,
     TEXT,
+    UNREAD,
     TableSpec,
 )
 from pinfold.session import small_batches
@@ -39,6 +39,7 @@ from pinfold.sources.filesystems import (
     arrow_filesystem,
     bounded_runs,
     folder_entries,
+    stream_hash,
 )
 from pinfold.sources.storage import Folder, checkpoint
 
@@ -68,20 +69,29 @@ _TASK_BYTES, _OPENING_BYTES = 64 << 20, 8 << 10
 _BATCH_BYTES = 16 << 20
 
 
-def read_inbox(spark: SparkSession, location: str) -> DataFrame:
+def read_inbox(spark: SparkSession, location: str, deferred: bool = False) -> DataFrame:
     """The files in and below a folder, with the columns of ``archive_files`` and ``on_disk``.
 
     ``location`` may also name one file, which then has the folder that it lies in as top folder.
+    For ``deferred``, see ``read_archives``.
     """
     folder, listing = list_files(spark, location)
-    return read_archives(folder, _spread_over_tasks(listing))
+    return read_archives(folder, _spread_over_tasks(listing), deferred)
 
 
-def read_archives(folder: str, listing: DataFrame) -> DataFrame:
+def read_archives(folder: str, listing: DataFrame, deferred: bool = False) -> DataFrame:
     """Read the listed files of a qualified folder, as a batch or as a stream.
 
     A large file has no ``content``; ``on_disk`` has its location and content hash instead.
+
+    Pass ``deferred`` if the files are opened next. They then have ``unread`` in place of those two
+    columns, and the Python worker that opens them also reads and hashes them, one at a time.
+    Otherwise each task needs a second worker, and the bytes pass through Spark between the two.
     """
+    if deferred:
+        unread = F.struct(F.lit(folder.rstrip("/")).alias("folder"), "name")
+        files = listing.select(*_labels(), "modified", unread).toDF(*ARCHIVE_FILES.columns)
+        return files.withColumnRenamed("content", UNREAD)
     return _read(folder, listing, _BATCH_BYTES).toDF(*ARCHIVE_FILES.columns, ON_DISK)
 
 
@@ -187,7 +197,7 @@ def _with_content(folder: str, listed: Iterator[dict], largest_value: int) -> It
             if stream.size() <= largest_value:
                 yield {**row, "content": stream.read()}
             else:
-                yield {**row, ON_DISK: (f"{folder}/{row['name']}", _sha256(stream))}
+                yield {**row, ON_DISK: (f"{folder}/{row['name']}", stream_hash(stream))}
 
 
 def _labels() -> list[Column]:
@@ -202,13 +212,6 @@ def _labels() -> list[Column]:
     ]
 
 
-def _sha256(stream: pa.NativeFile) -> str:
-    digest = hashlib.sha256()
-    while chunk := stream.read(1 << 20):
-        digest.update(chunk)
-    return digest.hexdigest()
-
-
 def _write_files(rows: DataFrame, location: str) -> None:
     """Write rows of number, parent, path and content from the executors."""
     folder = Folder(rows.sparkSession, location)

@@ -1,5 +1,6 @@
 """Reaching files from the executors' Python workers, and sending them on in bounded batches."""
 
+import hashlib
 import os
 import sys
 from collections.abc import Callable, Iterable, Iterator
@@ -32,6 +33,14 @@ def open_seekable(qualified: str) -> BinaryIO:
     return filesystem.open_input_file(path)
 
 
+def stream_hash(stream: BinaryIO) -> str:
+    """The SHA-256 of the rest of a stream of any size."""
+    digest = hashlib.sha256()
+    while chunk := stream.read(1 << 20):
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
 def folder_entries(filesystem: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
     """The entries of one folder. Arrow fetches them all at once, so a mounted one is scanned."""
     if isinstance(filesystem, fs.LocalFileSystem):

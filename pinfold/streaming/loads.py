@@ -40,7 +40,7 @@ def load_archives(
     folder, listing = list_files(spark, inbox)
     tasks = shuffle_partitions(spark)
     announced = read_feed(spark, arrivals.location, LISTING).repartition(tasks, "name")
-    parts = extraction.inspect_parts(read_archives(folder, announced), settings)
+    parts = extraction.inspect_parts(read_archives(folder, announced, deferred=True), settings)
 
     def load(rows: DataFrame, _: str) -> None:
         ingest(warehouse, extraction.settle(rows))

@@ -1,9 +1,11 @@
 """However many archives a task has, its Python worker holds only a few of them at a time."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from pinfold.operators import extraction
@@ -66,6 +68,24 @@ def largest_batch(spark, tmp_path, monkeypatch) -> Iterator[Callable[[], int]]:
         yield lambda: max(map(int, log.read_text().split()))
 
 
+@pytest.fixture
+def most_workers(spark, tmp_path, monkeypatch) -> Callable[[], int]:
+    """The largest number of Python workers that one task has used."""
+    log, frame_type = tmp_path / "tasks_of_workers", type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def map_and_log(rows, function, schema):
+        def logged(batches):
+            with log.open("a") as stream:
+                stream.write(f"{TaskContext.get().taskAttemptId()}\n")
+            return function(batches)
+
+        return map_in_arrow(rows, logged, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_and_log)
+    return lambda: max(Counter(log.read_text().split()).values())
+
+
 @pytest.fixture
 def inbox(archives, largest_batch, tmp_path, monkeypatch) -> str:
     """The archives as files, which one task reads."""
@@ -82,6 +102,14 @@ def test_an_inbox_is_loaded_a_few_archives_at_a_time(warehouse, inbox, largest_b
     assert largest_batch() < FEW_ARCHIVES
 
 
+@pytest.mark.parametrize("job", [elt.run, loads.load_archives])
+def test_an_inbox_is_loaded_with_one_python_worker_per_task(warehouse, inbox, most_workers, job):
+    job(warehouse, inbox)
+    expected = [(str(cid),) for n in NUMBERS for cid in (n, 100 + n)]
+    assert_same_rows(warehouse.history.read().select("cid"), expected)
+    assert most_workers() == 1
+
+
 def test_batches_stay_small_until_the_last_of_two_overlapping_jobs_ends(spark):
     own_limit = spark.conf.get(BATCH_SETTING, None)
     with ExitStack() as second_job:

@@ -23,6 +23,7 @@ from tests.exports import (
     lay_out,
     list_csv,
     members,
+    odd_archive_files,
     zipped,
 )
 from tests.helpers import assert_same_rows, frame, tuples
@@ -64,6 +65,28 @@ def test_a_file_left_on_disk_has_the_hash_of_its_content(spark, tmp_path, monkey
     assert tuples(identified) == [(None, hashlib.sha256(holding(1)).hexdigest())]
 
 
+@pytest.mark.parametrize("limit", [10, 1 << 20])
+def test_deferred_files_are_inspected_like_their_bytes(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(extractors, "_FETCH_BYTES", limit)
+    monkeypatch.setattr(extractors, "_BATCH_BYTES", limit)
+    archives = frame(spark, ARCHIVE_FILES, odd_archive_files())
+    write_inbox(archives, str(tmp_path))
+    columns = ["file_id", "owner_id", "path", "hash", "created_at", "part", "status", "member"]
+    deferred, expected = (
+        extraction.inspect_parts(source).selectExpr(*columns, "to_json(lists) AS lists")
+        for source in (read_inbox(spark, str(tmp_path), deferred=True), archives)
+    )
+    assert_same_rows(deferred, expected)
+
+
+def test_a_deferred_file_that_left_the_inbox_is_left_out(spark, tmp_path):
+    inbox = lay_out(tmp_path, {dated(day): holding(day) for day in (1, 2)})
+    listed = read_inbox(spark, inbox, deferred=True)
+    Path(inbox, dated(1)).unlink()
+    opened = extraction.open_archives(listed, [SAVED_FILE]).select("path", "hash", "status")
+    assert tuples(opened) == [(dated(2), hashlib.sha256(holding(2)).hexdigest(), "ok")]
+
+
 def test_a_run_on_one_archive_loads_no_file_beside_it(warehouse, tmp_path):
     inbox = lay_out(tmp_path / "inbox", {f"8/{dated(day)}": holding(day) for day in (1, 2)})
     valid = elt.run(warehouse, f"{inbox}/8/{dated(2)}")
