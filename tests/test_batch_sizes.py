@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pinfold.operators import extraction
 from pinfold.operators.extractors import TGZ, ZIP
 from pinfold.plans import elt, extract
+from pinfold.queries.archives import elt_debug_listing
 from pinfold.schemas import ARCHIVE_FILES
 from pinfold.session import configured, small_batches
 from pinfold.sources import files
@@ -28,7 +29,7 @@ from tests.exports import (
     tarred,
     zipped,
 )
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, write_tables
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 NUMBERS, ARCHIVE_BYTES = range(1, 25), 300_000
@@ -148,3 +149,15 @@ def test_incomplete_places_are_listed_from_small_batches(warehouse, inbox, large
     for listing in elt.write_listings(warehouse, inspected):
         assert_same_rows(listing.select("file_id", "cid"), [(n, str(100 + n)) for n in NUMBERS])
     assert largest_batch() < FEW_ARCHIVES
+
+
+def test_incomplete_places_are_listed_with_one_python_worker_per_task(
+    spark, tmp_path, most_workers
+):
+    entries = {n: members(geojson(feature(n)), wishlist=list_csv((100 + n, ""))) for n in NUMBERS}
+    rows = [(n, 8, dated(n), ARRIVED, zipped(entries[n])) for n in NUMBERS]
+    listed = elt_debug_listing(spark, write_tables(tmp_path / "tables", {"archive_files": rows}))
+    problems = ["no_name", "no_coordinates"]
+    expected = [(n, str(100 + n), problem) for n in NUMBERS for problem in problems]
+    assert_same_rows(listed.select("file_id", "cid", "problem"), expected)
+    assert most_workers() == 1
