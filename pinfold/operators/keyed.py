@@ -37,6 +37,11 @@ def count_by(rows: DataFrame, key: str | list[str], name: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias(name))
 
 
+def is_unique(rows: DataFrame, key: str) -> bool:
+    """Whether no two rows have the same ``key``."""
+    return count_by(rows, key, "rows").where(F.col("rows") > 1).isEmpty()
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:

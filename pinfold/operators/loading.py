@@ -1,6 +1,7 @@
 """Deciding which rows of a batch are new. The first row of a key wins, so replays add nothing."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +29,24 @@ def unseen_places(
     history: DataFrame,
     order: Sequence[str] = ("seq",),
     origins: DataFrame | None = None,
+    by_owner: bool = False,
 ) -> DataFrame:
     """The history rows that a batch adds, with NaN coordinates as null.
 
     Only the stored rows of the batch's own archives are shuffled to meet it. ``origins`` may give
     a smaller frame that names all of those archives.
+
+    With ``by_owner`` the batch is shuffled in ranges of owners, so that later aggregates find the
+    rows of a place or an archive together; a large owner takes several ranges. Each archive must
+    then have a single owner, and meeting stored rows costs a second shuffle.
     """
     comparable = prune_to_keys(history, places if origins is None else origins, ["archive_id"])
-    unseen = unseen_rows(places, comparable, HISTORY, order)
+    spec = HISTORY
+    if by_owner:
+        places = places.repartitionByRange("owner_id", *HISTORY.key)
+        # With the owner in the key, repeats are found within each range, without another shuffle.
+        spec = replace(HISTORY, key=[*HISTORY.key, "owner_id"])
+    unseen = unseen_rows(places, comparable, spec, order)
     return unseen.withColumns({axis: nan_to_null(axis) for axis in AXES})
 
 

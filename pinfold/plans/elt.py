@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pinfold.functions.text import DEFAULT_LINKS, Links
 from pinfold.operators import extraction, reports
 from pinfold.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
-from pinfold.operators.keyed import broadcast_if_small, prune_to_keys
+from pinfold.operators.keyed import broadcast_if_small, is_unique, prune_to_keys
 from pinfold.operators.loading import unseen_places
 from pinfold.operators.promotion import DEFAULT_PROMOTION, PromotionSettings
 from pinfold.operators.registry import new_archives, stamp
@@ -51,11 +51,13 @@ def _registered(archives: DataFrame, files: DataFrame) -> DataFrame:
 def _load(warehouse: Warehouse, inspected: DataFrame, registered: DataFrame) -> DataFrame:
     """Append what the history lacks of the ``registered`` archives, and return the rows added.
 
-    Each row is stored with the file and member that it came from.
+    Each row is stored with the file and member that it came from. A first load has no stored rows
+    to meet, so it is free to keep each owner's rows together for promotion and for the report.
     """
     stamped = stamp(inspected, broadcast_if_small(registered), "hash")
     places = extraction.extracted_places(stamped).select(*_RECORD_ORDER, *HISTORY.columns)
-    unseen = unseen_places(places, warehouse.history.read(), _RECORD_ORDER, origins=registered)
+    by_owner = not warehouse.history.exists() and is_unique(registered, "archive_id")
+    unseen = unseen_places(places, warehouse.history.read(), _RECORD_ORDER, registered, by_owner)
     return warehouse.history.append(unseen.select(*HISTORY.columns, *reports.MEMBER_KEY))
 
 
