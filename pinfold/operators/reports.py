@@ -13,6 +13,8 @@ from pinfold.operators.keyed import count_by
 from pinfold.operators.ordered import OrderedGroups, number_rows, row_number
 from pinfold.operators.registry import FILE_ORDER
 from pinfold.schemas import AXES, LISTED_PLACE
+from pinfold.session import task_rows
+from pinfold.sources.storage import checkpoint
 
 ARCHIVED_PLACE = ["owner_id", "archive_id", "cid"]
 MEMBER_KEY = [*FILE_ORDER, "member_no"]
@@ -48,8 +50,20 @@ def multi_list_places(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def multi_list_report(history: DataFrame, links: Links = DEFAULT_LINKS) -> DataFrame:
-    """The places on several lists as numbered lines, by archive and then most lists first."""
-    places = multi_list_places(history, F.min("name").alias("name"))
+    """The places on several lists as numbered lines, by archive and then most lists first.
+
+    One shuffle into ranges of archives serves both the grouping and the order. Only if an archive
+    is too large for a task does each take a shuffle of its own.
+    """
+    sizes = count_by(history, "archive_id", "rows")
+    total, largest = sizes.agg(F.sum("rows"), F.max("rows")).fillna(0).first()
+    share, name = task_rows(history.sparkSession, total), F.min("name").alias("name")
+    if largest <= share:
+        in_ranges = history.repartitionByRange(total // share + 1, "archive_id")
+        places = multi_list_places(in_ranges, name)
+    else:
+        # The sort reads its input twice, first to choose its ranges.
+        places = checkpoint(multi_list_places(history, name))
     shown = places.withColumn("name", display_name("name"))
     order = ["archive_id", F.desc("occurrence_count"), "cid", "owner_id"]
     return number_rows(shown, order, "line_no").select(

@@ -17,6 +17,9 @@ _open_blocks: Counter[SparkSession] = Counter()
 _restorers: dict[SparkSession, ExitStack] = {}
 _COUNTING = threading.Lock()
 
+# Fewer rows are not worth a task, and the upper bound makes the tasks multiply with the data.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 200_000
+
 # No result depends on these settings; they only make runs faster or leaner.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,6 +48,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession, total: int) -> int:
+    """How many of ``total`` rows to give a task that sorts them twice: half a shuffle partition."""
+    return min(max(total // (2 * shuffle_partitions(spark)), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change session settings for the length of a block."""
