list_membership_spells: shuffle the history once, by owner

Symptom: Finding spells wrote and read 113 MB of shuffle for 0.041 GB of input.
Evidence: Every history row was shuffled twice: 46 MB to join its snapshot's number, then 64 MB to meet the other rows of its place.
Fix: Sightings and snapshots share one shuffle by owner, into a number of tasks that follows the rows, and spells are read off the sorted rows without an aggregate. Owners too large to share a task are still spread by snapshot and place. No table is broadcast for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 486 -> 454 s, shuffle 1.71 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.58 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 352 -> 201 MB; at 6 GB of input CPU 1196 -> 1193 s, shuffle 10.54 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 3.45 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 344 -> 403 MB; with hot keys, at 1 GB of input CPU 544 -> 554 s, shuffle 2.04 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.63 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -1,12 +1,20 @@
 """The history as a sequence: how lists and records change from one export to the next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinfold.functions.geo import is_located, nan_to_null
 from pinfold.functions.lists import list_priority
 from pinfold.functions.times import MILLIS_PER_DAY
-from pinfold.operators.ordered import OrderedGroups, following, previous, row_number, running_min
+from pinfold.operators.keyed import count_by
+from pinfold.operators.ordered import (
+    OrderedGroups,
+    following,
+    previous,
+    row_number,
+    running_max,
+    running_min,
+)
 from pinfold.operators.promotion import (
     DEFAULT_PROMOTION,
     PromotionSettings,
@@ -14,8 +22,13 @@ from pinfold.operators.promotion import (
     resolve,
 )
 from pinfold.schemas import AXES, LISTED_PLACE, PLACE
+from pinfold.session import task_rows
 from pinfold.sources.storage import checkpoint
 
+_SNAPSHOT = ["owner_id", "created_at"]
+# Tasks stay even if each has several owners. The list of larger ones is bounded at any table size.
+_OWNERS_PER_TASK, _MAX_LARGE_OWNERS = 8, 4096
+
 
 def _differ(first: str, second: str) -> Column:
     return ~F.col(first).eqNullSafe(F.col(second))
@@ -75,32 +88,76 @@ def archive_diff(history: DataFrame) -> DataFrame:
 
 
 def membership_spells(history: DataFrame) -> DataFrame:
-    """The unbroken runs of an owner's snapshots in which a place stood on a list."""
-    times = checkpoint(history.select("owner_id", "created_at").distinct())
+    """The unbroken runs of an owner's snapshots in which a place stood on a list.
+
+    One shuffle by owner brings each row to both its snapshot and the other rows of its place. Only
+    the owners that are too large to share a task are shuffled twice, by snapshot and then by place.
+    """
+    dated = history.dropna(subset=_SNAPSHOT)
+    times = checkpoint(count_by(dated, _SNAPSHOT, "rows"))
     snapshots = (
-        OrderedGroups.of(times, ["owner_id"], ["created_at"])
+        OrderedGroups.of(times.drop("rows"), ["owner_id"], ["created_at"])
         .scan(snapshot_no=row_number(), next_at=following("created_at"))
         .to_frame()
     )
-    numbered = history.join(snapshots, ["owner_id", "created_at"])
-    sightings = (
-        OrderedGroups.of(numbered, LISTED_PLACE, ["created_at", "archive_id"], sample_from=history)
-        .scan(previous_at=previous("created_at"))
-        .where(_differ("previous_at", "created_at"))
-        .scan(sighting_no=row_number())
-        .to_frame()
-    )
-    # The number of snapshots that a place has missed so far is the same throughout a spell.
-    missed = (F.col("snapshot_no") - F.col("sighting_no")).alias("missed")
+    tasks, large_owners = _tasks_and_large_owners(times)
+    is_large = F.col("owner_id").isin(large_owners)
+    numbered = _numbered_by_owner(dated.where(~is_large), snapshots.where(~is_large), tasks)
+    spells = _spells(OrderedGroups(numbered, LISTED_PLACE, ["created_at"]))
+    if not large_owners:
+        return spells
+    joined = dated.where(is_large).join(snapshots, _SNAPSHOT)
+    order = ["created_at", "archive_id"]
+    return spells.union(_spells(OrderedGroups.of(joined, LISTED_PLACE, order, sample_from=history)))
+
+
+def _tasks_and_large_owners(times: DataFrame) -> tuple[int, list[int]]:
+    """How many tasks the snapshots' ``rows`` need, and the owners that would make them uneven."""
+    total = times.agg(F.sum("rows")).first()[0] or 0
+    share = task_rows(times.sparkSession, total)
+    limit = max(share // _OWNERS_PER_TASK, total // _MAX_LARGE_OWNERS)
+    owners = times.groupBy("owner_id").agg(F.sum("rows").alias("rows"))
+    large = owners.where(F.col("rows") > limit).collect()
+    return total // share + 1, [owner.owner_id for owner in large]
+
+
+def _numbered_by_owner(history: DataFrame, snapshots: DataFrame, tasks: int) -> DataFrame:
+    """Each sighting with its ``snapshot_no`` and ``next_at``, in the task of its owner.
+
+    A join would deal the rows by time as well, so each snapshot travels as a row among them.
+    """
+    sightings = history.select(*LISTED_PLACE, "created_at")
+    snapshot = Window.partitionBy(*_SNAPSHOT)
     return (
-        sightings.groupBy(*LISTED_PLACE, missed)
-        .agg(
-            F.min("created_at").alias("first_seen_at"),
-            F.max("created_at").alias("last_seen_at"),
-            F.count("*").alias("snapshots"),
-            F.max_by("next_at", "created_at").alias("gone_at"),
+        sightings.unionByName(snapshots, allowMissingColumns=True)
+        .repartition(tasks, "owner_id")
+        .withColumn("is_sighting", F.col("snapshot_no").isNull())
+        .withColumns({name: F.max(name).over(snapshot) for name in ("snapshot_no", "next_at")})
+        .where(F.col("is_sighting"))
+    )
+
+
+def _spells(sightings: OrderedGroups) -> DataFrame:
+    """One row per spell, read off its last sighting. Sightings of one time count once."""
+    number, time = F.col("snapshot_no"), F.col("created_at")
+    starts = ~F.col("previous_no").eqNullSafe(number - 1)
+    ends = (
+        sightings.scan(previous_no=previous(number))
+        .where(_differ("previous_no", "snapshot_no"))
+        .scan(
+            first_no=running_max(F.when(starts, number)),
+            first_seen_at=running_max(F.when(starts, time)),
+            seen_next_at=following(time),
         )
-        .drop("missed")
+        .where(F.col("next_at").isNull() | _differ("seen_next_at", "next_at"))
+        .to_frame()
+    )
+    return ends.select(
+        *LISTED_PLACE,
+        "first_seen_at",
+        time.alias("last_seen_at"),
+        (number - F.col("first_no") + 1).alias("snapshots"),
+        F.col("next_at").alias("gone_at"),
     )
 
 
